@@ -1,0 +1,103 @@
+"""A stored table whose rows a stream inserts, updates and deletes by key.
+
+Rewriting Parquet files for every batch would cost the size of the table each time. A batch only
+adds its changes, as a partition of their own, and readers take each key's latest change. From
+time to time the partitions are folded into one.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructType
+
+from sirenlake.operators.joins import join_on_keys
+from sirenlake.operators.latest import greatest_per_key
+from sirenlake.storage.warehouse import Warehouse
+
+_BATCH = "batch_id"
+_DELETED = "is_deleted"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """The warehouse table ``name``, with at most one current row per value of ``keys``."""
+
+    warehouse: Warehouse
+    name: str
+    keys: Sequence[str]
+    fold_after: int = 32
+
+    def create_if_missing(self, schema: StructType) -> None:
+        marked = StructType(list(schema)).add(_DELETED, BooleanType()).add(_BATCH, LongType())
+        self.warehouse.create_if_missing(self.name, marked, partition_by=_BATCH)
+
+    def has_applied(self, batch_id: int) -> bool:
+        return self.warehouse.notes(self.name).get(_BATCH, -1) >= batch_id
+
+    def apply(
+        self,
+        changes: DataFrame,
+        batch_id: int,
+        deleted: Column | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Upsert a batch of one row per key, deleting the keys whose row is ``deleted``.
+
+        The batch takes effect as a whole, and a batch that comes again is ignored.
+        """
+        if self.has_applied(batch_id):
+            return
+        self._fold_if_due()
+        marks = {_DELETED: F.lit(False) if deleted is None else deleted, _BATCH: _id(batch_id)}
+        self.warehouse.replace_partitions(
+            self.name,
+            changes.withColumns(marks),
+            _BATCH,
+            [batch_id],
+            notes={**(notes or {}), _BATCH: batch_id},
+        )
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        changes = self.warehouse.read(self.name)
+        # The oldest partition is the bulk of the table. Only the others are ranked.
+        oldest = F.col(_BATCH) == min(self._batches(), default=0)
+        recent = changes.where(~oldest)
+        unchanged = join_on_keys(
+            changes.where(oldest), recent.select(*self.keys), self.keys, "left_anti"
+        )
+        return _present(unchanged.union(greatest_per_key(recent, self.keys, [_BATCH])))
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that the last batch inserted or updated."""
+        return _present(self.warehouse.read(self.name).where(F.col(_BATCH) == batch_id))
+
+    def replaced_by(self, batch_id: int) -> DataFrame:
+        """The rows that the last batch updated or deleted, as they were before it."""
+        changes = self.warehouse.read(self.name)
+        touched = changes.where(F.col(_BATCH) == batch_id).select(*self.keys)
+        earlier = changes.where(F.col(_BATCH) < batch_id)
+        replaced = join_on_keys(earlier, touched, self.keys, "left_semi")
+        return _present(greatest_per_key(replaced, self.keys, [_BATCH]))
+
+    def _batches(self) -> list[int]:
+        edition = self.warehouse.edition(self.name)
+        return [int(value) for value in edition.partitions] if edition else []
+
+    def _fold_if_due(self) -> None:
+        batches = self._batches()
+        if len(batches) >= self.fold_after:
+            folded = self.read().withColumns({_DELETED: F.lit(False), _BATCH: _id(max(batches))})
+            notes = self.warehouse.notes(self.name)
+            self.warehouse.replace(self.name, folded, partition_by=_BATCH, notes=notes)
+
+
+def _id(batch_id: int) -> Column:
+    return F.lit(batch_id).cast("long")
+
+
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(_DELETED)).drop(_BATCH, _DELETED)
