@@ -1,0 +1,14 @@
+SELECT request_id,
+    CASE WHEN size > 0 THEN 'loaded' WHEN size = 0 THEN 'empty' ELSE 'quarantined' END
+        AS load_status,
+    coalesce(size, 0) AS records,
+    coalesce(filled, 0)::BIGINT AS filled_values
+FROM response_sizes
+LEFT JOIN (
+    SELECT request_id, sum(list_count([
+        *COLUMNS(* EXCLUDE (request_id, pull_id, page_offset, attempt, http_status, record_no))
+    ])) AS filled
+    FROM document_records
+    GROUP BY request_id
+) USING (request_id)
+WHERE body IS NOT NULL

@@ -25,9 +25,8 @@ class ExternalTable:
 
     def point_at(self, folder: str) -> None:
         """Serve the table from ``folder``, in a single step unless its columns have changed."""
-        spark = self._spark
-        if spark.catalog.tableExists(self._name) and self._is_unpartitioned_with_same_columns():
-            spark.sql(f"ALTER TABLE {self._name} SET LOCATION {_literal(folder)}")
+        if self._exists() and self._is_unpartitioned_with_same_columns():
+            self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {_literal(folder)}")
         else:
             self._recreate(folder)
 
@@ -43,18 +42,24 @@ class ExternalTable:
         if partitions:
             self._spark.sql(f"ALTER TABLE {self._name} ADD {partitions}")
 
+    def _exists(self) -> bool:
+        """Whether the entry exists. A managed table owns its files, and is never taken over."""
+        catalog = self._spark.catalog
+        if not catalog.tableExists(self._name):
+            return False
+        if catalog.getTable(self._name).tableType != "EXTERNAL":
+            raise ValueError(f"{self._name} exists and is not an external table")
+        return True
+
     def _is_unpartitioned_with_same_columns(self) -> bool:
         listed = self._spark.catalog.listColumns(self._name)
         wanted = [(column.name, column.dataType.simpleString(), False) for column in self._schema]
         return [(column.name, column.dataType, column.isPartition) for column in listed] == wanted
 
     def _recreate(self, folder: str, layout: str = "") -> None:
-        spark = self._spark
-        if spark.catalog.tableExists(self._name):
-            if spark.catalog.getTable(self._name).tableType != "EXTERNAL":
-                raise ValueError(f"{self._name} exists and is not an external table")
-            spark.sql(f"DROP TABLE {self._name}")
-        spark.sql(
+        if self._exists():
+            self._spark.sql(f"DROP TABLE {self._name}")
+        self._spark.sql(
             f"CREATE TABLE {self._name} ({self._schema.toDDL()}) USING parquet {layout} "
             f"LOCATION {_literal(folder)}"
         )
