@@ -35,8 +35,4 @@ def parse_time(text: Column) -> Column:
 
 def parse_int(text: Column) -> Column:
     """Read a decimal numeral such as ``+7``, ``12.5`` or ``1e2``, rounding half away from zero."""
-    short_numeral = (F.octet_length(text) <= 4) & text.between("0", "9999")
-    return F.coalesce(
-        F.when(short_numeral, text.try_cast("int")),
-        text.try_cast("decimal(10,0)").try_cast("int"),
-    )
+    return F.coalesce(text.try_cast("int"), text.try_cast("decimal(10,0)").try_cast("int"))

@@ -92,9 +92,23 @@ raw_rows AS (
     SELECT * EXCLUDE (scope) FROM typed WHERE scope = 'raw'
 ),
 winners AS NOT MATERIALIZED (
-    SELECT DISTINCT ON (scope, cad_incident_id) *
-    FROM (SELECT * EXCLUDE (run_id, ingestion_time) FROM typed)
-    ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC, COLUMNS(*) DESC
+    SELECT * EXCLUDE (run_id, ingestion_time)
+    FROM typed
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY scope, cad_incident_id
+        ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC,
+            incident_datetime DESC, first_activation_datetime DESC, first_on_scene_datetime DESC,
+            first_to_hosp_datetime DESC, first_to_hosp_arrival_datetime DESC,
+            dispatch_response_seconds_qy DESC, incident_response_seconds_qy DESC,
+            incident_travel_tm_seconds_qy DESC, valid_dispatch_rspns_time_indc DESC,
+            valid_incident_rspns_time_indc DESC, held_indicator DESC, reopen_indicator DESC,
+            special_event_indicator DESC, standby_indicator DESC, transfer_indicator DESC,
+            initial_call_type DESC, final_call_type DESC, initial_severity_level_code DESC,
+            final_severity_level_code DESC, incident_disposition_code DESC, borough DESC,
+            incident_dispatch_area DESC, zipcode DESC, policeprecinct DESC,
+            citycouncildistrict DESC, communitydistrict DESC, communityschooldistrict DESC,
+            congressionaldistrict DESC
+    )
 ),
 staged_scopes AS NOT MATERIALIZED (
     FROM winners WHERE coalesce(borough, 'UNKNOWN') != 'UNKNOWN'
@@ -122,17 +136,23 @@ responses AS (
 accepted_boroughs AS (
     SELECT unnest(['BROOKLYN', 'BRONX', 'MANHATTAN', 'QUEENS', 'RICHMOND / STATEN ISLAND']) AS name
 ),
+busy_days AS MATERIALIZED (
+    SELECT borough, incident_date, count(*) AS total_incidents
+    FROM incidents
+    WHERE incident_date IS NOT NULL
+    GROUP BY ALL
+),
 borough_days AS (
-    SELECT borough, incident_date, count(incident_datetime) AS total_incidents
+    SELECT borough, incident_date, coalesce(total_incidents, 0) AS total_incidents
     FROM (
-        SELECT borough, unnest((
-            SELECT generate_series(min(incident_date), max(incident_date), INTERVAL 1 DAY)
-            FROM incidents
-        ))::DATE AS incident_date
-        FROM (SELECT DISTINCT borough FROM incidents WHERE incident_date IS NOT NULL)
+        SELECT borough, first + unnest(generate_series(0, last - first))::INTEGER AS incident_date
+        FROM (
+            SELECT DISTINCT borough,
+                min(incident_date) OVER () AS first, max(incident_date) OVER () AS last
+            FROM busy_days
+        )
     )
-    LEFT JOIN incidents USING (borough, incident_date)
-    GROUP BY ALL
+    LEFT JOIN busy_days USING (borough, incident_date)
 ),
 code_usage AS (
     SELECT column_name, code, count(*) AS incidents
