@@ -16,30 +16,33 @@ from sirenlake.sources.tables import CALL_TYPES, RAW, read_table
 from sirenlake.storage.scratch import materialize
 from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming.keyed_table import KeyedTable
-from sirenlake.streaming.runtime import Streams, finish, replay_table
+from sirenlake.streaming.runtime import Streams, finish, first_sightings, replay_table
 
-ALERT_TABLE = "slow_urgent_alerts"
 URGENT_SEVERITIES = ("1", "2", "3")
 CLOSURE_DEADLINE = timedelta(days=45)
 
+_SEVERITY = "final_severity_level_code"
+_ALERT_COLUMNS = (INCIDENT_ID, "final_call_type", RESPONSE_SECONDS)
+_ALERT_INPUTS = (*_ALERT_COLUMNS, _SEVERITY, *VALIDITY_FLAGS)
 _SIGHTING_COLUMNS = (INCIDENT_ID, "first_open_load", "first_closed_load")
 
 
+def alert_table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse, "slow_urgent_alerts", _ALERT_COLUMNS)
+
+
 def raise_slow_urgent_alerts(
     streams: Streams, raw: DataFrame, call_types: DataFrame
 ) -> list[StreamingQuery]:
-    """Append one alert per distinct slow, valid response to an urgent call. None is withdrawn."""
-    alert = [INCIDENT_ID, "final_call_type", RESPONSE_SECONDS]
-    severity = "final_severity_level_code"
-    alerts = (
-        clean(raw, [*alert, severity, *VALIDITY_FLAGS])
-        .where(has_valid_times() & is_slow() & F.col(severity).isin(*URGENT_SEVERITIES))
+    """Append each distinct slow, valid response to an urgent call to :func:`alert_table`, once."""
+    qualifying = (
+        clean(raw, _ALERT_INPUTS)
+        .where(has_valid_times() & is_slow() & F.col(_SEVERITY).isin(*URGENT_SEVERITIES))
         .dropna(subset=[INCIDENT_ID])
-        .select(*alert)
-        .dropDuplicates()
     )
+    alerts = first_sightings(qualifying.select(*_ALERT_COLUMNS))
     described = look_up(alerts, "final_call_type", call_types, "final_call_type_desc")
-    return [streams.append(described, ALERT_TABLE)]
+    return [streams.upsert(described, alert_table(streams.warehouse))]
 
 
 def closure_table(warehouse: Warehouse) -> KeyedTable:
@@ -102,14 +105,16 @@ def track_closures(
 def stream_slow_urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one described alert for each slow response to an urgent call."""
     warehouse = Warehouse.temporary(spark)
-    raw, call_types = replay_table(spark, data_dir, RAW), read_table(spark, data_dir, CALL_TYPES)
+    raw = replay_table(spark, data_dir, RAW, _ALERT_INPUTS)
+    call_types = read_table(spark, data_dir, CALL_TYPES)
     finish(raise_slow_urgent_alerts(Streams(warehouse), raw, call_types))
-    return warehouse.register(ALERT_TABLE)
+    return alert_table(warehouse).read()
 
 
 @job
 def stream_overdue_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match records that arrive still open with their closing ones, and flag those overdue."""
     warehouse = Warehouse.temporary(spark)
-    finish(track_closures(Streams(warehouse), replay_table(spark, data_dir, RAW)))
+    raw = replay_table(spark, data_dir, RAW, [INCIDENT_ID, CLOSED, LOADED])
+    finish(track_closures(Streams(warehouse), raw))
     return closure_table(warehouse).read()

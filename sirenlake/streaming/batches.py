@@ -1,0 +1,20 @@
+"""Storing each batch of a stream exactly once.
+
+A table is published together with the id of its last batch. If the stream stops after that and
+before its own checkpoint, Spark offers the batch again on restart, and the id gives it away.
+"""
+
+from pyspark.sql import DataFrame
+
+from sirenlake.storage.warehouse import Warehouse
+
+BATCH_ID = "batch_id"
+
+
+def is_stored(warehouse: Warehouse, table: str, batch_id: int) -> bool:
+    return warehouse.notes(table).get(BATCH_ID, -1) >= batch_id
+
+
+def discard(batch: DataFrame) -> None:
+    """Compute a repeated batch without storing it. Only computing it commits the stream's state."""
+    batch.write.format("noop").mode("append").save()

@@ -20,6 +20,7 @@ from sirenlake.schema import INCIDENT_ID, OPENED, text_schema
 from sirenlake.sources.tables import RAW
 from sirenlake.storage.scratch import materialize
 from sirenlake.storage.warehouse import Warehouse
+from sirenlake.streaming.batches import is_stored
 from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.runtime import Streams, finish, replay_table
 
@@ -89,7 +90,7 @@ def keep_bursts(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
     sessions.create_if_missing(_SESSION_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if sessions.has_applied(batch_id):
+        if is_stored(warehouse, sessions.name, batch_id):
             return
         calls.apply(batch.distinct(), batch_id)
         changes = _session_changes(
@@ -109,5 +110,5 @@ def read_bursts(warehouse: Warehouse) -> DataFrame:
 def stream_call_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of calls of one type from one zipcode as they stream in."""
     warehouse = Warehouse.temporary(spark)
-    finish(keep_bursts(Streams(warehouse), replay_table(spark, data_dir, RAW)))
+    finish(keep_bursts(Streams(warehouse), replay_table(spark, data_dir, RAW, _CALL_COLUMNS)))
     return read_bursts(warehouse)

@@ -4,6 +4,8 @@ The state holds one winner per id, including winners without a known borough, so
 can never bring an incident back. A batch passes on only the ids that it mentions.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +15,12 @@ from sirenlake.functions.incidents import has_known_borough, response_category
 from sirenlake.jobs import job
 from sirenlake.plans.staging import clean, columns_through, latest_versions
 from sirenlake.schema import INCIDENT_ID, TOTAL, text_schema
+from sirenlake.session import side_by_side
 from sirenlake.sources.tables import RAW, REPULLED
 from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.runtime import Streams, finish, replay_table
+from sirenlake.streaming.totals import add_to_totals
 
 CATEGORY_MART_TABLE = "live_response_categories"
 
@@ -48,17 +52,9 @@ def keep_response_categories(streams: Streams, raw: DataFrame) -> list[Streaming
 
     def store(batch: DataFrame, batch_id: int) -> None:
         ledger.apply(batch, batch_id, deleted=~has_known_borough())
-        if warehouse.notes(CATEGORY_MART_TABLE).get("batch_id", -1) >= batch_id:
-            return
-        mart = (
-            warehouse.read(CATEGORY_MART_TABLE)
-            .union(ledger.replaced_by(batch_id).select(*_MART_KEYS, F.lit(-1)))
-            .union(ledger.written_by(batch_id).select(*_MART_KEYS, F.lit(1)))
-            .groupBy(*_MART_KEYS)
-            .agg(F.sum(TOTAL).alias(TOTAL))
-            .where(F.col(TOTAL) > 0)
-        )
-        warehouse.replace(CATEGORY_MART_TABLE, mart, notes={"batch_id": batch_id})
+        taken_back = ledger.replaced_by(batch_id).select(*_MART_KEYS, F.lit(-1).alias(TOTAL))
+        added = ledger.written_by(batch_id).select(*_MART_KEYS, F.lit(1).alias(TOTAL))
+        add_to_totals(warehouse, CATEGORY_MART_TABLE, _MART_KEYS, taken_back.union(added), batch_id)
 
     return [streams.for_each_batch(placed, CATEGORY_MART_TABLE, store, "update")]
 
@@ -75,6 +71,7 @@ def stream_stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_response_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the response category mart live from two streams, moving corrected incidents."""
     warehouse = Warehouse.temporary(spark)
-    raw = replay_table(spark, data_dir, RAW).union(replay_table(spark, data_dir, REPULLED))
-    finish(keep_response_categories(Streams(warehouse), raw))
+    replays = (partial(replay_table, spark, data_dir, name) for name in (RAW, REPULLED))
+    raw, repulled = side_by_side(spark, *replays)
+    finish(keep_response_categories(Streams(warehouse), raw.union(repulled)))
     return warehouse.read(CATEGORY_MART_TABLE)

@@ -16,8 +16,8 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 from sirenlake.operators.joins import join_on_keys
 from sirenlake.operators.latest import greatest_per_key
 from sirenlake.storage.warehouse import Warehouse
+from sirenlake.streaming.batches import BATCH_ID, discard, is_stored
 
-_BATCH = "batch_id"
 _DELETED = "is_deleted"
 
 
@@ -31,11 +31,8 @@ class KeyedTable:
     fold_after: int = 32
 
     def create_if_missing(self, schema: StructType) -> None:
-        marked = StructType(list(schema)).add(_DELETED, BooleanType()).add(_BATCH, LongType())
-        self.warehouse.create_if_missing(self.name, marked, partition_by=_BATCH)
-
-    def has_applied(self, batch_id: int) -> bool:
-        return self.warehouse.notes(self.name).get(_BATCH, -1) >= batch_id
+        marked = StructType(list(schema)).add(_DELETED, BooleanType()).add(BATCH_ID, LongType())
+        self.warehouse.create_if_missing(self.name, marked, partition_by=BATCH_ID)
 
     def apply(
         self,
@@ -48,40 +45,41 @@ class KeyedTable:
 
         The batch takes effect as a whole, and a batch that comes again is ignored.
         """
-        if self.has_applied(batch_id):
+        if is_stored(self.warehouse, self.name, batch_id):
+            discard(changes)
             return
         self._fold_if_due()
-        marks = {_DELETED: F.lit(False) if deleted is None else deleted, _BATCH: _id(batch_id)}
+        marks = {_DELETED: F.lit(False) if deleted is None else deleted, BATCH_ID: _id(batch_id)}
         self.warehouse.replace_partitions(
             self.name,
             changes.withColumns(marks),
-            _BATCH,
+            BATCH_ID,
             [batch_id],
-            notes={**(notes or {}), _BATCH: batch_id},
+            notes={**(notes or {}), BATCH_ID: batch_id, "keys": list(self.keys)},
         )
 
     def read(self) -> DataFrame:
         """The current rows."""
         changes = self.warehouse.read(self.name)
         # The oldest partition is the bulk of the table. Only the others are ranked.
-        oldest = F.col(_BATCH) == min(self._batches(), default=0)
+        oldest = F.col(BATCH_ID) == min(self._batches(), default=0)
         recent = changes.where(~oldest)
         unchanged = join_on_keys(
             changes.where(oldest), recent.select(*self.keys), self.keys, "left_anti"
         )
-        return _present(unchanged.union(greatest_per_key(recent, self.keys, [_BATCH])))
+        return _present(unchanged.union(greatest_per_key(recent, self.keys, [BATCH_ID])))
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that the last batch inserted or updated."""
-        return _present(self.warehouse.read(self.name).where(F.col(_BATCH) == batch_id))
+        return _present(self.warehouse.read(self.name).where(F.col(BATCH_ID) == batch_id))
 
     def replaced_by(self, batch_id: int) -> DataFrame:
         """The rows that the last batch updated or deleted, as they were before it."""
         changes = self.warehouse.read(self.name)
-        touched = changes.where(F.col(_BATCH) == batch_id).select(*self.keys)
-        earlier = changes.where(F.col(_BATCH) < batch_id)
+        touched = changes.where(F.col(BATCH_ID) == batch_id).select(*self.keys)
+        earlier = changes.where(F.col(BATCH_ID) < batch_id)
         replaced = join_on_keys(earlier, touched, self.keys, "left_semi")
-        return _present(greatest_per_key(replaced, self.keys, [_BATCH]))
+        return _present(greatest_per_key(replaced, self.keys, [BATCH_ID]))
 
     def _batches(self) -> list[int]:
         edition = self.warehouse.edition(self.name)
@@ -90,9 +88,15 @@ class KeyedTable:
     def _fold_if_due(self) -> None:
         batches = self._batches()
         if len(batches) >= self.fold_after:
-            folded = self.read().withColumns({_DELETED: F.lit(False), _BATCH: _id(max(batches))})
+            folded = self.read().withColumns({_DELETED: F.lit(False), BATCH_ID: _id(max(batches))})
             notes = self.warehouse.notes(self.name)
-            self.warehouse.replace(self.name, folded, partition_by=_BATCH, notes=notes)
+            self.warehouse.replace(self.name, folded, partition_by=BATCH_ID, notes=notes)
+
+
+def current_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """The rows of any table of the warehouse, with the changes resolved if it is a keyed one."""
+    keys = warehouse.notes(name).get("keys")
+    return KeyedTable(warehouse, name, keys).read() if keys else warehouse.read(name)
 
 
 def _id(batch_id: int) -> Column:
@@ -100,4 +104,4 @@ def _id(batch_id: int) -> Column:
 
 
 def _present(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(_DELETED)).drop(_BATCH, _DELETED)
+    return changes.where(~F.col(_DELETED)).drop(BATCH_ID, _DELETED)

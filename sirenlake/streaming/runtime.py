@@ -6,10 +6,12 @@ beside the tables that it belongs to. Starting a stream again on the same wareho
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -18,8 +20,11 @@ from sirenlake.sources.tables import read_table, table_path
 from sirenlake.storage import scratch
 from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming.keyed_table import KeyedTable
+from sirenlake.streaming.totals import add_to_totals
 
+# A replay makes at least this many batches, and more rather than exceed so many files per core.
 REPLAY_BATCHES = 3
+REPLAY_FILES_PER_CORE = 4
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,6 +63,12 @@ class Streams:
         table.create_if_missing(rows.schema)
         return self.for_each_batch(rows, table.name, store, "update")
 
+    def accumulate(self, amounts: DataFrame, table: str, keys: Sequence[str]) -> StreamingQuery:
+        """Add the other columns of each batch to the sums that ``table`` keeps per ``keys``."""
+        self.warehouse.create_if_missing(table, amounts.schema)
+        store = partial(add_to_totals, self.warehouse, table, keys)
+        return self.for_each_batch(amounts, table, store, "update")
+
     def replace(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Publish the whole of a small streaming aggregate as ``table`` after each batch."""
 
@@ -84,6 +95,21 @@ class Streams:
             return sink.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate merges them
+    before the shuffle. In a stream the current time is that of the batch, even on a second try.
+    """
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def finish(queries: list[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
@@ -105,17 +131,21 @@ def watch_folder(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """A whole stored table as a stream of several batches, for a backfill.
+    """The ``columns`` of a whole stored table as a stream of several batches, for a backfill.
 
     A batch is made of whole files. A table with enough of them is read where it lies; one with
     too few is first cut into more.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    table, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if len(table.inputFiles()) < REPLAY_BATCHES:
         folder = f"{scratch.new_folder(spark, 'replay')}/{name}"
-        pieces = batches * spark.sparkContext.defaultParallelism
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(folder)
+        rows_per_file = math.ceil(table.count() / (REPLAY_BATCHES * cores))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         table = spark.read.schema(table.schema).parquet(folder)
-    return watch_folder(spark, folder, table.schema, math.ceil(len(table.inputFiles()) / batches))
+    files_per_batch = math.ceil(len(table.inputFiles()) / REPLAY_BATCHES)
+    return watch_folder(
+        spark, folder, table.schema, min(files_per_batch, REPLAY_FILES_PER_CORE * cores)
+    )

@@ -1,0 +1,30 @@
+"""Small stored tables of sums, to which every batch of a stream adds exactly once."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sirenlake.storage.warehouse import Warehouse
+from sirenlake.streaming.batches import BATCH_ID, discard, is_stored
+
+
+def add_to_totals(
+    warehouse: Warehouse, table: str, keys: Sequence[str], amounts: DataFrame, batch_id: int
+) -> None:
+    """Add the columns of ``amounts`` beside ``keys`` to the sums in ``table``.
+
+    The first of them counts a group's members, and a group that has lost them all is removed.
+    """
+    if is_stored(warehouse, table, batch_id):
+        discard(amounts)
+        return
+    measures = [name for name in amounts.columns if name not in keys]
+    totals = (
+        warehouse.read(table)
+        .unionByName(amounts)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .where(F.col(measures[0]) > 0)
+    )
+    warehouse.replace(table, totals, notes={BATCH_ID: batch_id})

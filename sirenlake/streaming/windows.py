@@ -1,7 +1,8 @@
 """Demand and response times per window of opening time.
 
 Repeats are dropped by a state keyed on the whole report, which spreads evenly whatever the
-borough. A late row updates its window, however old that is.
+borough. Each new report then adds to the stored sums of its windows, however old those are. The
+tables have a row per borough and window, so their size follows the calendar.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,70 +15,71 @@ from sirenlake.plans.staging import clean
 from sirenlake.schema import INCIDENT_ID, OPENED, RESPONSE_SECONDS, VALIDITY_FLAGS
 from sirenlake.sources.tables import RAW
 from sirenlake.storage.warehouse import Warehouse
-from sirenlake.streaming.keyed_table import KeyedTable
-from sirenlake.streaming.runtime import Streams, finish, replay_table
+from sirenlake.streaming.runtime import Streams, finish, first_sightings, replay_table
 
-_WINDOW_KEYS = ("borough", "window_start")
+HOURLY_DEMAND_TABLE = "live_hourly_demand"
+SLIDING_RESPONSE_TABLE = "live_sliding_response"
 
-
-def hourly_demand_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, "live_hourly_demand", _WINDOW_KEYS)
-
-
-def sliding_response_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, "live_sliding_response", _WINDOW_KEYS)
+_CALL_COLUMNS = (INCIDENT_ID, OPENED, "borough")
+_REPORT_COLUMNS = (*_CALL_COLUMNS, RESPONSE_SECONDS)
 
 
 def keep_hourly_demand(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
     """Keep the exact number of distinct ids per borough and clock hour."""
-    counts = (
-        clean(raw, [INCIDENT_ID, OPENED, "borough"])
+    keys = ("borough", "window_start", "window_end")
+    calls = (
+        clean(raw, _CALL_COLUMNS)
         .dropna()
         .where(has_known_borough())
         .select(INCIDENT_ID, "borough", F.window(OPENED, "1 hour"))
-        .selectExpr(
-            INCIDENT_ID, "borough", "window.start AS window_start", "window.end AS window_end"
-        )
-        .dropDuplicates()
-        .groupBy(*_WINDOW_KEYS, "window_end")
-        .agg(F.count("*").alias("incidents"))
+        .select(INCIDENT_ID, "borough", "window.start", "window.end")
+        .toDF(INCIDENT_ID, *keys)
     )
-    return [streams.upsert(counts, hourly_demand_table(streams.warehouse))]
+    amounts = first_sightings(calls).select(*keys, F.lit(1).cast("long").alias("incidents"))
+    return [streams.accumulate(amounts, HOURLY_DEMAND_TABLE, keys)]
 
 
 def keep_sliding_response(
     streams: Streams, raw: DataFrame, length: str = "60 minutes", slide: str = "15 minutes"
 ) -> list[StreamingQuery]:
-    """Keep the count, mean and slow count of distinct valid reports per borough and window."""
-    report = [INCIDENT_ID, OPENED, "borough", RESPONSE_SECONDS]
-    windows = (
-        clean(raw, [*report, *VALIDITY_FLAGS])
+    """Keep the sums behind :func:`read_sliding_response` current."""
+    reports = (
+        clean(raw, [*_REPORT_COLUMNS, *VALIDITY_FLAGS])
         .where(has_valid_times() & has_known_borough())
-        .select(*report)
+        .select(*_REPORT_COLUMNS)
         .dropna()
-        .dropDuplicates()
-        .withColumn("window_start", F.window(OPENED, length, slide)["start"])
-        .groupBy(*_WINDOW_KEYS)
-        .agg(
-            F.count("*").alias("reports"),
-            F.avg(RESPONSE_SECONDS).alias("avg_response_seconds"),
-            F.count_if(is_slow()).alias("slow_reports"),
-        )
     )
-    return [streams.upsert(windows, sliding_response_table(streams.warehouse))]
+    amounts = first_sightings(reports).select(
+        "borough",
+        F.window(OPENED, length, slide)["start"].alias("window_start"),
+        F.lit(1).cast("long").alias("reports"),
+        F.col(RESPONSE_SECONDS).cast("long").alias("total_seconds"),
+        is_slow().cast("long").alias("slow_reports"),
+    )
+    return [streams.accumulate(amounts, SLIDING_RESPONSE_TABLE, ("borough", "window_start"))]
+
+
+def read_sliding_response(warehouse: Warehouse) -> DataFrame:
+    """The count, mean and slow count of distinct valid reports per borough and window."""
+    mean = (F.col("total_seconds") / F.col("reports")).alias("avg_response_seconds")
+    return warehouse.read(SLIDING_RESPONSE_TABLE).select(
+        "borough", "window_start", "reports", mean, "slow_reports"
+    )
 
 
 @job
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct incidents per borough and hour from a stream that is full of repeats."""
     warehouse = Warehouse.temporary(spark)
-    finish(keep_hourly_demand(Streams(warehouse), replay_table(spark, data_dir, RAW)))
-    return hourly_demand_table(warehouse).read()
+    raw = replay_table(spark, data_dir, RAW, _CALL_COLUMNS)
+    finish(keep_hourly_demand(Streams(warehouse), raw))
+    return warehouse.read(HOURLY_DEMAND_TABLE)
 
 
 @job
 def stream_sliding_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each borough's response times over the last hour, every quarter of an hour."""
     warehouse = Warehouse.temporary(spark)
-    finish(keep_sliding_response(Streams(warehouse), replay_table(spark, data_dir, RAW)))
-    return sliding_response_table(warehouse).read()
+    raw = replay_table(spark, data_dir, RAW, [*_REPORT_COLUMNS, *VALIDITY_FLAGS])
+    finish(keep_sliding_response(Streams(warehouse), raw))
+    return read_sliding_response(warehouse)

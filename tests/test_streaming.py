@@ -13,7 +13,7 @@ from sirenlake.sources.tables import RAW, REPULLED, RESPONSES, SCHEMAS, table_pa
 from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming import alerts, bursts, incidents, landing, windows
 from sirenlake.streaming.keyed_table import KeyedTable
-from sirenlake.streaming.runtime import Streams, finish, replay_table, watch_folder
+from sirenlake.streaming.runtime import Streams, finish, first_sightings, replay_table, watch_folder
 from tests import awkward_data
 from tests.support import (
     FIRST_LOAD,
@@ -75,14 +75,14 @@ STREAMS = {
         incidents.keep_response_categories,
         table(incidents.CATEGORY_MART_TABLE),
     ),
-    "stream_hourly_demand": ([RAW], windows.keep_hourly_demand, keyed(windows.hourly_demand_table)),
+    "stream_hourly_demand": ([RAW], windows.keep_hourly_demand, table(windows.HOURLY_DEMAND_TABLE)),
     "stream_sliding_response": (
         [RAW],
         windows.keep_sliding_response,
-        keyed(windows.sliding_response_table),
+        windows.read_sliding_response,
     ),
     "stream_call_bursts": ([RAW], bursts.keep_bursts, bursts.read_bursts),
-    "stream_slow_urgent_alerts": ([RAW], start_alerts, table(alerts.ALERT_TABLE)),
+    "stream_slow_urgent_alerts": ([RAW], start_alerts, keyed(alerts.alert_table)),
     "stream_overdue_closures": ([RAW], alerts.track_closures, keyed(alerts.closure_table)),
 }
 
@@ -178,6 +178,24 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, warehou
     assert sorted(int(name) for batch in batches for (name,) in batch) == list(range(600))
 
 
+def test_a_row_is_sighted_once_and_again_only_in_a_repeat_of_the_same_batch(spark, tmp_path):
+    sighted = []
+
+    def start(streams, raw):
+        def note(batch, batch_id):
+            sighted.append((batch_id, sorted(rows(batch), key=str)))
+
+        new_ids = first_sightings(raw.select(INCIDENT_ID))
+        return [streams.for_each_batch(new_ids, "sightings", note, "update")]
+
+    feed = Feed(spark, tmp_path, start)
+    feed.deliver(*[record("1")] * 50, record(None))
+    feed.deliver(record("1"), record(None), record("2"), record("2"))
+    feed.forget_last_batch()
+    feed.deliver(record("2"))
+    assert sighted == [(0, [("1",), (None,)]), (1, [("2",)]), (1, [("2",)]), (2, [])]
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, warehouse):
     draw, expected = random.Random(0), {}
     stored = KeyedTable(warehouse, "keyed", ["key"], fold_after=3)
