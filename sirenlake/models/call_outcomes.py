@@ -1,8 +1,8 @@
 """Predictions at the time of the call: how long the crew will take, and whether it will transport.
 
-Both models are regularized linear models over hashed categories. Hashing fixes the model's size
-and gives null or unseen values a neutral effect. Incidents with the same features are merged into
-one weighted example first, so the solver's passes do not grow with the number of incidents.
+Both models are regularized linear models over terms such as "borough=BRONX". A null or unseen value
+has no term, and so a neutral effect. Incidents with the same terms are merged into one weighted
+example first, and the normal equations need only a few passes over those.
 """
 
 import uuid
@@ -10,11 +10,9 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.incidents import has_valid_times
@@ -22,6 +20,7 @@ from sirenlake.jobs import job
 from sirenlake.models.evaluation import TRAINING_CUTOFF, report_quality, split_in_time
 from sirenlake.plans.staging import read_incidents
 from sirenlake.schema import AREA, CLOSED, INCIDENT_ID, OPENED, RESPONSE_SECONDS
+from sirenlake.storage.scratch import materialize
 from sirenlake.storage.warehouse import Warehouse
 
 RESPONSE_MODEL = "response_seconds_model"
@@ -31,34 +30,28 @@ _CALL = ("initial_call_type", "initial_severity_level_code")
 RESPONSE_FEATURES = (*_CALL, "borough", AREA, "zipcode", "hour")
 TRANSPORT_FEATURES = (*_CALL, "borough")
 
-_HASH_BUCKETS = 2**14
+# The commonest terms get an effect of their own. This fixes the size of a model.
+_MODEL_TERMS = 1024
 _ROC_STEPS = 10_000
 
-# Declares both outcomes, even if the training incidents happen to show only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+def _with_terms(calls: DataFrame, features: Sequence[str]) -> DataFrame:
+    terms = (F.concat(F.lit(f"{name}="), name) for name in features)
+    return calls.withColumn("terms", F.array_compact(F.array(*terms)))
 
 
 def _fit(
-    cells: DataFrame, features: Sequence[str], learner: Estimator, prior_strength: float
+    calls: DataFrame, features: Sequence[str], label: Column, learner: Estimator, prior: float
 ) -> PipelineModel:
-    """Fit on weighted cells, shrinking each effect as if by ``prior_strength`` neutral examples."""
-    cells = cells.persist()
-    try:
-        (examples,) = cells.agg(F.sum("weight")).first()
-        if not examples:
-            raise ValueError("there are no incidents to learn from")
-        hasher = FeatureHasher(
-            inputCols=list(features),
-            categoricalCols=list(features),
-            outputCol="features",
-            numFeatures=_HASH_BUCKETS,
-        )
-        learner.setParams(
-            weightCol="weight", regParam=prior_strength / examples, standardization=False, tol=1e-4
-        )
-        return Pipeline(stages=[hasher, learner]).fit(cells)
-    finally:
-        cells.unpersist()
+    """Fit the mean ``label``, shrinking each effect as if by ``prior`` neutral examples."""
+    merged = calls.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    cells = materialize(_with_terms(merged, features).drop(*features))
+    (examples,) = cells.agg(F.sum("weight")).first()
+    if not examples:
+        raise ValueError("there are no incidents to learn from")
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MODEL_TERMS)
+    learner.setParams(weightCol="weight", regParam=prior / examples)
+    return Pipeline(stages=[encoder, learner]).fit(cells)
 
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> str:
@@ -77,29 +70,28 @@ def learn_response_seconds(responses: DataFrame) -> PipelineModel:
 
     The median is what minimizes the absolute error, and a few very long waits cannot drag it up.
     """
-    cells = (
-        _with_hour(responses)
-        .groupBy(*RESPONSE_FEATURES)
-        .agg(F.avg(F.log(RESPONSE_SECONDS)).alias("label"), F.count("*").alias("weight"))
-    )
-    return _fit(cells, RESPONSE_FEATURES, LinearRegression(solver="l-bfgs"), prior_strength=20)
+    learner = LinearRegression(solver="normal", standardization=False)
+    label = F.log(RESPONSE_SECONDS)
+    return _fit(_with_hour(responses), RESPONSE_FEATURES, label, learner, prior=20)
 
 
 def with_predicted_seconds(model: PipelineModel, calls: DataFrame) -> DataFrame:
-    predicted = F.exp("prediction").alias("predicted_seconds")
-    return model.transform(_with_hour(calls)).select(*calls.columns, predicted)
+    """Add ``predicted_seconds`` from a model of :func:`learn_response_seconds`."""
+    scored = model.transform(_with_terms(_with_hour(calls), RESPONSE_FEATURES))
+    return scored.select(*calls.columns, F.exp("prediction").alias("predicted_seconds"))
 
 
 def learn_transport(outcomes: DataFrame) -> PipelineModel:
     """Fit a logistic regression of the boolean column ``transported``."""
-    label = F.col("transported").cast("double").alias("label", metadata=_TWO_CLASSES)
-    cells = outcomes.groupBy(*TRANSPORT_FEATURES, label).agg(F.count("*").alias("weight"))
-    return _fit(cells, TRANSPORT_FEATURES, LogisticRegression(), prior_strength=3)
+    learner = GeneralizedLinearRegression(family="binomial", tol=1e-3)
+    label = F.col("transported").cast("double")
+    return _fit(outcomes, TRANSPORT_FEATURES, label, learner, prior=12)
 
 
 def with_transport_probability(model: PipelineModel, calls: DataFrame) -> DataFrame:
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(calls).select(*calls.columns, probability)
+    """Add the ``probability`` of a transport from a model of :func:`learn_transport`."""
+    scored = model.transform(_with_terms(calls, TRANSPORT_FEATURES))
+    return scored.select(*calls.columns, F.col("prediction").alias("probability"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
