@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.clock import TimeWindow, time_literal
 from sirenlake.functions.numeric import sum_if
 from sirenlake.jobs import job
+from sirenlake.operators.joins import join_on_keys
 from sirenlake.plans.staging import cleaned
 from sirenlake.schema import INCIDENT_ID, LOADED, OPENED, SOURCE_FIELDS
 from sirenlake.sources.pulls import COMPLETE, MAX_ATTEMPTS, walk_pulls
@@ -147,18 +148,33 @@ def resume_pulls(
     return landed
 
 
+def resume_offset(warehouse: Warehouse, pull_id: int) -> int:
+    """The first record that :func:`resume_pulls` has not landed of one pull; 0 for a new pull."""
+    if not warehouse.exists(PROGRESS_TABLE):
+        return 0
+    progress = warehouse.read(PROGRESS_TABLE).where(F.col("pull_id") == pull_id).first()
+    return progress.next_offset if progress else 0
+
+
 def pull_log(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per pull: its outcome, where it stopped, what it kept and how often it failed."""
     walk = walk_pulls(responses, max_attempts)
-    kept = F.col("page_offset") < F.col("next_offset")
-    reached = F.col("page_offset") <= F.col("next_offset")
+    tries = (
+        responses.where(F.col("attempt") <= max_attempts)
+        .groupBy("pull_id", "page_offset", F.col("attempt").alias("tried"))
+        .agg(F.count("*").alias("requests"))
+    )
+    offset, tried, answer = F.col("page_offset"), F.col("tried"), F.col("attempt")
+    kept = (offset < F.col("next_offset")) & (tried == answer)
+    failed = (offset <= F.col("next_offset")) & (answer.isNull() | (tried < answer))
+    pages = walk.pages.join(tries, ["pull_id", "page_offset"], "left")
     return (
-        walk.pages.join(walk.pulls, "pull_id")
+        join_on_keys(pages, walk.pulls, ["pull_id"])
         .groupBy("pull_id", "outcome", "stop_offset")
         .agg(
             F.count_if(kept).alias("pages_kept"),
             sum_if(kept, F.col("records")).alias("records"),
-            sum_if(reached, F.col("failed_attempts")).alias("failed_attempts"),
+            sum_if(failed, F.col("requests")).alias("failed_attempts"),
         )
     )
 

@@ -39,8 +39,8 @@ def explode_records(documents: DataFrame, body: Column, *keep: str) -> DataFrame
 class Walk(NamedTuple):
     """How far each pull got.
 
-    ``pages`` has a row per page with its answer's ``request_id`` and number of ``records`` (null
-    if unanswered) and its ``failed_attempts``. ``pulls`` has a row per pull with its ``outcome``,
+    ``pages`` has a row per page with its answer's ``attempt``, ``request_id`` and number of
+    ``records``, all null if it is unanswered. ``pulls`` has a row per pull with its ``outcome``,
     ``stop_offset`` and the ``next_offset`` from which to continue.
     """
 
@@ -59,30 +59,15 @@ class Walk(NamedTuple):
 
 
 def _answer_pages(responses: DataFrame, max_attempts: int | None) -> DataFrame:
-    usable = F.lit(True) if max_attempts is None else F.col("attempt") <= max_attempts
+    attempt = F.col("attempt")
+    usable = F.lit(True) if max_attempts is None else attempt <= max_attempts
     judged = responses.withColumn("records", count_objects(F.when(usable, successful_body())))
-    good = F.col("records").isNotNull()
-    answers = judged.groupBy("pull_id", "page_offset").agg(
-        F.max("page_limit").alias("page_limit"),
-        F.min(F.when(good, F.struct("attempt", "request_id", "records"))).alias("answer"),
-        _failed_attempts(usable & ~good, max_attempts).alias("failed"),
+    answer = F.min(F.when(F.col("records").isNotNull(), F.struct(attempt, "request_id", "records")))
+    return (
+        judged.groupBy("pull_id", "page_offset")
+        .agg(F.max("page_limit").alias("page_limit"), answer.alias("answer"))
+        .select("pull_id", "page_offset", "page_limit", "answer.*")
     )
-    answered_at = F.col("answer.attempt")
-    before_answer = F.filter("failed", lambda no: answered_at.isNull() | (no < answered_at))
-    return answers.select(
-        "pull_id",
-        "page_offset",
-        "page_limit",
-        "answer.request_id",
-        "answer.records",
-        F.size(before_answer).alias("failed_attempts"),
-    )
-
-
-def _failed_attempts(failed: Column, max_attempts: int | None) -> Column:
-    """The numbers of a page's failed attempts within the retry budget, which bounds the set."""
-    within_budget = F.col("attempt").between(1, max_attempts or MAX_ATTEMPTS)
-    return F.collect_set(F.when(failed & within_budget, F.col("attempt")))
 
 
 def walk_pulls(responses: DataFrame, max_attempts: int | None = MAX_ATTEMPTS) -> Walk:
@@ -97,7 +82,7 @@ def walk_pulls(responses: DataFrame, max_attempts: int | None = MAX_ATTEMPTS) ->
         pages.groupBy("pull_id")
         .agg(
             F.min(stop).alias("stop"),
-            F.max(F.col("page_offset") + F.col("page_limit")).alias("end_offset"),
+            F.max(F.col("page_offset") + F.greatest("page_limit", F.lit(1))).alias("end_offset"),
         )
         .select(
             "pull_id",

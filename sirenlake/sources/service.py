@@ -36,6 +36,7 @@ DEFAULT_OPTIONS = {
     "retry_seconds": "30",
     "connections": "8",
     "pull_id": "1",
+    "first_offset": "0",
     # The service's own row id. Without a stable order, pages may overlap or skip records.
     "order": ":id",
 }
@@ -66,6 +67,7 @@ class PagedServiceReader(DataSourceReader):
         self.headers = {"X-App-Token": settings["token"]} if settings.get("token") else {}
         self.query = {f"${key}": settings[key] for key in ("where", "order") if settings.get(key)}
         self.pull_id = int(settings["pull_id"])
+        self.first_offset = int(settings["first_offset"])
         self.page_size = int(settings["page_size"])
         self.attempts = int(settings["attempts"])
         self.connections = int(settings["connections"])
@@ -85,7 +87,7 @@ class PagedServiceReader(DataSourceReader):
 
     def _request_page(self, page: int) -> Generator[pa.RecordBatch, None, int | None]:
         """Yield a row per attempt; return the page's number of records, or None if unanswered."""
-        offset = page * self.page_size
+        offset = self.first_offset + page * self.page_size
         query = urllib.parse.urlencode({**self.query, "$limit": self.page_size, "$offset": offset})
         for attempt in range(1, self.attempts + 1):
             if attempt > 1:

@@ -80,6 +80,12 @@ def test_a_pull_takes_first_good_attempts_and_ends_only_at_an_empty_page(warehou
     assert rows(ingest.pull_log(complete)) == [(1, "complete", 6, 3, 5, 2)]
 
 
+def test_the_log_counts_every_recorded_request_of_a_failed_attempt(spark):
+    twice = [(1, 0, 1, 503, None), (1, 0, 2, 200, page("a", "b"))] * 2
+    log = ingest.pull_log(recorded(spark, *twice, (2, 0, 4, 200, page("late"))))
+    assert sorted(rows(log)) == [(1, "unfinished", None, 1, 2, 2), (2, "failed", 0, 0, 0, 0)]
+
+
 def test_a_smaller_retry_budget_and_another_target_are_honoured(warehouse, complete):
     ingest.full_refresh(warehouse, complete, table="impatient", attempts=2)
     assert warehouse.tables() == ["impatient"] and ids(warehouse.read("impatient")) == "ab"

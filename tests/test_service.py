@@ -43,6 +43,15 @@ def test_pages_beyond_one_that_never_answers_are_not_loaded(spark, warehouse):
     assert sorted(rows(table, INCIDENT_ID, "zipcode")) == [("0", None), ("1", None)]
 
 
+def test_a_broken_pull_continues_at_the_page_that_failed(spark, warehouse):
+    assert ingest.resume_offset(warehouse, pull_id=1) == 0
+    ingest.resume_pulls(warehouse, pull(spark, {2: 99}))
+    rest = pull(spark, {}, first_offset=ingest.resume_offset(warehouse, pull_id=1))
+    assert min(rows(rest, "page_offset")) == (2,)
+    landed = ingest.resume_pulls(warehouse, rest)
+    assert sorted(rows(landed, INCIDENT_ID, "landed_in_run")) == list(zip("01234", (1, 1, 2, 2, 2)))
+
+
 def test_by_default_a_page_of_50000_gets_three_attempts_thirty_seconds_apart(monkeypatch):
     events = []
 
