@@ -1,216 +1,137 @@
 """Load, build, test and maintain a warehouse of ambulance dispatch records."""
 
-import argparse
 import inspect
 import logging
-import os
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from sirenlake.functions.clock import TimeWindow
+from sirenlake import commands
 from sirenlake.jobs import all_jobs
-from sirenlake.plans import build, incremental, ingest, validation
-from sirenlake.plans.seeds import CALL_TYPE_TABLE
-from sirenlake.plans.staging import STAGED_TABLE
-from sirenlake.schema import RAW_SCHEMA, RESPONSE_SCHEMA
-from sirenlake.session import start_session
-from sirenlake.sources.code_lists import read_code_files
+from sirenlake.plans.ingest import EXTRACT_WINDOW, RAW_TABLE
+from sirenlake.reporting import REPORTS
 from sirenlake.sources.pulls import MAX_ATTEMPTS
 from sirenlake.sources.service import DEFAULT_OPTIONS
-from sirenlake.storage.warehouse import Warehouse
-from sirenlake.streaming import alerts, bursts, incidents, landing, windows
-from sirenlake.streaming.runtime import Streams, finish, watch_folder
-
-TOKEN_VARIABLE = "APP_TOKEN"
-
-_SERVICE_OPTIONS = ("page_size", "timeout_seconds", "retry_seconds", "connections")
-
-# The streams by name. "land" reads recorded responses, and all others read raw records.
-STREAMS = {
-    "land": landing.land_responses,
-    "quality": landing.monitor_quality,
-    "stage": incidents.keep_staged,
-    "response-categories": incidents.keep_response_categories,
-    "hourly-demand": windows.keep_hourly_demand,
-    "sliding-response": windows.keep_sliding_response,
-    "bursts": bursts.keep_bursts,
-    "closures": alerts.track_closures,
-    "urgent-alerts": lambda streams, raw: alerts.raise_slow_urgent_alerts(
-        streams, raw, streams.warehouse.read(CALL_TYPE_TABLE)
-    ),
-}
 
-Arguments = argparse.Namespace
 
+def month(text: str) -> date:
+    """The first day of a month that is written like ``2025-11``."""
+    return datetime.strptime(text, "%Y-%m").date()
 
-def _open_warehouse(args: Arguments) -> Warehouse:
-    return Warehouse(start_session(), args.warehouse, args.database)
 
+def _warehouse(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder of the published tables")
+    parser.add_argument("--database", help="also register them in this database of the catalog")
 
-def _responses(spark: SparkSession, args: Arguments, window: TimeWindow) -> DataFrame:
-    if args.responses:
-        return spark.read.schema(RESPONSE_SCHEMA).parquet(args.responses)
-    options = {name: getattr(args, name) for name in (*_SERVICE_OPTIONS, "attempts")}
-    options["token"] = os.environ.get(TOKEN_VARIABLE, "")
-    return ingest.pull_service(spark, args.url, window=window, options=options)
 
+def _raw_table(parser: ArgumentParser) -> None:
+    parser.add_argument("--raw-table", default=RAW_TABLE, help="default: %(default)s")
 
-def _print_tests(results: Sequence[Row]) -> bool:
-    for result in results:
-        verdict = "PASS" if result.passed else f"FAIL ({result.failing_rows} rows)"
-        print(f"{result.test_name}: {verdict}")
-    return all(result.passed for result in results)
 
+def _window(parser: ArgumentParser) -> None:
+    for option, default in (("--start", EXTRACT_WINDOW.start), ("--end", EXTRACT_WINDOW.end)):
+        text = "opening time, included; default: %(default)s"
+        parser.add_argument(option, type=datetime.fromisoformat, default=default, help=text)
 
-def run_ingest(args: Arguments) -> None:
-    """Replace the raw table from the live service or from recorded responses."""
-    warehouse, window = _open_warehouse(args), TimeWindow(args.start, args.end)
-    report = ingest.full_refresh(
-        warehouse,
-        _responses(warehouse.spark, args, window),
-        table=args.raw_table,
-        window=window,
-        attempts=args.attempts,
-        strict=args.strict,
-    )
-    print(
-        f"load {report.stamp.run_id}: {report.rows} rows from {report.pulls} pulls, "
-        f"{report.partial_pulls} of them partial"
-    )
 
+def _source(parser: ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--url", help=f"the live service; a token goes in ${commands.TOKEN_VARIABLE}")
+    origin.add_argument("--responses", help="Parquet file or folder of recorded responses")
+    parser.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="tries per page")
+    for name in commands.SERVICE_OPTIONS:
+        text = "with --url; default: %(default)s"
+        parser.add_argument(f"--{name.replace('_', '-')}", default=DEFAULT_OPTIONS[name], help=text)
+    _window(parser)
 
-def run_build(args: Arguments) -> None:
-    """Build the code tables, staged and enriched incidents and marts, and run the data tests."""
-    warehouse = _open_warehouse(args)
-    lists = read_code_files(warehouse.spark, args.call_types, args.dispositions)
-    built = build.build_tables(warehouse, warehouse.read(args.raw_table), lists, resume=args.resume)
-    build.relation_sizes(built.relations).orderBy("relation_name").show(truncate=False)
-    _print_tests(built.tests)
 
+def _strict(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="refuse to load a partial pull")
 
-def run_refresh(args: Arguments) -> None:
-    """Go from the source to the published marts: ingest, then build."""
-    run_ingest(args)
-    run_build(args)
 
+def _code_lists(parser: ArgumentParser) -> None:
+    for option in ("--call-types", "--dispositions"):
+        parser.add_argument(option, required=True, help="CSV file of codes and descriptions")
 
-def run_append(args: Arguments) -> None:
-    """Append a Parquet load of raw records to the raw table, creating it if it is missing."""
-    warehouse = _open_warehouse(args)
-    load = warehouse.spark.read.schema(RAW_SCHEMA).parquet(args.load)
-    warehouse.append(args.raw_table, load)
 
+def _resume(parser: ArgumentParser) -> None:
+    parser.add_argument("--resume", action="store_true", help="keep tables with unchanged inputs")
 
-def run_merge(args: Arguments) -> None:
-    """Merge a Parquet load of raw records into the stored incidents and their daily counts."""
-    warehouse = _open_warehouse(args)
-    incremental.merge_load(warehouse, warehouse.spark.read.schema(RAW_SCHEMA).parquet(args.load))
-    incremental.refresh_daily_counts(warehouse)
 
+def _load(parser: ArgumentParser) -> None:
+    parser.add_argument("load", help="Parquet file or folder of raw records")
 
-def run_validate(args: Arguments) -> int:
-    """Test the staged incidents, show what fails, and exit with 1 unless every test passes."""
-    staged = _open_warehouse(args).read(STAGED_TABLE)
-    results = validation.validate(staged).collect()
-    for result in results:
-        if not result.passed:
-            validation.violations(staged)[result.test_name].show(truncate=False)
-    return 0 if _print_tests(results) else 1
 
+def _folder(parser: ArgumentParser) -> None:
+    parser.add_argument("folder")
 
-def run_stream(args: Arguments) -> None:
-    """Feed the Parquet files that arrive in a folder through a stream, from where it stopped."""
-    warehouse = _open_warehouse(args)
-    schema = RESPONSE_SCHEMA if args.name == "land" else RAW_SCHEMA
-    arrivals = watch_folder(warehouse.spark, args.folder, schema, args.files_per_batch)
-    finish(STREAMS[args.name](Streams(warehouse, args.interval), arrivals))
 
+def _months(parser: ArgumentParser) -> None:
+    parser.add_argument("months", nargs="+", type=month, help="such as 2025-11")
 
-def run_sql(args: Arguments) -> None:
-    """Query the published tables by their names."""
-    warehouse = _open_warehouse(args)
-    for table in warehouse.tables():
-        warehouse.register(table)
-    warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
+def _reports(parser: ArgumentParser) -> None:
+    choices = ("all", *REPORTS)
+    parser.add_argument("names", nargs="+", choices=choices, metavar="REPORT", help="%(choices)s")
 
-def run_job(args: Arguments) -> None:
-    """Run one ready-made job on a data folder, and show or save its result."""
-    result = all_jobs()[args.name](start_session(), args.data)
-    if args.output:
-        result.write.save(args.output, args.format, header=True)
-    else:
-        result.show(args.rows, truncate=False)
 
-
-def list_jobs(args: Arguments) -> None:
-    """List the ready-made jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
-
-
-def _shared_arguments() -> dict[str, argparse.ArgumentParser]:
-    names = ("warehouse", "raw", "source", "lists", "load", "rows")
-    shared = {name: argparse.ArgumentParser(add_help=False) for name in names}
-
-    add = shared["warehouse"].add_argument
-    add("--warehouse", required=True, help="folder of the published tables")
-    add("--database", help="also register the tables in this database of Spark's catalog")
-    shared["raw"].add_argument("--raw-table", default=ingest.RAW_TABLE)
-    shared["load"].add_argument("load", help="Parquet file or folder of raw records")
-    shared["rows"].add_argument("--rows", type=int, default=20, help="rows to show")
-
-    origin = shared["source"].add_mutually_exclusive_group(required=True)
-    origin.add_argument("--url", help=f"the service's endpoint; a token goes in ${TOKEN_VARIABLE}")
-    origin.add_argument("--responses", help="Parquet file or folder of recorded responses")
-    add = shared["source"].add_argument
-    add("--start", type=datetime.fromisoformat, default=ingest.EXTRACT_WINDOW.start)
-    add("--end", type=datetime.fromisoformat, default=ingest.EXTRACT_WINDOW.end, help="included")
-    add("--attempts", type=int, default=MAX_ATTEMPTS, help="tries per page")
-    add("--strict", action="store_true", help="fail instead of loading a partial pull")
-    for option in _SERVICE_OPTIONS:
-        add(f"--{option.replace('_', '-')}", default=DEFAULT_OPTIONS[option], help="with --url")
-
-    add = shared["lists"].add_argument
-    add("--call-types", required=True, help="CSV file of call type codes and descriptions")
-    add("--dispositions", required=True, help="CSV file of disposition codes and descriptions")
-    add("--resume", action="store_true", help="keep finished tables whose inputs are unchanged")
-    return shared
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sirenlake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    shared = _shared_arguments()
-
-    def command(name: str, action: Callable, *groups: str) -> argparse.ArgumentParser:
-        parents, text = [shared[group] for group in groups], inspect.getdoc(action)
-        added = commands.add_parser(name, parents=parents, help=text, description=text)
-        added.set_defaults(action=action)
-        return added
-
-    command("ingest", run_ingest, "warehouse", "raw", "source")
-    command("append", run_append, "warehouse", "raw", "load")
-    command("build", run_build, "warehouse", "raw", "lists")
-    command("refresh", run_refresh, "warehouse", "raw", "source", "lists")
-    command("validate", run_validate, "warehouse")
-    command("merge", run_merge, "warehouse", "load")
-    command("sql", run_sql, "warehouse", "rows").add_argument("query")
-    command("jobs", list_jobs)
-
-    add = command("stream", run_stream, "warehouse").add_argument
-    add("name", choices=STREAMS)
-    add("folder")
-    add("--interval", help='such as "1 minute"; without it, work off what is there and stop')
-    add("--files-per-batch", type=int)
-
-    add = command("run", run_job, "rows").add_argument
-    add("name", choices=all_jobs(), metavar="JOB")
-    add("--data", required=True, help="folder of the input tables")
-    add("--output", help="new folder to write the whole result to")
-    add("--format", default="parquet", choices=("parquet", "csv", "json"))
+def _stream(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=commands.STREAMS)
+    parser.add_argument("--interval", help='such as "1 minute"; by default, catch up and stop')
+    parser.add_argument("--files-per-batch", type=int)
+    _folder(parser)
+
+
+def _rows(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=20, help="rows to show")
+
+
+def _query(parser: ArgumentParser) -> None:
+    parser.add_argument("query")
+
+
+def _job(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=all_jobs(), metavar="JOB")
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--output", help="new folder to write the whole result to")
+    parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+
+
+# Each command's action, followed by the groups of arguments that it takes.
+COMMANDS = {
+    "ingest": (commands.run_ingest, _warehouse, _raw_table, _source, _strict),
+    "resume": (commands.run_resume, _warehouse, _source),
+    "append": (commands.run_append, _warehouse, _raw_table, _load),
+    "load-json": (commands.run_load_json, _warehouse, _folder),
+    "export": (commands.run_export, _warehouse, _raw_table, _window, _folder),
+    "build": (commands.run_build, _warehouse, _raw_table, _code_lists, _resume),
+    "refresh": (commands.run_refresh, _warehouse, _raw_table, _source, _strict, _code_lists),
+    "validate": (commands.run_validate, _warehouse),
+    "publish-valid": (commands.run_publish_valid, _warehouse),
+    "report": (commands.run_report, _warehouse, _reports),
+    "merge": (commands.run_merge, _warehouse, _load),
+    "replace-months": (commands.run_replace_months, _warehouse, _load, _months),
+    "reseed": (commands.run_reseed, _warehouse, _code_lists),
+    "compact": (commands.run_compact, _warehouse, _raw_table),
+    "rejects": (commands.run_rejects, _warehouse, _raw_table),
+    "history": (commands.run_history, _warehouse, _raw_table),
+    "stream": (commands.run_stream, _warehouse, _stream),
+    "sql": (commands.run_sql, _warehouse, _query, _rows),
+    "run": (commands.run_job, _job, _rows),
+    "jobs": (commands.list_jobs,),
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="sirenlake", description=__doc__)
+    parser.set_defaults(resume=False)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (action, *argument_groups) in COMMANDS.items():
+        text = inspect.getdoc(action)
+        command = subparsers.add_parser(name, help=text, description=text)
+        command.set_defaults(action=action)
+        for add_arguments in argument_groups:
+            add_arguments(command)
     return parser
 
 

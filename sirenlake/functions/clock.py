@@ -47,6 +47,12 @@ def day_of_week(time: Column) -> Column:
     return F.dayofweek(time) - 1
 
 
+def weekday_count(weekday: Column, first: Column, last: Column) -> Column:
+    """How often a :func:`day_of_week` occurs from the date of ``first`` to that of ``last``."""
+    days_until = F.pmod(weekday - day_of_week(first), F.lit(7))
+    return F.ceil((F.datediff(last, first) + 1 - days_until) / 7)
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(time.cast("date"), "month")

@@ -17,6 +17,9 @@ from sirenlake.schema import (
 MODERATE_SECONDS = 300
 SLOW_SECONDS = 600
 
+# Severity runs from 1, the most urgent, to 8.
+URGENT_SEVERITIES = ("1", "2", "3")
+
 # Calls of one type from one place this close together probably report the same event.
 SAME_EVENT_SECONDS = 600
 
@@ -45,6 +48,11 @@ def is_slow() -> Column:
     return F.col(RESPONSE_SECONDS) >= SLOW_SECONDS
 
 
+def is_urgent() -> Column:
+    """Whether the incident turned out to be urgent, whatever the call first suggested."""
+    return F.col("final_severity_level_code").isin(*URGENT_SEVERITIES)
+
+
 def response_category(missing: str = "Slow") -> Column:
     """``Fast``, ``Moderate`` or ``Slow``. An incident without response seconds is ``missing``."""
     seconds = F.col(RESPONSE_SECONDS)

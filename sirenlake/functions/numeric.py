@@ -28,3 +28,10 @@ def reaches_share(part: Column, whole: Column, share: Fraction) -> Column:
 def sum_if(condition: Column, amount: Column) -> Column:
     """The sum of ``amount`` over the rows that meet ``condition``; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
+
+
+def wilson_interval(successes: Column, trials: Column, z: float = 1.96) -> tuple[Column, Column]:
+    """The ends of Wilson's confidence interval for a share, which holds up for few trials too."""
+    centre = successes + z**2 / 2
+    reach = z * F.sqrt(successes * (1 - successes / trials) + z**2 / 4)
+    return (centre - reach) / (trials + z**2), (centre + reach) / (trials + z**2)

@@ -58,7 +58,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     )
 
 
+def rhythm_clusters(incidents: DataFrame, clusters: int = 4) -> DataFrame:
+    """Cluster the zipcodes by their :func:`hourly_profiles`."""
+    return cluster_profiles(hourly_profiles(incidents), clusters)
+
+
 @job
 def cluster_zipcode_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group zipcodes by the shape of their daily demand, so that they can share a shift plan."""
-    return cluster_profiles(hourly_profiles(read_incidents(spark, data_dir, through="zipcode")))
+    return rhythm_clusters(read_incidents(spark, data_dir, through="zipcode"))

@@ -1,17 +1,27 @@
 """Audits of the raw and staged records: what is wrong with them, and what staging hides."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import seconds_between
-from sirenlake.functions.incidents import has_known_borough
+from sirenlake.functions.incidents import has_accepted_borough, has_known_borough
 from sirenlake.functions.numeric import sum_if
 from sirenlake.functions.parsing import parse_int, parse_time, standard_spelling, trim_padding
 from sirenlake.jobs import job
 from sirenlake.operators import checks
 from sirenlake.operators.joins import join_summary
+from sirenlake.operators.latest import greatest_per_key
+from sirenlake.operators.sessions import time_slot
 from sirenlake.plans.enrichment import code_entries, code_usage
-from sirenlake.plans.staging import VERSION_RANKING, clean, cleaned, read_incidents, stage
+from sirenlake.plans.staging import (
+    RECENCY,
+    VERSION_RANKING,
+    clean,
+    cleaned,
+    differing_columns,
+    read_incidents,
+    stage,
+)
 from sirenlake.schema import (
     ACCEPTED_BOROUGHS,
     ASSIGNED,
@@ -58,6 +68,54 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     )
 
 
+def tied_versions(raw: DataFrame) -> DataFrame:
+    """The ids whose latest versions agree on all deciding times and yet differ.
+
+    ``tied_rows`` counts those versions with their repeats. ``disputed_columns`` names the columns
+    in which the one that staging keeps differs from the one that it ranks lowest.
+    """
+    others = [name for name in VERSION_RANKING if name not in RECENCY]
+    version = F.struct(*others)
+    ties = (
+        clean(raw.where(F.col(INCIDENT_ID).isNotNull()))
+        .groupBy(INCIDENT_ID, *RECENCY)
+        .agg(
+            F.count("*").alias("tied_rows"),
+            F.max(version).alias("kept"),
+            F.min(version).alias("lowest"),
+        )
+        .withColumn("disputed_columns", differing_columns("kept", "lowest", others))
+        .drop("kept", "lowest")
+    )
+    latest = greatest_per_key(ties, [INCIDENT_ID], RECENCY)
+    return latest.where(F.col("disputed_columns") != "").drop(*RECENCY)
+
+
+def longest_silences(incidents: DataFrame, top: int = 10, min_seconds: int = 60) -> DataFrame:
+    """Each accepted borough's ``top`` longest stretches, over ``min_seconds``, without an incident.
+
+    No such stretch fits inside a time slot of ``min_seconds``. Only each slot's first and last
+    opening are compared, so what a borough's window holds is limited by the calendar.
+    """
+    borough = Window.partitionBy("borough")
+    length = seconds_between(F.col("silent_from"), F.col("silent_until"))
+    return (
+        incidents.where(has_accepted_borough() & F.col(OPENED).isNotNull())
+        .groupBy("borough", time_slot(OPENED, min_seconds))
+        .agg(F.min(OPENED).alias("silent_until"), F.max(OPENED).alias("last_at"))
+        .withColumn("silent_from", F.lag("last_at").over(borough.orderBy("slot")))
+        .where(length > min_seconds)
+        .select(
+            "borough",
+            F.row_number().over(borough.orderBy(length.desc(), "silent_from")).alias("place"),
+            "silent_from",
+            "silent_until",
+            length.cast("double").alias("silent_seconds"),
+        )
+        .where(F.col("place") <= top)
+    )
+
+
 def unaccepted_boroughs(raw: DataFrame) -> DataFrame:
     """The borough values outside the accepted five, in the ``raw`` and in the ``staged`` layer."""
     test = checks.accepted_values("accepted_borough", "borough", ACCEPTED_BOROUGHS)
@@ -179,6 +237,18 @@ def check_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_ids(read_table(spark, data_dir, RAW))
 
 
+@job
+def check_tied_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the incidents whose latest version cannot be told from their times, for follow-up."""
+    return tied_versions(read_table(spark, data_dir, RAW))
+
+
+@job
+def check_silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each borough's ten longest spells without an incident, where pages may be missing."""
+    return longest_silences(read_incidents(spark, data_dir, through="borough"))
+
+
 @job
 def check_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw records without an id, which staging would collapse into one incident."""

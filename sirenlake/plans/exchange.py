@@ -86,14 +86,6 @@ def field_census(responses: DataFrame) -> DataFrame:
     )
 
 
-@job
-def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the recorded responses as JSON files, load the archive and report on each file."""
-    archive = scratch.new_folder(spark, "documents")
-    json_files.save_documents(read_table(spark, data_dir, RESPONSES), archive)
-    return load_documents(Warehouse.temporary(spark), json_files.read_documents(spark, archive))
-
-
 @job
 def extract_time_range(
     spark: SparkSession, data_dir: str, window: TimeWindow = EXTRACT_WINDOW

@@ -54,6 +54,38 @@ def version_history(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) ->
     )
 
 
+def field_revisions(history: DataFrame) -> DataFrame:
+    """Per column that a :func:`version_history` ever revises: how often, how, and how late.
+
+    A revision has ``filled`` in a null, ``cleared`` a value or ``changed`` one. Its delay is the
+    number of calendar days since the incident was first loaded.
+    """
+    revisable = STAGED_COLUMNS[1:]
+    versions = Window.partitionBy(INCIDENT_ID).orderBy("version_no")
+    values = F.array(*(F.col(name).cast("string") for name in revisable))
+    first_loaded = F.first("valid_from").over(versions)
+    old, new = F.col("old"), F.col("new")
+    return (
+        history.select(
+            values.alias("new"),
+            F.lag(values).over(versions).alias("old"),
+            F.datediff(F.col("valid_from").cast("date"), first_loaded.cast("date")).alias("delay"),
+        )
+        .where(old.isNotNull())
+        .withColumn("column_name", F.lit(list(revisable)))
+        .select("delay", F.inline(F.arrays_zip("column_name", "old", "new")))
+        .where(~old.eqNullSafe(new))
+        .groupBy("column_name")
+        .agg(
+            F.count_if(old.isNull()).alias("filled"),
+            F.count_if(new.isNull()).alias("cleared"),
+            F.count_if(old != new).alias("changed"),
+            F.avg("delay").alias("avg_delay_days"),
+            F.max("delay").alias("max_delay_days"),
+        )
+    )
+
+
 def _load_calendar(raw: DataFrame) -> DataFrame:
     """One stored row per load, with its ``load_no`` and the time of the ``previous_load``."""
     in_order = Window.orderBy(LOADED)
@@ -121,19 +153,28 @@ def lateness(raw: DataFrame) -> DataFrame:
     )
 
 
+def _history_of_all_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_table(spark, data_dir, RAW).union(read_table(spark, data_dir, REPULLED))
+    return version_history(raw.where(F.col(INCIDENT_ID).isNotNull()))
+
+
 @job
 def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each incident's successive current versions with the periods in which they held."""
-    raw = read_table(spark, data_dir, RAW).union(read_table(spark, data_dir, REPULLED))
-    history = Warehouse.temporary(spark).replace(
-        HISTORY_TABLE, version_history(raw.where(F.col(INCIDENT_ID).isNotNull()))
-    )
+    warehouse = Warehouse.temporary(spark)
+    history = warehouse.replace(HISTORY_TABLE, _history_of_all_loads(spark, data_dir))
     period = ("version_no", "valid_from", "valid_to")
     return history.select(
         INCIDENT_ID, *period, CLOSED, "borough", "final_call_type", RESPONSE_SECONDS
     )
 
 
+@job
+def field_revision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which fields later loads revise and how late, to know when figures can be trusted."""
+    return field_revisions(_history_of_all_loads(spark, data_dir))
+
+
 @job
 def monthly_counts_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the monthly incident counts after each load, and how later loads revised them."""

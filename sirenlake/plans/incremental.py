@@ -19,7 +19,14 @@ from sirenlake.functions.incidents import (
 )
 from sirenlake.jobs import job
 from sirenlake.operators.joins import join_on_keys
-from sirenlake.plans.staging import STAGED_TABLE, VERSION_RANKING, clean, latest_versions, stage
+from sirenlake.plans.staging import (
+    STAGED_TABLE,
+    VERSION_RANKING,
+    clean,
+    differing_columns,
+    latest_versions,
+    stage,
+)
 from sirenlake.schema import CLOSED, INCIDENT_ID, MONTH, STAGED_COLUMNS
 from sirenlake.sources.tables import RAW, REPULLED, read_table
 from sirenlake.storage.scratch import materialize
@@ -133,7 +140,7 @@ def change_feed(old: DataFrame, new: DataFrame, months: Sequence[date]) -> DataF
         in_scope = F.col(INCIDENT_ID).isNotNull() & _among(incident_month(), months)
         return incidents.where(in_scope).select(INCIDENT_ID, F.struct(*compared).alias(name))
 
-    differing = (F.expr(f"if(old.{name} <=> new.{name}, NULL, '{name}')") for name in compared)
+    differing = differing_columns("old", "new", compared)
     change_type = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
@@ -146,7 +153,7 @@ def change_feed(old: DataFrame, new: DataFrame, months: Sequence[date]) -> DataF
         .select(
             INCIDENT_ID,
             change_type.alias("change_type"),
-            F.when(change_type == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
+            F.when(change_type == "changed", differing).alias("changed_columns"),
             F.col(f"old.{CLOSED}").alias("old_close"),
             F.col(f"new.{CLOSED}").alias("new_close"),
         )

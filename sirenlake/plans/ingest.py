@@ -179,6 +179,28 @@ def pull_log(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFram
     )
 
 
+def page_overlap(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per pull that kept any records: their number, their trimmed ids, and the ids on several pages.
+
+    Pages overlap when the source's order shifts during a pull, which makes it skip records too.
+    """
+    records = walk_pulls(responses, max_attempts).records(responses, [INCIDENT_ID])
+    overlapping = F.col(INCIDENT_ID).isNotNull() & F.col("several_pages")
+    return (
+        records.groupBy("pull_id", cleaned(INCIDENT_ID))
+        .agg(
+            F.count("*").alias("records"),
+            (F.min("page_offset") < F.max("page_offset")).alias("several_pages"),
+        )
+        .groupBy("pull_id")
+        .agg(
+            F.sum("records").alias("records"),
+            F.count(INCIDENT_ID).alias("distinct_ids"),
+            F.count_if(overlapping).alias("ids_on_several_pages"),
+        )
+    )
+
+
 def load_summary(raw: DataFrame) -> DataFrame:
     """One row per load in a raw table, with its rows, its ids as exact text and its time."""
     return raw.groupBy("run_id").agg(
@@ -221,3 +243,9 @@ def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_pull_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each recorded pull ended, how much it fetched and how many requests failed."""
     return pull_log(read_table(spark, data_dir, RESPONSES))
+
+
+@job
+def check_page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the incidents that each recorded pull met on several pages: a reason to pull again."""
+    return page_overlap(read_table(spark, data_dir, RESPONSES))

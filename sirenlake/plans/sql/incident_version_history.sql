@@ -1,24 +1,5 @@
-WITH arrivals AS (
-    SELECT * EXCLUDE (scope, run_id) FROM typed WHERE scope = 'both' AND cad_incident_id IS NOT NULL
-),
-standing AS (
-    SELECT DISTINCT ON (cad_incident_id, valid_from) *
-    FROM (
-        SELECT * EXCLUDE (ingestion_time)
-        FROM arrivals
-        JOIN (SELECT DISTINCT cad_incident_id, ingestion_time AS valid_from FROM arrivals)
-            USING (cad_incident_id)
-        WHERE ingestion_time <= valid_from
-    )
-    ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC, COLUMNS(*) DESC
-),
-changes AS (
-    FROM (SELECT *, row(*COLUMNS(* EXCLUDE (valid_from))) AS version FROM standing)
-    QUALIFY version IS DISTINCT FROM
-        lag(version) OVER (PARTITION BY cad_incident_id ORDER BY valid_from)
-)
 SELECT cad_incident_id, (row_number() OVER loads)::INTEGER AS version_no,
     valid_from, lead(valid_from) OVER loads AS valid_to,
     incident_close_datetime, borough, final_call_type, incident_response_seconds_qy
-FROM changes
+FROM version_changes
 WINDOW loads AS (PARTITION BY cad_incident_id ORDER BY valid_from)

@@ -91,10 +91,8 @@ typed AS NOT MATERIALIZED (
 raw_rows AS (
     SELECT * EXCLUDE (scope) FROM typed WHERE scope = 'raw'
 ),
-winners AS NOT MATERIALIZED (
-    SELECT * EXCLUDE (run_id, ingestion_time)
-    FROM typed
-    QUALIFY 1 = row_number() OVER (
+ranked_versions AS NOT MATERIALIZED (
+    SELECT * EXCLUDE (run_id, ingestion_time), row_number() OVER (
         PARTITION BY scope, cad_incident_id
         ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC,
             incident_datetime DESC, first_activation_datetime DESC, first_on_scene_datetime DESC,
@@ -108,7 +106,11 @@ winners AS NOT MATERIALIZED (
             incident_dispatch_area DESC, zipcode DESC, policeprecinct DESC,
             citycouncildistrict DESC, communitydistrict DESC, communityschooldistrict DESC,
             congressionaldistrict DESC
-    )
+    ) AS place
+    FROM typed
+),
+winners AS NOT MATERIALIZED (
+    SELECT * EXCLUDE (place) FROM ranked_versions WHERE place = 1
 ),
 staged_scopes AS NOT MATERIALIZED (
     FROM winners WHERE coalesce(borough, 'UNKNOWN') != 'UNKNOWN'
@@ -133,6 +135,28 @@ incidents AS (
 responses AS (
     FROM incidents WHERE valid_seconds IS NOT NULL
 ),
+-- Each id's winner as of every load that mentions it, where it differs from the one before.
+version_changes AS (
+    WITH arrivals AS (
+        SELECT * EXCLUDE (scope, run_id)
+        FROM typed
+        WHERE scope = 'both' AND cad_incident_id IS NOT NULL
+    ),
+    standing AS (
+        SELECT DISTINCT ON (cad_incident_id, valid_from) *
+        FROM (
+            SELECT * EXCLUDE (ingestion_time)
+            FROM arrivals
+            JOIN (SELECT DISTINCT cad_incident_id, ingestion_time AS valid_from FROM arrivals)
+                USING (cad_incident_id)
+            WHERE ingestion_time <= valid_from
+        )
+        ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC, COLUMNS(*) DESC
+    )
+    FROM (SELECT *, struct_pack(*COLUMNS(* EXCLUDE (valid_from))) AS version FROM standing)
+    QUALIFY version IS DISTINCT FROM
+        lag(version) OVER (PARTITION BY cad_incident_id ORDER BY valid_from)
+),
 accepted_boroughs AS (
     SELECT unnest(['BROOKLYN', 'BRONX', 'MANHATTAN', 'QUEENS', 'RICHMOND / STATEN ISLAND']) AS name
 ),

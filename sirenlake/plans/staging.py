@@ -75,6 +75,12 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return greatest_per_key(versions, [INCIDENT_ID], RECENCY)
 
 
+def differing_columns(one: str, other: str, columns: Sequence[str]) -> Column:
+    """The ``columns`` in which two versions, held in struct columns, differ; joined by commas."""
+    names = (f"if({one}.{name} <=> {other}.{name}, NULL, '{name}')" for name in columns)
+    return F.concat_ws(",", *map(F.expr, names))
+
+
 def stage(raw: DataFrame, through: str = STAGED_COLUMNS[-1]) -> DataFrame:
     """The staged incidents of a raw table, with the columns :func:`columns_through` ``through``."""
     return latest_versions(clean(raw, columns_through(through))).where(has_known_borough())

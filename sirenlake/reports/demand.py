@@ -7,7 +7,7 @@ size follows the calendar, not the number of incidents.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.clock import day_of_week
+from sirenlake.functions.clock import day_of_week, weekday_count
 from sirenlake.functions.incidents import incident_date, incident_month
 from sirenlake.jobs import job
 from sirenlake.operators.series import fill_calendar
@@ -70,13 +70,9 @@ def weekly_rhythm(incidents: DataFrame) -> DataFrame:
         .groupBy("borough", hour_of_week)
         .agg(F.count("*").alias(TOTAL), F.min(opened).alias("first"), F.max(opened).alias("last"))
     )
-    span = F.struct(
-        day_of_week(F.min("first")).alias("first_weekday"),
-        (F.datediff(F.max("last"), F.min("first")) + 1).alias("days"),
-    )
+    span = F.struct(F.min("first").alias("first"), F.max("last").alias("last"))
     weekday = F.floor(F.col("hour_of_week") / 24).cast("int")
-    days_until_first = F.pmod(weekday - F.col("span.first_weekday"), F.lit(7))
-    occurrences = F.ceil((F.col("span.days") - days_until_first) / 7)
+    occurrences = weekday_count(weekday, F.col("span.first"), F.col("span.last"))
     total = F.zeroifnull(TOTAL)
     return (
         counts.groupBy("borough")

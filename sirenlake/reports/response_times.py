@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import seconds_between
-from sirenlake.functions.incidents import SLOW_SECONDS, incident_month, is_set, is_valid_response
-from sirenlake.functions.numeric import sum_if
+from sirenlake.functions.incidents import (
+    SLOW_SECONDS,
+    incident_month,
+    is_set,
+    is_urgent,
+    is_valid_response,
+)
+from sirenlake.functions.numeric import sum_if, wilson_interval
 from sirenlake.jobs import job
 from sirenlake.operators.joins import join_on_keys, join_summary
 from sirenlake.operators.quantiles import exact_quantiles, histogram
@@ -47,6 +53,35 @@ def percentiles_by_severity(incidents: DataFrame) -> DataFrame:
     )
 
 
+def target_compliance(
+    incidents: DataFrame, target_seconds: int = SLOW_SECONDS, target_share: float = 0.9
+) -> DataFrame:
+    """Per borough and month, the share of valid urgent responses under ``target_seconds``.
+
+    The ``verdict`` is "met" or "missed" only if the share's 95% interval lies wholly on one side of
+    ``target_share``. Otherwise it is "unclear", so a quiet month is not judged on a few calls.
+    """
+    responses, in_time = F.col("urgent_responses"), F.col("in_time")
+    low, high = wilson_interval(in_time, responses)
+    verdict = F.when(low >= target_share, "met").when(high < target_share, "missed")
+    return (
+        incidents.where(is_valid_response() & is_urgent() & F.col(OPENED).isNotNull())
+        .groupBy("borough", incident_month())
+        .agg(
+            F.count("*").alias("urgent_responses"),
+            F.count_if(F.col(RESPONSE_SECONDS) < target_seconds).alias("in_time"),
+        )
+        .withColumns(
+            {
+                "share": in_time / responses,
+                "share_low": low,
+                "share_high": high,
+                "verdict": verdict.otherwise("unclear"),
+            }
+        )
+    )
+
+
 def phase_times(incidents: DataFrame) -> DataFrame:
     """Mean, median and longest length of each phase per borough. Negative ones are only counted."""
     keys = ["borough", "phase"]
@@ -162,6 +197,12 @@ def response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles_by_severity(read_incidents(spark, data_dir, through="borough"))
 
 
+@job
+def response_target_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge per borough and month whether nine in ten urgent calls are reached in ten minutes."""
+    return target_compliance(read_incidents(spark, data_dir, through="borough"))
+
+
 @job
 def lifecycle_phase_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the time from call to closure into its six phases, per borough."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.clock import HOUR, period_no
+from sirenlake.functions.clock import HOUR, day_of_week, period_no, weekday_count
 from sirenlake.functions.incidents import is_set, valid_seconds
 from sirenlake.jobs import job
 from sirenlake.operators.intervals import daily_peaks, hourly_coverage
@@ -15,6 +15,41 @@ from sirenlake.storage.scratch import materialize
 _BLOCK_SECONDS = 6 * HOUR
 
 
+def open_peaks(incidents: DataFrame) -> DataFrame:
+    """Per borough and date, the most incidents that were open at once, and when."""
+    return daily_peaks(incidents, ["borough"], OPENED, CLOSED)
+
+
+def crew_load(incidents: DataFrame) -> DataFrame:
+    """Per dispatch area and clock hour, the incidents that occupied a crew, and for how long."""
+    return hourly_coverage(incidents, [AREA], ASSIGNED, CLOSED).withColumnsRenamed(
+        {"spans": "active_incidents", "seconds": "busy_seconds"}
+    )
+
+
+def crews_needed(incidents: DataFrame, safety: float = 1.645) -> DataFrame:
+    """Per dispatch area and hour of the week with any work, the crews busy and the crews to plan.
+
+    The number of busy crews is close to Poisson, so the plan is its mean plus ``safety`` square
+    roots of it (square-root staffing). The default leaves a crew free about 95% of the time.
+    """
+    hour = F.col("hour_start")
+    week = materialize(
+        crew_load(incidents.dropna(subset=[AREA]))
+        .groupBy(AREA, day_of_week(hour).alias("day_of_week"), F.hour(hour).alias("hour_of_day"))
+        .agg(
+            F.sum("busy_seconds").alias("seconds"),
+            F.min(hour).alias("first"),
+            F.max(hour).alias("last"),
+        )
+    )
+    first, last = week.agg(F.min("first")).scalar(), week.agg(F.max("last")).scalar()
+    busy = F.col("seconds") / HOUR / weekday_count(F.col("day_of_week"), first, last)
+    return week.select(AREA, "day_of_week", "hour_of_day", busy.alias("avg_busy_crews")).withColumn(
+        "crews_to_plan", F.ceil(F.col("avg_busy_crews") + safety * F.sqrt("avg_busy_crews"))
+    )
+
+
 def _area_events(incidents: DataFrame) -> DataFrame:
     """Per area, instant and borough: what opened, what closed, and the responses that began."""
     lasts = F.coalesce(F.col(OPENED) < F.col(CLOSED), F.lit(False))
@@ -71,17 +106,19 @@ def responses_by_load(incidents: DataFrame) -> DataFrame:
 @job
 def peak_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each borough's daily peak of incidents that are open at the same time."""
-    incidents = read_incidents(spark, data_dir, through="borough")
-    return daily_peaks(incidents, ["borough"], OPENED, CLOSED)
+    return open_peaks(read_incidents(spark, data_dir, through="borough"))
 
 
 @job
 def hourly_crew_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the time that crews spend on incidents over clock hours, per dispatch area."""
-    incidents = read_incidents(spark, data_dir, through=AREA)
-    return hourly_coverage(incidents, [AREA], ASSIGNED, CLOSED).withColumnsRenamed(
-        {"spans": "active_incidents", "seconds": "busy_seconds"}
-    )
+    return crew_load(read_incidents(spark, data_dir, through=AREA))
+
+
+@job
+def crew_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each dispatch area's workload into the crews to plan for every hour of the week."""
+    return crews_needed(read_incidents(spark, data_dir, through=AREA))
 
 
 @job

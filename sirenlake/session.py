@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_ACTIONS_AT_ONCE = 12
+
 
 def start_session(name: str = "sirenlake") -> SparkSession:
     """The application's session. Master, memory and partition counts come from ``spark-submit``."""
@@ -21,7 +23,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     Waits for all of them, then returns their results in order or raises the first error.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

@@ -1,14 +1,9 @@
 """JSON on disk: saved responses, one document per file, and extracts, one record per line."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.schema import RECORD_SCHEMA, SOURCE_FIELDS
-from sirenlake.storage import files
 
 RECORDS_PER_FILE = 50_000
 
@@ -23,30 +18,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).json(folder, mode="FAILFAST")
 
 
-def save_documents(responses: DataFrame, folder: str) -> None:
-    """Save each response body as ``<request_id>.json``, an empty one as a single line end.
-
-    Spark's writers cannot name their files, so the tasks write these themselves. A repeated task
-    writes the same bytes under the same names.
-    """
-    spark = responses.sparkSession
-    files.make_folder(spark, folder)
-    folder_uri = files.as_uri(spark, folder)
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = pyarrow.fs.FileSystem.from_uri(folder_uri)
-        for batch in batches:
-            for request_id, body in zip(batch["request_id"], batch["body"]):
-                with system.open_output_stream(f"{path}/{request_id}.json") as document:
-                    document.write(body.as_buffer() or b"\n")
-            yield batch.select(["request_id"])
-
-    bodies = responses.where(F.col("body").isNotNull()).select("request_id", "body")
-    bodies.mapInArrow(save, "request_id bigint").write.format("noop").mode("append").save()
-
-
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per saved document: the ``request_id`` in its file name and its whole ``body``.
+    """One row per file ``<request_id>.json`` in ``folder``: that id and the whole ``body``.
 
     Spark skips files of no bytes, so an empty file gives no row.
     """

@@ -9,13 +9,14 @@ That walk is sequential in time but not in computation: the stopping page is a m
 so a pull of any length is spread over all tasks.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.documents import count_objects, parse_objects
-from sirenlake.schema import RECORD_SCHEMA
+from sirenlake.schema import SOURCE_FIELDS, text_schema
 from sirenlake.storage.scratch import materialize
 
 MAX_ATTEMPTS = 3
@@ -30,9 +31,11 @@ def successful_body() -> Column:
     return F.when(F.col("http_status") == 200, F.col("body"))
 
 
-def explode_records(documents: DataFrame, body: Column, *keep: str) -> DataFrame:
-    """One row per record of each well-formed ``body``: ``keep``, ``record_no`` and the fields."""
-    records = F.posexplode(parse_objects(body, RECORD_SCHEMA)).alias("record_no", "record")
+def explode_records(
+    documents: DataFrame, body: Column, *keep: str, fields: Sequence[str] = SOURCE_FIELDS
+) -> DataFrame:
+    """One row per record of each well-formed ``body``: ``keep``, ``record_no`` and ``fields``."""
+    records = F.posexplode(parse_objects(body, text_schema(fields))).alias("record_no", "record")
     return documents.select(*keep, records).select(*keep, "record_no", "record.*")
 
 
@@ -50,12 +53,13 @@ class Walk(NamedTuple):
     def kept_pages(self) -> DataFrame:
         return self.pages.join(self.pulls, "pull_id").where("page_offset < next_offset")
 
-    def records(self, responses: DataFrame) -> DataFrame:
+    def records(self, responses: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
         """The records of the kept pages, with their place in the pull."""
         answers = responses.join(
             materialize(self.kept_pages().select("request_id")), "request_id", "left_semi"
         )
-        return explode_records(answers, F.col("body"), "pull_id", "page_offset", "attempt")
+        place = ("pull_id", "page_offset", "attempt")
+        return explode_records(answers, F.col("body"), *place, fields=fields)
 
 
 def _answer_pages(responses: DataFrame, max_attempts: int | None) -> DataFrame:

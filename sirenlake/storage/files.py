@@ -20,12 +20,6 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """The absolute form of ``path`` with special characters escaped, for libraries beside Spark."""
-    system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sirenlake.functions.clock import time_literal
-from sirenlake.functions.incidents import has_valid_times, is_slow
+from sirenlake.functions.incidents import has_valid_times, is_slow, is_urgent
 from sirenlake.jobs import job
 from sirenlake.operators.joins import look_up
 from sirenlake.plans.staging import clean
@@ -18,12 +18,10 @@ from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.runtime import Streams, finish, first_sightings, replay_table
 
-URGENT_SEVERITIES = ("1", "2", "3")
 CLOSURE_DEADLINE = timedelta(days=45)
 
-_SEVERITY = "final_severity_level_code"
 _ALERT_COLUMNS = (INCIDENT_ID, "final_call_type", RESPONSE_SECONDS)
-_ALERT_INPUTS = (*_ALERT_COLUMNS, _SEVERITY, *VALIDITY_FLAGS)
+_ALERT_INPUTS = (*_ALERT_COLUMNS, "final_severity_level_code", *VALIDITY_FLAGS)
 _SIGHTING_COLUMNS = (INCIDENT_ID, "first_open_load", "first_closed_load")
 
 
@@ -37,7 +35,7 @@ def raise_slow_urgent_alerts(
     """Append each distinct slow, valid response to an urgent call to :func:`alert_table`, once."""
     qualifying = (
         clean(raw, _ALERT_INPUTS)
-        .where(has_valid_times() & is_slow() & F.col(_SEVERITY).isin(*URGENT_SEVERITIES))
+        .where(has_valid_times() & is_slow() & is_urgent())
         .dropna(subset=[INCIDENT_ID])
     )
     alerts = first_sightings(qualifying.select(*_ALERT_COLUMNS))

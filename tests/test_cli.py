@@ -1,4 +1,4 @@
-"""The command line, from recorded responses to queried marts."""
+"""The command line, from recorded responses to queried marts. All inputs are made up."""
 
 import json
 
@@ -6,14 +6,14 @@ import pytest
 
 from sirenlake import cli
 from sirenlake.jobs import all_jobs
-from sirenlake.schema import RESPONSE_SCHEMA
-from tests.support import FIRST_LOAD, record, write_parquet
+from sirenlake.schema import INCIDENT_ID, OPENED, RESPONSE_SCHEMA
+from tests.support import FIRST_LOAD, record, rows, write_parquet
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
+def run(warehouse, capsys):
     def command(*arguments, status=0):
-        assert cli.main([*map(str, arguments), "--warehouse", str(tmp_path / "tables")]) == status
+        assert cli.main([*map(str, arguments), "--warehouse", warehouse.root]) == status
         return capsys.readouterr().out
 
     return command
@@ -26,37 +26,96 @@ def lists(tmp_path):
     return "--call-types", tmp_path / "types.csv", "--dispositions", tmp_path / "outcomes.csv"
 
 
-def test_refresh_goes_from_responses_to_marts(run, lists, tmp_path):
+def recorded(tmp_path, *attempts_and_pages):
+    """The option that names one recorded pull, each of whose pages answered at some attempt."""
+    replies = [
+        (number, 1, number, 1, attempt, FIRST_LOAD, 200, json.dumps(page))
+        for number, (attempt, page) in enumerate(attempts_and_pages)
+    ]
+    return "--responses", write_parquet(tmp_path / "responses.parquet", replies, RESPONSE_SCHEMA)
+
+
+def test_refresh_goes_from_responses_to_marts_and_reports(run, lists, tmp_path, warehouse):
     page = [
-        {"cad_incident_id": day, "incident_datetime": day, "borough": "bronx", "final_call_type": "A"}
+        {INCIDENT_ID: day, OPENED: day, "borough": "bronx", "final_call_type": "A"}
         for day in ("2024-01-01", "2024-01-02", "2024-01-03")
     ]
-    replies = [(no, 1, no, 1, 1, FIRST_LOAD, 200, json.dumps(b)) for no, b in enumerate([page, []])]
-    source = write_parquet(tmp_path / "responses.parquet", replies, RESPONSE_SCHEMA)
-    output = run("refresh", "--responses", source, "--start", "2024-01-02", "--end", "2024-02-01", *lists)
+    window = "--start", "2024-01-02", "--end", "2024-02-01"
+    output = run("refresh", *recorded(tmp_path, (1, page), (1, [])), *window, *lists)
     assert "2 rows from 1 pulls" in output and output.count("PASS") == 3
     assert "|alpha               |2 " in run("sql", "SELECT * FROM mart_final_call_types")
     run("validate")
+    run("report", "daily_demand_trend")
+    assert sorted(rows(warehouse.read("daily_demand_trend"), "year_to_date")) == [(1,), (2,)]
 
 
-def test_validate_shows_violations_and_fails(run, lists, tmp_path):
+def test_validate_shows_violations_and_fails(run, lists, tmp_path, warehouse):
     run("append", write_parquet(tmp_path / "load.parquet", [record("1", borough="bklyn")]))
     run("build", *lists)
     output = run("validate", status=1)
     assert "BKLYN" in output and "accepted_borough: FAIL (1 rows)" in output
+    run("publish-valid")
+    assert rows(warehouse.read("quarantined_incidents"), "reason") == [("borough",)]
+
+
+def test_resume_continues_a_pull_that_ran_out_of_attempts(run, tmp_path, warehouse):
+    source = recorded(tmp_path, (1, [{INCIDENT_ID: "a"}]), (4, [{INCIDENT_ID: "b"}]), (1, []))
+    assert "failed" in run("resume", *source)
+    assert "complete" in run("resume", *source, "--attempts", 6)
+    landed = warehouse.read("landed_records")
+    assert sorted(rows(landed, INCIDENT_ID, "landed_in_run")) == [("a", 1), ("b", 2)]
+
+
+def test_saved_responses_are_loaded_and_exported_again(run, tmp_path):
+    (tmp_path / "7.json").write_text(json.dumps([{OPENED: "2025-06-01"}, {OPENED: "2020-06-01"}]))
+    (tmp_path / "8.json").write_text("<html>")
+    assert "quarantined" in run("load-json", tmp_path)
+    run("export", tmp_path / "out", "--raw-table", "document_records")
+    exported = "".join(path.read_text() for path in (tmp_path / "out").glob("part-*"))
+    assert json.loads(exported) == {OPENED: "2025-06-01"}
+
+
+def test_maintenance_commands_work_on_a_built_warehouse(run, lists, tmp_path, warehouse):
+    def table(name, *columns):
+        return sorted(rows(warehouse.read(name), INCIDENT_ID, *columns))
+
+    may, june = (record(n, opened=f"2025-0{n}-01", final="A") for n in "56")
+    run("append", write_parquet(tmp_path / "load.parquet", [may, may, june]))
+    for command in ("compact", "rejects", "history"):
+        run(command)
+    assert table("compact_records", "copies") == [("5", 2), ("6", 1)]
+    assert table("rejected_records", "reason") == [("5", "superseded")]
+    assert table("incident_history", "version_no") == [("5", 1), ("6", 1)]
+
+    run("build", *lists)
+    (tmp_path / "types.csv").write_text("code,text\nA,aleph")
+    run("reseed", *lists)
+    assert table("enrich_incidents", "final_call_type_desc") == [("5", "aleph"), ("6", "aleph")]
+
+    again = write_parquet(tmp_path / "again.parquet", [record("7", opened="2025-06-30")])
+    run("replace-months", again, "2025-06")
+    assert table("incidents_by_month", "origin") == [("5", "stored"), ("7", "repulled")]
 
 
 def test_merge_and_stream_keep_their_tables_between_runs(run, tmp_path):
-    for name in "12":
-        run("merge", write_parquet(tmp_path / "inbox" / f"{name}.parquet", [record(name)]))
-        run("stream", "response-categories", tmp_path / "inbox")
-    for table in ("daily_incident_counts", "live_response_categories"):
-        assert "|2 " in run("sql", f"SELECT total_incidents FROM {table}")
+    loads = [[record("1"), record("2")], [record("2", seconds="5"), record("3")]]
+    for number, load in enumerate(loads):
+        run("merge", write_parquet(tmp_path / "inbox" / f"{number}.parquet", load))
+        run("stream", "stage", tmp_path / "inbox")
+    assert "|3 " in run("sql", "SELECT sum(total_incidents) FROM daily_incident_counts")
+    assert "|3 " in run("sql", "SELECT count(*) FROM live_incidents")
 
 
 def test_jobs_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):
     assert cli.main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
-    output = str(tmp_path / "ranking")
-    cli.main(["run", "mart_rank_boroughs", "--data", str(data_root / "sf0.001"), "--output", output])
+    data, output = str(data_root / "sf0.001"), str(tmp_path / "ranking")
+    cli.main(["run", "mart_rank_boroughs", "--data", data, "--output", output])
     assert spark.read.parquet(output).where("rank = 1").count() == 1
+
+
+@pytest.mark.parametrize("command", cli.COMMANDS)
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([command, "--help"])
+    assert f"usage: sirenlake {command}" in capsys.readouterr().out

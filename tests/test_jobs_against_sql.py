@@ -3,22 +3,11 @@
 import pytest
 
 from sirenlake.jobs import all_jobs, defining_sql
-from tests.awkward_data import CODE_FILES, write_awkward_tables
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), code_files=CODE_FILES)
-
-
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_agrees_with_its_sql(spark, request, name, tables):
