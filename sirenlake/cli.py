@@ -117,6 +117,7 @@ COMMANDS = {
     "history": (commands.run_history, _warehouse, _raw_table),
     "stream": (commands.run_stream, _warehouse, _stream),
     "sql": (commands.run_sql, _warehouse, _query, _rows),
+    "unused": (commands.list_unused, _warehouse),
     "run": (commands.run_job, _job, _rows),
     "jobs": (commands.list_jobs,),
 }

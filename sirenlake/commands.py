@@ -223,6 +223,14 @@ def run_sql(args: Namespace) -> None:
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 
+def list_unused(args: Namespace) -> None:
+    """List the folders of superseded and abandoned writes, which no table needs any more."""
+    warehouse = _warehouse(args)
+    for table in warehouse.tables():
+        for folder in warehouse.unused_folders(table):
+            print(folder)
+
+
 def run_job(args: Namespace) -> None:
     """Run one ready-made job on a data folder, and show or save its result."""
     result = all_jobs()[args.name](start_session(), args.data)

@@ -52,10 +52,25 @@ def _by_month(incidents: DataFrame) -> DataFrame:
     return incidents.withColumn(MONTH, incident_month()).hint("rebalance", MONTH)
 
 
+def _distinct_months(rows: DataFrame, month: Column | str) -> list[date | None]:
+    """Which partitions to read or replace. The calendar limits the length of the list."""
+    return [value for (value,) in rows.select(month).distinct().collect()]
+
+
+def _stored_versions(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored winners of ``ids``.
+
+    A first pass reads nothing but ids to find their months, so the other columns of the other
+    months are neither scanned nor shuffled.
+    """
+    matches = join_on_keys(stored, ids, [INCIDENT_ID], "left_semi")
+    return matches.where(_among(F.col(MONTH), _distinct_months(matches, MONTH)))
+
+
 def _improvements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming winners that are new or beat the stored one, with the ``months`` they affect."""
     ranking = F.struct(*VERSION_RANKING)
-    holders = join_on_keys(stored, incoming.select(INCIDENT_ID), [INCIDENT_ID], "left_semi")
+    holders = _stored_versions(stored, incoming.select(INCIDENT_ID))
     holders = holders.select(INCIDENT_ID, ranking.alias("held"), F.col(MONTH).alias("held_month"))
     is_new = F.col("held").isNull()
     left_month = F.when(is_new, incident_month()).otherwise(F.col("held_month"))
@@ -78,7 +93,7 @@ def merge_load(warehouse: Warehouse, load: DataFrame) -> DataFrame:
     else:
         winners = warehouse.read(WINNER_TABLE)
         changes = materialize(_improvements(winners, materialize(incoming)))
-        months = [month for (month,) in changes.select(F.explode("months")).distinct().collect()]
+        months = _distinct_months(changes, F.explode("months"))
         if months:
             affected = winners.where(_among(F.col(MONTH), months))
             kept = join_on_keys(affected, changes.select(INCIDENT_ID), [INCIDENT_ID], "left_anti")

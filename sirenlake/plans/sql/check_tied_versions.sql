@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT cad_incident_id, place, to_json(struct_pack(*COLUMNS(* EXCLUDE (place)))) AS version
+    SELECT cad_incident_id, place,
+        to_json(struct_pack(*COLUMNS(* EXCLUDE (ingestion_time, place)))) AS version
     FROM ranked_versions
     WHERE scope = 'raw' AND cad_incident_id IS NOT NULL
     QUALIFY 1 = rank() OVER (

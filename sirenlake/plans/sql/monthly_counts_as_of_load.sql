@@ -3,9 +3,11 @@ WITH loads AS (
     FROM (SELECT DISTINCT ingestion_time AS as_of FROM raw_incidents)
 ),
 standing AS (
-    SELECT DISTINCT ON (cad_incident_id, as_of) *
-    FROM (SELECT * EXCLUDE (run_id) FROM raw_rows JOIN loads ON ingestion_time <= as_of)
-    ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC, COLUMNS(*) DESC
+    SELECT as_of, next_load, incident_datetime, borough
+    FROM ranked_versions
+    JOIN loads ON ingestion_time <= as_of
+    WHERE scope = 'raw'
+    QUALIFY place = min(place) OVER (PARTITION BY cad_incident_id, as_of)
 ),
 counts AS (
     SELECT as_of, next_load, date_trunc('month', incident_datetime)::DATE AS incident_month,

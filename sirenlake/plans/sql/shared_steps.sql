@@ -92,7 +92,7 @@ raw_rows AS (
     SELECT * EXCLUDE (scope) FROM typed WHERE scope = 'raw'
 ),
 ranked_versions AS NOT MATERIALIZED (
-    SELECT * EXCLUDE (run_id, ingestion_time), row_number() OVER (
+    SELECT * EXCLUDE (run_id), row_number() OVER (
         PARTITION BY scope, cad_incident_id
         ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC,
             incident_datetime DESC, first_activation_datetime DESC, first_on_scene_datetime DESC,
@@ -110,7 +110,7 @@ ranked_versions AS NOT MATERIALIZED (
     FROM typed
 ),
 winners AS NOT MATERIALIZED (
-    SELECT * EXCLUDE (place) FROM ranked_versions WHERE place = 1
+    SELECT * EXCLUDE (ingestion_time, place) FROM ranked_versions WHERE place = 1
 ),
 staged_scopes AS NOT MATERIALIZED (
     FROM winners WHERE coalesce(borough, 'UNKNOWN') != 'UNKNOWN'
@@ -137,21 +137,16 @@ responses AS (
 ),
 -- Each id's winner as of every load that mentions it, where it differs from the one before.
 version_changes AS (
-    WITH arrivals AS (
-        SELECT * EXCLUDE (scope, run_id)
-        FROM typed
-        WHERE scope = 'both' AND cad_incident_id IS NOT NULL
+    WITH arrivals AS (FROM ranked_versions WHERE scope = 'both' AND cad_incident_id IS NOT NULL),
+    leaders AS (
+        SELECT DISTINCT cad_incident_id, ingestion_time AS valid_from,
+            min(place) OVER (PARTITION BY cad_incident_id ORDER BY ingestion_time) AS place
+        FROM arrivals
     ),
     standing AS (
-        SELECT DISTINCT ON (cad_incident_id, valid_from) *
-        FROM (
-            SELECT * EXCLUDE (ingestion_time)
-            FROM arrivals
-            JOIN (SELECT DISTINCT cad_incident_id, ingestion_time AS valid_from FROM arrivals)
-                USING (cad_incident_id)
-            WHERE ingestion_time <= valid_from
-        )
-        ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC, COLUMNS(*) DESC
+        SELECT * EXCLUDE (scope, ingestion_time, place)
+        FROM arrivals
+        JOIN leaders USING (cad_incident_id, place)
     )
     FROM (SELECT *, struct_pack(*COLUMNS(* EXCLUDE (valid_from))) AS version FROM standing)
     QUALIFY version IS DISTINCT FROM

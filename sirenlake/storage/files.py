@@ -2,8 +2,10 @@
 
 import hashlib
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent``, and remove that folder after the block."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder`` without hidden ones; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -73,12 +87,15 @@ def content_fingerprint(frame: DataFrame) -> str:
 
 
 def file_fingerprint(table: DataFrame) -> str:
-    """A digest of the names, sizes and times of a table's files, none of which is opened.
+    """A digest of the names, sizes and times of a table's files. None of its columns is read.
 
-    A frame that is not backed by files is fingerprinted by its content.
+    A frame that is not a scan of files is fingerprinted by its content.
     """
-    paths = table.inputFiles()
-    if not paths:
+    try:
+        origin = table.metadataColumn("_metadata")
+    except AnalysisException:
         return content_fingerprint(table)
-    listing = table.sparkSession.read.format("binaryFile").load([unquote(p) for p in paths])
-    return content_fingerprint(listing.select("path", "length", F.unix_millis("modificationTime")))
+    modified = F.unix_millis(origin["file_modification_time"])
+    return content_fingerprint(
+        table.select(origin["file_path"], origin["file_size"], modified).distinct()
+    )

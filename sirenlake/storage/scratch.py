@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +37,21 @@ def materialize(frame: DataFrame, **write_options: int | str) -> DataFrame:
     then a broadcast exactly when it fits ``spark.sql.autoBroadcastJoinThreshold``, and otherwise
     a plain shuffle join whose hot keys adaptive execution can split.
     """
+    return _store(frame, new_folder(frame.sparkSession, "scratch"), **write_options)
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, as streams that never end need."""
     spark = frame.sparkSession
-    path = f"{new_folder(spark, 'scratch')}/rows"
+    with files.temporary_folder(spark, shared_folder(spark), "sirenlake-scratch") as folder:
+        yield _store(frame, folder)
+
+
+def _store(frame: DataFrame, folder: str, **write_options: int | str) -> DataFrame:
+    path = f"{folder}/rows"
     frame.write.options(**write_options).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def counting(frame: DataFrame) -> tuple[DataFrame, Observation]:

@@ -13,7 +13,7 @@ from sirenlake.operators.joins import look_up
 from sirenlake.plans.staging import clean
 from sirenlake.schema import CLOSED, INCIDENT_ID, LOADED, RESPONSE_SECONDS, VALIDITY_FLAGS
 from sirenlake.sources.tables import CALL_TYPES, RAW, read_table
-from sirenlake.storage.scratch import materialize
+from sirenlake.storage.scratch import materialized
 from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.runtime import Streams, finish, first_sightings, replay_table
@@ -57,6 +57,22 @@ def _closure_status(clock: datetime | None, deadline: timedelta) -> Column:
     )
 
 
+def _update_closures(table: KeyedTable, seen: DataFrame, batch_id: int, deadline: timedelta) -> None:
+    """Advance the table's clock, and judge the ``seen`` incidents and those whose time is up."""
+    earlier = F.lit(table.warehouse.notes(table.name).get("clock")).cast("timestamp_ntz")
+    (clock,) = seen.agg(F.greatest(F.max("last_load"), earlier)).first()
+    status = _closure_status(clock, deadline)
+    updated = seen.dropna(subset=[INCIDENT_ID, "first_open_load"]).select(*_SIGHTING_COLUMNS)
+    expired = (
+        table.read()
+        .where((F.col("closure_status") == "waiting") & (status == "overdue"))
+        .join(updated, INCIDENT_ID, "left_anti")
+        .select(*_SIGHTING_COLUMNS)
+    )
+    notes = {"clock": clock and clock.isoformat()}
+    table.apply(updated.union(expired).select("*", status), batch_id, notes=notes)
+
+
 def track_closures(
     streams: Streams, raw: DataFrame, deadline: timedelta = CLOSURE_DEADLINE
 ) -> list[StreamingQuery]:
@@ -65,7 +81,6 @@ def track_closures(
     The clock is the latest load seen, not the time of day. When it passes a deadline, the incident
     turns overdue even though no further row of it has arrived.
     """
-    warehouse = streams.warehouse
     is_open = F.col(CLOSED).isNull()
     sightings = (
         clean(raw, [INCIDENT_ID, CLOSED], keep=[LOADED])
@@ -76,25 +91,14 @@ def track_closures(
             F.max(LOADED).alias("last_load"),
         )
     )
-    table = closure_table(warehouse)
+    table = closure_table(streams.warehouse)
     table.create_if_missing(
         sightings.select(*_SIGHTING_COLUMNS, _closure_status(None, deadline)).schema
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen = materialize(batch)
-        earlier = F.lit(warehouse.notes(table.name).get("clock")).cast("timestamp_ntz")
-        (clock,) = seen.agg(F.greatest(F.max("last_load"), earlier)).first()
-        status = _closure_status(clock, deadline)
-        updated = seen.dropna(subset=[INCIDENT_ID, "first_open_load"]).select(*_SIGHTING_COLUMNS)
-        expired = (
-            table.read()
-            .where((F.col("closure_status") == "waiting") & (status == "overdue"))
-            .join(updated, INCIDENT_ID, "left_anti")
-            .select(*_SIGHTING_COLUMNS)
-        )
-        notes = {"clock": clock and clock.isoformat()}
-        table.apply(updated.union(expired).select("*", status), batch_id, notes=notes)
+        with materialized(batch) as seen:
+            _update_closures(table, seen, batch_id, deadline)
 
     return [streams.for_each_batch(sightings, table.name, store, "update")]
 

@@ -18,7 +18,7 @@ from sirenlake.operators.sessions import label_sessions, time_slot
 from sirenlake.plans.staging import clean
 from sirenlake.schema import INCIDENT_ID, OPENED, text_schema
 from sirenlake.sources.tables import RAW
-from sirenlake.storage.scratch import materialize
+from sirenlake.storage.scratch import materialized
 from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming.batches import is_stored
 from sirenlake.streaming.keyed_table import KeyedTable
@@ -65,21 +65,24 @@ def _with_slots(sessions: DataFrame) -> DataFrame:
     return explode_range(sessions, "slot", _slot("first_call_at"), _slot("last_call_at"))
 
 
-def _session_changes(new_calls: DataFrame, all_calls: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The sessions around ``new_calls``; one that merged into another has 0 ``incidents``."""
+def _rework_sessions(
+    sessions: KeyedTable, new_calls: DataFrame, all_calls: DataFrame, batch_id: int
+) -> None:
+    """Store the sessions around ``new_calls``, and delete those that have merged into another."""
     slot = _slot(OPENED)
     nearby = new_calls.select(*_KEYS, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    reopened = materialize(
-        _with_slots(sessions).join(nearby, _SLOT_KEYS, "left_semi").drop("slot").distinct()
-    )
-    region = nearby.union(_with_slots(reopened).select(*_SLOT_KEYS)).distinct()
-    calls = materialize(all_calls.select(*_CALL_COLUMNS, slot).join(region, _SLOT_KEYS, "left_semi"))
-    return (
-        _sessions(calls)
-        .unionByName(reopened.withColumn("incidents", F.lit(0)))
-        .groupBy(*_SESSION_KEYS)
-        .agg(F.max("last_call_at").alias("last_call_at"), F.max("incidents").alias("incidents"))
-    )
+    touched = _with_slots(sessions.read()).join(nearby, _SLOT_KEYS, "left_semi")
+    with materialized(touched.drop("slot").distinct()) as reopened:
+        region = nearby.union(_with_slots(reopened).select(*_SLOT_KEYS)).distinct()
+        in_region = all_calls.select(*_CALL_COLUMNS, slot).join(region, _SLOT_KEYS, "left_semi")
+        with materialized(in_region) as calls:
+            changes = (
+                _sessions(calls)
+                .unionByName(reopened.withColumn("incidents", F.lit(0)))
+                .groupBy(*_SESSION_KEYS)
+                .agg(*(F.max(name).alias(name) for name in ("last_call_at", "incidents")))
+            )
+            sessions.apply(changes, batch_id, deleted=F.col("incidents") == 0)
 
 
 def keep_bursts(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
@@ -93,10 +96,7 @@ def keep_bursts(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
         if is_stored(warehouse, sessions.name, batch_id):
             return
         calls.apply(batch.distinct(), batch_id)
-        changes = _session_changes(
-            calls.written_by(batch_id), warehouse.read(calls.name), sessions.read()
-        )
-        sessions.apply(changes, batch_id, deleted=F.col("incidents") == 0)
+        _rework_sessions(sessions, calls.written_by(batch_id), warehouse.read(calls.name), batch_id)
 
     return [streams.for_each_batch(arriving, sessions.name, store, "append")]
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from sirenlake.session import settings
 from sirenlake.sources.tables import read_table, table_path
-from sirenlake.storage import scratch
+from sirenlake.storage import files, scratch
 from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.totals import add_to_totals
@@ -140,12 +140,11 @@ def replay_table(
     """
     table, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < REPLAY_BATCHES:
+    file_count = len(table.inputFiles())
+    if file_count < REPLAY_BATCHES:
         folder = f"{scratch.new_folder(spark, 'replay')}/{name}"
         rows_per_file = math.ceil(table.count() / (REPLAY_BATCHES * cores))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        table = spark.read.schema(table.schema).parquet(folder)
-    files_per_batch = math.ceil(len(table.inputFiles()) / REPLAY_BATCHES)
-    return watch_folder(
-        spark, folder, table.schema, min(files_per_batch, REPLAY_FILES_PER_CORE * cores)
-    )
+        file_count = len(files.list_names(spark, folder))
+    files_per_batch = min(math.ceil(file_count / REPLAY_BATCHES), REPLAY_FILES_PER_CORE * cores)
+    return watch_folder(spark, folder, table.schema, files_per_batch)

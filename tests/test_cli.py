@@ -91,6 +91,8 @@ def test_maintenance_commands_work_on_a_built_warehouse(run, lists, tmp_path, wa
     (tmp_path / "types.csv").write_text("code,text\nA,aleph")
     run("reseed", *lists)
     assert table("enrich_incidents", "final_call_type_desc") == [("5", "aleph"), ("6", "aleph")]
+    superseded = {folder.split("/")[-2] for folder in run("unused").splitlines()}
+    assert superseded == {"enrich_incidents", "seed_call_types", "seed_dispositions"}
 
     again = write_parquet(tmp_path / "again.parquet", [record("7", opened="2025-06-30")])
     run("replace-months", again, "2025-06")

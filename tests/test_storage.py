@@ -123,6 +123,22 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert stored and all(files.qualify(spark, path).startswith(shared) for path in stored)
 
 
+def test_a_scratch_table_for_one_block_goes_away_and_takes_nothing_else_along(spark):
+    lasting, shared = scratch.materialize(numbers(spark, 1)), scratch.shared_folder(spark)
+    before = files.list_names(spark, shared)
+    with scratch.materialized(lasting) as passing:
+        assert rows(passing) == [(1,)] and len(files.list_names(spark, shared)) == len(before) + 1
+    assert files.list_names(spark, shared) == before and rows(lasting) == [(1,)]
+
+
+def test_a_fingerprint_follows_the_files_or_else_the_rows(spark, warehouse):
+    first = files.file_fingerprint(warehouse.append("numbers", numbers(spark, 1)))
+    assert first == files.file_fingerprint(warehouse.read("numbers"))
+    assert first != files.file_fingerprint(warehouse.append("numbers", numbers(spark, 1)))
+    one, same, other = (files.file_fingerprint(numbers(spark, *n)) for n in ([1, 2], [2, 1], [1]))
+    assert one == same != other
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
