@@ -36,7 +36,7 @@ def _window(parser: ArgumentParser) -> None:
 
 def _source(parser: ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--url", help=f"the live service; a token goes in ${commands.TOKEN_VARIABLE}")
+    origin.add_argument("--url", help=f"the live service; token in ${commands.TOKEN_VARIABLE}")
     origin.add_argument("--responses", help="Parquet file or folder of recorded responses")
     parser.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="tries per page")
     for name in commands.SERVICE_OPTIONS:

@@ -41,10 +41,12 @@ def valid_seconds() -> Column:
 
 
 def is_valid_response() -> Column:
+    """Whether there are response seconds and the source vouches for them."""
     return has_valid_times() & F.col(RESPONSE_SECONDS).isNotNull()
 
 
 def is_slow() -> Column:
+    """Whether the response took ten minutes or more; null without response seconds."""
     return F.col(RESPONSE_SECONDS) >= SLOW_SECONDS
 
 
@@ -71,6 +73,7 @@ def has_known_borough() -> Column:
 
 
 def has_accepted_borough() -> Column:
+    """Whether the borough is exactly one of the five names; null without a borough."""
     return F.col("borough").isin(*ACCEPTED_BOROUGHS)
 
 
@@ -80,8 +83,10 @@ def has_proper_zipcode() -> Column:
 
 
 def incident_date() -> Column:
+    """The day on which the incident opened."""
     return F.col(OPENED).cast("date").alias("incident_date")
 
 
 def incident_month() -> Column:
+    """The first day of the month in which the incident opened."""
     return month_start(F.col(OPENED)).alias(MONTH)

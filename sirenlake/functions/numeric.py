@@ -21,7 +21,7 @@ def exact_mean(value: Column) -> Column:
 
 
 def reaches_share(part: Column, whole: Column, share: Fraction) -> Column:
-    """Whether ``part`` is at least ``share`` of ``whole``, in integers so that the limit is exact."""
+    """Whether ``part`` is at least ``share`` of ``whole``, compared exactly, in integers."""
     return part * share.denominator >= whole * share.numerator
 
 

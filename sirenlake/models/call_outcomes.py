@@ -103,9 +103,10 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
     outranked = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
     yes, no = F.sum("yes"), F.sum("no")
+    pairs_in_order = F.sum(F.col("yes") * F.col("outranked"))
     return steps.withColumn("outranked", outranked).agg(
         F.zeroifnull(yes + no).alias("incidents"),
-        F.try_divide(F.sum(F.col("yes") * F.col("outranked")), yes.cast("double") * no).alias("auc"),
+        F.try_divide(pairs_in_order, yes.cast("double") * no).alias("auc"),
         (F.sum("expected") / (yes + no)).alias("mean_probability"),
         (yes / (yes + no)).alias("transported_share"),
     )

@@ -24,6 +24,7 @@ def split_in_time(examples: DataFrame, cutoff: datetime) -> tuple[DataFrame, Dat
 
 
 def quality_table(model: str) -> str:
+    """The name of the table that holds a model's held-out measures."""
     return f"{model}_quality"
 
 

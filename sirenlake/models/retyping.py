@@ -41,11 +41,8 @@ def with_guesses(model: DataFrame, calls: DataFrame) -> DataFrame:
     fallback = model.where(F.col(_INITIAL).isNull()).select("candidates").scalar()
     candidates = F.concat(F.coalesce("candidates", F.array()), fallback)
     guesses = F.array_except(candidates, F.array(_INITIAL))
-    return (
-        calls.join(model, _INITIAL, "left")
-        .withColumn("guesses", guesses)
-        .select(*calls.columns, *(F.get("guesses", i).alias(name) for i, name in enumerate(GUESSES)))
-    )
+    columns = (F.get(guesses, place).alias(name) for place, name in enumerate(GUESSES))
+    return calls.join(model, _INITIAL, "left").select(*calls.columns, *columns)
 
 
 def backtest_retyping(
@@ -53,7 +50,8 @@ def backtest_retyping(
 ) -> DataFrame:
     """Learn from calls retyped before ``cutoff``, store the model, and guess for later ones."""
     retyped = incidents.where(F.col(_INITIAL) != F.col(_FINAL))
-    training, held_out = split_in_time(retyped.select(INCIDENT_ID, OPENED, _INITIAL, _FINAL), cutoff)
+    examples = retyped.select(INCIDENT_ID, OPENED, _INITIAL, _FINAL)
+    training, held_out = split_in_time(examples, cutoff)
     model = warehouse.replace(RETYPING_MODEL, learn_candidates(training))
     scored = with_guesses(model, held_out.drop(OPENED))
     final, calls = F.col(_FINAL), F.count("*")

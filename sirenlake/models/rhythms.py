@@ -40,7 +40,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     counted, counter = counting(profiles)
     profiles = materialize(counted).withColumn("features", array_to_vector(F.col("profile")))
     if counter.get["rows"]:
-        k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100)
+        # The block solver, which is the default, fails on fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100, solver="row")
         fits = side_by_side(
             profiles.sparkSession,
             *(partial(k_means.fit, profiles, {k_means.seed: seed}) for seed in range(starts)),

@@ -35,7 +35,9 @@ class BloomFilter(NamedTuple):
     block_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, bits_per_value: int = BITS_PER_VALUE) -> "BloomFilter":
+    def of(
+        cls, rows: DataFrame, column: str, bits_per_value: int = BITS_PER_VALUE
+    ) -> "BloomFilter":
         """The filter of the non-null values of ``column``. Repeats and order do not affect it."""
         values = rows.where(F.col(column).isNotNull())
         (distinct,) = values.agg(F.approx_count_distinct(column)).first()

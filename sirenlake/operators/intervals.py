@@ -77,7 +77,7 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str], start: str, end: str) ->
 
 
 def hourly_coverage(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per key and ``hour_start``: the ``spans`` that overlap the hour and their ``seconds`` in it."""
+    """Per key and ``hour_start``: the ``spans`` that overlap it and their ``seconds`` in it."""
     change = F.col("change")
     into_hour = seconds_between(period_start(F.col("hour_no"), HOUR), F.col("instant"))
     hour_by_hour = Window.partitionBy(*keys).orderBy("hour_no")

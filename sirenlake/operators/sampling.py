@@ -14,7 +14,7 @@ _BLOCK_BITS = 12
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], identity: str, one_in: int, seed: int = 0
 ) -> DataFrame:
-    """Draw one in ``one_in`` rows of each stratum, rounded up, with ``stratum_size`` and ``weight``.
+    """Draw one in ``one_in`` rows per stratum, rounded up, with ``stratum_size`` and ``weight``.
 
     Each row's lot is a hash of its unique ``identity``, and the lowest lots are drawn, so reruns
     agree whatever the row order. Lots are counted in blocks first, and only the blocks that the

@@ -54,6 +54,8 @@ class Stamp:
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a full refresh wrote, and how many of its pulls never reached their last page."""
+
     stamp: Stamp
     rows: int
     pulls: int
@@ -180,7 +182,7 @@ def pull_log(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFram
 
 
 def page_overlap(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Per pull that kept any records: their number, their trimmed ids, and the ids on several pages.
+    """Per pull that kept records: their number, their trimmed ids, and the ids on several pages.
 
     Pages overlap when the source's order shifts during a pull, which makes it skip records too.
     """

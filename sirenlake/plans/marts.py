@@ -80,19 +80,23 @@ def borough_ranking(incidents: DataFrame) -> DataFrame:
 
 
 def response_category_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents per borough and response category, valid or not, busiest first."""
     return _busiest_first(incidents, "borough", "response_category")
 
 
 def special_event_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents during special events per borough that had any, busiest first."""
     during_events = incidents.where(is_set("special_event_indicator"))
     return _busiest_first(during_events, "borough", total=SPECIAL_EVENT_TOTAL)
 
 
 def final_call_type_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents per description of the final call type. Unlisted codes form one null row."""
     return _busiest_first(incidents, "final_call_type_desc")
 
 
 def initial_call_type_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents per description of the initial call type. Unlisted codes form one null row."""
     return _busiest_first(incidents, "inital_call_type_desc")
 
 

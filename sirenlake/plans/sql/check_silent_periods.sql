@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT borough,
-        lag(incident_datetime) OVER (PARTITION BY borough ORDER BY incident_datetime) AS silent_from,
+        lag(incident_datetime) OVER (PARTITION BY borough ORDER BY incident_datetime)
+            AS silent_from,
         incident_datetime AS silent_until, epoch(silent_until - silent_from) AS silent_seconds
     FROM staged
     WHERE borough IN (FROM accepted_boroughs)

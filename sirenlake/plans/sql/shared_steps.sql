@@ -49,7 +49,8 @@ page_answers AS (
 ),
 walked_pages AS (
     SELECT *,
-        bool_and(coalesce(size, 0) > 0) OVER (PARTITION BY run, pull_id ORDER BY page_offset) AS kept
+        bool_and(coalesce(size, 0) > 0) OVER (PARTITION BY run, pull_id ORDER BY page_offset)
+            AS kept
     FROM page_answers
 ),
 pulled AS (
@@ -211,8 +212,8 @@ built_relations (relation_name, row_count, incident_total) AS (
     UNION ALL SELECT 'mart_open_to_close', 1, NULL
     UNION ALL SELECT 'mart_avg_response_time', count(DISTINCT borough), NULL
         FROM incidents WHERE COLUMNS('_indc$') = 'Y'
-    UNION ALL SELECT 'mart_incident_dow', count(DISTINCT (borough, dayofweek(incident_date))), sum(1)
-        FROM incidents
+    UNION ALL SELECT 'mart_incident_dow', count(DISTINCT (borough, dayofweek(incident_date))),
+        sum(1) FROM incidents
     UNION ALL SELECT 'mart_growth_mom', count(DISTINCT [month(incident_date)]),
         sum((cad_incident_id IS NOT NULL)::INTEGER) FROM incidents
     UNION ALL SELECT 'mart_rank_boroughs', count(DISTINCT borough), sum(1) FROM incidents

@@ -16,6 +16,7 @@ QUARANTINE_TABLE = "quarantined_incidents"
 
 
 def incident_tests() -> list[checks.DataTest]:
+    """What staged incidents must satisfy: one row per id, an id, and a borough of the city."""
     return [
         checks.unique("unique_id", INCIDENT_ID),
         checks.not_null("not_null_id", INCIDENT_ID),

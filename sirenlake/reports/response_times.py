@@ -151,7 +151,7 @@ def slowest_per_month(incidents: DataFrame, lists: CodeLists, top: int = 10) ->
 
 
 def outliers_by_call_type(incidents: DataFrame, fence: float = 3) -> DataFrame:
-    """The valid responses more than ``fence`` interquartile ranges outside their type's quartiles."""
+    """Valid responses more than ``fence`` interquartile ranges outside their type's quartiles."""
     keys = ["final_call_type"]
     responses = materialize(
         incidents.where(is_valid_response()).select(INCIDENT_ID, *keys, RESPONSE_SECONDS)

@@ -8,7 +8,8 @@ WITH RECURSIVE fit AS (
         avg(seconds - overall - type_effect) OVER (PARTITION BY incident_dispatch_area)
     FROM (
         SELECT *,
-            avg(seconds - overall - area_effect) OVER (PARTITION BY initial_call_type) AS type_effect
+            avg(seconds - overall - area_effect) OVER (PARTITION BY initial_call_type)
+                AS type_effect
         FROM fit
         WHERE sweep < 20
     )

@@ -1,6 +1,7 @@
 WITH pieces AS (
     SELECT incident_dispatch_area, hour_start,
-        epoch(least(closed, hour_start + INTERVAL 1 HOUR) - greatest(assigned, hour_start)) AS seconds
+        epoch(least(closed, hour_start + INTERVAL 1 HOUR) - greatest(assigned, hour_start))
+            AS seconds
     FROM (
         SELECT incident_dispatch_area, first_assignment_datetime AS assigned,
             incident_close_datetime AS closed,
@@ -12,7 +13,8 @@ WITH pieces AS (
 weekdays AS (
     SELECT dayofweek(day)::INTEGER AS day_of_week, count(*) AS days
     FROM (
-        SELECT unnest(generate_series(min(hour_start)::DATE, max(hour_start), INTERVAL 1 DAY)) AS day
+        SELECT unnest(generate_series(min(hour_start)::DATE, max(hour_start), INTERVAL 1 DAY))
+            AS day
         FROM pieces
     )
     GROUP BY ALL

@@ -7,5 +7,6 @@ SELECT this.borough, this.incident_date, this.total_incidents,
     (sum(past.total_incidents) FILTER (year(past.incident_date) = year(this.incident_date)))::BIGINT
         AS year_to_date
 FROM borough_days AS this
-JOIN borough_days AS past ON past.borough = this.borough AND past.incident_date <= this.incident_date
+JOIN borough_days AS past
+    ON past.borough = this.borough AND past.incident_date <= this.incident_date
 GROUP BY 1, 2, 3

@@ -149,7 +149,7 @@ def call_type_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def severity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often urgency was misjudged per call type, and how long underrated calls waited."""
+    """Measure per call type how often urgency was misjudged, and how long underrated calls wait."""
     return severity_shifts(read_incidents(spark, data_dir, through="borough"))
 
 

@@ -33,6 +33,7 @@ class CodeLists(NamedTuple):
 
 
 def code_lists_in_use(spark: SparkSession, data_dir: str) -> CodeLists:
+    """The current edition of both lists, from their tables."""
     return CodeLists(
         read_table(spark, data_dir, CALL_TYPES), read_table(spark, data_dir, DISPOSITIONS)
     )

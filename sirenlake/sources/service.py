@@ -59,6 +59,8 @@ def _object_count(status: int | None, body: str | None) -> int | None:
 
 
 class PagedServiceReader(DataSourceReader):
+    """Pages through the service on the executors, retrying what fails."""
+
     def __init__(self, schema: StructType, options: Mapping[str, str], get: Callable[..., Reply]):
         settings = {**DEFAULT_OPTIONS, **options}
         self.schema = to_arrow_schema(schema)

@@ -26,8 +26,10 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder of an input table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

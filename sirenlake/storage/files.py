@@ -23,6 +23,7 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
     system.mkdirs(location)
 
@@ -58,6 +59,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:

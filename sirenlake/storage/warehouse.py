@@ -84,9 +84,11 @@ class Warehouse:
         return self.edition(name) is not None
 
     def tables(self) -> list[str]:
+        """The names of all published tables."""
         return [name for name in files.list_names(self.spark, self.root) if self.exists(name)]
 
     def notes(self, name: str) -> dict[str, Any]:
+        """What the job that published a table recorded with it; nothing if it does not exist."""
         edition = self.edition(name)
         return edition.notes if edition else {}
 

@@ -26,6 +26,7 @@ _SIGHTING_COLUMNS = (INCIDENT_ID, "first_open_load", "first_closed_load")
 
 
 def alert_table(warehouse: Warehouse) -> KeyedTable:
+    """The alerts raised so far. A correction withdraws none."""
     return KeyedTable(warehouse, "slow_urgent_alerts", _ALERT_COLUMNS)
 
 
@@ -44,6 +45,7 @@ def raise_slow_urgent_alerts(
 
 
 def closure_table(warehouse: Warehouse) -> KeyedTable:
+    """The incidents that were ever loaded open, each closed, overdue or waiting."""
     return KeyedTable(warehouse, "live_closures", [INCIDENT_ID])
 
 
@@ -57,7 +59,7 @@ def _closure_status(clock: datetime | None, deadline: timedelta) -> Column:
     )
 
 
-def _update_closures(table: KeyedTable, seen: DataFrame, batch_id: int, deadline: timedelta) -> None:
+def _judge_closures(table: KeyedTable, seen: DataFrame, batch_id: int, deadline: timedelta) -> None:
     """Advance the table's clock, and judge the ``seen`` incidents and those whose time is up."""
     earlier = F.lit(table.warehouse.notes(table.name).get("clock")).cast("timestamp_ntz")
     (clock,) = seen.agg(F.greatest(F.max("last_load"), earlier)).first()
@@ -98,7 +100,7 @@ def track_closures(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as seen:
-            _update_closures(table, seen, batch_id, deadline)
+            _judge_closures(table, seen, batch_id, deadline)
 
     return [streams.for_each_batch(sightings, table.name, store, "update")]
 

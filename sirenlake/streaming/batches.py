@@ -12,6 +12,7 @@ BATCH_ID = "batch_id"
 
 
 def is_stored(warehouse: Warehouse, table: str, batch_id: int) -> bool:
+    """Whether ``table`` already holds the effect of a batch."""
     return warehouse.notes(table).get(BATCH_ID, -1) >= batch_id
 
 

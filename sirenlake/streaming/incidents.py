@@ -28,6 +28,7 @@ _MART_KEYS = ("borough", "response_category")
 
 
 def staged_table(warehouse: Warehouse) -> KeyedTable:
+    """The staged incidents as of the last batch."""
     return KeyedTable(warehouse, "live_incidents", [INCIDENT_ID])
 
 

@@ -31,6 +31,7 @@ class KeyedTable:
     fold_after: int = 32
 
     def create_if_missing(self, schema: StructType) -> None:
+        """Publish the table without rows, so that it can be read before the first batch."""
         marked = StructType(list(schema)).add(_DELETED, BooleanType()).add(BATCH_ID, LongType())
         self.warehouse.create_if_missing(self.name, marked, partition_by=BATCH_ID)
 

@@ -1,7 +1,8 @@
 WITH calls AS (
     SELECT *, coalesce(epoch(opened - lag(opened) OVER in_order) > 600, true) AS starts
     FROM (
-        SELECT zipcode, initial_call_type, cad_incident_id, incident_datetime AS opened FROM raw_rows
+        SELECT zipcode, initial_call_type, cad_incident_id, incident_datetime AS opened
+        FROM raw_rows
     )
     WHERE COLUMNS(*) IS NOT NULL
     WINDOW in_order AS (PARTITION BY zipcode, initial_call_type ORDER BY opened)

@@ -39,13 +39,14 @@ _CALL_TYPES = ["FALL"] * 5 + ["BURN", "BURN", " FALL", "fall", "CUT", "GASH", "N
 _SEVERITIES = ["1", "2", "3", "3", "7", "0", " 2", "12", "\u0663", "", None]
 _SECONDS = ["0", "299", "300", "301", "599", "600", "600", "601", "900", "1200", "86400", "-5"]
 _ODD_NUMBERS = [" 12 ", "+7", "12.5", "-12.5", "1e2", "12 sec", "2147483648", "", None]
+_ODD_BOROUGHS = [" bronx\u00a0", "QUEENS\t", " ", "unknown", None]
 _POOLS = {
     "initial_call_type": _CALL_TYPES,
     "final_call_type": _CALL_TYPES,
     "initial_severity_level_code": _SEVERITIES,
     "final_severity_level_code": _SEVERITIES,
     "incident_disposition_code": ["11", "11", "05", " 11", "void", "VOID", "99", "", None],
-    "borough": [*ACCEPTED_BOROUGHS, *["BRONX"] * 5, " bronx\u00a0", "QUEENS\t", " ", "unknown", None],
+    "borough": [*ACCEPTED_BOROUGHS, *["BRONX"] * 5, *_ODD_BOROUGHS],
     "incident_dispatch_area": ["B1", "B1", "B1", " B1", "b1", "Q2", "", None],
     "zipcode": ["00101"] * 4 + ["00102", "00103", "00104", "00101 ", "101", "", None, None],
     **dict.fromkeys(VALIDITY_FLAGS, ["Y"] * 16 + ["N", "y", "Y ", None]),

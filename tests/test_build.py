@@ -91,7 +91,7 @@ def test_resuming_builds_what_is_missing_and_then_nothing(warehouse, raw, load_l
     assert {warehouse.edition(name).number for name in build.RELATIONS} == {1}
 
 
-def test_resuming_rebuilds_exactly_what_a_changed_input_affects(warehouse, raw, load_raw, load_lists):
+def test_resuming_rebuilds_just_what_a_changed_input_affects(warehouse, raw, load_raw, load_lists):
     downstream = {ENRICHED_TABLE, *MARTS}
     build.build_tables(warehouse, raw, load_lists("A,alpha"))
     build.build_tables(warehouse, raw, load_lists("A,aleph"), resume=True)

@@ -24,7 +24,9 @@ def exact(data_dir, query):
 
 
 def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
-    query = "SELECT incident_dispatch_area, incident_month, list(seconds) FROM responses GROUP BY ALL"
+    query = """
+        SELECT incident_dispatch_area, incident_month, list(seconds) FROM responses GROUP BY ALL
+    """
     groups = {(area, month): values for area, month, values in exact(data_dir, query)}
     result = rows(estimates.approx_response_percentiles(spark, data_dir))
     assert len(result) == len(groups)

@@ -17,7 +17,13 @@ def evaluate(spark, function, inputs, input_type="string"):
 
 
 def test_trimming_strips_spaces_and_no_break_spaces_but_not_tabs(spark):
-    expected = {" a b ": "a b", "\u00a0 a\u00a0b \u00a0": "a\u00a0b", "a\t ": "a\t", " ": "", None: None}
+    expected = {
+        " a b ": "a b",
+        "\u00a0 a\u00a0b \u00a0": "a\u00a0b",
+        "a\t ": "a\t",
+        " ": "",
+        None: None,
+    }
     assert evaluate(spark, parsing.trim_padding, expected) == expected
 
 
@@ -84,7 +90,8 @@ def test_mean_of_durations_survives_a_sum_beyond_64_bits_of_microseconds(spark):
 
 
 def test_response_categories_change_at_five_and_ten_minutes(spark):
-    seconds = frame(spark, [(-1,), (299,), (300,), (599,), (600,), (None,)], f"{RESPONSE_SECONDS} int")
+    borders = [(-1,), (299,), (300,), (599,), (600,), (None,)]
+    seconds = frame(spark, borders, f"{RESPONSE_SECONDS} int")
     labels = seconds.select(incidents.response_category(), incidents.response_category("Unknown"))
     assert [label for label, _ in rows(labels)] == ["Fast"] * 2 + ["Moderate"] * 2 + ["Slow"] * 2
     assert rows(labels)[-1] == ("Slow", "Unknown")

@@ -12,7 +12,6 @@ from sirenlake.jobs import with_shared_steps
 from sirenlake.plans import exchange, ingest
 from sirenlake.schema import INCIDENT_ID, LOADED, RAW_SCHEMA, RESPONSE_SCHEMA, SOURCE_FIELDS
 from sirenlake.sources import json_files
-from tests.awkward_data import write_awkward_tables
 from tests.support import assert_same_table, bag, frame, record, rows, run_sql, stop_before
 
 
@@ -61,9 +60,9 @@ def interrupted(spark):
     )
 
 
-@pytest.mark.parametrize("awkward", [False, True])
-def test_full_refresh_lands_the_pulled_records_under_one_stamp(spark, sample_dir, tmp_path, awkward):
-    data_dir = write_awkward_tables(tmp_path) if awkward else sample_dir
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_full_refresh_lands_the_pulled_records_under_one_stamp(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     started = datetime.now()
     table = ingest.ingest_full_refresh(spark, data_dir)
     assert table.schema == RAW_SCHEMA
@@ -147,7 +146,8 @@ def test_malformed_documents_are_quarantined_with_their_text(spark, warehouse, t
     for request_id, text in texts.items():
         (tmp_path / f"{request_id}.json").write_text(text)
     report = exchange.load_documents(warehouse, json_files.read_documents(spark, str(tmp_path)))
-    assert sorted(rows(report)) == [(1, "loaded", 2, 1), (2, "empty", 0, 0), (3, "quarantined", 0, 0)]
+    expected = [(1, "loaded", 2, 1), (2, "empty", 0, 0), (3, "quarantined", 0, 0)]
+    assert sorted(rows(report)) == expected
     assert rows(warehouse.read(exchange.DOCUMENT_QUARANTINE_TABLE)) == [(3, texts[3])]
     assert bag(warehouse.read(exchange.DOCUMENT_RECORD_TABLE), "borough") == {("",): 1, (None,): 1}
 

@@ -74,8 +74,9 @@ def test_replacing_months_withdraws_incidents_and_keeps_other_files(spark, wareh
     stored = staged(spark, [version("1", 5, 9), version("2", 6, 9), version("3", 7, 9)])
     before = set(incremental.store_by_month(warehouse, stored).inputFiles())
     repulled = staged(spark, [version("2", 6, 1), version("4", 5, 1)])
+    months = [date(2025, 6, 1), date(2025, 7, 1)]
     for _ in range(2):
-        table = incremental.replace_months(warehouse, repulled, [date(2025, 6, 1), date(2025, 7, 1)])
+        table = incremental.replace_months(warehouse, repulled, months)
         assert sorted(rows(table, INCIDENT_ID, "origin", MONTH)) == [
             ("1", "stored", date(2025, 5, 1)),
             ("2", "repulled", date(2025, 6, 1)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sirenlake.models import anomalies, call_outcomes, forecast, retyping, rhythms
 from sirenlake.models.evaluation import quality_table
 from sirenlake.plans.staging import read_incidents
-from sirenlake.schema import CLOSED, INCIDENT_ID, ON_SCENE, OPENED
+from sirenlake.schema import AREA, CLOSED, INCIDENT_ID, ON_SCENE, OPENED
 from sirenlake.storage.scratch import materialize
 from tests.awkward_data import write_awkward_tables
 from tests.support import record, rows, staged
@@ -92,7 +92,9 @@ def test_the_final_type_is_usually_among_the_guesses(warehouse, incidents):
 
 def test_guesses_fall_back_to_common_types_and_may_run_out(spark, warehouse):
     training = ["AB", "AC", "AC", "DB", "DB", "DB", "DA", "EE"]
-    calls = [record(str(n), opened=EARLIER, initial=a, final=b) for n, (a, b) in enumerate(training)]
+    calls = [
+        record(str(n), opened=EARLIER, initial=a, final=b) for n, (a, b) in enumerate(training)
+    ]
     calls += [record(kind, opened=LATER, initial=kind, final="Z") for kind in "ABX"]
     scored = retyping.backtest_retyping(warehouse, staged(spark, calls))
     assert sorted(rows(scored, INCIDENT_ID, *retyping.GUESSES)) == [
@@ -156,10 +158,10 @@ def test_planted_oddities_are_found_and_explained(warehouse, incidents):
         return ordinary.withColumns({INCIDENT_ID: F.lit(name), **changes})
 
     year = F.expr("INTERVAL 365 DAYS")
+    nowhere = dict.fromkeys(("borough", AREA, "final_severity_level_code"), F.lit("X"))
     planted = (
         plant("plain")
-        .union(plant("misplaced", borough=F.lit("X"), incident_dispatch_area=F.lit("X"),
-                     policeprecinct=F.lit(-1), final_severity_level_code=F.lit("X")))
+        .union(plant("misplaced", **nowhere, policeprecinct=F.lit(-1)))
         .union(plant("delayed", **{name: F.col(name) + year for name in (ON_SCENE, CLOSED)}))
     )
     audit = anomalies.audit_list(warehouse, incidents.union(planted), top=120).collect()

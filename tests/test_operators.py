@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -41,8 +42,10 @@ def test_quantiles_match_numpy_across_block_borders(spark):
 
 def test_running_totals_carry_over_blocks_and_include_ties(spark):
     draw = random.Random(1)
-    values = [(draw.choice(["a", None]), draw.randrange(50), draw.randint(-3, 3)) for _ in range(200)]
-    blocked = frame(spark, values, "key string, at int, n int").withColumn("block", F.expr("at div 7"))
+    keys = ["a", None]
+    values = [(draw.choice(keys), draw.randrange(50), draw.randint(-3, 3)) for _ in range(200)]
+    table = frame(spark, values, "key string, at int, n int")
+    blocked = table.withColumn("block", F.expr("at div 7"))
     offsets = block_offsets(blocked, ["key"], "block", F.col("n"))
     result = running_total(blocked, offsets, ["at"], F.col("n"), "total")
     assert bag(result, "key", "at", "total") == Counter(
@@ -61,7 +64,7 @@ def spans():
     starts = [START + 0.5 * HOUR * draw.randrange(300) for _ in range(120)]
     lengths = [-1, 0, 0.25, 0.5, 1, 2, 24, 400]
     drawn = [(draw.choice(["a", None]), t, t + HOUR * draw.choice(lengths)) for t in starts]
-    return [*drawn, ("apart", START, START + 24 * HOUR), ("apart", START + 99 * HOUR, START + 100 * HOUR)]
+    return drawn + [("apart", START + a * HOUR, START + b * HOUR) for a, b in [(0, 24), (99, 100)]]
 
 
 def span_frame(spark, spans):
@@ -93,9 +96,10 @@ def test_hourly_coverage_matches_cutting_every_span(spark, spans):
 
 def test_predecessors_are_found_across_block_borders(spark):
     draw = random.Random(3)
-    events = sorted((START + timedelta(seconds=5 * draw.randrange(600)), str(n)) for n in range(300))
-    table = frame(spark, [("k", *event) for event in events], "key string, t timestamp_ntz, id string")
-    gaps = [(b, a, (later - earlier).total_seconds()) for (earlier, a), (later, b) in zip(events, events[1:])]
+    times = [START + timedelta(seconds=5 * draw.randrange(600)) for _ in range(300)]
+    events = sorted((time, str(n)) for n, time in enumerate(times))
+    table = frame(spark, events, "t timestamp_ntz, id string").withColumn("key", F.lit("k"))
+    gaps = [(b, a, (then - first).total_seconds()) for (first, a), (then, b) in pairwise(events)]
     result = close_predecessors(table, ["key"], "t", "id", gap_seconds=10)
     assert bag(result, "id", "previous_id", "gap_seconds") == Counter(g for g in gaps if g[2] <= 10)
 

@@ -18,19 +18,19 @@ from tests.support import bag, frame, record, rows, staged
 # Id, opened, assigned, closed (all in 2025), borough, initial and final type, disposition,
 # dispatch and response seconds, and the flags for valid dispatch, valid response, special event.
 WORKED_EXAMPLE = [
-    ("i1", "05-04T10:00", "05-04T10:01", "05-04T10:30", "BRONX", "X1", "X1", "10", 60, 700, "YYN"),
-    (" i1 ", "05-04T10:00", "05-04T10:01", "05-04T11:00", " bronx", " X1", "Y1", "10", 10, 299, "YYN"),
-    ("i2", "05-05T08:00", "05-05T08:01", None, "BRONX", "X2", "Y2", "10", 99, 100, "YYN"),
-    ("i2", "05-05T08:00", "05-05T08:02", None, "BRONX", "X2", "Y2", "VOID", 21, 300, "YYY"),
-    ("i3", "05-10T23:50", None, "05-11T00:10", "QUEENS", "Z1", "Z2", None, 30, 599, "YYY"),
-    ("i4", "06-01T12:00", "06-01T12:01", "06-01T12:40", "QUEENS", "NO", "Z1", " 10", 40, 600, "YNN"),
-    ("i5", "08-02T01:00", None, "08-02T01:10", "BROOKLYN", None, "X1", "10", 0, "abc", "YYy"),
-    ("i6", "06-02T09:00", None, "06-02T09:10", "MANHATTAN", "X1", "X1", "10", 5, 50, "YYN"),
-    ("i6", "06-02T09:00", None, "06-02T09:20", "unknown", "X1", "X1", "10", 5, 50, "YYN"),
-    ("i7", "06-02T09:00", None, "06-02T09:20", None, "X1", "X1", "10", 5, 50, "YYN"),
-    ("i8", "n/a", None, "08-03T05:00", "MANHATTAN", "X1", "X1", "10", 5, 50, "NYN"),
+    "i1|05-04T10:00|05-04T10:01|05-04T10:30|BRONX|X1|X1|10|60|700|YYN",
+    " i1 |05-04T10:00|05-04T10:01|05-04T11:00| bronx| X1|Y1|10|10|299|YYN",
+    "i2|05-05T08:00|05-05T08:01||BRONX|X2|Y2|10|99|100|YYN",
+    "i2|05-05T08:00|05-05T08:02||BRONX|X2|Y2|VOID|21|300|YYY",
+    "i3|05-10T23:50||05-11T00:10|QUEENS|Z1|Z2||30|599|YYY",
+    "i4|06-01T12:00|06-01T12:01|06-01T12:40|QUEENS|NO|Z1| 10|40|600|YNN",
+    "i5|08-02T01:00||08-02T01:10|BROOKLYN||X1|10|0|abc|YYy",
+    "i6|06-02T09:00||06-02T09:10|MANHATTAN|X1|X1|10|5|50|YYN",
+    "i6|06-02T09:00||06-02T09:20|unknown|X1|X1|10|5|50|YYN",
+    "i7|06-02T09:00||06-02T09:20||X1|X1|10|5|50|YYN",
+    "i8|n/a||08-03T05:00|MANHATTAN|X1|X1|10|5|50|NYN",
 ]
-CALL_TYPES = {"X1": "alpha", "X2": "alpha", "Y1": "beta", "Y2": "beta", "Z1": "gamma", "Z2": "gamma "}
+CALL_TYPES = dict(X1="alpha", X2="alpha", Y1="beta", Y2="beta", Z1="gamma", Z2="gamma ")
 DISPOSITIONS = [("10", "done"), ("VOID", "voided"), (None, None)]
 
 EXPECTED_MARTS = {
@@ -56,8 +56,10 @@ EXPECTED_MARTS = {
 UNSORTED_MARTS = {"mart_growth_mom", "mart_rank_boroughs"}
 
 
-def example_record(incident_id, opened, assigned, closed, borough, *codes_and_measures):
-    initial, final, disposition, dispatch, seconds, flags = codes_and_measures
+def example_record(line):
+    values = [value or None for value in line.split("|")]
+    incident_id, opened, assigned, closed, borough = values[:5]
+    initial, final, disposition, dispatch, seconds, flags = values[5:]
     times = {"opened": opened, "assigned": assigned, "closed": closed}
     return record(
         incident_id,
@@ -67,14 +69,14 @@ def example_record(incident_id, opened, assigned, closed, borough, *codes_and_me
         initial=initial,
         final=final,
         disposition=disposition,
-        dispatch=str(dispatch),
-        seconds=str(seconds),
+        dispatch=dispatch,
+        seconds=seconds,
     )
 
 
 @pytest.fixture(scope="module")
 def raw(spark):
-    return frame(spark, [example_record(*values) for values in WORKED_EXAMPLE])
+    return frame(spark, [example_record(line) for line in WORKED_EXAMPLE])
 
 
 @pytest.fixture(scope="module")

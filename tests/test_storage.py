@@ -92,7 +92,8 @@ def test_tables_of_a_database_follow_each_publication(spark, tmp_path):
 
     warehouse.replace("months", dated(spark, (MAY, 1), (None, 2)), partition_by="month")
     warehouse.replace_partitions("months", dated(spark, (MAY, 5), (JUNE, 6)), "month", [MAY, JUNE])
-    assert set(rows(spark.table("dispatch.months"), "month", "n")) == {(MAY, 5), (JUNE, 6), (None, 2)}
+    months = spark.table("dispatch.months")
+    assert set(rows(months, "month", "n")) == {(MAY, 5), (JUNE, 6), (None, 2)}
     assert spark.catalog.getTable("dispatch.months").tableType == "EXTERNAL"
 
 

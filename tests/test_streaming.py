@@ -67,7 +67,11 @@ def keyed(open_table):
 
 # For each job: its input tables, how to start its stream, and how to read its result.
 STREAMS = {
-    "stream_land_pages": ([RESPONSES], landing.land_responses, table(landing.STREAMED_RECORD_TABLE)),
+    "stream_land_pages": (
+        [RESPONSES],
+        landing.land_responses,
+        table(landing.STREAMED_RECORD_TABLE),
+    ),
     "stream_quality_monitor": ([RAW], landing.monitor_quality, table(landing.LOAD_QUALITY_TABLE)),
     "stream_stage_incidents": ([RAW], incidents.keep_staged, keyed(incidents.staged_table)),
     "stream_response_categories": (
@@ -121,7 +125,8 @@ def test_a_late_call_joins_two_sessions_however_far_they_reach(spark, tmp_path):
         return [record(id or str(m), opened=t, zipcode="1", initial="A") for m, t in times.items()]
 
     def found():
-        return rows(bursts.read_bursts(feed.warehouse), "first_call_at", "last_call_at", "incidents")
+        stored = bursts.read_bursts(feed.warehouse)
+        return rows(stored, "first_call_at", "last_call_at", "incidents")
 
     feed = Feed(spark, tmp_path, bursts.keep_bursts)
     feed.deliver(*calls(0, 10, 20, 30, 40, id="same"), *calls(60, 70, 80, 90), *calls(101))
@@ -132,7 +137,8 @@ def test_a_late_call_joins_two_sessions_however_far_they_reach(spark, tmp_path):
 
 def test_an_incident_turns_overdue_without_a_row_of_its_own(spark, tmp_path):
     def statuses():
-        return dict(rows(alerts.closure_table(feed.warehouse).read(), INCIDENT_ID, "closure_status"))
+        stored = alerts.closure_table(feed.warehouse).read()
+        return dict(rows(stored, INCIDENT_ID, "closure_status"))
 
     deadline = FIRST_LOAD + timedelta(days=45)
     feed = Feed(spark, tmp_path, alerts.track_closures)
