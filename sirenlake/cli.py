@@ -125,6 +125,7 @@ COMMANDS = {
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="sirenlake", description=__doc__)
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page meanwhile")
     parser.set_defaults(resume=False)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, *argument_groups) in COMMANDS.items():

@@ -56,7 +56,7 @@ STREAMS = {
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(start_session(), args.warehouse, args.database)
+    return Warehouse(start_session(args.spark_ui), args.warehouse, args.database)
 
 
 def _window(args: Namespace) -> TimeWindow:
@@ -233,7 +233,7 @@ def list_unused(args: Namespace) -> None:
 
 def run_job(args: Namespace) -> None:
     """Run one ready-made job on a data folder, and show or save its result."""
-    result = all_jobs()[args.name](start_session(), args.data)
+    result = all_jobs()[args.name](start_session(args.spark_ui), args.data)
     if args.output:
         result.write.save(args.output, args.format, header=True)
     else:

@@ -15,5 +15,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     columns = rows.columns
     ranked = [*order, *(name for name in columns if name not in (*keys, *order))]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_winner"))
+    # Packed before the aggregate, a row is copied as one block instead of field by field.
+    packed = rows.select(*keys, F.struct(*ranked).alias("_row"))
+    winners = packed.groupBy(*keys).agg(F.max("_row").alias("_winner"))
     return winners.selectExpr(*(name if name in keys else f"_winner.{name}" for name in columns))

@@ -75,14 +75,14 @@ def tied_versions(raw: DataFrame) -> DataFrame:
     in which the one that staging keeps differs from the one that it ranks lowest.
     """
     others = [name for name in VERSION_RANKING if name not in RECENCY]
-    version = F.struct(*others)
     ties = (
         clean(raw.where(F.col(INCIDENT_ID).isNotNull()))
+        .withColumn("version", F.struct(*others))
         .groupBy(INCIDENT_ID, *RECENCY)
         .agg(
             F.count("*").alias("tied_rows"),
-            F.max(version).alias("kept"),
-            F.min(version).alias("lowest"),
+            F.max("version").alias("kept"),
+            F.min("version").alias("lowest"),
         )
         .withColumn("disputed_columns", differing_columns("kept", "lowest", others))
         .drop("kept", "lowest")
@@ -209,11 +209,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
     verdicts = (
         clean(addressed, keep=["address"])
+        .withColumn("version", F.struct(*VERSION_RANKING, "address"))
         .groupBy(F.col(INCIDENT_ID).alias("trimmed_id"))
-        .agg(
-            F.max(F.struct(*VERSION_RANKING, "address")).alias("winner"),
-            F.count("*").alias("raw_rows"),
-        )
+        .agg(F.max("version").alias("winner"), F.count("*").alias("raw_rows"))
         .select("trimmed_id", "raw_rows", "winner.borough", "winner.address")
         .where((F.col("raw_rows") > 1) | ~has_known_borough())
         .select(

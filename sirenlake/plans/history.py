@@ -40,8 +40,9 @@ def version_history(raw: DataFrame, columns: Sequence[str] = STAGED_COLUMNS) ->
     best_before = F.max("version").over(loads.rowsBetween(Window.unboundedPreceding, -1))
     return (
         clean(raw, columns, keep=[LOADED])
+        .select(INCIDENT_ID, LOADED, F.struct(*ranking).alias("version"))
         .groupBy(INCIDENT_ID, LOADED)
-        .agg(F.max(F.struct(*ranking)).alias("version"))
+        .agg(F.max("version").alias("version"))
         .withColumn("improves", F.coalesce(F.col("version") > best_before, F.lit(True)))
         .where("improves")
         .select(

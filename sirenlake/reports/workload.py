@@ -87,7 +87,7 @@ def responses_by_load(incidents: DataFrame) -> DataFrame:
         "block", period_no(F.col("instant"), _BLOCK_SECONDS)
     )
     change = F.col("opened") - F.col("closed")
-    offsets = block_offsets(events, [AREA], "block", change)
+    offsets = materialize(block_offsets(events, [AREA], "block", change))
     same_instant = Window.partitionBy(AREA, "block").orderBy("instant").rangeBetween(0, 0)
     responses = F.sum("responses")
     return (

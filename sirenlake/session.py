@@ -13,9 +13,10 @@ Result = TypeVar("Result")
 _ACTIONS_AT_ONCE = 12
 
 
-def start_session(name: str = "sirenlake") -> SparkSession:
+def start_session(web_ui: bool = False) -> SparkSession:
     """The application's session. Master, memory and partition counts come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).getOrCreate()
+    builder = SparkSession.builder.appName("sirenlake")
+    return builder.config("spark.ui.enabled", web_ui).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

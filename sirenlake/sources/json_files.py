@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.schema import RECORD_SCHEMA, SOURCE_FIELDS
+from sirenlake.storage import files
 
 RECORDS_PER_FILE = 50_000
 
+_BYTES_PER_TASK = 128 * 2**20
+
 
 def write_records(raw: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write the source fields as JSON lines into a new folder. Null fields are left out."""
@@ -21,8 +24,13 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file ``<request_id>.json`` in ``folder``: that id and the whole ``body``.
 
-    Spark skips files of no bytes, so an empty file gives no row.
+    Spark skips files of no bytes, so an empty file gives no row. It also gives a task only a few
+    dozen files, however small; those tasks are merged by size, or each would write a tiny file.
     """
-    documents = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
     request_id = F.substring_index("_metadata.file_name", ".", 1).cast("long")
-    return documents.select(request_id.alias("request_id"), F.col("value").alias("body"))
+    full_tasks = files.total_bytes(spark, folder) // _BYTES_PER_TASK
+    return (
+        spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
+        .select(request_id.alias("request_id"), F.col("content").cast("string").alias("body"))
+        .coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
+    )

@@ -152,6 +152,15 @@ def test_malformed_documents_are_quarantined_with_their_text(spark, warehouse, t
     assert bag(warehouse.read(exchange.DOCUMENT_RECORD_TABLE), "borough") == {("",): 1, (None,): 1}
 
 
+def test_many_small_documents_do_not_become_many_small_files(spark, warehouse, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for request_id in range(50 * cores):
+        (tmp_path / f"{request_id}.json").write_text("[{}]")
+    exchange.load_documents(warehouse, json_files.read_documents(spark, str(tmp_path)))
+    table = warehouse.read(exchange.DOCUMENT_RECORD_TABLE)
+    assert table.count() == 50 * cores and len(table.inputFiles()) <= cores
+
+
 def test_an_export_is_split_into_files_and_loads_back_exactly(spark, tmp_path):
     odd_texts = ["", None, " a\t", '"\\\n', "\u00a0\u5165\U0001f691"]
     raw = frame(spark, [record("1", opened="2024-01-01", area=text) for text in odd_texts * 2])
