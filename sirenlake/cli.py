@@ -8,10 +8,15 @@ from datetime import date, datetime
 
 from sirenlake import commands
 from sirenlake.jobs import all_jobs
-from sirenlake.plans.ingest import EXTRACT_WINDOW, RAW_TABLE
+from sirenlake.operators.checks import DataTestError
+from sirenlake.plans.ingest import EXTRACT_WINDOW, RAW_TABLE, PartialPullError
+from sirenlake.plans.staging import STAGED_TABLE
 from sirenlake.reporting import REPORTS
 from sirenlake.sources.pulls import MAX_ATTEMPTS
 from sirenlake.sources.service import DEFAULT_OPTIONS
+from sirenlake.storage.warehouse import MissingTableError
+
+log = logging.getLogger("sirenlake")
 
 
 def month(text: str) -> date:
@@ -28,6 +33,11 @@ def _raw_table(parser: ArgumentParser) -> None:
     parser.add_argument("--raw-table", default=RAW_TABLE, help="default: %(default)s")
 
 
+def _incidents(parser: ArgumentParser) -> None:
+    text = "such as merged_incidents or live_incidents; default: %(default)s"
+    parser.add_argument("--incidents", default=STAGED_TABLE, metavar="TABLE", help=text)
+
+
 def _window(parser: ArgumentParser) -> None:
     for option, default in (("--start", EXTRACT_WINDOW.start), ("--end", EXTRACT_WINDOW.end)):
         text = "opening time, included; default: %(default)s"
@@ -106,11 +116,11 @@ COMMANDS = {
     "export": (commands.run_export, _warehouse, _raw_table, _window, _folder),
     "build": (commands.run_build, _warehouse, _raw_table, _code_lists, _resume),
     "refresh": (commands.run_refresh, _warehouse, _raw_table, _source, _strict, _code_lists),
-    "validate": (commands.run_validate, _warehouse),
-    "publish-valid": (commands.run_publish_valid, _warehouse),
-    "report": (commands.run_report, _warehouse, _reports),
-    "merge": (commands.run_merge, _warehouse, _load),
-    "replace-months": (commands.run_replace_months, _warehouse, _load, _months),
+    "validate": (commands.run_validate, _warehouse, _incidents),
+    "publish-valid": (commands.run_publish_valid, _warehouse, _incidents),
+    "report": (commands.run_report, _warehouse, _incidents, _reports),
+    "merge": (commands.run_merge, _warehouse, _raw_table, _load),
+    "replace-months": (commands.run_replace_months, _warehouse, _incidents, _load, _months),
     "reseed": (commands.run_reseed, _warehouse, _code_lists),
     "compact": (commands.run_compact, _warehouse, _raw_table),
     "rejects": (commands.run_rejects, _warehouse, _raw_table),
@@ -141,5 +151,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("sirenlake").setLevel(logging.INFO)
-    return args.action(args) or 0
+    log.setLevel(logging.INFO)
+    try:
+        return args.action(args) or 0
+    except (DataTestError, MissingTableError, PartialPullError) as refusal:
+        log.error("%s", refusal)
+        return 1

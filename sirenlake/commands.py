@@ -22,7 +22,7 @@ from sirenlake.plans import (
     seeds,
     validation,
 )
-from sirenlake.plans.staging import STAGED_TABLE, stage
+from sirenlake.plans.staging import stage
 from sirenlake.schema import INCIDENT_ID, RAW_SCHEMA, RESPONSE_SCHEMA
 from sirenlake.session import start_session
 from sirenlake.sources.code_lists import CodeLists, read_code_files
@@ -63,6 +63,12 @@ def _window(args: Namespace) -> TimeWindow:
     return TimeWindow(args.start, args.end)
 
 
+def _table(warehouse: Warehouse, name: str) -> DataFrame:
+    if name == incremental.MERGED_VIEW:
+        return incremental.merged_incidents(warehouse)
+    return current_rows(warehouse, name)
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(args.load)
 
@@ -145,7 +151,7 @@ def run_refresh(args: Namespace) -> None:
 
 def run_validate(args: Namespace) -> int:
     """Test the staged incidents, show what fails, and exit with 1 unless every test passes."""
-    staged = _warehouse(args).read(STAGED_TABLE)
+    staged = _table(_warehouse(args), args.incidents)
     results = validation.validate(staged).collect()
     failed = [result.test_name for result in results if not result.passed]
     for name in failed:
@@ -157,19 +163,22 @@ def run_validate(args: Namespace) -> int:
 def run_publish_valid(args: Namespace) -> None:
     """Publish the staged incidents that pass the data tests, and quarantine the others."""
     warehouse = _warehouse(args)
-    validation.publish_valid(warehouse, warehouse.read(STAGED_TABLE))
+    validation.publish_valid(warehouse, _table(warehouse, args.incidents))
 
 
 def run_report(args: Namespace) -> None:
     """Publish reports and models from the staged incidents of a built warehouse."""
+    warehouse = _warehouse(args)
     names = reporting.REPORTS if "all" in args.names else args.names
-    for name in reporting.publish_reports(_warehouse(args), names):
+    for name in reporting.publish_reports(warehouse, _table(warehouse, args.incidents), names):
         print(f"published {name}")
 
 
 def run_merge(args: Namespace) -> None:
-    """Merge a Parquet load of raw records into the stored incidents and their daily counts."""
+    """Merge a Parquet load into merged_incidents, which starts from the raw table, and recount."""
     warehouse = _warehouse(args)
+    if warehouse.exists(args.raw_table) and not warehouse.exists(incremental.WINNER_TABLE):
+        incremental.merge_load(warehouse, warehouse.read(args.raw_table))
     incremental.merge_load(warehouse, _load(warehouse.spark, args))
     incremental.refresh_daily_counts(warehouse)
 
@@ -178,7 +187,7 @@ def run_replace_months(args: Namespace) -> None:
     """Replace whole months of the incidents stored by month with those of a Parquet load."""
     warehouse = _warehouse(args)
     if not warehouse.exists(incremental.MONTHLY_TABLE):
-        incremental.store_by_month(warehouse, warehouse.read(STAGED_TABLE))
+        incremental.store_by_month(warehouse, _table(warehouse, args.incidents))
     incremental.replace_months(warehouse, stage(_load(warehouse.spark, args)), args.months)
 
 
@@ -218,8 +227,11 @@ def run_stream(args: Namespace) -> None:
 def run_sql(args: Namespace) -> None:
     """Query the published tables by their names."""
     warehouse = _warehouse(args)
-    for table in warehouse.tables():
-        publish_view(table, current_rows(warehouse, table))
+    names = warehouse.tables()
+    if incremental.WINNER_TABLE in names:
+        names.append(incremental.MERGED_VIEW)
+    for name in names:
+        publish_view(name, _table(warehouse, name))
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 

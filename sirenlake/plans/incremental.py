@@ -20,7 +20,6 @@ from sirenlake.functions.incidents import (
 from sirenlake.jobs import job
 from sirenlake.operators.joins import join_on_keys
 from sirenlake.plans.staging import (
-    STAGED_TABLE,
     VERSION_RANKING,
     clean,
     differing_columns,
@@ -33,6 +32,7 @@ from sirenlake.storage.scratch import materialize
 from sirenlake.storage.warehouse import Warehouse, publish_view
 
 WINNER_TABLE = "incident_winners"
+MERGED_VIEW = "merged_incidents"
 DAILY_COUNT_TABLE = "daily_incident_counts"
 MONTHLY_TABLE = "incidents_by_month"
 
@@ -81,15 +81,20 @@ def _improvements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def merged_incidents(warehouse: Warehouse) -> DataFrame:
+    """The staged incidents of all loads that have been merged."""
+    return warehouse.read(WINNER_TABLE).where(has_known_borough()).select(*STAGED_COLUMNS)
+
+
 def merge_load(warehouse: Warehouse, load: DataFrame) -> DataFrame:
-    """Merge raw records into the stored winners, and publish the staged incidents among them.
+    """Merge raw records into the stored winners, and publish :func:`merged_incidents`.
 
-    Winners without a known borough are stored too. They are hidden from the staged view, but keep
-    an older version that arrives later from bringing their incident back.
+    Winners without a known borough are stored too. They are hidden from that view, but keep an
+    older version that arrives later from bringing their incident back.
     """
     incoming = latest_versions(clean(load))
     if not warehouse.exists(WINNER_TABLE):
-        winners = warehouse.replace(WINNER_TABLE, _by_month(incoming), partition_by=MONTH)
+        warehouse.replace(WINNER_TABLE, _by_month(incoming), partition_by=MONTH)
     else:
         winners = warehouse.read(WINNER_TABLE)
         changes = materialize(_improvements(winners, materialize(incoming)))
@@ -98,8 +103,8 @@ def merge_load(warehouse: Warehouse, load: DataFrame) -> DataFrame:
             affected = winners.where(_among(F.col(MONTH), months))
             kept = join_on_keys(affected, changes.select(INCIDENT_ID), [INCIDENT_ID], "left_anti")
             merged = kept.unionByName(_by_month(changes.drop("months")))
-            winners = warehouse.replace_partitions(WINNER_TABLE, merged, MONTH, months)
-    return publish_view(STAGED_TABLE, winners.where(has_known_borough()).select(*STAGED_COLUMNS))
+            warehouse.replace_partitions(WINNER_TABLE, merged, MONTH, months)
+    return publish_view(MERGED_VIEW, merged_incidents(warehouse))
 
 
 def _daily_counts(winners: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing reports and models from the tables that a build has stored.
+"""Publishing reports and models from staged incidents that are already stored.
 
 A job stages the raw records before it starts, which is most of its work. Here that is already
 done: each report scans only its own columns of the stored incidents, and several run at once.
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from sirenlake.models import anomalies, call_outcomes, forecast, retyping, rhythms
 from sirenlake.plans import audits
 from sirenlake.plans.seeds import CODE_TABLES
-from sirenlake.plans.staging import STAGED_TABLE
 from sirenlake.reports import (
     areas,
     cubes,
@@ -80,22 +79,23 @@ _WITH_A_STORED_MODEL: dict[str, Callable[[Warehouse, DataFrame], DataFrame]] = {
 REPORTS = tuple(sorted({*_FROM_INCIDENTS, *_WITH_CODE_LISTS, *_WITH_A_STORED_MODEL}))
 
 
-def report(warehouse: Warehouse, name: str) -> DataFrame:
-    """One of the ``REPORTS`` over a built warehouse."""
-    if name not in REPORTS:
-        raise ValueError(f"there is no report {name!r}")
-    incidents = warehouse.read(STAGED_TABLE)
+def report(warehouse: Warehouse, incidents: DataFrame, name: str) -> DataFrame:
+    """One of the ``REPORTS`` on staged ``incidents``, with the warehouse's code lists."""
+    if name in _FROM_INCIDENTS:
+        return _FROM_INCIDENTS[name](incidents)
     if name in _WITH_CODE_LISTS:
         return _WITH_CODE_LISTS[name](incidents, CodeLists(*map(warehouse.read, CODE_TABLES)))
     if name in _WITH_A_STORED_MODEL:
         return _WITH_A_STORED_MODEL[name](warehouse, incidents)
-    return _FROM_INCIDENTS[name](incidents)
+    raise ValueError(f"there is no report {name!r}")
 
 
-def publish_reports(warehouse: Warehouse, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
+def publish_reports(
+    warehouse: Warehouse, incidents: DataFrame, names: Iterable[str] = REPORTS
+) -> dict[str, DataFrame]:
     """Replace the table of each named report. One that fails does not hold back the others."""
 
     def publish(name: str) -> tuple[str, DataFrame]:
-        return name, warehouse.replace(name, report(warehouse, name))
+        return name, warehouse.replace(name, report(warehouse, incidents, name))
 
     return dict(side_by_side(warehouse.spark, *(partial(publish, n) for n in sorted(set(names)))))

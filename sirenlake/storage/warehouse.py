@@ -29,6 +29,10 @@ PartitionValue = date | int | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(LookupError):
+    """A table was asked for that has never been published."""
+
+
 @dataclass(frozen=True)
 class Edition:
     """One published state of a table. ``notes`` is the job's own record of what it holds."""
@@ -185,7 +189,7 @@ class Warehouse:
     def _require(self, name: str) -> Edition:
         edition = self.edition(name)
         if edition is None:
-            raise LookupError(f"no table {name} in {self.root}")
+            raise MissingTableError(f"no table {name} in {self.root}")
         return edition
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:

@@ -100,12 +100,22 @@ def test_maintenance_commands_work_on_a_built_warehouse(run, lists, tmp_path, wa
 
 
 def test_merge_and_stream_keep_their_tables_between_runs(run, tmp_path):
-    loads = [[record("1"), record("2")], [record("2", seconds="5"), record("3")]]
+    run("append", write_parquet(tmp_path / "earlier.parquet", [record("0", borough="bklyn")]))
+    loads = [[record("1"), record("2")], [record("2", borough="unknown", seconds="5"), record("3")]]
     for number, load in enumerate(loads):
         run("merge", write_parquet(tmp_path / "inbox" / f"{number}.parquet", load))
         run("stream", "stage", tmp_path / "inbox")
     assert "|3 " in run("sql", "SELECT sum(total_incidents) FROM daily_incident_counts")
-    assert "|3 " in run("sql", "SELECT count(*) FROM live_incidents")
+    assert "|3 " in run("sql", "SELECT count(*) FROM merged_incidents")
+    assert "|2 " in run("sql", "SELECT count(*) FROM live_incidents")
+    run("validate", "--incidents", "merged_incidents", status=1)
+    run("validate", "--incidents", "live_incidents")
+
+
+def test_a_refusal_is_a_message_and_an_exit_status(run, lists, tmp_path, caplog):
+    run("ingest", "--strict", *recorded(tmp_path, (1, [{}])), status=1)
+    run("build", *lists, status=1)
+    assert "did not reach their last page" in caplog.text and "no table raw_records" in caplog.text
 
 
 def test_jobs_are_listed_and_run_by_name(spark, data_root, tmp_path, capsys):

@@ -5,16 +5,18 @@ import pytest
 from sirenlake import reporting
 from sirenlake.jobs import all_jobs, defining_sql
 from sirenlake.plans.build import build_tables
+from sirenlake.plans.staging import STAGED_TABLE
 from sirenlake.sources.code_lists import code_lists_in_use
 from sirenlake.sources.tables import RAW, read_table
 from tests.awkward_data import write_awkward_tables
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, staged
 
 
 def test_every_report_is_published_with_the_result_of_its_job(spark, warehouse, tmp_path):
     data_dir = write_awkward_tables(tmp_path / "data", seed=2)
     build_tables(warehouse, read_table(spark, data_dir, RAW), code_lists_in_use(spark, data_dir))
-    assert tuple(reporting.publish_reports(warehouse)) == reporting.REPORTS
+    incidents = warehouse.read(STAGED_TABLE)
+    assert tuple(reporting.publish_reports(warehouse, incidents)) == reporting.REPORTS
     jobs = all_jobs()
     for name in reporting.REPORTS:
         published, query = warehouse.read(name).toArrow(), defining_sql(jobs[name])
@@ -23,6 +25,6 @@ def test_every_report_is_published_with_the_result_of_its_job(spark, warehouse,
             assert_same_table(published, run_sql(data_dir, query))
 
 
-def test_an_unknown_report_is_refused(warehouse):
+def test_an_unknown_report_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="no report"):
-        reporting.publish_reports(warehouse, ["weather"])
+        reporting.publish_reports(warehouse, staged(spark, []), ["weather"])
