@@ -88,7 +88,8 @@ def _reports(parser: ArgumentParser) -> None:
 def _stream(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=commands.STREAMS)
     parser.add_argument("--interval", help='such as "1 minute"; by default, catch up and stop')
-    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
+    parser.add_argument("--state-partitions", type=int, help="fixed at first start; one per core")
     _folder(parser)
 
 

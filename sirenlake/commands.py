@@ -221,7 +221,7 @@ def run_stream(args: Namespace) -> None:
     warehouse = _warehouse(args)
     schema = RESPONSE_SCHEMA if args.name == "land" else RAW_SCHEMA
     arrivals = watch_folder(warehouse.spark, args.folder, schema, args.files_per_batch)
-    finish(STREAMS[args.name](Streams(warehouse, args.interval), arrivals))
+    finish(STREAMS[args.name](Streams(warehouse, args.interval, args.state_partitions), arrivals))
 
 
 def run_sql(args: Namespace) -> None:

@@ -54,16 +54,18 @@ class Build:
 def _build(raw: DataFrame, lists: CodeLists, publish: Publish) -> Build:
     """Publish layer after layer. Failed data tests are reported and block nothing."""
     spark = raw.sparkSession
+
+    def publish_mart(name: str, enriched: DataFrame) -> DataFrame:
+        return publish(name, MARTS[name].build(enriched))
+
     seeds = [partial(publish, name, code_list) for name, code_list in zip(CODE_TABLES, lists)]
-    *seeded, staged = side_by_side(spark, *seeds, lambda: publish(STAGED_TABLE, stage(raw)))
+    staged, *seeded = side_by_side(spark, lambda: publish(STAGED_TABLE, stage(raw)), *seeds)
     enriched, tests = side_by_side(
         spark,
         lambda: publish(ENRICHED_TABLE, enrich(staged, CodeLists(*seeded))),
-        validate(staged).collect,
-    )
-    marts = side_by_side(
-        spark, *(partial(publish, name, mart.build(enriched)) for name, mart in MARTS.items())
+        lambda: validate(staged).collect(),
     )
+    marts = side_by_side(spark, *(partial(publish_mart, name, enriched) for name in MARTS))
     for test in tests:
         level = logging.INFO if test.passed else logging.WARNING
         log.log(level, "data test %s: %d failures", test.test_name, test.failures)

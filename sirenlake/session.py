@@ -10,12 +10,20 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Settings that only save time; every job gives the same result without them. A build compiles more
+# than the 100 classes that Spark keeps by default, and noting the Python line behind each column
+# expression costs several calls into the JVM.
+TUNING = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _ACTIONS_AT_ONCE = 12
 
 
 def start_session(web_ui: bool = False) -> SparkSession:
     """The application's session. Master, memory and partition counts come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("sirenlake")
+    builder = SparkSession.builder.appName("sirenlake").config(map=TUNING)
     return builder.config("spark.ui.enabled", web_ui).getOrCreate()
 
 

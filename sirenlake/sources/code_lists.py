@@ -1,5 +1,6 @@
 """The call type and disposition lists, from their tables or from delivered CSV files."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sirenlake.schema import CALL_TYPE_SCHEMA, DISPOSITION_SCHEMA
+from sirenlake.session import side_by_side
 from sirenlake.sources.tables import CALL_TYPES, CODE_FILES, DISPOSITIONS, read_table
 from sirenlake.storage import scratch
 
@@ -65,8 +67,6 @@ def unpack_code_file(spark: SparkSession, data_dir: str, file_name: str) -> str:
 
 def delivered_code_lists(spark: SparkSession, data_dir: str) -> CodeLists:
     """The next edition of both lists, from the code files table."""
-    return read_code_files(
-        spark,
-        unpack_code_file(spark, data_dir, CALL_TYPE_FILE),
-        unpack_code_file(spark, data_dir, DISPOSITION_FILE),
-    )
+    names = (CALL_TYPE_FILE, DISPOSITION_FILE)
+    paths = side_by_side(spark, *(partial(unpack_code_file, spark, data_dir, n) for n in names))
+    return read_code_files(spark, *paths)

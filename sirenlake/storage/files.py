@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)
@@ -87,13 +93,17 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def content_fingerprint(frame: DataFrame) -> str:
-    """A digest of the rows of ``frame`` that does not depend on their order."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+def _digest(frame: DataFrame, *values: Column) -> str:
+    row_hash = F.xxhash64(*values).cast("decimal(38,0)")
     rows, total = frame.agg(F.count("*"), F.sum(row_hash)).first()
     return hashlib.sha256(f"{rows}:{total}".encode()).hexdigest()
 
 
+def content_fingerprint(frame: DataFrame) -> str:
+    """A digest of the rows of ``frame`` that does not depend on their order."""
+    return _digest(frame, F.to_json(F.struct("*")))
+
+
 def file_fingerprint(table: DataFrame) -> str:
     """A digest of the names, sizes and times of a table's files. None of its columns is read.
 
@@ -103,7 +113,5 @@ def file_fingerprint(table: DataFrame) -> str:
         origin = table.metadataColumn("_metadata")
     except AnalysisException:
         return content_fingerprint(table)
-    modified = F.unix_millis(origin["file_modification_time"])
-    return content_fingerprint(
-        table.select(origin["file_path"], origin["file_size"], modified).distinct()
-    )
+    traits = ("file_path", "file_size", "file_modification_time")
+    return _digest(table, *(origin[name] for name in traits))

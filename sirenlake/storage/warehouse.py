@@ -12,6 +12,7 @@ stops. A table has one writer at a time. Nothing is ever deleted: see ``unused_f
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -78,18 +79,19 @@ class Warehouse:
 
     def edition(self, name: str) -> Edition | None:
         """The current edition of a table; None if it was never published."""
-        pointers = f"{self._home(name)}/_published"
-        published = files.list_names(self.spark, pointers)
-        if not published:
+        if not self.exists(name):
             return None
-        return Edition(**json.loads(files.read_text(self.spark, f"{pointers}/{published[-1]}")))
+        pointer = self._pointer(name, self._last_number(name))
+        return Edition(**json.loads(files.read_text(self.spark, pointer)))
 
     def exists(self, name: str) -> bool:
-        return self.edition(name) is not None
+        """Whether a table has ever been published."""
+        return files.exists(self.spark, self._pointer(name, 1))
 
     def tables(self) -> list[str]:
         """The names of all published tables."""
-        return [name for name in files.list_names(self.spark, self.root) if self.exists(name)]
+        names = files.list_names(self.spark, self.root)
+        return [name for name in names if name.isidentifier() and self.exists(name)]
 
     def notes(self, name: str) -> dict[str, Any]:
         """What the job that published a table recorded with it; nothing if it does not exist."""
@@ -186,6 +188,20 @@ class Warehouse:
             raise ValueError(f"{name!r} is not a valid table name")
         return f"{self.root}/{name}"
 
+    def _pointer(self, name: str, number: int) -> str:
+        return f"{self._home(name)}/_published/{number:010d}.json"
+
+    def _last_number(self, name: str) -> int:
+        """Bisect the gapless numbers, since a stream soon has too many pointers to list."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._pointer(name, number))
+
+        free = 2
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
+
     def _require(self, name: str) -> Edition:
         edition = self.edition(name)
         if edition is None:
@@ -212,7 +228,7 @@ class Warehouse:
         return reader.parquet(*paths).select(*schema.names)
 
     def _publish(self, name: str, edition: Edition) -> DataFrame:
-        pointer = f"{self._home(name)}/_published/{edition.number:010d}.json"
+        pointer = self._pointer(name, edition.number)
         files.write_new_text(self.spark, pointer, json.dumps(asdict(edition)))
         return self._register(name, edition)
 

@@ -26,7 +26,7 @@ from sirenlake.streaming.totals import add_to_totals
 REPLAY_BATCHES = 3
 REPLAY_FILES_PER_CORE = 4
 
-_STATE_SETTINGS = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,10 +41,14 @@ class Streams:
 
     They run a batch at every ``interval``, such as "1 minute". Without one, they work off what has
     arrived and stop.
+
+    The first batch fixes the number of ``state_partitions`` for good, by default at one per core.
+    The session's shuffle partitions would be too many, as adaptive execution cannot merge these.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append each row to ``table`` exactly once, through Spark's file sink."""
@@ -88,10 +92,9 @@ class Streams:
         spark = self.warehouse.spark
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_streams/{name}"
-        # The number of state partitions is fixed by the first batch; by default, one per core.
-        cores = str(spark.sparkContext.defaultParallelism)
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
-        with settings(spark, {k: v for k, v in defaults.items() if not spark.conf.get(k, None)}):
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        unset = {key: text for key, text in _STATE_STORE.items() if not spark.conf.get(key, None)}
+        with settings(spark, {**unset, "spark.sql.shuffle.partitions": str(partitions)}):
             return sink.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 

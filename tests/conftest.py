@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from sirenlake.session import TUNING
 from sirenlake.storage.warehouse import Warehouse
 from tests.awkward_data import CODE_FILES, write_awkward_tables
 from tests.support import write_tables
@@ -19,11 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tests run the same small plans many times, so planning and compiling dominate.
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=TUNING)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

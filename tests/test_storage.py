@@ -34,6 +34,14 @@ def test_replacing_leaves_nothing_old_but_does_not_disturb_a_reader(spark, wareh
     assert sorted(rows(first)) == [(1,), (2,)]
 
 
+def test_the_newest_edition_is_found_however_many_there_are(spark, warehouse):
+    for number in range(1, 11):
+        warehouse.replace("numbers", numbers(spark, number), notes={"n": number})
+        assert warehouse.notes("numbers") == {"n": number}
+    files.write_new_text(spark, f"{warehouse.root}/read me.txt", "not a table")
+    assert warehouse.tables() == ["numbers"]
+
+
 def test_a_write_that_fails_or_is_refused_leaves_the_old_table(spark, warehouse):
     warehouse.replace("numbers", numbers(spark, 1))
     dying = spark.range(8).select(F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(0))

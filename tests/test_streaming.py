@@ -202,6 +202,15 @@ def test_a_row_is_sighted_once_and_again_only_in_a_repeat_of_the_same_batch(spar
     assert sighted == [(0, [("1",), (None,)]), (1, [("2",)]), (1, [("2",)]), (2, [])]
 
 
+def test_the_state_has_its_own_number_of_partitions(spark, tmp_path):
+    def start(streams, raw):
+        return windows.keep_hourly_demand(Streams(streams.warehouse, state_partitions=3), raw)
+
+    Feed(spark, tmp_path, start).deliver(record("1", opened="2025-06-01"))
+    assert len(list(tmp_path.glob("warehouse/_streams/*/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, warehouse):
     draw, expected = random.Random(0), {}
     stored = KeyedTable(warehouse, "keyed", ["key"], fold_after=3)
