@@ -6,8 +6,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import period_no, seconds_between
+from sirenlake.storage.scratch import materialize
 
-_SLOTS_PER_BLOCK = 12
+
+def overlapping_blocks(rows: DataFrame) -> DataFrame:
+    """Cut distinct rows, in the order of their columns, into blocks of about equal size.
+
+    Adds each row's ``block``. The last row of a block is also ``lent`` to the next one, so that
+    every row finds the one before it in its own block.
+    """
+    ranges = rows.repartitionByRange(*rows.columns)
+    blocks = materialize(ranges.withColumn("block", F.spark_partition_id()))
+    next_block = F.lead("block").over(Window.orderBy("block"))
+    lent = (
+        blocks.groupBy("block")
+        .agg(F.max(F.struct(*rows.columns)).alias("last"))
+        .select("last.*", next_block.alias("block"), F.lit(True).alias("lent"))
+        .dropna(subset=["block"])
+    )
+    overlapping = blocks.withColumn("lent", F.lit(False)).unionByName(lent)
+    # A partition per block. Hashing their numbers would put several blocks into some tasks.
+    most_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return overlapping.repartitionById(most_blocks, "block")
 
 
 def close_predecessors(
@@ -16,22 +36,20 @@ def close_predecessors(
     """The events at most ``gap_seconds`` after the one before them, by time and ``identity``.
 
     Adds that event's identity as ``previous_id`` and the time between them as ``gap_seconds``.
-    A key's events are cut into blocks of time that are sorted separately. Those in a block's last
-    ``gap_seconds`` are also lent to the next block, so no predecessor is missed at a border.
+    Blocks are sorted apart, so a busy key is split even if all its events happen at one instant.
     """
-    slot = period_no(F.col(time), gap_seconds)
-    home, reach = (F.floor((slot + ahead) / _SLOTS_PER_BLOCK) for ahead in (0, 1))
     in_order = Window.partitionBy(*keys, "block").orderBy(time, identity)
+    gap = F.col("gap")
     return (
-        events.select("*", F.posexplode(F.sequence(home, reach)).alias("lent", "block"))
+        overlapping_blocks(events.select(*keys, time, identity))
         .withColumns(
             {
                 "previous_id": F.lag(identity).over(in_order),
                 "gap": seconds_between(F.lag(time).over(in_order), F.col(time)),
             }
         )
-        .where((F.col("lent") == 0) & (F.col("gap") <= gap_seconds))
-        .select(*events.columns, "previous_id", F.col("gap").cast("double").alias("gap_seconds"))
+        .where(~F.col("lent") & (gap <= gap_seconds))
+        .select(*keys, time, identity, "previous_id", gap.cast("double").alias("gap_seconds"))
     )
 
 

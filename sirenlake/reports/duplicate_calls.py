@@ -19,7 +19,7 @@ _PLACES = ("zipcode", "policeprecinct")
 def repeats(incidents: DataFrame, gap_seconds: int = SAME_EVENT_SECONDS) -> DataFrame:
     """The calls that closely follow one of the same type and zipcode, with that call's id."""
     keys = ["zipcode", _CALL_TYPE]
-    calls = incidents.select(INCIDENT_ID, OPENED, *keys).dropna()
+    calls = incidents.dropna(subset=[INCIDENT_ID, OPENED, *keys])
     return close_predecessors(calls, keys, OPENED, INCIDENT_ID, gap_seconds).select(
         INCIDENT_ID, "previous_id", *keys, "gap_seconds"
     )

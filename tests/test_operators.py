@@ -16,7 +16,8 @@ from sirenlake.operators.intervals import daily_peaks, hourly_coverage
 from sirenlake.operators.quantiles import exact_quantiles, histogram
 from sirenlake.operators.sampling import stratified_sample
 from sirenlake.operators.series import block_offsets, explode_range, running_total
-from sirenlake.operators.sessions import close_predecessors
+from sirenlake.operators.sessions import close_predecessors, overlapping_blocks
+from sirenlake.session import settings
 from tests.support import bag, frame, rows
 
 START = datetime(2025, 3, 8)
@@ -94,7 +95,14 @@ def test_hourly_coverage_matches_cutting_every_span(spark, spans):
     assert bag(hourly_coverage(span_frame(spark, spans), ["key"], "begin", "end")) == expected
 
 
-def test_predecessors_are_found_across_block_borders(spark):
+@pytest.fixture
+def many_blocks(spark):
+    """Keep Spark from merging the small blocks of a test into one."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+def test_predecessors_are_found_across_block_borders(spark, many_blocks):
     draw = random.Random(3)
     times = [START + timedelta(seconds=5 * draw.randrange(600)) for _ in range(300)]
     events = sorted((time, str(n)) for n, time in enumerate(times))
@@ -104,6 +112,15 @@ def test_predecessors_are_found_across_block_borders(spark):
     assert bag(result, "id", "previous_id", "gap_seconds") == Counter(g for g in gaps if g[2] <= 10)
 
 
+def test_events_of_one_key_at_one_instant_are_split_and_still_chained(spark, many_blocks):
+    names = sorted(map(str, range(2000)))
+    flood = [("k", START, name) for name in names]
+    events = frame(spark, flood, "key string, t timestamp_ntz, id string")
+    assert max(bag(overlapping_blocks(events), "block").values()) < len(names) / 4
+    result = close_predecessors(events, ["key"], "t", "id", gap_seconds=10)
+    assert sorted(rows(result, "previous_id", "id")) == list(pairwise(names))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(n, n + 1) for n in range(500)]
     star = [(n, 1000) for n in range(1001, 1300)]
