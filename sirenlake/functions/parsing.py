@@ -1,6 +1,6 @@
 """Lenient readers of source text: whatever cannot be read becomes null, never an error.
 
-These run on every field of every raw row, so each tries a cheap test for the usual spelling
+These run on every field of every raw row, so each tries a cheap way for the usual spelling
 before the general rule.
 """
 

@@ -24,7 +24,11 @@ def look_up(rows: DataFrame, code: str, code_list: DataFrame, description: str)
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys`` the way grouping compares them, null matching null. Keeps left's keys."""
+    """Join on ``keys`` the way grouping compares them, null matching null. Keeps left's keys.
+
+    A later aggregate on the same keys does not rely on this join's partitioning, which leaves
+    adaptive execution free to split a hot key.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -135,7 +135,7 @@ def resume_pulls(
     if earlier is not None:
         pending = (F.col("outcome") != COMPLETE) & (F.col("page_offset") >= F.col("next_offset"))
         responses = (
-            responses.join(earlier, "pull_id", "left")
+            join_on_keys(responses, earlier, ["pull_id"], "left")
             .where(F.col("outcome").isNull() | pending)
             .select(*responses.columns)
         )

@@ -22,7 +22,7 @@ from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.totals import add_to_totals
 
-# A replay makes at least this many batches, and more rather than exceed so many files per core.
+# A replay aims for this many batches, and makes more rather than exceed so many files per core.
 REPLAY_BATCHES = 3
 REPLAY_FILES_PER_CORE = 4
 
