@@ -40,7 +40,8 @@ def plan_signatures(threshold: float, miss_rate: float) -> tuple[Layout, int]:
 
     The cutoff is never below the layout's radius, so all pairs within the radius are confirmed.
     """
-    chunk_size, errors = 7, 1
+    errors = 1
+    chunk_size = max(size for size in range(3, 8) if _at_most(errors, size, 1 - threshold) >= 0.5)
     apart = 1 - _at_most(errors, chunk_size, 1 - threshold)
     chunks = math.ceil(math.log(miss_rate / 2) / math.log(apart)) if apart > 0 else 1
     layout = Layout(chunks, chunk_size, bits=8, errors=errors)
