@@ -13,7 +13,7 @@ from sirenlake.plans.ingest import EXTRACT_WINDOW, RAW_TABLE, PartialPullError
 from sirenlake.plans.staging import STAGED_TABLE
 from sirenlake.reporting import REPORTS
 from sirenlake.sources.pulls import MAX_ATTEMPTS
-from sirenlake.sources.service import DEFAULT_OPTIONS
+from sirenlake.sources.service import PagedService
 from sirenlake.storage.warehouse import MissingTableError
 
 log = logging.getLogger("sirenlake")
@@ -49,14 +49,17 @@ def _source(parser: ArgumentParser) -> None:
     origin.add_argument("--url", help=f"the live service; token in ${commands.TOKEN_VARIABLE}")
     origin.add_argument("--responses", help="Parquet file or folder of recorded responses")
     parser.add_argument("--attempts", type=int, default=MAX_ATTEMPTS, help="tries per page")
+    parser.add_argument("--pull-id", type=int, default=1, help="with --url; default: %(default)s")
     for name in commands.SERVICE_OPTIONS:
+        option, default = f"--{name.replace('_', '-')}", getattr(PagedService, name)
         text = "with --url; default: %(default)s"
-        parser.add_argument(f"--{name.replace('_', '-')}", default=DEFAULT_OPTIONS[name], help=text)
+        parser.add_argument(option, type=type(default), default=default, help=text)
     _window(parser)
 
 
-def _strict(parser: ArgumentParser) -> None:
+def _loading(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="refuse to load a partial pull")
+    parser.add_argument("--infer-schema", action="store_true", help="keep undeclared keys too")
 
 
 def _code_lists(parser: ArgumentParser) -> None:
@@ -68,6 +71,15 @@ def _resume(parser: ArgumentParser) -> None:
     parser.add_argument("--resume", action="store_true", help="keep tables with unchanged inputs")
 
 
+def _views(parser: ArgumentParser) -> None:
+    text = "publish lasting views that follow the raw table, instead of tables"
+    parser.add_argument("--views", action="store_true", help=text)
+
+
+def _run_ids(parser: ArgumentParser) -> None:
+    parser.add_argument("run_ids", nargs="+", metavar="RUN_ID")
+
+
 def _load(parser: ArgumentParser) -> None:
     parser.add_argument("load", help="Parquet file or folder of raw records")
 
@@ -89,7 +101,7 @@ def _stream(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=commands.STREAMS)
     parser.add_argument("--interval", help='such as "1 minute"; by default, catch up and stop')
     parser.add_argument("--files-per-batch", type=int, help="by default, all that have arrived")
-    parser.add_argument("--state-partitions", type=int, help="fixed at first start; one per core")
+    parser.add_argument("--state-partitions", type=int, help="fixed at the first start")
     _folder(parser)
 
 
@@ -110,17 +122,19 @@ def _job(parser: ArgumentParser) -> None:
 
 # Each command's action, followed by the groups of arguments that it takes.
 COMMANDS = {
-    "ingest": (commands.run_ingest, _warehouse, _raw_table, _source, _strict),
+    "ingest": (commands.run_ingest, _warehouse, _raw_table, _source, _loading),
     "resume": (commands.run_resume, _warehouse, _source),
     "append": (commands.run_append, _warehouse, _raw_table, _load),
     "load-json": (commands.run_load_json, _warehouse, _folder),
     "export": (commands.run_export, _warehouse, _raw_table, _window, _folder),
-    "build": (commands.run_build, _warehouse, _raw_table, _code_lists, _resume),
-    "refresh": (commands.run_refresh, _warehouse, _raw_table, _source, _strict, _code_lists),
+    "build": (commands.run_build, _warehouse, _raw_table, _code_lists, _resume, _views),
+    "refresh": (commands.run_refresh, _warehouse, _raw_table, _source, _loading, _code_lists),
     "validate": (commands.run_validate, _warehouse, _incidents),
     "publish-valid": (commands.run_publish_valid, _warehouse, _incidents),
     "report": (commands.run_report, _warehouse, _incidents, _reports),
+    "star": (commands.run_star, _warehouse, _incidents),
     "merge": (commands.run_merge, _warehouse, _raw_table, _load),
+    "retract": (commands.run_retract, _warehouse, _raw_table, _run_ids),
     "replace-months": (commands.run_replace_months, _warehouse, _incidents, _load, _months),
     "reseed": (commands.run_reseed, _warehouse, _code_lists),
     "compact": (commands.run_compact, _warehouse, _raw_table),
@@ -137,7 +151,7 @@ COMMANDS = {
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="sirenlake", description=__doc__)
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page meanwhile")
-    parser.set_defaults(resume=False)
+    parser.set_defaults(resume=False, views=False)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, *argument_groups) in COMMANDS.items():
         text = inspect.getdoc(action)

@@ -19,7 +19,9 @@ from sirenlake.plans import (
     history,
     incremental,
     ingest,
+    retraction,
     seeds,
+    star,
     validation,
 )
 from sirenlake.plans.staging import stage
@@ -27,13 +29,13 @@ from sirenlake.schema import INCIDENT_ID, RAW_SCHEMA, RESPONSE_SCHEMA
 from sirenlake.session import start_session
 from sirenlake.sources.code_lists import CodeLists, read_code_files
 from sirenlake.sources.json_files import read_documents
+from sirenlake.sources.service import PagedService
 from sirenlake.storage.warehouse import Warehouse, publish_view
 from sirenlake.streaming import alerts, bursts, incidents, landing, windows
-from sirenlake.streaming.keyed_table import current_rows
 from sirenlake.streaming.runtime import Streams, finish, watch_folder
 
 TOKEN_VARIABLE = "APP_TOKEN"
-SERVICE_OPTIONS = ("page_size", "timeout_seconds", "retry_seconds", "connections", "pull_id")
+SERVICE_OPTIONS = ("page_size", "timeout_seconds", "retry_seconds", "connections")
 
 
 def _raise_alerts(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
@@ -63,10 +65,9 @@ def _window(args: Namespace) -> TimeWindow:
     return TimeWindow(args.start, args.end)
 
 
-def _table(warehouse: Warehouse, name: str) -> DataFrame:
-    if name == incremental.MERGED_VIEW:
-        return incremental.merged_incidents(warehouse)
-    return current_rows(warehouse, name)
+def _start_merging(warehouse: Warehouse, args: Namespace) -> None:
+    if warehouse.exists(args.raw_table) and incremental.winner_table(warehouse).last_batch < 0:
+        incremental.merge_load(warehouse, warehouse.read(args.raw_table))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -81,8 +82,10 @@ def _responses(spark: SparkSession, args: Namespace, first_offset: int = 0) -> D
     if args.responses:
         return spark.read.schema(RESPONSE_SCHEMA).parquet(args.responses)
     options = {name: getattr(args, name) for name in (*SERVICE_OPTIONS, "attempts")}
-    options.update(token=os.environ.get(TOKEN_VARIABLE, ""), first_offset=first_offset)
-    return ingest.pull_service(spark, args.url, window=_window(args), options=options)
+    service = PagedService(args.url, token=os.environ.get(TOKEN_VARIABLE, ""), **options)
+    return ingest.pull_service(
+        spark, service, window=_window(args), pull_id=args.pull_id, first_offset=first_offset
+    )
 
 
 def _print_tests(results: Sequence[Row]) -> None:
@@ -101,17 +104,22 @@ def run_ingest(args: Namespace) -> None:
         window=_window(args),
         attempts=args.attempts,
         strict=args.strict,
+        infer_schema=args.infer_schema,
     )
     print(
         f"load {report.stamp.run_id}: {report.rows} rows from {report.pulls} pulls, "
         f"{report.partial_pulls} of them partial"
     )
+    for column, key in report.extra_columns.items():
+        print(f"undeclared key {key!r} is in column {column}")
+    if stop := ingest.describe_stop(warehouse.replace(ingest.FAILURE_TABLE, report.failures)):
+        print(stop)
 
 
 def run_resume(args: Namespace) -> None:
     """Land a pull page by page, continuing from where an earlier run of this command stopped."""
     warehouse = _warehouse(args)
-    first_offset = ingest.resume_offset(warehouse, int(args.pull_id))
+    first_offset = ingest.resume_offset(warehouse, args.pull_id)
     ingest.resume_pulls(warehouse, _responses(warehouse.spark, args, first_offset), args.attempts)
     warehouse.read(ingest.PROGRESS_TABLE).groupBy("outcome").count().show()
 
@@ -138,8 +146,11 @@ def run_build(args: Namespace) -> None:
     """Build the code tables, staged and enriched incidents and marts, and run the data tests."""
     warehouse = _warehouse(args)
     raw, lists = warehouse.read(args.raw_table), _code_lists(warehouse.spark, args)
-    built = build.build_tables(warehouse, raw, lists, resume=args.resume)
-    build.relation_sizes(built.relations).orderBy("relation_name").show(truncate=False)
+    if args.views:
+        built = build.build_lasting_views(warehouse, lists, args.raw_table)
+    else:
+        built = build.build_tables(warehouse, raw, lists, resume=args.resume)
+        build.relation_sizes(built.relations).orderBy("relation_name").show(truncate=False)
     _print_tests(built.tests)
 
 
@@ -151,7 +162,7 @@ def run_refresh(args: Namespace) -> None:
 
 def run_validate(args: Namespace) -> int:
     """Test the staged incidents, show what fails, and exit with 1 unless every test passes."""
-    staged = _table(_warehouse(args), args.incidents)
+    staged = _warehouse(args).read(args.incidents)
     results = validation.validate(staged).collect()
     failed = [result.test_name for result in results if not result.passed]
     for name in failed:
@@ -163,36 +174,50 @@ def run_validate(args: Namespace) -> int:
 def run_publish_valid(args: Namespace) -> None:
     """Publish the staged incidents that pass the data tests, and quarantine the others."""
     warehouse = _warehouse(args)
-    validation.publish_valid(warehouse, _table(warehouse, args.incidents))
+    validation.publish_valid(warehouse, warehouse.read(args.incidents))
+
+
+def run_star(args: Namespace) -> None:
+    """Publish or refresh a fact table and its four dimensions from a built warehouse."""
+    warehouse = _warehouse(args)
+    lists = CodeLists(*map(warehouse.read, seeds.CODE_TABLES))
+    star.publish_star(warehouse, warehouse.read(args.incidents), lists)
 
 
 def run_report(args: Namespace) -> None:
     """Publish reports and models from the staged incidents of a built warehouse."""
     warehouse = _warehouse(args)
     names = reporting.REPORTS if "all" in args.names else args.names
-    for name in reporting.publish_reports(warehouse, _table(warehouse, args.incidents), names):
+    for name in reporting.publish_reports(warehouse, warehouse.read(args.incidents), names):
         print(f"published {name}")
 
 
 def run_merge(args: Namespace) -> None:
     """Merge a Parquet load into merged_incidents, which starts from the raw table, and recount."""
     warehouse = _warehouse(args)
-    if warehouse.exists(args.raw_table) and not warehouse.exists(incremental.WINNER_TABLE):
-        incremental.merge_load(warehouse, warehouse.read(args.raw_table))
+    _start_merging(warehouse, args)
     incremental.merge_load(warehouse, _load(warehouse.spark, args))
     incremental.refresh_daily_counts(warehouse)
 
 
+def run_retract(args: Namespace) -> None:
+    """Withdraw loads from the raw table, and repair merged_incidents and the daily counts."""
+    warehouse = _warehouse(args)
+    _start_merging(warehouse, args)
+    retraction.retract(warehouse, args.run_ids, args.raw_table).groupBy("effect").count().show()
+    incremental.refresh_daily_counts(warehouse)
+
+
 def run_replace_months(args: Namespace) -> None:
     """Replace whole months of the incidents stored by month with those of a Parquet load."""
     warehouse = _warehouse(args)
     if not warehouse.exists(incremental.MONTHLY_TABLE):
-        incremental.store_by_month(warehouse, _table(warehouse, args.incidents))
+        incremental.store_by_month(warehouse, warehouse.read(args.incidents))
     incremental.replace_months(warehouse, stage(_load(warehouse.spark, args)), args.months)
 
 
 def run_reseed(args: Namespace) -> None:
-    """Load new code lists and describe the enriched incidents anew."""
+    """Load new code lists and describe the enriched incidents and the marts anew."""
     warehouse = _warehouse(args)
     seeds.reseed(warehouse, _code_lists(warehouse.spark, args))
 
@@ -227,11 +252,8 @@ def run_stream(args: Namespace) -> None:
 def run_sql(args: Namespace) -> None:
     """Query the published tables by their names."""
     warehouse = _warehouse(args)
-    names = warehouse.tables()
-    if incremental.WINNER_TABLE in names:
-        names.append(incremental.MERGED_VIEW)
-    for name in names:
-        publish_view(name, _table(warehouse, name))
+    for name in warehouse.tables():
+        publish_view(name, warehouse.read(name))
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 

@@ -1,8 +1,13 @@
-"""Strict parsing of JSON documents that should be an array of objects."""
+"""Strict parsing of JSON documents from the paged service."""
+
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+
+from sirenlake.schema import text_schema
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -10,31 +15,70 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# Text that no document can contain, except by guessing it.
+_SEAL = f"s{uuid.uuid4().hex}"
 
-def parse_objects(document: Column, element: DataType) -> Column:
-    """The objects of a well-formed JSON array, each read as ``element``; null for anything else.
+# Numbers that Spark would spell anew: those with a fraction or an exponent, and minus zero.
+_RESPELLED = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+_MAY_HAVE_RESPELLED = r'"\s*+:\s*+(?:-?\d++[.eE]|-0)'
+_NEXT_RESPELLED = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)({_RESPELLED})'
+
+
+def _parse(document: Column, kind: DataType, is_valid: Callable[[Column], Column]) -> Column:
+    """A well-formed document read as ``kind``, if it is valid as that; else null.
 
     On its own ``from_json`` takes a lone object for an array of one, ignores trailing text and
-    keeps the readable part of a damaged array. Parsing the document as a member of an envelope
-    turns each of those into an error that can be seen.
+    keeps the readable part of a damaged array. Parsing the document inside an envelope turns each
+    of those into an error that can be seen, and a document that breaks out disturbs the seal.
     """
-    envelope = (
-        StructType()
-        .add("values", ArrayType(ArrayType(element)))
-        .add("sealed", BooleanType())
-        .add("damage", StringType())
-    )
-    text = F.concat(F.lit('{"values":['), document, F.lit('],"sealed":true}'))
+    envelope = StructType().add(_SEAL, MapType(StringType(), ArrayType(kind)))
+    envelope.add("damage", StringType())
+    text = F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), document, F.lit(f'],"{_SEAL}":[]}}}}'))
 
     def unwrap(parsed: Column) -> Column:
-        objects = F.get(parsed["values"], 0)
-        intact = parsed["sealed"] & parsed["damage"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(intact & F.forall(objects, lambda item: item.isNotNull()), objects)
+        members = parsed[_SEAL]
+        sealed = (F.size(members) == 2) & members[_SEAL].isNotNull()
+        intact = sealed & parsed["damage"].isNull() & (F.size(members["values"]) == 1)
+        value = F.get(members["values"], 0)
+        return F.when(intact & is_valid(value), value)
 
     # Binding the result to a lambda variable makes Spark parse once, not once per use.
     return F.get(F.transform(F.array(F.from_json(text, envelope, _STRICT)), unwrap), 0)
 
 
+def parse_objects(document: Column, element: DataType) -> Column:
+    """The objects of a well-formed JSON array, each read as ``element``; null for anything else."""
+    return _parse(document, ArrayType(element), lambda items: F.forall(items, F.isnotnull))
+
+
 def count_objects(document: Column) -> Column:
     """The length of a well-formed array of objects, else null. Builds none of their values."""
     return F.array_size(parse_objects(document, StructType()))
+
+
+def parse_records(document: Column, keys: Sequence[str], names: Sequence[str]) -> Column:
+    """:func:`parse_objects` with the values of ``keys`` as text, in fields with those ``names``.
+
+    A number keeps its spelling. Spark would turn ``12.50`` into ``12.5``, so in a document that has
+    such numbers they pass through the parser as sealed strings.
+    """
+
+    def parse(text: Column) -> Column:
+        return parse_objects(text, text_schema(keys)).cast(ArrayType(text_schema(names)))
+
+    def unseal(record: Column) -> Column:
+        return F.from_json(
+            F.regexp_replace(F.to_json(record), rf'\\"{_SEAL}([^\\]*)\\"|{_SEAL}', "$1"),
+            text_schema(names),
+        )
+
+    sealed = F.regexp_replace(document, _NEXT_RESPELLED, f'$1"{_SEAL}$2"')
+    exact = F.when(document.rlike(_MAY_HAVE_RESPELLED), F.transform(parse(sealed), unseal))
+    return exact.otherwise(parse(document))
+
+
+def error_text(body: Column) -> Column:
+    """The text under the key ``message`` of a well-formed JSON object, else the whole body."""
+    with_message = StructType().add("message", VariantType())
+    error = _parse(body, with_message, lambda e: F.schema_of_variant(e["message"]) == "STRING")
+    return F.coalesce(error["message"].cast("string"), body)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.clock import month_start
 from sirenlake.schema import (
     ACCEPTED_BOROUGHS,
+    INCIDENT_ID,
     MONTH,
     OPENED,
     RESPONSE_SECONDS,
@@ -23,6 +24,8 @@ URGENT_SEVERITIES = ("1", "2", "3")
 # Calls of one type from one place this close together probably report the same event.
 SAME_EVENT_SECONDS = 600
 
+IDS_PER_RANGE = 10_000_000
+
 
 def is_set(flag: str) -> Column:
     """Whether a flag is exactly ``Y``. Never null."""
@@ -82,6 +85,11 @@ def has_proper_zipcode() -> Column:
     return F.col("zipcode").rlike(r"^[0-9]{5}\z")
 
 
+def id_range() -> Column:
+    """The range that a numeric id lies in. Ids rise with time, so a load touches only a few."""
+    return F.expr(f"try_cast({INCIDENT_ID} AS BIGINT) DIV {IDS_PER_RANGE}")
+
+
 def incident_date() -> Column:
     """The day on which the incident opened."""
     return F.col(OPENED).cast("date").alias("incident_date")

@@ -1,21 +1,20 @@
-"""Lenient readers of source text: whatever cannot be read becomes null, never an error.
-
-These run on every field of every raw row, so each tries a cheap way for the usual spelling
-before the general rule.
-"""
+"""Lenient readers of source text: whatever cannot be read becomes null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NO_BREAK_SPACE = "\u00a0"
-_ISO_TIME = r"^ *\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)? *\z"
-_USUAL_TIME_LENGTH = len("2025-05-01T08:15:00.000")
+NO_BREAK_SPACE = "\u00a0"
+ISO_TIME = r"^ *+\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+)?+ *+\z"
+NUMERAL = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+
+# Numerals below the first of these round to 0, and those from the second on overflow.
+NEGLIGIBLE, EXCESSIVE = 0.4, 3e9
 
 
 def trim_padding(text: Column) -> Column:
     """Strip outer spaces and no-break spaces. Tabs stay."""
-    general = F.btrim(text, F.lit(" " + _NO_BREAK_SPACE))
-    return F.when(text.contains(_NO_BREAK_SPACE), general).otherwise(F.trim(text))
+    general = F.btrim(text, F.lit(" " + NO_BREAK_SPACE))
+    return F.when(text.contains(NO_BREAK_SPACE), general).otherwise(F.trim(text))
 
 
 def standard_spelling(text: Column) -> Column:
@@ -29,10 +28,15 @@ def parse_time(text: Column) -> Column:
     The shape is tested first because a bare cast would also take ``2025`` for New Year's Day
     and silently drop a zone offset.
     """
-    usual = (F.octet_length(text) == _USUAL_TIME_LENGTH) & text.endswith(".000")
-    return F.when(usual | text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz"))
 
 
 def parse_int(text: Column) -> Column:
-    """Read a decimal numeral such as ``+7``, ``12.5`` or ``1e2``, rounding half away from zero."""
-    return F.coalesce(text.try_cast("int"), text.try_cast("decimal(10,0)").try_cast("int"))
+    """Read a decimal numeral such as ``+7``, ``12.5`` or ``1e2``, rounding half away from zero.
+
+    The exact cast to a decimal only sees ASCII numerals of moderate size. It would read the digits
+    of any script, and fail or take minutes on an extreme exponent.
+    """
+    size = F.abs(text.try_cast("double"))
+    rounded = F.when(size < NEGLIGIBLE, 0).when(size < EXCESSIVE, text.try_cast("decimal(10,0)"))
+    return F.coalesce(text.try_cast("int"), F.when(text.rlike(NUMERAL), rounded.try_cast("int")))

@@ -31,12 +31,14 @@ def fill_calendar(counts: DataFrame, keys: Sequence[str], period: str, unit: str
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, as column ``name``.
 
-    The range is unrolled in chunks, so that a mistyped year cannot build one enormous array.
+    The range is cut into chunks, and those are dealt out before they are unrolled. So a mistyped
+    year builds no enormous array, and its rows do not all come from one task.
     """
     chunk = F.col("_chunk")
     return (
         rows.withColumns({"_first": first, "_last": last})
         .withColumn("_chunk", F.explode(F.sequence("_first", "_last", F.lit(_RANGE_CHUNK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .withColumn(name, F.explode(F.sequence(chunk, F.least("_last", chunk + _RANGE_CHUNK - 1))))
         .drop("_first", "_last", "_chunk")
     )
@@ -62,7 +64,7 @@ def block_offsets(rows: DataFrame, keys: Sequence[str], block: str, amount: Colu
 
 
 def running_total(
-    rows: DataFrame, offsets: DataFrame, order: Sequence[str], amount: Column, name: str
+    rows: DataFrame, offsets: DataFrame, order: Sequence[str | Column], amount: Column, name: str
 ) -> DataFrame:
     """Add each key's total of ``amount`` up to and including the row and its ties in ``order``.
 
@@ -72,3 +74,11 @@ def running_total(
     blocks = [column for column in offsets.columns if column in rows.columns]
     so_far = F.sum(amount).over(Window.partitionBy(*blocks).orderBy(*order))
     return join_on_keys(rows, offsets, blocks).withColumn(name, F.col("before") + so_far)
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number stored rows from 1 in an ``order`` without ties, sorting ranges of them apart."""
+    ranges = rows.repartitionByRange(*order)
+    blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    offsets = materialize(block_offsets(blocks, [], "_block", F.lit(1)))
+    return running_total(blocks, offsets, order, F.lit(1), name).select(*rows.columns, name)

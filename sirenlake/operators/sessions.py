@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import period_no, seconds_between
+from sirenlake.operators.joins import join_on_keys
 from sirenlake.storage.scratch import materialize
 
+_SLOTS_PER_BLOCK = 1024
+
 
 def overlapping_blocks(rows: DataFrame) -> DataFrame:
     """Cut distinct rows, in the order of their columns, into blocks of about equal size.
@@ -64,13 +67,45 @@ def label_sessions(
     """Add, as ``name``, the ``label`` of the first row of each row's session.
 
     A row stands for the events of one :func:`time_slot`, from ``first_at`` to ``last_at``, and a
-    session ends where a key is silent for more than ``gap_seconds``. Since events are aggregated
-    into slots beforehand, a key's share of the window is limited by the calendar.
+    session ends where a key is silent for more than ``gap_seconds``. Blocks of slots are labelled
+    apart, so a busy key is split. Sessions are then stitched together from one row per block.
     """
-    in_order = Window.partitionBy(*keys).orderBy("first_at", label)
-    last_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = seconds_between(last_before, F.col("first_at")) <= gap_seconds
-    up_to_here = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return slots.withColumn(name, F.when(continues, None).otherwise(F.col(label))).withColumn(
-        name, F.last(name, ignorenulls=True).over(up_to_here)
+    blocks = [*keys, "block"]
+
+    def continues(last_before: Column) -> Column:
+        return (seconds_between(last_before, F.col("first_at")) <= gap_seconds).eqNullSafe(True)
+
+    in_block = Window.partitionBy(*blocks).orderBy("first_at", label)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_before = F.max("last_at").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    labelled = (
+        slots.withColumn("block", period_no(F.col("first_at"), gap_seconds * _SLOTS_PER_BLOCK))
+        .withColumn("opens", ~continues(last_before))
+        .withColumns(
+            {
+                name: F.last(F.when(F.col("opens"), F.col(label)), ignorenulls=True).over(so_far),
+                "leads": F.count_if("opens").over(so_far) == 1,
+            }
+        )
+    )
+
+    by_block = Window.partitionBy(*keys).orderBy("block")
+    at_border = (time_slot("first_at", gap_seconds) + 1) % _SLOTS_PER_BLOCK <= 1
+    passes_through = F.col("joins") & F.col("final.leads")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.last(F.when(~passes_through, F.col(f"final.{name}")), ignorenulls=True).over(earlier)
+    stitches = (
+        labelled.where(at_border)
+        .groupBy(*blocks)
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max(F.struct("last_at", "leads", name)).alias("final"),
+        )
+        .withColumn("joins", continues(F.lag("final.last_at").over(by_block)))
+        .select(*blocks, "joins", carried.alias("carried"))
+        .where("joins")
+    )
+    stitched = F.when(F.col("leads") & F.col("joins"), F.col("carried")).otherwise(F.col(name))
+    return join_on_keys(labelled, stitches, blocks, "left").select(
+        *slots.columns, stitched.alias(name)
     )

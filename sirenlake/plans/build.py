@@ -1,6 +1,6 @@
 """The warehouse build: code tables, staged and enriched incidents, nine marts and the data tests.
 
-As tables, incidents are staged and enriched once, and each mart scans only its own columns of the
+As tables, incidents are staged and enriched once, and the counting marts share one scan of the
 result. As views nothing is stored, and each read of a mart goes back to the raw table.
 """
 
@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.jobs import job
-from sirenlake.plans import ingest
-from sirenlake.plans.enrichment import ENRICHED_TABLE, enrich
-from sirenlake.plans.marts import MARTS, SPECIAL_EVENT_TOTAL
-from sirenlake.plans.seeds import CODE_TABLES, require_unique_codes
+from sirenlake.plans import ingest, marts
+from sirenlake.plans.enrichment import ENRICHED_PARTITION, ENRICHED_TABLE, enrich
+from sirenlake.plans.marts import AVERAGING_MARTS, MARTS, SPECIAL_EVENT_TOTAL
+from sirenlake.plans.seeds import CODE_TABLES, require_unique_codes, seed
 from sirenlake.plans.staging import STAGED_TABLE, stage
 from sirenlake.plans.validation import validate
+from sirenlake.plans.views import view_queries
 from sirenlake.schema import TOTAL
 from sirenlake.session import side_by_side
 from sirenlake.sources.code_lists import CodeLists, code_lists_in_use, delivered_code_lists
-from sirenlake.sources.tables import RAW, RESPONSES, read_table
-from sirenlake.storage import files
+from sirenlake.sources.tables import RAW, REPULLED, RESPONSES, read_table
+from sirenlake.storage import catalog, files, scratch
 from sirenlake.storage.warehouse import Warehouse, publish_view
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,7 @@ RELATIONS = (*CODE_TABLES, STAGED_TABLE, ENRICHED_TABLE, *MARTS)
 
 Gate = Callable[[str, DataFrame], None]
 Publish = Callable[[str, DataFrame], DataFrame]
+Store = Callable[[DataFrame], DataFrame]
 
 
 class BuildStopped(RuntimeError):
@@ -51,25 +53,35 @@ class Build:
         return all(test.passed for test in self.tests)
 
 
-def _build(raw: DataFrame, lists: CodeLists, publish: Publish) -> Build:
-    """Publish layer after layer. Failed data tests are reported and block nothing."""
+def _build(raw: DataFrame, lists: CodeLists, publish: Publish, store: Store) -> Build:
+    """Publish layer after layer. ``store`` keeps what several relations are derived from."""
     spark = raw.sparkSession
-
-    def publish_mart(name: str, enriched: DataFrame) -> DataFrame:
-        return publish(name, MARTS[name].build(enriched))
-
     seeds = [partial(publish, name, code_list) for name, code_list in zip(CODE_TABLES, lists)]
     staged, *seeded = side_by_side(spark, lambda: publish(STAGED_TABLE, stage(raw)), *seeds)
-    enriched, tests = side_by_side(
+    described = enrich(staged, CodeLists(*seeded))
+    enriched, tallied, tests = side_by_side(
         spark,
-        lambda: publish(ENRICHED_TABLE, enrich(staged, CodeLists(*seeded))),
-        lambda: validate(staged).collect(),
+        lambda: publish(ENRICHED_TABLE, described),
+        lambda: store(marts.tally(described)),
+        lambda: _run_data_tests(staged),
     )
-    marts = side_by_side(spark, *(partial(publish_mart, name, enriched) for name in MARTS))
+
+    def publish_mart(name: str) -> DataFrame:
+        if name in AVERAGING_MARTS:
+            return publish(name, MARTS[name].build(enriched))
+        return publish(name, marts.from_tally(name, tallied))
+
+    published = side_by_side(spark, *(partial(publish_mart, name) for name in MARTS))
+    return Build(dict(zip(RELATIONS, [*seeded, staged, enriched, *published])), tests)
+
+
+def _run_data_tests(staged: DataFrame) -> list[Row]:
+    """Failed data tests are reported and block nothing."""
+    tests = validate(staged).collect()
     for test in tests:
         level = logging.INFO if test.passed else logging.WARNING
         log.log(level, "data test %s: %d failures", test.test_name, test.failures)
-    return Build(dict(zip(RELATIONS, [*seeded, staged, enriched, *marts])), tests)
+    return tests
 
 
 def build_views(raw: DataFrame, lists: CodeLists) -> Build:
@@ -80,7 +92,22 @@ def build_views(raw: DataFrame, lists: CodeLists) -> Build:
             require_unique_codes(rows)
         return publish_view(name, rows)
 
-    return _build(raw, lists, publish)
+    return _build(raw, lists, publish, store=lambda rows: rows)
+
+
+def build_lasting_views(
+    warehouse: Warehouse, lists: CodeLists, raw_table: str = ingest.RAW_TABLE
+) -> Build:
+    """Store the code lists, and publish the other relations as views that outlive the session.
+
+    They hold no rows and follow every reload of ``raw_table``. In a warehouse with a database, any
+    session that shares the catalog can read them by name.
+    """
+    loads = (partial(seed, warehouse, *pair) for pair in zip(CODE_TABLES, lists))
+    relations = dict(zip(CODE_TABLES, side_by_side(warehouse.spark, *loads)))
+    for name, query in view_queries(raw_table).items():
+        relations[name] = warehouse.define_view(name, query)
+    return Build(relations, _run_data_tests(relations[STAGED_TABLE]))
 
 
 def build_tables(
@@ -93,8 +120,9 @@ def build_tables(
 ) -> Build:
     """Publish all relations as tables, each with a record of its run and of its inputs.
 
-    With ``resume``, a table that an earlier run finished from the same inputs is kept. Code lists
-    are recognized by their rows and ``raw``, which should be a whole table, by its files.
+    The enriched incidents are partitioned by month. With ``resume``, a table that an earlier run
+    finished from the same inputs is kept. Code lists are recognized by their rows and ``raw``,
+    which should be a whole table, by its files.
     ``gate`` sees each written table before it is published, and may raise to stop the build.
     """
     run = 1 + max(warehouse.notes(name).get("run", 0) for name in RELATIONS)
@@ -116,10 +144,15 @@ def build_tables(
         if resume and warehouse.notes(name).get("inputs") == inputs:
             log.info("keeping %s, whose inputs have not changed", name)
             return warehouse.register(name)
-        notes = {"run": run, "inputs": inputs}
-        return warehouse.replace(name, rows, audit=partial(audit, name), notes=notes)
+        return warehouse.replace(
+            name,
+            rows,
+            partition_by=ENRICHED_PARTITION if name == ENRICHED_TABLE else None,
+            audit=partial(audit, name),
+            notes={"run": run, "inputs": inputs},
+        )
 
-    return _build(raw, lists, publish)
+    return _build(raw, lists, publish, scratch.materialize)
 
 
 def refresh(warehouse: Warehouse, responses: DataFrame, lists: CodeLists, **load_options) -> Build:
@@ -180,6 +213,24 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_views: bool = False)
     return relation_sizes(build_tables(Warehouse.temporary(spark), raw, lists).relations)
 
 
+@job
+def publish_lasting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models as lasting views, and read the marts before and after a raw reload."""
+    warehouse = Warehouse.temporary(spark, with_database=True)
+
+    def seen_by_another_session(phase: str) -> DataFrame:
+        reader = spark.newSession()
+        views = {name: reader.table(catalog.full_name(warehouse.database, name)) for name in MARTS}
+        cells = mart_cells(views).select(F.lit(phase).alias("phase"), "*")
+        return warehouse.replace(f"marts_{phase}_reload", cells)
+
+    warehouse.replace(ingest.RAW_TABLE, read_table(spark, data_dir, RAW))
+    build_lasting_views(warehouse, code_lists_in_use(spark, data_dir))
+    before = seen_by_another_session("before")
+    warehouse.replace(ingest.RAW_TABLE, read_table(spark, data_dir, REPULLED))
+    return before.union(seen_by_another_session("after"))
+
+
 @job
 def build_resume(spark: SparkSession, data_dir: str, stop_at: str = ENRICHED_TABLE) -> DataFrame:
     """Rehearse a recovery: stop a build midway, resume it, and report which run built what."""

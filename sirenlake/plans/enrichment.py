@@ -15,6 +15,7 @@ from sirenlake.sources.code_lists import CodeLists, code_lists_in_use
 from sirenlake.storage.warehouse import publish_view
 
 ENRICHED_TABLE = "enrich_incidents"
+ENRICHED_PARTITION = "month_of_incident"
 
 # The published name of each code's description. Dashboards rely on the spelling "inital".
 DESCRIPTIONS = {

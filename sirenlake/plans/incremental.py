@@ -1,18 +1,18 @@
 """Keeping stored tables current from one new load, without going back to the raw history.
 
-Tables are stored by the month in which incidents opened. A load rewrites only the months in which
-it changes something, and all of those are published at once.
+A merge writes only the incidents that it changes, and the daily counts move by just those. Replacing
+months, which also withdraws incidents, rewrites just those months.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.functions.clock import month_start
 from sirenlake.functions.incidents import (
     has_known_borough,
+    id_range,
     incident_date,
     incident_month,
     response_category,
@@ -26,10 +26,13 @@ from sirenlake.plans.staging import (
     latest_versions,
     stage,
 )
-from sirenlake.schema import CLOSED, INCIDENT_ID, MONTH, STAGED_COLUMNS
+from sirenlake.schema import CLOSED, INCIDENT_ID, MONTH, STAGED_COLUMNS, TOTAL, UNKNOWN_BOROUGH
 from sirenlake.sources.tables import RAW, REPULLED, read_table
-from sirenlake.storage.scratch import materialize
-from sirenlake.storage.warehouse import Warehouse, publish_view
+from sirenlake.storage.batches import BATCH_ID
+from sirenlake.storage.keyed_table import SIGN, KeyedTable
+from sirenlake.storage.scratch import materialized
+from sirenlake.storage.totals import add_to_totals
+from sirenlake.storage.warehouse import Warehouse
 
 WINNER_TABLE = "incident_winners"
 MERGED_VIEW = "merged_incidents"
@@ -42,9 +45,8 @@ DAILY_COUNT_KEYS = ("incident_date", "borough", "response_category")
 REPULLED_MONTHS = (date(2025, 11, 1), date(2025, 12, 1), date(2026, 1, 1))
 
 
-def _among(month: Column, months: Collection[date | None]) -> Column:
-    listed = month.isin([value for value in months if value is not None])
-    return listed | month.isNull() if None in months else listed & month.isNotNull()
+def _among(month: Column, months: Sequence[date]) -> Column:
+    return month.isNotNull() & month.isin(*months)
 
 
 def _by_month(incidents: DataFrame) -> DataFrame:
@@ -52,88 +54,60 @@ def _by_month(incidents: DataFrame) -> DataFrame:
     return incidents.withColumn(MONTH, incident_month()).hint("rebalance", MONTH)
 
 
-def _distinct_months(rows: DataFrame, month: Column | str) -> list[date | None]:
-    """Which partitions to read or replace. The calendar limits the length of the list."""
-    return [value for (value,) in rows.select(month).distinct().collect()]
+def winner_table(warehouse: Warehouse) -> KeyedTable:
+    """The winning version of every merged id.
 
-
-def _stored_versions(stored: DataFrame, ids: DataFrame) -> DataFrame:
-    """The stored winners of ``ids``.
-
-    A first pass reads nothing but ids to find their months, so the other columns of the other
-    months are neither scanned nor shuffled.
+    Winners without a known borough are stored too. They are hidden from the view
+    ``merged_incidents``, but keep an older version that arrives later from bringing them back.
     """
-    matches = join_on_keys(stored, ids, [INCIDENT_ID], "left_semi")
-    return matches.where(_among(F.col(MONTH), _distinct_months(matches, MONTH)))
+    return KeyedTable(warehouse, WINNER_TABLE, [INCIDENT_ID], id_range())
 
 
-def _improvements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming winners that are new or beat the stored one, with the ``months`` they affect."""
+def _improvements(winners: KeyedTable, incoming: DataFrame) -> DataFrame:
+    """The incoming winners that are new or beat the stored one."""
     ranking = F.struct(*VERSION_RANKING)
-    holders = _stored_versions(stored, incoming.select(INCIDENT_ID))
-    holders = holders.select(INCIDENT_ID, ranking.alias("held"), F.col(MONTH).alias("held_month"))
-    is_new = F.col("held").isNull()
-    left_month = F.when(is_new, incident_month()).otherwise(F.col("held_month"))
-    return (
-        join_on_keys(incoming, holders, [INCIDENT_ID], "left")
-        .where(is_new | (ranking > F.col("held")))
-        .select(*STAGED_COLUMNS, F.array(incident_month(), left_month).alias("months"))
-    )
-
-
-def merged_incidents(warehouse: Warehouse) -> DataFrame:
-    """The staged incidents of all loads that have been merged."""
-    return warehouse.read(WINNER_TABLE).where(has_known_borough()).select(*STAGED_COLUMNS)
+    holders = winners.look_up(incoming).select(INCIDENT_ID, ranking.alias("held"))
+    compared = join_on_keys(incoming, holders, [INCIDENT_ID], "left")
+    return compared.where(F.col("held").isNull() | (ranking > F.col("held"))).drop("held")
 
 
 def merge_load(warehouse: Warehouse, load: DataFrame) -> DataFrame:
-    """Merge raw records into the stored winners, and publish :func:`merged_incidents`.
-
-    Winners without a known borough are stored too. They are hidden from that view, but keep an
-    older version that arrives later from bringing their incident back.
-    """
-    incoming = latest_versions(clean(load))
-    if not warehouse.exists(WINNER_TABLE):
-        warehouse.replace(WINNER_TABLE, _by_month(incoming), partition_by=MONTH)
+    """Merge raw records into the stored winners, and return the staged incidents of all loads."""
+    winners, incoming = winner_table(warehouse), latest_versions(clean(load))
+    if not warehouse.exists(MERGED_VIEW):
+        winners.create_if_missing(incoming.schema)
+        known = f"SELECT * FROM {{{WINNER_TABLE}}} WHERE borough <> '{UNKNOWN_BOROUGH}'"
+        warehouse.define_view(MERGED_VIEW, known)
+    if winners.last_batch < 0:
+        winners.apply(incoming, 0)
     else:
-        winners = warehouse.read(WINNER_TABLE)
-        changes = materialize(_improvements(winners, materialize(incoming)))
-        months = _distinct_months(changes, F.explode("months"))
-        if months:
-            affected = winners.where(_among(F.col(MONTH), months))
-            kept = join_on_keys(affected, changes.select(INCIDENT_ID), [INCIDENT_ID], "left_anti")
-            merged = kept.unionByName(_by_month(changes.drop("months")))
-            warehouse.replace_partitions(WINNER_TABLE, merged, MONTH, months)
-    return publish_view(MERGED_VIEW, merged_incidents(warehouse))
-
-
-def _daily_counts(winners: DataFrame) -> DataFrame:
-    return (
-        winners.where(has_known_borough())
-        .groupBy(incident_date(), "borough", response_category())
-        .agg(F.count("*").alias("total_incidents"))
-    )
+        with materialized(incoming) as new, materialized(_improvements(winners, new)) as changes:
+            if not changes.isEmpty():
+                winners.apply(changes, winners.last_batch + 1)
+    return warehouse.register(MERGED_VIEW)
+
+
+def _daily_counts(winners: DataFrame, amount: Column) -> DataFrame:
+    staged = winners.where(has_known_borough())
+    return staged.groupBy(incident_date(), "borough", response_category()).agg(amount.alias(TOTAL))
 
 
 def refresh_daily_counts(warehouse: Warehouse) -> DataFrame:
-    """Recount the months of the stored winners that were rewritten since the last refresh.
+    """Take the incidents changed since the last refresh out of their old counts and into the new.
 
-    The mart notes which write of each month it has counted. It therefore catches up correctly
-    after any number of merges, or after a stop between a merge and its refresh.
+    The mart notes the last merge that it has counted, so it catches up after any number of them or
+    after a stop. It is counted afresh the first time, and if the winners no longer show the changes.
     """
-    winners = warehouse.read(WINNER_TABLE)
-    writes = set(warehouse.edition(WINNER_TABLE).partitions.items())
-    if warehouse.exists(DAILY_COUNT_TABLE):
-        counted = set(map(tuple, warehouse.notes(DAILY_COUNT_TABLE)["writes"]))
-        stale = {month and date.fromisoformat(month) for month, _ in writes ^ counted}
-        stored = warehouse.read(DAILY_COUNT_TABLE)
-        if not stale:
-            return stored
-        kept = stored.where(~_among(month_start(F.col("incident_date")), stale))
-        counts = kept.unionByName(_daily_counts(winners.where(_among(F.col(MONTH), stale))))
-    else:
-        counts = _daily_counts(winners)
-    return warehouse.replace(DAILY_COUNT_TABLE, counts, notes={"writes": list(writes)})
+    winners = winner_table(warehouse)
+    counted, last = warehouse.notes(DAILY_COUNT_TABLE).get(BATCH_ID), winners.last_batch
+    moves = None if counted is None else winners.difference_since(counted)
+    if moves is None:
+        counts = _daily_counts(winners.read(), F.count("*"))
+        return warehouse.replace(DAILY_COUNT_TABLE, counts, notes={BATCH_ID: last})
+    if counted < last:
+        amounts = _daily_counts(moves, F.sum(SIGN))
+        add_to_totals(warehouse, DAILY_COUNT_TABLE, DAILY_COUNT_KEYS, amounts, last)
+    return warehouse.read(DAILY_COUNT_TABLE)
 
 
 def store_by_month(warehouse: Warehouse, incidents: DataFrame) -> DataFrame:

@@ -1,21 +1,31 @@
 """Loading the raw table: full refresh, live pull, resumable pull and append."""
 
+import itertools
 import logging
+import re
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from sirenlake.functions.clock import TimeWindow, time_literal
+from sirenlake.functions.documents import error_text, parse_objects
 from sirenlake.functions.numeric import sum_if
 from sirenlake.jobs import job
 from sirenlake.operators.joins import join_on_keys
 from sirenlake.plans.staging import cleaned
-from sirenlake.schema import INCIDENT_ID, LOADED, OPENED, SOURCE_FIELDS
-from sirenlake.sources.pulls import COMPLETE, MAX_ATTEMPTS, walk_pulls
+from sirenlake.schema import INCIDENT_ID, LOADED, OPENED, RAW_SCHEMA, SOURCE_FIELDS
+from sirenlake.sources.pulls import (
+    COMPLETE,
+    DECLARED_COLUMNS,
+    MAX_ATTEMPTS,
+    Walk,
+    explode_records,
+    walk_pulls,
+)
 from sirenlake.sources.service import PagedService
 from sirenlake.sources.tables import RAW, REPULLED, RESPONSES, read_table
 from sirenlake.storage import scratch
@@ -26,6 +36,10 @@ log = logging.getLogger(__name__)
 RAW_TABLE = "raw_records"
 LANDED_TABLE = "landed_records"
 PROGRESS_TABLE = "pull_progress"
+FAILURE_TABLE = "failed_requests"
+
+# More undeclared keys than this are data rather than fields, and would make a table unusable.
+MAX_EXTRA_COLUMNS = 5000
 
 # The incidents that a load covers unless told otherwise, by their opening time.
 EXTRACT_WINDOW = TimeWindow(datetime(2025, 5, 1), datetime(2025, 12, 31, 23, 59, 59, 999000))
@@ -54,12 +68,18 @@ class Stamp:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a full refresh wrote, and how many of its pulls never reached their last page."""
+    """What a full refresh wrote, and how many of its pulls never reached their last page.
+
+    ``extra_columns`` has the source's key for each column beyond the declared fields, and
+    ``failures`` is :func:`failed_requests`.
+    """
 
     stamp: Stamp
     rows: int
     pulls: int
     partial_pulls: int
+    extra_columns: dict[str, str]
+    failures: DataFrame
 
 
 def opened_within(raw: DataFrame, window: TimeWindow) -> DataFrame:
@@ -67,6 +87,61 @@ def opened_within(raw: DataFrame, window: TimeWindow) -> DataFrame:
     return raw.where(window.contains(cleaned(OPENED)))
 
 
+def failed_requests(responses: DataFrame, walk: Walk) -> DataFrame:
+    """Why each request failed on a kept or a stopping page, and whether it ``stopped_pull``."""
+    place, status = ["pull_id", "page_offset"], F.col("http_status")
+    troubled = (
+        walk.pages.join(walk.pulls, "pull_id")
+        .where("page_offset <= next_offset AND NOT attempt <=> 1")
+        .select(*place, F.col("attempt").alias("answer"))
+    )
+    if walk.max_attempts is not None:
+        responses = responses.where(F.col("attempt") <= walk.max_attempts)
+    reason = F.when(status.isNull(), "no_response").when(status != 200, "http_error")
+    return (
+        responses.join(troubled, place)
+        .where("answer IS NULL OR attempt < answer")
+        .select(
+            "request_id",
+            *place,
+            "attempt",
+            status,
+            reason.otherwise("bad_body").alias("reason"),
+            error_text(F.col("body")).alias("error_text"),
+            F.col("answer").isNull().alias("stopped_pull"),
+        )
+    )
+
+
+def describe_stop(failures: DataFrame) -> str | None:
+    """The last error of the first pull that ran out of attempts, if any did."""
+    brief = failures.where("stopped_pull").withColumn("error_text", F.left("error_text", F.lit(200)))
+    last = brief.orderBy("pull_id", F.desc("attempt")).first()
+    return last and (
+        f"pull {last.pull_id} stopped at offset {last.page_offset}: "
+        f"{last.reason}, status {last.http_status}, {last.error_text!r}"
+    )
+
+
+def extra_columns(answers: DataFrame) -> dict[str, str]:
+    """A column name for each undeclared key of the records: the key, unless that cannot be one."""
+    records = parse_objects(F.col("body"), MapType(StringType(), StringType()))
+    keys = F.array_except(F.flatten(F.transform(records, F.map_keys)), F.lit(list(SOURCE_FIELDS)))
+    found = answers.select(F.explode(keys)).distinct().take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the records have more than {MAX_EXTRA_COLUMNS} undeclared keys")
+    columns, taken = {}, {*RAW_SCHEMA.names, "record_no"}
+    for (key,) in sorted(found):
+        name = stem = re.sub(r"^(?![A-Za-z])", "field_", re.sub(r"\W", "_", key, flags=re.ASCII))
+        for number in itertools.count(2):
+            if name.lower() not in taken:
+                break
+            name = f"{stem}_{number}"
+        columns[name] = key
+        taken.add(name.lower())
+    return columns
+
+
 def full_refresh(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -75,51 +150,52 @@ def full_refresh(
     window: TimeWindow | None = EXTRACT_WINDOW,
     attempts: int = MAX_ATTEMPTS,
     strict: bool = False,
+    infer_schema: bool = False,
     stamp: Stamp | None = None,
 ) -> LoadReport:
     """Replace the raw ``table`` with the stamped records of the pulls in ``responses``.
 
     A pull that broke off contributes its earlier pages and a warning or, if ``strict``, fails
-    the load. The old table stays until the new one is completely written.
+    the load. With ``infer_schema``, every undeclared key of the records gets a column too. The old
+    table stays until the new one is completely written.
     """
     walk = walk_pulls(responses, attempts)
     pulls, partial = walk.pulls.agg(F.count("*"), F.count_if(F.col("outcome") != COMPLETE)).first()
+    failures = failed_requests(responses, walk)
     if partial:
         message = f"{partial} of {pulls} pulls did not reach their last page"
         if strict:
-            raise PartialPullError(message)
+            raise PartialPullError("; ".join(filter(None, [message, describe_stop(failures)])))
         log.warning("%s; loading the pages that they did fetch", message)
 
-    records = walk.records(responses).select(*SOURCE_FIELDS)
+    answers = walk.answers(responses)
+    extras = extra_columns(answers) if infer_schema else {}
+    columns = {**DECLARED_COLUMNS, **extras}
+    records = explode_records(answers, F.col("body"), columns=columns).drop("record_no")
     if window:
         records = opened_within(records, window)
     stamp = stamp or Stamp.now()
     load, counter = scratch.counting(stamp.apply(records))
-    warehouse.replace(table, load)
-    report = LoadReport(stamp, counter.get["rows"], pulls, partial)
+    warehouse.replace(table, load, notes={"extra_columns": extras})
+    report = LoadReport(stamp, counter.get["rows"], pulls, partial, extras, failures)
     log.info("load %s wrote %d rows to %s", stamp.run_id, report.rows, table)
     return report
 
 
 def pull_service(
     spark: SparkSession,
-    url: str,
+    service: PagedService,
     *,
     window: TimeWindow = EXTRACT_WINDOW,
-    source: type[PagedService] = PagedService,
-    options: Mapping[str, str | float] | None = None,
+    pull_id: int = 1,
+    first_offset: int = 0,
 ) -> DataFrame:
-    """Page through the live service, which applies ``window``, and return its responses.
-
-    ``options`` are those of :class:`PagedService`. The responses are stored at once, since every
-    later pass over the source itself would call the service again.
-    """
+    """Page through the live service, which applies ``window``, and return its stored responses."""
     start, end = (time.isoformat(timespec="milliseconds") for time in (window.start, window.end))
-    reader = spark.read.format(source.register(spark)).options(
-        url=url, where=f"{OPENED} between '{start}' and '{end}'", **(options or {})
+    first_page = spark.range(1).select(*map(F.lit, (pull_id, first_offset, service.page_size)))
+    return replace(service, where=f"{OPENED} between '{start}' and '{end}'").pull(
+        first_page.toDF("pull_id", "page_offset", "page_limit")
     )
-    # A full page is tens of megabytes, so each gets a file, and with it a task, of its own.
-    return scratch.materialize(reader.load(), maxRecordsPerFile=1)
 
 
 def resume_pulls(
@@ -186,7 +262,7 @@ def page_overlap(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Data
 
     Pages overlap when the source's order shifts during a pull, which makes it skip records too.
     """
-    records = walk_pulls(responses, max_attempts).records(responses, [INCIDENT_ID])
+    records = walk_pulls(responses, max_attempts).records(responses, {INCIDENT_ID: INCIDENT_ID})
     overlapping = F.col(INCIDENT_ID).isNotNull() & F.col("several_pages")
     return (
         records.groupBy("pull_id", cleaned(INCIDENT_ID))
@@ -221,6 +297,25 @@ def ingest_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(RAW_TABLE)
 
 
+@job
+def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw table with a column for every key, and list each record's undeclared values."""
+    warehouse = Warehouse.temporary(spark)
+    report = full_refresh(warehouse, read_table(spark, data_dir, RESPONSES), infer_schema=True)
+    keys, values = F.lit(list(report.extra_columns.values())), F.array(*report.extra_columns)
+    fields = F.arrays_zip(keys, values).cast("array<struct<field_name string, field_value string>>")
+    filled = F.filter(fields, lambda field: field["field_value"].isNotNull())
+    return warehouse.read(RAW_TABLE).select(INCIDENT_ID, OPENED, F.inline_outer(filled))
+
+
+@job
+def ingest_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep why each request of the recorded pulls failed, and show which failures stopped them."""
+    responses = read_table(spark, data_dir, RESPONSES)
+    failures = failed_requests(responses, walk_pulls(responses))
+    return Warehouse.temporary(spark).replace(FAILURE_TABLE, failures)
+
+
 @job
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the recorded pulls within the retry budget, then resume them with every attempt."""

@@ -7,12 +7,12 @@ busy borough costs no more than a quiet one, and the windows see one row per mon
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import seconds_between
 from sirenlake.functions.incidents import has_valid_times, is_set
-from sirenlake.functions.numeric import exact_mean, two_decimals
+from sirenlake.functions.numeric import exact_mean, sum_if, two_decimals
 from sirenlake.jobs import job
 from sirenlake.plans.enrichment import with_derived_fields, with_descriptions
 from sirenlake.plans.staging import read_incidents
@@ -22,9 +22,38 @@ from sirenlake.storage.warehouse import publish_view
 
 SPECIAL_EVENT_TOTAL = "total_incidents_during_special_events"
 
+# The marts that show descriptions from the code lists.
+DESCRIBED_MARTS = ("mart_final_call_types", "mart_initial_call_types")
+
+_WEIGHT = "incidents_in_row"
+_BY_PLACE_AND_TIME = (
+    "borough",
+    "day_of_week_of_incident",
+    "month_of_incident",
+    "response_category",
+    "special_event_indicator",
+    INCIDENT_ID,
+)
+_BY_CALL_TYPES = ("inital_call_type_desc", "final_call_type_desc")
+
+
+def tally(incidents: DataFrame) -> DataFrame:
+    """A small table of weighted rows, from one scan, that every counting mart can be built on."""
+    sets = [_BY_PLACE_AND_TIME, _BY_CALL_TYPES]
+    return (
+        incidents.withColumn(INCIDENT_ID, F.left(INCIDENT_ID, F.lit(0)))  # only whether it is null
+        .groupingSets(sets, *_BY_PLACE_AND_TIME, *_BY_CALL_TYPES)
+        .agg((F.grouping("borough") == 1).alias("by_call_types"), F.count("*").alias(_WEIGHT))
+    )
+
+
+def _weight(incidents: DataFrame) -> Column:
+    return F.col(_WEIGHT) if _WEIGHT in incidents.columns else F.lit(1)
+
 
 def _busiest_first(incidents: DataFrame, *keys: str, total: str = TOTAL) -> DataFrame:
-    return incidents.groupBy(*keys).agg(F.count("*").alias(total)).orderBy(F.desc(total), *keys)
+    counts = incidents.groupBy(*keys).agg(F.sum(_weight(incidents)).alias(total))
+    return counts.orderBy(F.desc(total), *keys)
 
 
 def open_to_close(incidents: DataFrame, as_duration: bool = False) -> DataFrame:
@@ -53,7 +82,7 @@ def weekday_counts(incidents: DataFrame) -> DataFrame:
     weekday = "day_of_week_of_incident"
     return (
         incidents.groupBy("borough", weekday)
-        .agg(F.count("*").alias(TOTAL))
+        .agg(F.sum(_weight(incidents)).alias(TOTAL))
         .withColumn(weekday, F.col(weekday).cast("string"))
         .orderBy(TOTAL, F.desc("borough"), F.asc_nulls_last(weekday))
     )
@@ -65,7 +94,8 @@ def growth(incidents: DataFrame, period: Sequence[str] = ("month_of_incident",))
     The default period is the month number, so the same month of different years merges. Pass
     ``("year_of_incident", "month_of_incident")`` to keep years apart.
     """
-    totals = incidents.groupBy(*period).agg(F.count(INCIDENT_ID).alias(TOTAL))
+    with_id = sum_if(F.col(INCIDENT_ID).isNotNull(), _weight(incidents))
+    totals = incidents.groupBy(*period).agg(with_id.alias(TOTAL))
     previous = F.lag(TOTAL).over(Window.orderBy(*map(F.asc_nulls_last, period)))
     change = F.col(TOTAL) - previous
     return totals.withColumns(
@@ -75,7 +105,7 @@ def growth(incidents: DataFrame, period: Sequence[str] = ("month_of_incident",))
 
 def borough_ranking(incidents: DataFrame) -> DataFrame:
     """Boroughs ranked by their incidents. Ties share a rank and leave a gap."""
-    totals = incidents.groupBy("borough").agg(F.count("*").alias(TOTAL))
+    totals = incidents.groupBy("borough").agg(F.sum(_weight(incidents)).alias(TOTAL))
     return totals.withColumn("rank", F.rank().over(Window.orderBy(F.desc(TOTAL))).cast("long"))
 
 
@@ -119,6 +149,14 @@ MARTS = {
     "mart_initial_call_types": Mart(initial_call_type_counts, ("inital_call_type_desc",)),
 }
 
+# The marts that average, and so need the incidents themselves rather than their tally.
+AVERAGING_MARTS = ("mart_open_to_close", "mart_avg_response_time")
+
+
+def from_tally(name: str, tallied: DataFrame) -> DataFrame:
+    """A counting mart from the result of :func:`tally`."""
+    return MARTS[name].build(tallied.where(F.col("by_call_types") == (name in DESCRIBED_MARTS)))
+
 
 def _publish(spark: SparkSession, data_dir: str, name: str, code: str | None = None) -> DataFrame:
     """Publish one mart as a view of the raw table, looking up only the ``code`` that it shows."""

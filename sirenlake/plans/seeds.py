@@ -15,6 +15,7 @@ from sirenlake.plans.enrichment import (
     enrich,
     with_descriptions,
 )
+from sirenlake.plans.marts import DESCRIBED_MARTS, MARTS
 from sirenlake.plans.staging import read_incidents
 from sirenlake.schema import CALL_TYPE_SCHEMA, DISPOSITION_SCHEMA
 from sirenlake.session import side_by_side
@@ -46,11 +47,20 @@ def seed(warehouse: Warehouse, table: str, code_list: DataFrame) -> DataFrame:
 
 
 def reseed(warehouse: Warehouse, lists: CodeLists) -> CodeLists:
-    """Load new lists and describe the stored enriched incidents anew, without staging again."""
-    loads = [partial(seed, warehouse, *pair) for pair in zip(CODE_TABLES, lists)]
+    """Load new lists, and describe the stored incidents and marts anew without staging again.
+
+    If either list repeats a code, nothing changes. Views follow the lists by themselves.
+    """
+    side_by_side(warehouse.spark, *(partial(require_unique_codes, each) for each in lists))
+    loads = [partial(warehouse.replace, *pair) for pair in zip(CODE_TABLES, lists)]
     loaded = CodeLists(*side_by_side(warehouse.spark, *loads))
     undescribed = warehouse.read(ENRICHED_TABLE).drop(*DESCRIPTIONS.values())
-    warehouse.replace(ENRICHED_TABLE, with_descriptions(undescribed, loaded))
+    edition = warehouse.edition(ENRICHED_TABLE)
+    if not edition.query:
+        described = with_descriptions(undescribed, loaded)
+        enriched = warehouse.replace(ENRICHED_TABLE, described, partition_by=edition.partition_by)
+        for name in filter(warehouse.exists, DESCRIBED_MARTS):
+            warehouse.replace(name, MARTS[name].build(enriched))
     return loaded
 
 

@@ -1,45 +1 @@
-WITH fresh AS (FROM incident_scopes WHERE scope = 'pulled'),
-marts (mart, group_1, group_2, measures) AS (
-    SELECT 'mart_open_to_close', NULL::TEXT, NULL::TEXT, MAP {
-        'avg_incident_open_to_close_time': -avg(epoch(incident_close_datetime - incident_datetime))
-    } FROM fresh
-    UNION ALL
-    SELECT 'mart_avg_response_time', borough, NULL, MAP {
-        'avg_dispatch_response_seconds': round(avg(dispatch_response_seconds_qy) * 100) / 100,
-        'avg_incident_response_seconds': round(avg(seconds) * 100) / 100
-    } FROM fresh WHERE COLUMNS('_indc$') = 'Y' GROUP BY 2
-    UNION ALL
-    SELECT 'mart_incident_dow', borough, dayofweek(incident_date)::TEXT,
-        MAP {'total_incidents': count(*)}
-    FROM fresh GROUP BY 2, 3
-    UNION ALL
-    SELECT 'mart_growth_mom', month_no::TEXT, NULL, MAP {
-        'total_incidents': n, 'mom_change': n - before,
-        'mom_pct_change': if(before > 0, (n - before) / before, NULL)
-    }
-    FROM (
-        SELECT month(incident_date) AS month_no, count(cad_incident_id) AS n,
-            lag(n) OVER (ORDER BY month_no) AS before
-        FROM fresh GROUP BY 1
-    )
-    UNION ALL
-    SELECT 'mart_rank_boroughs', borough, NULL,
-        MAP {'total_incidents': count(*), 'rank': rank() OVER (ORDER BY count(*) DESC)}
-    FROM fresh GROUP BY 2
-    UNION ALL
-    SELECT 'mart_response_category', borough, response_category, MAP {'total_incidents': count(*)}
-    FROM fresh GROUP BY 2, 3
-    UNION ALL
-    SELECT 'mart_special_events', borough, NULL,
-        MAP {'total_incidents_during_special_events': count(*)}
-    FROM fresh WHERE special_event_indicator = 'Y' GROUP BY 2
-    UNION ALL
-    SELECT 'mart_final_call_types', call_type_description, NULL, MAP {'total_incidents': count(*)}
-    FROM fresh LEFT JOIN call_types ON call_type_code = final_call_type GROUP BY 2
-    UNION ALL
-    SELECT 'mart_initial_call_types', call_type_description, NULL, MAP {'total_incidents': count(*)}
-    FROM fresh LEFT JOIN call_types ON call_type_code = initial_call_type GROUP BY 2
-)
-SELECT mart, group_1, group_2,
-    unnest(map_keys(measures)) AS measure, unnest(map_values(measures))::DOUBLE AS measure_value
-FROM marts
+SELECT * EXCLUDE (scope) FROM mart_cells WHERE scope = 'pulled'

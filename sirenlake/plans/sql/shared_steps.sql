@@ -92,8 +92,8 @@ typed AS NOT MATERIALIZED (
 raw_rows AS (
     SELECT * EXCLUDE (scope) FROM typed WHERE scope = 'raw'
 ),
-ranked_versions AS NOT MATERIALIZED (
-    SELECT * EXCLUDE (run_id), row_number() OVER (
+loaded_versions AS NOT MATERIALIZED (
+    SELECT *, row_number() OVER (
         PARTITION BY scope, cad_incident_id
         ORDER BY incident_close_datetime DESC, first_assignment_datetime DESC,
             incident_datetime DESC, first_activation_datetime DESC, first_on_scene_datetime DESC,
@@ -110,6 +110,9 @@ ranked_versions AS NOT MATERIALIZED (
     ) AS place
     FROM typed
 ),
+ranked_versions AS NOT MATERIALIZED (
+    SELECT * EXCLUDE (run_id) FROM loaded_versions
+),
 winners AS NOT MATERIALIZED (
     SELECT * EXCLUDE (ingestion_time, place) FROM ranked_versions WHERE place = 1
 ),
@@ -203,6 +206,61 @@ delivered_codes AS (
         WHERE line != ''
     )
 ),
+-- The nine marts of each scope, with one row per mart row and measure.
+mart_cells AS NOT MATERIALIZED (
+    WITH fresh AS (FROM incident_scopes WHERE scope != 'both'),
+    marts (scope, mart, group_1, group_2, measures) AS (
+        SELECT scope, 'mart_open_to_close', NULL::TEXT, NULL::TEXT, MAP {
+            'avg_incident_open_to_close_time':
+                -avg(epoch(incident_close_datetime - incident_datetime))
+        }
+        FROM (SELECT unnest(['raw', 'repulled', 'pulled']) AS scope)
+        LEFT JOIN fresh USING (scope) GROUP BY 1
+        UNION ALL
+        SELECT scope, 'mart_avg_response_time', borough, NULL, MAP {
+            'avg_dispatch_response_seconds': round(avg(dispatch_response_seconds_qy) * 100) / 100,
+            'avg_incident_response_seconds': round(avg(seconds) * 100) / 100
+        } FROM fresh WHERE COLUMNS('_indc$') = 'Y' GROUP BY 1, 3
+        UNION ALL
+        SELECT scope, 'mart_incident_dow', borough, dayofweek(incident_date)::TEXT,
+            MAP {'total_incidents': count(*)}
+        FROM fresh GROUP BY 1, 3, 4
+        UNION ALL
+        SELECT scope, 'mart_growth_mom', month_no::TEXT, NULL, MAP {
+            'total_incidents': n, 'mom_change': n - before,
+            'mom_pct_change': if(before > 0, (n - before) / before, NULL)
+        }
+        FROM (
+            SELECT scope, month(incident_date) AS month_no, count(cad_incident_id) AS n,
+                lag(n) OVER (PARTITION BY scope ORDER BY month_no) AS before
+            FROM fresh GROUP BY 1, 2
+        )
+        UNION ALL
+        SELECT scope, 'mart_rank_boroughs', borough, NULL, MAP {
+            'total_incidents': count(*),
+            'rank': rank() OVER (PARTITION BY scope ORDER BY count(*) DESC)
+        } FROM fresh GROUP BY 1, 3
+        UNION ALL
+        SELECT scope, 'mart_response_category', borough, response_category,
+            MAP {'total_incidents': count(*)}
+        FROM fresh GROUP BY 1, 3, 4
+        UNION ALL
+        SELECT scope, 'mart_special_events', borough, NULL,
+            MAP {'total_incidents_during_special_events': count(*)}
+        FROM fresh WHERE special_event_indicator = 'Y' GROUP BY 1, 3
+        UNION ALL
+        SELECT scope, 'mart_final_call_types', call_type_description, NULL,
+            MAP {'total_incidents': count(*)}
+        FROM fresh LEFT JOIN call_types ON call_type_code = final_call_type GROUP BY 1, 3
+        UNION ALL
+        SELECT scope, 'mart_initial_call_types', call_type_description, NULL,
+            MAP {'total_incidents': count(*)}
+        FROM fresh LEFT JOIN call_types ON call_type_code = initial_call_type GROUP BY 1, 3
+    )
+    SELECT * EXCLUDE (measures), unnest(map_keys(measures)) AS measure,
+        unnest(map_values(measures))::DOUBLE AS measure_value
+    FROM marts
+),
 built_relations (relation_name, row_count, incident_total) AS (
     WITH call_list AS (FROM delivered_codes WHERE file_name = 'call_types.csv')
     SELECT 'seed_call_types', count(*), NULL FROM call_list

@@ -39,7 +39,7 @@ RECENCY = (CLOSED, ASSIGNED, OPENED)
 VERSION_RANKING = (*RECENCY, *(name for name in STAGED_COLUMNS[1:] if name not in RECENCY))
 
 # How each column is read from its raw text. The others are kept as they are.
-_CLEANERS = {
+CLEANERS = {
     **dict.fromkeys((INCIDENT_ID, "initial_call_type", "final_call_type", AREA), trim_padding),
     **dict.fromkeys(TIME_COLUMNS, parse_time),
     **dict.fromkeys((*DURATION_COLUMNS, *DISTRICT_COLUMNS), parse_int),
@@ -51,7 +51,7 @@ _CLEANERS = {
 def cleaned(column: str) -> Column:
     """A staged column, as an expression over the raw fields."""
     text = F.col(source_field(column))
-    return (_CLEANERS[column](text) if column in _CLEANERS else text).alias(column)
+    return (CLEANERS[column](text) if column in CLEANERS else text).alias(column)
 
 
 def clean(

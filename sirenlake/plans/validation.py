@@ -8,7 +8,7 @@ from sirenlake.jobs import job
 from sirenlake.operators import checks
 from sirenlake.plans.staging import read_incidents
 from sirenlake.schema import ACCEPTED_BOROUGHS, INCIDENT_ID
-from sirenlake.storage.scratch import materialize
+from sirenlake.storage.scratch import materialized
 from sirenlake.storage.warehouse import Warehouse
 
 VALID_TABLE = "valid_incidents"
@@ -40,13 +40,13 @@ def publish_valid(warehouse: Warehouse, incidents: DataFrame) -> None:
     The data tests run on the written candidate, which replaces the table only if they pass.
     """
     reason = F.when(F.col(INCIDENT_ID).isNull(), "null_id").when(~has_accepted_borough(), "borough")
-    judged = materialize(incidents.withColumn("reason", reason))
-    warehouse.replace(QUARANTINE_TABLE, judged.where(F.col("reason").isNotNull()))
-    warehouse.replace(
-        VALID_TABLE,
-        judged.where(F.col("reason").isNull()).drop("reason"),
-        audit=lambda candidate: checks.require_passing(candidate, incident_tests()),
-    )
+    with materialized(incidents.withColumn("reason", reason)) as judged:
+        warehouse.replace(QUARANTINE_TABLE, judged.where(F.col("reason").isNotNull()))
+        warehouse.replace(
+            VALID_TABLE,
+            judged.where(F.col("reason").isNull()).drop("reason"),
+            audit=lambda candidate: checks.require_passing(candidate, incident_tests()),
+        )
 
 
 @job

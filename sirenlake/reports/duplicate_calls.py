@@ -46,9 +46,11 @@ def call_clusters(incidents: DataFrame, gap_seconds: int = SAME_EVENT_SECONDS) -
     )
     sessions = [f"{place}_session" for place in _PLACES]
     for place, session in zip(_PLACES, sessions):
-        unless_placeless = F.when(F.col(place).isNull(), F.col("cell")).otherwise(F.col(session))
-        cells = label_sessions(cells, [_CALL_TYPE, place], gap_seconds, "cell", session)
-        cells = cells.withColumn(session, unless_placeless)
+        cells = materialize(cells)
+        placeless = cells.where(F.col(place).isNull()).withColumn(session, F.col("cell"))
+        placed = cells.where(F.col(place).isNotNull())
+        labelled = label_sessions(placed, [_CALL_TYPE, place], gap_seconds, "cell", session)
+        cells = labelled.unionByName(placeless)
     cells = materialize(cells)
 
     cells = with_component(cells, sessions[0], connected_components(cells.select(*sessions)))

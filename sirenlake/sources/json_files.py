@@ -1,5 +1,6 @@
 """JSON on disk: saved responses, one document per file, and extracts, one record per line."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +25,18 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file ``<request_id>.json`` in ``folder``: that id and the whole ``body``.
 
-    Spark skips files of no bytes, so an empty file gives no row. It also gives a task only a few
-    dozen files, however small; those tasks are merged by size, or each would write a tiny file.
+    Spark's reader skips files of no bytes, which a failed download often leaves, so those are taken
+    from its listing. It also gives a task only a few dozen files, however small; those tasks are
+    merged by size, or each would write a tiny file.
     """
-    request_id = F.substring_index("_metadata.file_name", ".", 1).cast("long")
+    file_name = F.substring_index("path", "/", -1)
+    request_id = F.substring_index(file_name, ".", 1).cast("long").alias("request_id")
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    empty = listed.select(request_id).join(found.select(request_id), "request_id", "left_anti")
     full_tasks = files.total_bytes(spark, folder) // _BYTES_PER_TASK
     return (
-        spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
-        .select(request_id.alias("request_id"), F.col("content").cast("string").alias("body"))
+        found.select(request_id, F.col("content").cast("string").alias("body"))
+        .union(empty.withColumn("body", F.lit("")))
         .coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
     )

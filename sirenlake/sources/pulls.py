@@ -9,14 +9,14 @@ That walk is sequential in time but not in computation: the stopping page is a m
 so a pull of any length is spread over all tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.functions.documents import count_objects, parse_objects
-from sirenlake.schema import SOURCE_FIELDS, text_schema
+from sirenlake.functions.documents import count_objects, parse_records
+from sirenlake.schema import SOURCE_FIELDS
 from sirenlake.storage.scratch import materialize
 
 MAX_ATTEMPTS = 3
@@ -25,6 +25,9 @@ COMPLETE = "complete"
 FAILED = "failed"
 UNFINISHED = "unfinished"
 
+# The columns to read from a record, each with its key.
+DECLARED_COLUMNS = {name: name for name in SOURCE_FIELDS}
+
 
 def successful_body() -> Column:
     """The body of a response with status 200, else null."""
@@ -32,10 +35,11 @@ def successful_body() -> Column:
 
 
 def explode_records(
-    documents: DataFrame, body: Column, *keep: str, fields: Sequence[str] = SOURCE_FIELDS
+    documents: DataFrame, body: Column, *keep: str, columns: Mapping[str, str] = DECLARED_COLUMNS
 ) -> DataFrame:
-    """One row per record of each well-formed ``body``: ``keep``, ``record_no`` and ``fields``."""
-    records = F.posexplode(parse_objects(body, text_schema(fields))).alias("record_no", "record")
+    """One row per record of each well-formed ``body``: ``keep``, ``record_no`` and ``columns``."""
+    parsed = parse_records(body, list(columns.values()), list(columns))
+    records = F.posexplode(parsed).alias("record_no", "record")
     return documents.select(*keep, records).select(*keep, "record_no", "record.*")
 
 
@@ -43,34 +47,55 @@ class Walk(NamedTuple):
     """How far each pull got.
 
     ``pages`` has a row per page with its answer's ``attempt``, ``request_id`` and number of
-    ``records``, all null if it is unanswered. ``pulls`` has a row per pull with its ``outcome``,
-    ``stop_offset`` and the ``next_offset`` from which to continue.
+    ``records``, all null if it is unanswered, and the ``full_responses`` that brought any records.
+    ``pulls`` has a row per pull with its ``outcome``, ``stop_offset`` and the ``next_offset`` from
+    which to continue.
     """
 
     pages: DataFrame
     pulls: DataFrame
+    max_attempts: int | None
 
-    def kept_pages(self) -> DataFrame:
-        return self.pages.join(self.pulls, "pull_id").where("page_offset < next_offset")
+    def answers(self, responses: DataFrame) -> DataFrame:
+        """The answers of the kept pages, and damaged or empty bodies, which yield no record.
 
-    def records(self, responses: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
-        """The records of the kept pages, with their place in the pull."""
-        answers = responses.join(
-            materialize(self.kept_pages().select("request_id")), "request_id", "left_semi"
+        Bodies are not joined with the pages. They are filtered, and then only with the exceptions:
+        second answers, and pages beyond the end of their pull.
+        """
+        page = self.pages.join(self.pulls, "pull_id")
+        surplus = page.withColumn("full", F.explode("full_responses")).where(
+            "page_offset >= next_offset OR full <> request_id"
         )
+        exceptions = materialize(surplus.select(F.col("full").alias("request_id")))
+        return responses.where(_usable(self.max_attempts)).join(exceptions, "request_id", "anti")
+
+    def records(
+        self, responses: DataFrame, columns: Mapping[str, str] = DECLARED_COLUMNS
+    ) -> DataFrame:
+        """The records of the kept pages, with their place in the pull."""
         place = ("pull_id", "page_offset", "attempt")
-        return explode_records(answers, F.col("body"), *place, fields=fields)
+        return explode_records(self.answers(responses), F.col("body"), *place, columns=columns)
+
+
+def _usable(max_attempts: int | None) -> Column:
+    successful = F.col("http_status") == 200
+    return successful if max_attempts is None else successful & (F.col("attempt") <= max_attempts)
 
 
 def _answer_pages(responses: DataFrame, max_attempts: int | None) -> DataFrame:
-    attempt = F.col("attempt")
-    usable = F.lit(True) if max_attempts is None else attempt <= max_attempts
-    judged = responses.withColumn("records", count_objects(F.when(usable, successful_body())))
-    answer = F.min(F.when(F.col("records").isNotNull(), F.struct(attempt, "request_id", "records")))
+    records = F.col("records")
+    # A live pull has already counted the records, to know whether to try again.
+    count = records if "records" in responses.columns else count_objects(F.col("body"))
+    answer = F.min(F.when(records.isNotNull(), F.struct("attempt", "request_id", records)))
     return (
-        judged.groupBy("pull_id", "page_offset")
-        .agg(F.max("page_limit").alias("page_limit"), answer.alias("answer"))
-        .select("pull_id", "page_offset", "page_limit", "answer.*")
+        responses.withColumn("records", F.when(_usable(max_attempts), count))
+        .groupBy("pull_id", "page_offset")
+        .agg(
+            F.max("page_limit").alias("page_limit"),
+            answer.alias("answer"),
+            F.collect_list(F.when(records > 0, F.col("request_id"))).alias("full_responses"),
+        )
+        .select("pull_id", "page_offset", "page_limit", "answer.*", "full_responses")
     )
 
 
@@ -95,4 +120,4 @@ def walk_pulls(responses: DataFrame, max_attempts: int | None = MAX_ATTEMPTS) ->
             F.coalesce("stop.page_offset", "end_offset").alias("next_offset"),
         )
     )
-    return Walk(pages, materialize(pulls))
+    return Walk(pages, materialize(pulls), max_attempts)

@@ -1,45 +1,50 @@
-"""A Spark data source for an HTTP service that returns JSON records page by page.
+"""Pulling from an HTTP service that returns JSON records page by page.
 
-Each partition is one connection. With ``n`` of them, connection ``i`` asks for the pages ``i``,
-``i + n``, ``i + 2n`` and so on until one is empty or stays unanswered, so nobody has to know the
-number of records beforehand. Every attempt becomes one row, failed ones included; which of them
-count is decided afterwards by :mod:`sirenlake.sources.pulls`.
-
-This module imports nothing from the package and travels with its tasks, so executors need no
-installation.
+Pages are fetched on the executors, in waves. Each wave is stored before the next is planned, so a
+lost task repeats only a few requests, and a pull ends with the wave that meets its first empty or
+unanswered page. Nobody has to know the number of records beforehand. Every attempt becomes one row,
+failed ones included; which of them count is decided afterwards by :mod:`sirenlake.sources.pulls`.
 """
 
 import http.client
 import itertools
 import json
-import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Generator, Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
+
+from sirenlake.schema import RESPONSE_SCHEMA
+from sirenlake.sources.pulls import MAX_ATTEMPTS
+from sirenlake.storage import scratch
+from sirenlake.storage.shipping import ship_library
 
 Reply = tuple[int | None, str | None]
 
-DEFAULT_OPTIONS = {
-    "page_size": "50000",
-    "timeout_seconds": "30",
-    "attempts": "3",
-    "retry_seconds": "30",
-    "connections": "8",
-    "pull_id": "1",
-    "first_offset": "0",
-    # The service's own row id. Without a stable order, pages may overlap or skip records.
-    "order": ":id",
-}
+# A response with the number of its records, which is null unless it is good.
+COUNTED_RESPONSE_SCHEMA = StructType(list(RESPONSE_SCHEMA)).add("records", IntegerType())
+
+# Waves start with one page per pull and connection, and double until they have this many.
+_MOST_PAGES_PER_CONNECTION = 32
+
+
+class Request(NamedTuple):
+    """One attempt at one page of a pull."""
+
+    pull_id: int
+    page_offset: int
+    page_limit: int
+    attempt: int
 
 
 def _object_count(status: int | None, body: str | None) -> int | None:
@@ -52,90 +57,104 @@ def _object_count(status: int | None, body: str | None) -> int | None:
         return None
     try:
         records = json.loads(body, parse_constant=refuse)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     good = isinstance(records, list) and all(isinstance(record, dict) for record in records)
     return len(records) if good else None
 
 
-class PagedServiceReader(DataSourceReader):
-    """Pages through the service on the executors, retrying what fails."""
-
-    def __init__(self, schema: StructType, options: Mapping[str, str], get: Callable[..., Reply]):
-        settings = {**DEFAULT_OPTIONS, **options}
-        self.schema = to_arrow_schema(schema)
-        self.get = get
-        self.url = settings["url"]
-        self.headers = {"X-App-Token": settings["token"]} if settings.get("token") else {}
-        self.query = {f"${key}": settings[key] for key in ("where", "order") if settings.get(key)}
-        self.pull_id = int(settings["pull_id"])
-        self.first_offset = int(settings["first_offset"])
-        self.page_size = int(settings["page_size"])
-        self.attempts = int(settings["attempts"])
-        self.connections = int(settings["connections"])
-        self.timeout_seconds = float(settings["timeout_seconds"])
-        self.retry_seconds = float(settings["retry_seconds"])
+@dataclass(frozen=True)
+class PagedService:
+    """The records at ``url`` that the service selects by ``where``.
+
+    The default ``order`` is the service's own row id; without a stable one, pages may overlap or
+    skip records. Override :meth:`get` to reach the service another way.
+    """
+
+    url: str
+    where: str = ""
+    order: str = ":id"
+    token: str = field(default="", repr=False)
+    page_size: int = 50_000
+    timeout_seconds: float = 30.0
+    attempts: int = MAX_ATTEMPTS
+    retry_seconds: float = 30.0
+    connections: int = 8
+
+    def __post_init__(self) -> None:
         if min(self.page_size, self.attempts, self.connections) < 1:
             raise ValueError("page_size, attempts and connections must be at least 1")
 
-    def partitions(self) -> list[InputPartition]:
-        return [InputPartition(first_page) for first_page in range(self.connections)]
+    def pull(self, starts: DataFrame) -> DataFrame:
+        """The stored responses of pulls, given as ``pull_id``, ``page_offset``, ``page_limit``."""
+        spark = starts.sparkSession
+        ship_library(spark)
+        folder = scratch.new_folder(spark, "responses")
+        stored = spark.read.schema(COUNTED_RESPONSE_SCHEMA).option("recursiveFileLookup", True)
+        for wave in itertools.count():
+            pages = self.connections * min(2**wave, _MOST_PAGES_PER_CONNECTION)
+            self._wave(starts, pages).write.parquet(f"{folder}/{wave}")
+            starts, unfinished = scratch.counting(
+                stored.parquet(f"{folder}/{wave}")
+                .where("records > 0")
+                .groupBy("pull_id", "page_limit")
+                .agg(F.expr("max(page_offset) + page_limit AS page_offset"), F.count("*").alias("n"))
+                .where(F.col("n") == pages)
+            )
+            starts = scratch.materialize(starts)
+            if not unfinished.get["rows"]:
+                return stored.parquet(folder)
+
+    def _wave(self, starts: DataFrame, pages: int) -> DataFrame:
+        connection = F.pmod(F.hash("pull_id") + F.col("page"), F.lit(self.connections))
+        return (
+            starts.withColumn("page", F.explode(F.expr(f"sequence(0L, {pages - 1})")))
+            .repartitionById(self.connections, connection.cast("int"))
+            .selectExpr("pull_id", "page_offset + page * page_limit AS page_offset", "page_limit")
+            .sortWithinPartitions("pull_id", "page_offset")
+            .mapInArrow(self._fetch, COUNTED_RESPONSE_SCHEMA)
+            .withColumn("request_id", F.xxhash64("pull_id", "page_offset", "attempt"))
+        )
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for page in itertools.count(partition.value, self.connections):
-            records = yield from self._request_page(page)
-            if not records:
-                return
+    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One connection's share of a wave. It asks for nothing beyond a pull's end."""
+        ended = None
+        for page in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            if page["pull_id"] != ended and not (yield from self.request_page(**page)):
+                ended = page["pull_id"]
 
-    def _request_page(self, page: int) -> Generator[pa.RecordBatch, None, int | None]:
+    def request_page(
+        self, pull_id: int, page_offset: int, page_limit: int
+    ) -> Generator[pa.RecordBatch, None, int | None]:
         """Yield a row per attempt; return the page's number of records, or None if unanswered."""
-        offset = self.first_offset + page * self.page_size
-        query = urllib.parse.urlencode({**self.query, "$limit": self.page_size, "$offset": offset})
+        schema = to_arrow_schema(COUNTED_RESPONSE_SCHEMA)
         for attempt in range(1, self.attempts + 1):
             if attempt > 1:
                 time.sleep(self.retry_seconds)
-            sent = datetime.now()
-            status, body = self.get(f"{self.url}?{query}", self.headers, self.timeout_seconds)
-            request_id = page * self.attempts + attempt
-            row = (request_id, self.pull_id, offset, self.page_size, attempt, sent, status, body)
-            # A batch per response: plain rows would be buffered by the thousand, bodies and all.
-            yield pa.record_batch([[value] for value in row], schema=self.schema)
+            request, sent = Request(pull_id, page_offset, page_limit, attempt), datetime.now()
+            status, body = self.send(request)
             records = _object_count(status, body)
+            # A batch per response, since a full page is tens of megabytes.
+            row = (None, *request, sent, status, body, records)
+            yield pa.record_batch([[value] for value in row], schema=schema)
             if records is not None:
                 return records
         return None
 
-
-class PagedService(DataSource):
-    """``spark.read.format("paged_service")``.
-
-    Options are ``url``, optionally ``where`` and ``token``, and those of ``DEFAULT_OPTIONS``.
-    Override :meth:`get` to reach the service another way.
-    """
-
-    @classmethod
-    def name(cls) -> str:
-        return "paged_service"
-
-    @classmethod
-    def register(cls, spark: SparkSession) -> str:
-        """Make the source known to the session and return its format name."""
-        for module in {__name__, cls.__module__}:
-            cloudpickle.register_pickle_by_value(sys.modules[module])
-        spark.dataSource.register(cls)
-        return cls.name()
-
-    def schema(self) -> str:
-        return (
-            "request_id bigint, pull_id bigint, page_offset bigint, page_limit int, attempt int, "
-            "requested_at timestamp_ntz, http_status int, body string"
-        )
-
-    def reader(self, schema: StructType) -> PagedServiceReader:
-        return PagedServiceReader(schema, self.options, self.get)
+    def send(self, request: Request) -> Reply:
+        """Ask for a page, with the filter, the order and the token."""
+        query = {
+            "$where": self.where,
+            "$order": self.order,
+            "$limit": str(request.page_limit),
+            "$offset": str(request.page_offset),
+        }
+        encoded = urllib.parse.urlencode({key: value for key, value in query.items() if value})
+        headers = {"X-App-Token": self.token} if self.token else {}
+        return self.get(f"{self.url}?{encoded}", headers, self.timeout_seconds)
 
     def get(self, url: str, headers: Mapping[str, str], timeout_seconds: float) -> Reply:
-        """The status and body of one request; neither after a timeout or a broken connection."""
+        """The status and body of one request. Without a response: no status, and the reason."""
         request = urllib.request.Request(url, headers={"Accept": "application/json", **headers})
         try:
             try:
@@ -144,5 +163,5 @@ class PagedService(DataSource):
                 response = refusal
             with response:
                 return response.status, response.read().decode("utf-8", errors="replace")
-        except (OSError, http.client.HTTPException):
-            return None, None
+        except (OSError, http.client.HTTPException) as error:
+            return None, f"{type(error).__name__}: {error}"

@@ -14,18 +14,48 @@ def _literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def create_database(spark: SparkSession, database: str, folder: str | None = None) -> None:
+    """Create a database unless it exists, in ``folder`` or where Spark keeps them by default."""
+    location = f"LOCATION {_literal(folder)}" if folder else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {location}")
+
+
+def full_name(database: str, name: str) -> str:
+    """A relation's name as SQL."""
+    return f"{_identifier(database)}.{_identifier(name)}"
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """What an entry is, if it exists. A managed table owns its files, and is never taken over."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = {"EXTERNAL": "TABLE", "VIEW": "VIEW"}.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
+        raise ValueError(f"{name} exists and is not an external table")
+    return kind
+
+
+def define_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    """Make ``name`` a view that every session with this catalog can read."""
+    create_database(spark, database)
+    name = full_name(database, name)
+    if _kind(spark, name) == "TABLE":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
 class ExternalTable:
     """A catalog entry for Parquet files that it does not own: changing it touches no file."""
 
     def __init__(self, spark: SparkSession, database: str, name: str, schema: StructType):
         self._spark = spark
-        self._name = f"{_identifier(database)}.{_identifier(name)}"
+        self._name = full_name(database, name)
         self._schema = schema
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
+        create_database(spark, database)
 
     def point_at(self, folder: str) -> None:
         """Serve the table from ``folder``, in a single step unless its columns have changed."""
-        if self._exists() and self._is_unpartitioned_with_same_columns():
+        if _kind(self._spark, self._name) == "TABLE" and self._is_unpartitioned_with_same_columns():
             self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {_literal(folder)}")
         else:
             self._recreate(folder)
@@ -42,23 +72,14 @@ class ExternalTable:
         if partitions:
             self._spark.sql(f"ALTER TABLE {self._name} ADD {partitions}")
 
-    def _exists(self) -> bool:
-        """Whether the entry exists. A managed table owns its files, and is never taken over."""
-        catalog = self._spark.catalog
-        if not catalog.tableExists(self._name):
-            return False
-        if catalog.getTable(self._name).tableType != "EXTERNAL":
-            raise ValueError(f"{self._name} exists and is not an external table")
-        return True
-
     def _is_unpartitioned_with_same_columns(self) -> bool:
         listed = self._spark.catalog.listColumns(self._name)
         wanted = [(column.name, column.dataType.simpleString(), False) for column in self._schema]
         return [(column.name, column.dataType, column.isPartition) for column in listed] == wanted
 
     def _recreate(self, folder: str, layout: str = "") -> None:
-        if self._exists():
-            self._spark.sql(f"DROP TABLE {self._name}")
+        if kind := _kind(self._spark, self._name):
+            self._spark.sql(f"DROP {kind} {self._name}")
         self._spark.sql(
             f"CREATE TABLE {self._name} ({self._schema.toDDL()}) USING parquet {layout} "
             f"LOCATION {_literal(folder)}"

@@ -112,11 +112,12 @@ def content_fingerprint(frame: DataFrame) -> str:
 def file_fingerprint(table: DataFrame) -> str:
     """A digest of the names, sizes and times of a table's files. None of its columns is read.
 
-    A frame that is not a scan of files is fingerprinted by its content.
+    A frame that is not a scan of Parquet files is fingerprinted by its content.
     """
     try:
         origin = table.metadataColumn("_metadata")
+        one_row_per_file = table.where(origin["row_index"] == 0)
     except AnalysisException:
         return content_fingerprint(table)
     traits = ("file_path", "file_size", "file_modification_time")
-    return _digest(table, *(origin[name] for name in traits))
+    return _digest(one_row_per_file, *(origin[name] for name in traits))

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,16 @@ from pyspark.sql import functions as F
 from sirenlake.storage import files
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="sirenlake-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then gets a temporary folder, which
+    is removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -21,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sirenlake-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -30,14 +36,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"sirenlake-{label}")
 
 
-def materialize(frame: DataFrame, **write_options: int | str) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a scratch table, and return a scan of that table.
 
     Besides cutting the lineage, this shows the planner the result's true size. A join with it is
     then a broadcast exactly when it fits ``spark.sql.autoBroadcastJoinThreshold``, and otherwise
     a plain shuffle join whose hot keys adaptive execution can split.
     """
-    return _store(frame, new_folder(frame.sparkSession, "scratch"), **write_options)
+    return _store(frame, new_folder(frame.sparkSession, "scratch"))
 
 
 @contextmanager
@@ -48,9 +54,9 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         yield _store(frame, folder)
 
 
-def _store(frame: DataFrame, folder: str, **write_options: int | str) -> DataFrame:
+def _store(frame: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
-    frame.write.options(**write_options).parquet(path)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

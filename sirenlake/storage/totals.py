@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.storage.warehouse import Warehouse
-from sirenlake.streaming.batches import BATCH_ID, discard, is_stored
+from sirenlake.storage.batches import BATCH_ID, discard, is_stored
 
 
 def add_to_totals(

@@ -11,10 +11,11 @@ stops. A table has one writer at a time. Nothing is ever deleted: see ``unused_f
 """
 
 import json
+import string
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -36,13 +37,22 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Edition:
-    """One published state of a table. ``notes`` is the job's own record of what it holds."""
+    """One published state of a table. ``notes`` is the job's own record of what it holds.
+
+    A view has a ``query`` instead of a schema and folders.
+    """
 
     number: int
     schema: dict[str, Any]
     folders: list[str]
     partition_by: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    query: str | None = None
+
+    @property
+    def sources(self) -> set[str]:
+        """The relations that a view reads."""
+        return {name for _, name, _, _ in string.Formatter().parse(self.query or "") if name}
 
     @property
     def partitions(self) -> dict[str | None, str]:
@@ -73,9 +83,14 @@ class Warehouse:
         self.database = database
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, with_database: bool = False) -> "Warehouse":
         """An empty warehouse in the shared folder, which lasts as long as the application."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"))
+        root = scratch.new_folder(spark, "warehouse")
+        if not with_database:
+            return cls(spark, root)
+        database = f"sirenlake_{uuid.uuid4().hex}"
+        catalog.create_database(spark, database, f"{root}/_database")
+        return cls(spark, root, database)
 
     def edition(self, name: str) -> Edition | None:
         """The current edition of a table; None if it was never published."""
@@ -98,9 +113,22 @@ class Warehouse:
         edition = self.edition(name)
         return edition.notes if edition else {}
 
-    def read(self, name: str) -> DataFrame:
-        """The table as published now. Replacing it later does not disturb the returned frame."""
-        return self._scan(name, self._require(name))
+    def read(self, name: str, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
+        """The table as published now. Replacing it later does not disturb the returned frame.
+
+        With ``partitions``, the folders of other values are not even listed.
+        """
+        edition = self._require(name)
+        if partitions is not None:
+            wanted = _as_text(partitions)
+            folders = [folder for value, folder in edition.partitions.items() if value in wanted]
+            edition = replace(edition, folders=folders)
+        return self._scan(name, edition)
+
+    def define_view(self, name: str, query: str) -> DataFrame:
+        """Publish Spark SQL that names other relations in braces, and follows them as they change."""
+        edition = Edition(_next_number(self.edition(name)), {}, [], query=query)
+        return self._publish(name, edition)
 
     def location(self, name: str) -> str:
         """The one folder that holds an unpartitioned table."""
@@ -162,7 +190,7 @@ class Warehouse:
         current = self.edition(name) or Edition(0, rows.schema.jsonValue(), [], partition_by)
         if current.partition_by != partition_by:
             raise ValueError(f"{name} is not partitioned by {partition_by}")
-        replaced = {None if value is None else str(value) for value in values}
+        replaced = _as_text(values)
         written = self._write(name, _conform(rows, current), partition_by)
         strays = Edition(0, {}, written).partitions.keys() - replaced
         if strays:
@@ -175,7 +203,8 @@ class Warehouse:
 
     def register(self, name: str) -> DataFrame:
         """Name the current edition for SQL, as publishing does, and return it."""
-        return self._register(name, self._require(name))
+        edition = self._require(name)
+        return self._register(name, edition, self._scan(name, edition))
 
     def unused_folders(self, name: str) -> list[str]:
         """Superseded and abandoned writes, for the storage's retention policy to expire."""
@@ -217,6 +246,8 @@ class Warehouse:
         return [f"{folder}/{partition}" for partition in files.list_names(self.spark, path)]
 
     def _scan(self, name: str, edition: Edition) -> DataFrame:
+        if edition.query:
+            return self.spark.sql(edition.query, **{n: self.read(n) for n in edition.sources})
         schema = StructType.fromJson(edition.schema)
         paths = [f"{self._home(name)}/{folder}" for folder in edition.folders]
         if not paths:
@@ -228,14 +259,21 @@ class Warehouse:
         return reader.parquet(*paths).select(*schema.names)
 
     def _publish(self, name: str, edition: Edition) -> DataFrame:
+        table = self._scan(name, edition)
         pointer = self._pointer(name, edition.number)
         files.write_new_text(self.spark, pointer, json.dumps(asdict(edition)))
-        return self._register(name, edition)
+        return self._register(name, edition, table)
 
-    def _register(self, name: str, edition: Edition) -> DataFrame:
-        table = self._scan(name, edition)
+    def _register(self, name: str, edition: Edition, table: DataFrame) -> DataFrame:
         if self.database is None:
             return publish_view(name, table)
+        if edition.query:
+            names = {source: catalog.full_name(self.database, source) for source in edition.sources}
+            for source, full_name in names.items():
+                if not self.spark.catalog.tableExists(full_name):
+                    self.register(source)
+            catalog.define_view(self.spark, self.database, name, edition.query.format(**names))
+            return table
         home = self._home(name)
         entry = catalog.ExternalTable(self.spark, self.database, name, table.schema)
         if edition.partition_by:
@@ -246,6 +284,10 @@ class Warehouse:
         return table
 
 
+def _as_text(values: Iterable[PartitionValue]) -> set[str | None]:
+    return {None if value is None else str(value) for value in values}
+
+
 def _new_write_folder() -> str:
     return f"write_id={uuid.uuid4().hex}"
 

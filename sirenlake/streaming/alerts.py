@@ -6,20 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sirenlake.functions.clock import time_literal
-from sirenlake.functions.incidents import has_valid_times, is_slow, is_urgent
+from sirenlake.functions.clock import DAY, period_no, time_literal
+from sirenlake.functions.incidents import has_valid_times, id_range, is_slow, is_urgent
 from sirenlake.jobs import job
 from sirenlake.operators.joins import look_up
 from sirenlake.plans.staging import clean
 from sirenlake.schema import CLOSED, INCIDENT_ID, LOADED, RESPONSE_SECONDS, VALIDITY_FLAGS
 from sirenlake.sources.tables import CALL_TYPES, RAW, read_table
+from sirenlake.storage.keyed_table import KeyedTable
 from sirenlake.storage.scratch import materialized
 from sirenlake.storage.warehouse import Warehouse
-from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.runtime import Streams, finish, first_sightings, replay_table
 
 CLOSURE_DEADLINE = timedelta(days=45)
 
+_DEADLINE_SECTION_SECONDS = 7 * DAY
 _ALERT_COLUMNS = (INCIDENT_ID, "final_call_type", RESPONSE_SECONDS)
 _ALERT_INPUTS = (*_ALERT_COLUMNS, "final_severity_level_code", *VALIDITY_FLAGS)
 _SIGHTING_COLUMNS = (INCIDENT_ID, "first_open_load", "first_closed_load")
@@ -27,7 +28,7 @@ _SIGHTING_COLUMNS = (INCIDENT_ID, "first_open_load", "first_closed_load")
 
 def alert_table(warehouse: Warehouse) -> KeyedTable:
     """The alerts raised so far. A correction withdraws none."""
-    return KeyedTable(warehouse, "slow_urgent_alerts", _ALERT_COLUMNS)
+    return KeyedTable(warehouse, "slow_urgent_alerts", _ALERT_COLUMNS, id_range())
 
 
 def raise_slow_urgent_alerts(
@@ -46,31 +47,50 @@ def raise_slow_urgent_alerts(
 
 def closure_table(warehouse: Warehouse) -> KeyedTable:
     """The incidents that were ever loaded open, each closed, overdue or waiting."""
-    return KeyedTable(warehouse, "live_closures", [INCIDENT_ID])
+    return KeyedTable(warehouse, "live_closures", [INCIDENT_ID], id_range())
+
+
+def _deadline_table(warehouse: Warehouse) -> KeyedTable:
+    """When to look again at each incident that was left waiting, by week."""
+    week = period_no(F.col("due"), _DEADLINE_SECTION_SECONDS)
+    return KeyedTable(warehouse, "closure_deadlines", [INCIDENT_ID, "due"], week)
+
+
+def _due(deadline: timedelta) -> Column:
+    allowed = F.make_dt_interval(secs=F.lit(deadline.total_seconds()))
+    return (F.col("first_open_load") + allowed).alias("due")
 
 
 def _closure_status(clock: datetime | None, deadline: timedelta) -> Column:
-    due = F.col("first_open_load") + F.make_dt_interval(secs=F.lit(deadline.total_seconds()))
     return (
-        F.when(F.col("first_closed_load") <= due, "closed")
-        .when(time_literal(clock) > due, "overdue")
+        F.when(F.col("first_closed_load") <= _due(deadline), "closed")
+        .when(time_literal(clock) > _due(deadline), "overdue")
         .otherwise("waiting")
         .alias("closure_status")
     )
 
 
-def _judge_closures(table: KeyedTable, seen: DataFrame, batch_id: int, deadline: timedelta) -> None:
+def _due_between(deadlines: KeyedTable, start: Column, end: Column) -> DataFrame:
+    weeks = F.sequence(*(period_no(time, _DEADLINE_SECTION_SECONDS) for time in (start, end)))
+    passed = deadlines.warehouse.spark.range(1).select(F.explode(weeks).alias("week"))
+    sections = deadlines.sections_of(passed, F.col("week"))
+    return deadlines.read(sections).where(F.col("due").between(start, end))
+
+
+def _judge_closures(warehouse: Warehouse, seen: DataFrame, batch_id: int, deadline: timedelta):
     """Advance the table's clock, and judge the ``seen`` incidents and those whose time is up."""
-    earlier = F.lit(table.warehouse.notes(table.name).get("clock")).cast("timestamp_ntz")
+    table, deadlines = closure_table(warehouse), _deadline_table(warehouse)
+    earlier = F.lit(table.notes.get("clock")).cast("timestamp_ntz")
     (clock,) = seen.agg(F.greatest(F.max("last_load"), earlier)).first()
     status = _closure_status(clock, deadline)
     updated = seen.dropna(subset=[INCIDENT_ID, "first_open_load"]).select(*_SIGHTING_COLUMNS)
     expired = (
-        table.read()
+        table.look_up(_due_between(deadlines, earlier, time_literal(clock)))
         .where((F.col("closure_status") == "waiting") & (status == "overdue"))
         .join(updated, INCIDENT_ID, "left_anti")
         .select(*_SIGHTING_COLUMNS)
     )
+    deadlines.apply(updated.where(status == "waiting").select(INCIDENT_ID, _due(deadline)), batch_id)
     notes = {"clock": clock and clock.isoformat()}
     table.apply(updated.union(expired).select("*", status), batch_id, notes=notes)
 
@@ -97,10 +117,13 @@ def track_closures(
     table.create_if_missing(
         sightings.select(*_SIGHTING_COLUMNS, _closure_status(None, deadline)).schema
     )
+    _deadline_table(streams.warehouse).create_if_missing(
+        sightings.select(INCIDENT_ID, _due(deadline)).schema
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as seen:
-            _judge_closures(table, seen, batch_id, deadline)
+            _judge_closures(streams.warehouse, seen, batch_id, deadline)
 
     return [streams.for_each_batch(sightings, table.name, store, "update")]
 
@@ -109,7 +132,7 @@ def track_closures(
 def stream_slow_urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one described alert for each slow response to an urgent call."""
     warehouse = Warehouse.temporary(spark)
-    raw = replay_table(spark, data_dir, RAW, _ALERT_INPUTS)
+    raw = replay_table(spark, data_dir, RAW)
     call_types = read_table(spark, data_dir, CALL_TYPES)
     finish(raise_slow_urgent_alerts(Streams(warehouse), raw, call_types))
     return alert_table(warehouse).read()
@@ -119,6 +142,5 @@ def stream_slow_urgent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overdue_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match records that arrive still open with their closing ones, and flag those overdue."""
     warehouse = Warehouse.temporary(spark)
-    raw = replay_table(spark, data_dir, RAW, [INCIDENT_ID, CLOSED, LOADED])
-    finish(track_closures(Streams(warehouse), raw))
+    finish(track_closures(Streams(warehouse), replay_table(spark, data_dir, RAW)))
     return closure_table(warehouse).read()

@@ -3,7 +3,8 @@
 Without a watermark, Spark's ``session_window`` must emit every session after every batch, and it
 sorts all calls of a key in one task. Here the calls and their sessions are stored tables instead.
 A batch reopens only the sessions next to its new calls and works those out again, which is also
-how a late call comes to join two of them.
+how a late call comes to join two of them. Both tables are stored by periods of some days, and a
+batch reads only the periods that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, TimestampNTZType
 
+from sirenlake.functions.clock import DAY
 from sirenlake.functions.incidents import SAME_EVENT_SECONDS
 from sirenlake.jobs import job
 from sirenlake.operators.series import explode_range
@@ -18,14 +20,18 @@ from sirenlake.operators.sessions import label_sessions, time_slot
 from sirenlake.plans.staging import clean
 from sirenlake.schema import INCIDENT_ID, OPENED, text_schema
 from sirenlake.sources.tables import RAW
+from sirenlake.storage.batches import is_stored
+from sirenlake.storage.keyed_table import KeyedTable
 from sirenlake.storage.scratch import materialized
 from sirenlake.storage.warehouse import Warehouse
-from sirenlake.streaming.batches import is_stored
-from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.runtime import Streams, finish, replay_table
 
+BURST_VIEW = "live_call_bursts"
 MIN_INCIDENTS = 3
 
+# The section of the few sessions that run from one period into another.
+_ACROSS_PERIODS = 0
+
 _KEYS = ("zipcode", "initial_call_type")
 _SLOT_KEYS = [*_KEYS, "slot"]
 _SESSION_KEYS = (*_KEYS, "first_call_at")
@@ -42,9 +48,19 @@ def _slot(time: str) -> Column:
     return time_slot(time, SAME_EVENT_SECONDS)
 
 
-def _session_table(warehouse: Warehouse) -> KeyedTable:
+def _period(slot: Column, days: int) -> Column:
+    return F.floor(slot / (days * DAY // SAME_EVENT_SECONDS))
+
+
+def _call_table(warehouse: Warehouse, days: int) -> KeyedTable:
+    return KeyedTable(warehouse, "live_calls", _CALL_COLUMNS, _period(_slot(OPENED), days))
+
+
+def _session_table(warehouse: Warehouse, days: int) -> KeyedTable:
     """The bursts, and the smaller sessions that reach beyond one slot and may yet grow into one."""
-    return KeyedTable(warehouse, "live_call_sessions", _SESSION_KEYS)
+    first, last = (_period(_slot(time), days) for time in ("first_call_at", "last_call_at"))
+    section = F.when(first == last, first).otherwise(_ACROSS_PERIODS)
+    return KeyedTable(warehouse, "live_call_sessions", [*_SESSION_KEYS, "last_call_at"], section)
 
 
 def _sessions(calls: DataFrame) -> DataFrame:
@@ -65,50 +81,56 @@ def _with_slots(sessions: DataFrame) -> DataFrame:
     return explode_range(sessions, "slot", _slot("first_call_at"), _slot("last_call_at"))
 
 
-def _rework_sessions(
-    sessions: KeyedTable, new_calls: DataFrame, all_calls: DataFrame, batch_id: int
-) -> None:
-    """Store the sessions around ``new_calls``, and delete those that have merged into another."""
-    slot = _slot(OPENED)
+def _rework_sessions(warehouse: Warehouse, days: int, new_calls: DataFrame, batch_id: int) -> None:
+    """Store the sessions around ``new_calls``, and delete those that they have outgrown."""
+    calls, sessions = _call_table(warehouse, days), _session_table(warehouse, days)
+    slot, period = _slot(OPENED), _period(F.col("slot"), days)
     nearby = new_calls.select(*_KEYS, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-    touched = _with_slots(sessions.read()).join(nearby, _SLOT_KEYS, "left_semi")
+    candidates = sessions.read({_ACROSS_PERIODS, *sessions.sections_of(nearby, period)})
+    touched = _with_slots(candidates).join(nearby, _SLOT_KEYS, "left_semi")
     with materialized(touched.drop("slot").distinct()) as reopened:
-        region = nearby.union(_with_slots(reopened).select(*_SLOT_KEYS)).distinct()
-        in_region = all_calls.select(*_CALL_COLUMNS, slot).join(region, _SLOT_KEYS, "left_semi")
-        with materialized(in_region) as calls:
+        region = nearby.union(_with_slots(reopened).select(*_SLOT_KEYS))
+        stored = calls.read(calls.sections_of(region, period)).select("*", slot)
+        with materialized(stored.join(region.distinct(), _SLOT_KEYS, "left_semi")) as in_region:
             changes = (
-                _sessions(calls)
+                _sessions(in_region)
                 .unionByName(reopened.withColumn("incidents", F.lit(0)))
-                .groupBy(*_SESSION_KEYS)
-                .agg(*(F.max(name).alias(name) for name in ("last_call_at", "incidents")))
+                .groupBy(*sessions.keys)
+                .agg(F.max("incidents").alias("incidents"))
             )
             sessions.apply(changes, batch_id, deleted=F.col("incidents") == 0)
 
 
-def keep_bursts(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
-    """Keep the table behind :func:`read_bursts` current."""
+def keep_bursts(streams: Streams, raw: DataFrame, period_days: int = 28) -> list[StreamingQuery]:
+    """Keep :func:`read_bursts` current. The first batch fixes ``period_days`` for good."""
     warehouse = streams.warehouse
+    days = _call_table(warehouse, period_days).notes.get("period_days", period_days)
+    calls, sessions = _call_table(warehouse, days), _session_table(warehouse, days)
     arriving = clean(raw, _CALL_COLUMNS).dropna()
-    calls, sessions = KeyedTable(warehouse, "live_calls", _CALL_COLUMNS), _session_table(warehouse)
+    calls.create_if_missing(arriving.schema)
     sessions.create_if_missing(_SESSION_SCHEMA)
+    large = f"SELECT * FROM {{{sessions.name}}} WHERE incidents >= {MIN_INCIDENTS}"
+    warehouse.define_view(BURST_VIEW, large)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if is_stored(warehouse, sessions.name, batch_id):
+        if is_stored(warehouse, sessions.log, batch_id):
             return
-        calls.apply(batch.distinct(), batch_id)
-        _rework_sessions(sessions, calls.written_by(batch_id), warehouse.read(calls.name), batch_id)
+        with materialized(batch.distinct()) as new_calls:
+            calls.apply(new_calls, batch_id, notes={"period_days": days})
+            _rework_sessions(warehouse, days, new_calls, batch_id)
+        warehouse.register(BURST_VIEW)
 
     return [streams.for_each_batch(arriving, sessions.name, store, "append")]
 
 
 def read_bursts(warehouse: Warehouse) -> DataFrame:
     """The sessions with at least ``MIN_INCIDENTS`` distinct ids, as of the last batch."""
-    return _session_table(warehouse).read().where(F.col("incidents") >= MIN_INCIDENTS)
+    return warehouse.read(BURST_VIEW)
 
 
 @job
 def stream_call_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of calls of one type from one zipcode as they stream in."""
     warehouse = Warehouse.temporary(spark)
-    finish(keep_bursts(Streams(warehouse), replay_table(spark, data_dir, RAW, _CALL_COLUMNS)))
+    finish(keep_bursts(Streams(warehouse), replay_table(spark, data_dir, RAW)))
     return read_bursts(warehouse)

@@ -4,23 +4,20 @@ The state holds one winner per id, including winners without a known borough, so
 can never bring an incident back. A batch passes on only the ids that it mentions.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
-from sirenlake.functions.incidents import has_known_borough, response_category
+from sirenlake.functions.incidents import has_known_borough, id_range, response_category
 from sirenlake.jobs import job
 from sirenlake.plans.staging import clean, columns_through, latest_versions
 from sirenlake.schema import INCIDENT_ID, TOTAL, text_schema
-from sirenlake.session import side_by_side
 from sirenlake.sources.tables import RAW, REPULLED
+from sirenlake.storage.keyed_table import SIGN, KeyedTable
+from sirenlake.storage.totals import add_to_totals
 from sirenlake.storage.warehouse import Warehouse
-from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.runtime import Streams, finish, replay_table
-from sirenlake.streaming.totals import add_to_totals
 
 CATEGORY_MART_TABLE = "live_response_categories"
 
@@ -29,7 +26,7 @@ _MART_KEYS = ("borough", "response_category")
 
 def staged_table(warehouse: Warehouse) -> KeyedTable:
     """The staged incidents as of the last batch."""
-    return KeyedTable(warehouse, "live_incidents", [INCIDENT_ID])
+    return KeyedTable(warehouse, "live_incidents", [INCIDENT_ID], id_range())
 
 
 def keep_staged(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
@@ -42,20 +39,21 @@ def keep_response_categories(streams: Streams, raw: DataFrame) -> list[Streaming
     """Keep the incidents per borough and response category current, corrections included.
 
     A narrow ledger remembers where each incident is counted. A batch takes its incidents out of
-    their old groups and adds them to their new ones; the mart is never recounted.
+    their old groups and adds them to their new ones; the mart is never recounted, and only the
+    ledger's ranges of ids that the batch touches are read.
     """
     warehouse = streams.warehouse
     placed = latest_versions(clean(raw, columns_through("borough"))).select(
         INCIDENT_ID, "borough", response_category()
     )
-    ledger = KeyedTable(warehouse, "counted_incidents", [INCIDENT_ID])
+    ledger = KeyedTable(warehouse, "counted_incidents", [INCIDENT_ID], id_range())
+    ledger.create_if_missing(placed.schema)
     warehouse.create_if_missing(CATEGORY_MART_TABLE, text_schema(_MART_KEYS).add(TOTAL, LongType()))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         ledger.apply(batch, batch_id, deleted=~has_known_borough())
-        taken_back = ledger.replaced_by(batch_id).select(*_MART_KEYS, F.lit(-1).alias(TOTAL))
-        added = ledger.written_by(batch_id).select(*_MART_KEYS, F.lit(1).alias(TOTAL))
-        add_to_totals(warehouse, CATEGORY_MART_TABLE, _MART_KEYS, taken_back.union(added), batch_id)
+        moves = ledger.difference_since(batch_id - 1).select(*_MART_KEYS, F.col(SIGN).alias(TOTAL))
+        add_to_totals(warehouse, CATEGORY_MART_TABLE, _MART_KEYS, moves, batch_id)
 
     return [streams.for_each_batch(placed, CATEGORY_MART_TABLE, store, "update")]
 
@@ -72,7 +70,6 @@ def stream_stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_response_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the response category mart live from two streams, moving corrected incidents."""
     warehouse = Warehouse.temporary(spark)
-    replays = (partial(replay_table, spark, data_dir, name) for name in (RAW, REPULLED))
-    raw, repulled = side_by_side(spark, *replays)
+    raw, repulled = (replay_table(spark, data_dir, name) for name in (RAW, REPULLED))
     finish(keep_response_categories(Streams(warehouse), raw.union(repulled)))
     return warehouse.read(CATEGORY_MART_TABLE)

@@ -17,10 +17,9 @@ from pyspark.sql.types import StructType
 
 from sirenlake.session import settings
 from sirenlake.sources.tables import read_table, table_path
-from sirenlake.storage import files, scratch
+from sirenlake.storage.keyed_table import KeyedTable
+from sirenlake.storage.totals import add_to_totals
 from sirenlake.storage.warehouse import Warehouse
-from sirenlake.streaming.keyed_table import KeyedTable
-from sirenlake.streaming.totals import add_to_totals
 
 # A replay aims for this many batches, and makes more rather than exceed so many files per core.
 REPLAY_BATCHES = 3
@@ -42,8 +41,8 @@ class Streams:
     They run a batch at every ``interval``, such as "1 minute". Without one, they work off what has
     arrived and stop.
 
-    The first batch fixes the number of ``state_partitions`` for good, by default at one per core.
-    The session's shuffle partitions would be too many, as adaptive execution cannot merge these.
+    The first batch fixes the number of ``state_partitions`` for good, by default at the session's
+    ``spark.sql.shuffle.partitions``. Adaptive execution cannot merge them.
     """
 
     warehouse: Warehouse
@@ -92,9 +91,10 @@ class Streams:
         spark = self.warehouse.spark
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoint = f"{self.warehouse.root}/_streams/{name}"
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        unset = {key: text for key, text in _STATE_STORE.items() if not spark.conf.get(key, None)}
-        with settings(spark, {**unset, "spark.sql.shuffle.partitions": str(partitions)}):
+        chosen = {key: text for key, text in _STATE_STORE.items() if not spark.conf.get(key, None)}
+        if self.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with settings(spark, chosen):
             return sink.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
@@ -133,21 +133,10 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """The ``columns`` of a whole stored table as a stream of several batches, for a backfill.
-
-    A batch is made of whole files. A table with enough of them is read where it lies; one with
-    too few is first cut into more.
-    """
-    table, folder = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    file_count = len(table.inputFiles())
-    if file_count < REPLAY_BATCHES:
-        folder = f"{scratch.new_folder(spark, 'replay')}/{name}"
-        rows_per_file = math.ceil(table.count() / (REPLAY_BATCHES * cores))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        file_count = len(files.list_names(spark, folder))
-    files_per_batch = min(math.ceil(file_count / REPLAY_BATCHES), REPLAY_FILES_PER_CORE * cores)
-    return watch_folder(spark, folder, table.schema, files_per_batch)
+def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole stored table as a stream, for a backfill. It is read in place, file by file."""
+    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    most_files = REPLAY_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / REPLAY_BATCHES), most_files)
+    # A stream reads a folder or a pattern, and this pattern fits a table that is one file too.
+    return watch_folder(spark, f"{path[:-1]}[{path[-1]}]", table.schema, files_per_batch)

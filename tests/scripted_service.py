@@ -1,32 +1,35 @@
 """A stand-in for the paged service. Its records are made up for the tests."""
 
 import json
-from collections import Counter
+import sys
+from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
+from pyspark import cloudpickle
+
 from sirenlake.sources.service import PagedService
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
+@dataclass(frozen=True)
 class ScriptedService(PagedService):
-    """Serves option ``records`` records, and fails as often as ``failures`` says per offset.
+    """Serves so many ``records``, and fails as often as ``failures`` says per offset.
 
     Each record echoes the request's filter and token, so that tests can see what was sent.
     """
 
-    def __init__(self, options):
-        super().__init__(options)
-        self.requests = Counter()
+    records: int = 0
+    failures: dict[int, int] = field(default_factory=dict)
 
-    @classmethod
-    def name(cls):
-        return "scripted_service"
+    def send(self, request):
+        if request.attempt <= self.failures.get(request.page_offset, 0):
+            return [(None, "TimeoutError"), (200, '[{"cut": '), (503, "[]")][request.attempt % 3]
+        return super().send(request)
 
     def get(self, url, headers, timeout_seconds):
         query = dict(parse_qsl(urlsplit(url).query))
         offset, limit = int(query["$offset"]), int(query["$limit"])
-        self.requests[offset] += 1
-        if self.requests[offset] <= json.loads(self.options["failures"]).get(str(offset), 0):
-            return [(None, None), (200, '[{"cut": '), (503, "[]")][self.requests[offset] % 3]
         page = [
             {
                 "cad_incident_id": str(number),
@@ -34,6 +37,6 @@ class ScriptedService(PagedService):
                 "incident_dispatch_area": query.get("$where"),
                 "zipcode": headers.get("X-App-Token"),
             }
-            for number in range(int(self.options["records"]))[offset : offset + limit]
+            for number in range(self.records)[offset : offset + limit]
         ]
         return 200, json.dumps(page)

@@ -1,15 +1,30 @@
 """Building the warehouse, resuming a build, and the gates before publishing."""
 
+import random
+import re
+
 import pytest
 
 from sirenlake.operators.checks import DataTestError
-from sirenlake.plans import build, seeds, validation
+from sirenlake.plans import build, ingest, seeds, star, validation
 from sirenlake.plans.enrichment import ENRICHED_TABLE
 from sirenlake.plans.marts import MARTS
 from sirenlake.plans.staging import STAGED_TABLE
 from sirenlake.schema import INCIDENT_ID, RAW_SCHEMA
 from sirenlake.sources.code_lists import delivered_code_lists, read_code_files
-from tests.support import bag, record, rows, staged, stop_before, write_parquet, write_tables
+from sirenlake.storage.warehouse import Warehouse
+from tests import awkward_data
+from tests.support import (
+    bag,
+    frame,
+    physical_plan,
+    record,
+    rows,
+    staged,
+    stop_before,
+    write_parquet,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -70,6 +85,43 @@ def test_views_and_tables_agree_and_a_failed_data_test_blocks_neither(
         assert bag(warehouse.read(name)) == bag(spark.table(name))
 
 
+def test_lasting_views_replace_tables_and_equal_them(spark, tmp_path, load_lists):
+    warehouse, lists = Warehouse(spark, str(tmp_path), "lasting"), load_lists("CUT,wound")
+    records = awkward_data.records(random.Random(6), range(100))
+    records += [record(text, precinct=text) for text in ("1e-999999999", "\u0663", "1e999999999")]
+    raw = warehouse.replace(ingest.RAW_TABLE, frame(spark, records))
+    tables = build.build_tables(warehouse, raw, lists).relations
+    build.build_lasting_views(warehouse, lists)
+    for name in build.RELATIONS[2:]:
+        view = spark.newSession().table(f"lasting.{name}")
+        assert spark.catalog.getTable(f"lasting.{name}").tableType == "VIEW"
+        assert view.dtypes == tables[name].dtypes and bag(view) == bag(tables[name])
+    warehouse.replace(STAGED_TABLE, tables[STAGED_TABLE])
+    assert spark.catalog.getTable(f"lasting.{STAGED_TABLE}").tableType == "EXTERNAL"
+
+
+def test_one_month_of_the_enriched_incidents_is_read_without_the_others(
+    warehouse, load_raw, load_lists
+):
+    raw = load_raw(*(record(n, opened=f"2025-0{n}-01") for n in "56"))
+    build.build_tables(warehouse, raw, load_lists())
+    june = warehouse.read(ENRICHED_TABLE).where("month_of_incident = 6")
+    assert re.search(r"PartitionFilters: \[[^]]*= 6", physical_plan(june))
+
+
+def test_member_keys_survive_a_refresh_and_facts_must_find_them(spark, warehouse, load_lists):
+    def places(*zipcodes):
+        incidents = staged(spark, [record(zipcode, zipcode=zipcode) for zipcode in zipcodes])
+        facts = star.publish_star(warehouse, incidents, load_lists())
+        return dict(rows(facts, INCIDENT_ID, "place_key"))
+
+    assert places("2", "4").items() < places("1", "2", "3", "4").items()
+    doubled = {name: warehouse.read(star.dimension_table(name)) for name in star.DIMENSIONS}
+    doubled["place"] = doubled["place"].union(doubled["place"])
+    with pytest.raises(DataTestError, match="place has no single member"):
+        star.require_one_member_per_key(warehouse.read(star.FACT_TABLE), doubled)
+
+
 def test_a_repeated_code_fails_the_build_and_keeps_the_old_list(warehouse, raw, load_lists):
     seeds.seed(warehouse, seeds.CALL_TYPE_TABLE, load_lists("A,alpha").call_types)
     ambiguous = load_lists("A,alpha", "A,other")
@@ -108,10 +160,18 @@ def test_reseeding_changes_descriptions_and_nothing_else(warehouse, raw, load_li
     seeds.reseed(warehouse, load_lists("B,beta"))
     after, described = warehouse.read(ENRICHED_TABLE), "final_call_type_desc"
     assert sorted(rows(after, INCIDENT_ID, described)) == [("1", None), ("2", "beta")]
+    assert dict(rows(warehouse.read("mart_final_call_types"))) == {None: 1, "beta": 1}
     assert after.columns == before.columns
     assert bag(after.drop(described)) == bag(before.drop(described))
 
 
+def test_reseeding_takes_both_lists_or_neither(warehouse, load_lists):
+    ambiguous = load_lists("A,alpha", "A,other").call_types
+    with pytest.raises(DataTestError):
+        seeds.reseed(warehouse, load_lists("B,beta")._replace(dispositions=ambiguous))
+    assert warehouse.tables() == []
+
+
 def test_only_a_candidate_that_passes_the_data_tests_is_published(spark, warehouse):
     incidents = staged(spark, [record(" "), record(None, borough="X"), record("2", borough=" ")])
     validation.publish_valid(warehouse, incidents)

@@ -6,6 +6,8 @@ import pytest
 
 from sirenlake import cli
 from sirenlake.jobs import all_jobs
+from sirenlake.plans.marts import DESCRIBED_MARTS
+from sirenlake.plans.seeds import CODE_TABLES
 from sirenlake.schema import INCIDENT_ID, OPENED, RESPONSE_SCHEMA
 from tests.support import FIRST_LOAD, record, rows, write_parquet
 
@@ -92,7 +94,9 @@ def test_maintenance_commands_work_on_a_built_warehouse(run, lists, tmp_path, wa
     run("reseed", *lists)
     assert table("enrich_incidents", "final_call_type_desc") == [("5", "aleph"), ("6", "aleph")]
     superseded = {folder.split("/")[-2] for folder in run("unused").splitlines()}
-    assert superseded == {"enrich_incidents", "seed_call_types", "seed_dispositions"}
+    assert superseded == {"enrich_incidents", *CODE_TABLES, *DESCRIBED_MARTS}
+    run("star")
+    assert warehouse.read("fact_incidents").count() == 2
 
     again = write_parquet(tmp_path / "again.parquet", [record("7", opened="2025-06-30")])
     run("replace-months", again, "2025-06")
@@ -112,6 +116,14 @@ def test_merge_and_stream_keep_their_tables_between_runs(run, tmp_path):
     run("validate", "--incidents", "live_incidents")
 
 
+def test_views_follow_the_retraction_of_a_load(run, lists, tmp_path):
+    run("append", write_parquet(tmp_path / "load.parquet", [record("1"), record("2", run_id="x")]))
+    run("build", "--views", *lists)
+    assert "removed" in run("retract", "x")
+    for table in ("mart_rank_boroughs", "daily_incident_counts"):
+        assert "|1 " in run("sql", f"SELECT total_incidents FROM {table}")
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(run, lists, tmp_path, caplog):
     run("ingest", "--strict", *recorded(tmp_path, (1, [{}])), status=1)
     run("build", *lists, status=1)

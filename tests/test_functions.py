@@ -102,6 +102,8 @@ def test_only_a_whole_array_of_objects_is_a_document(spark):
         *['{"a": "1"}', '[{"a": "1"}', '[{"a": "1"},]', '[{"a": "1"}] x', '[{"a": "1"}]]', "[],[]"],
         *['[{"a": "1"}, 5]', '[{"a": "1"}, null]', "[[]]", "[{'a': '1'}]", '[{"a": NaN}]'],
         *['[{"a": "\\q"}]', "<html></html>", "null", "", None],
+        *['[{"a":"1"}]],"x":[[1]', '[{"a":"1"}]],"sealed":true} junk', '[{}]],"values":[[{}]'],
+        *['[{}]],"x":[[{}]', '[{}]]},"x":{"y":[[{}]', "[{}]]}} junk"],
     ]
     expected = {"[]": 0, " [\n] ": 0, '[{}, {"a": [1, {"b": 2}]}]': 2, **dict.fromkeys(malformed)}
     assert evaluate(spark, documents.count_objects, expected) == expected
@@ -115,3 +117,13 @@ def test_values_keep_their_text_and_keys_are_case_sensitive(spark):
         (None, '{"c":[true]}'),
         ("", None),
     ]
+
+
+def test_bare_numbers_keep_their_spelling_and_text_that_looks_like_one_is_left_alone(spark):
+    numbers = ["12.50", "1e2", "10000000.0", "-0", "0.12345678901234567890123", "7"]
+    values = {**{number: number for number in numbers}, '{"c":[1.50,"2.50"]}': '{"c":[1.50,"2.50"]}'}
+    values[r'"\": 1.50, \\"'] = '": 1.50, \\'
+    body = "[" + ",".join(f'{{"a": {value}}}' for value in values) + "]"
+    parsed = documents.parse_records(F.lit(body), ["a"], ["text"])
+    damaged = documents.parse_records(F.lit('[{"a": 01.5}]'), ["a"], ["text"])
+    assert rows(spark.range(1).select(parsed["text"], damaged)) == [(list(values.values()), None)]

@@ -143,12 +143,12 @@ def test_a_run_that_dies_before_storing_its_progress_lands_nothing_twice(warehou
 
 def test_malformed_documents_are_quarantined_with_their_text(spark, warehouse, tmp_path):
     texts = {1: '[\n{"borough": "", "extra": 1},\n{"zipcode": null}\n]', 2: "[]", 3: page("a")[:-1]}
-    for request_id, text in texts.items():
+    for request_id, text in {**texts, 4: ""}.items():
         (tmp_path / f"{request_id}.json").write_text(text)
     report = exchange.load_documents(warehouse, json_files.read_documents(spark, str(tmp_path)))
     expected = [(1, "loaded", 2, 1), (2, "empty", 0, 0), (3, "quarantined", 0, 0)]
-    assert sorted(rows(report)) == expected
-    assert rows(warehouse.read(exchange.DOCUMENT_QUARANTINE_TABLE)) == [(3, texts[3])]
+    assert sorted(rows(report)) == [*expected, (4, "quarantined", 0, 0)]
+    assert dict(rows(warehouse.read(exchange.DOCUMENT_QUARANTINE_TABLE))) == {3: texts[3], 4: ""}
     assert bag(warehouse.read(exchange.DOCUMENT_RECORD_TABLE), "borough") == {("",): 1, (None,): 1}
 
 

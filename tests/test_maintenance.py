@@ -2,14 +2,15 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from sirenlake.operators.checks import DataTestError
-from sirenlake.plans import audits, compaction, incremental
+from sirenlake.plans import audits, compaction, incremental, retraction
 from sirenlake.plans.staging import stage
 from sirenlake.schema import INCIDENT_ID, MONTH, RAW_SCHEMA
+from sirenlake.storage import keyed_table
 from tests import awkward_data
 from tests.support import bag, frame, record, rows, staged, stop_before, write_parquet
 
@@ -39,27 +40,32 @@ def test_a_dropped_incident_returns_only_through_a_later_version(merge):
     assert rows(merge(version("1", 5, 4, borough="queens")), "borough") == [("QUEENS",)]
 
 
-def test_a_merge_rewrites_only_the_months_that_it_changes(warehouse, merge):
-    merge(version("1", 5, 2), version("2", 6, 2), version("3", 7, 2), record("4"))
-    before = warehouse.edition(incremental.WINNER_TABLE)
-    load = version("1", 8, 3), version("2", 6, 1), version("3", 7, 2)
+def test_a_load_that_touches_every_month_writes_only_its_changes(warehouse, merge):
+    log = incremental.winner_table(warehouse).log
+    stored = [version(str(n), n % 12 + 1, 2) for n in range(240)]
+    merge(*stored)
+    before = set(warehouse.read(log).inputFiles())
+    load = [version(str(n), n + 1, 3) for n in range(12)] + [version("12", 1, 1), *stored[13:]]
+    assert merge(*load).count() == 240
+    after = warehouse.edition(log)
+    assert before < set(warehouse.read(log).inputFiles()) and warehouse.read(log).count() == 252
     merge(*load)
-    after = warehouse.edition(incremental.WINNER_TABLE)
-    assert set(after.partitions) == {"2025-06-01", "2025-07-01", "2025-08-01", None}
-    assert len(set(before.folders) & set(after.folders)) == 3
-    merge(*load)
-    assert warehouse.edition(incremental.WINNER_TABLE) == after
+    assert warehouse.edition(log) == after
 
 
 def test_a_merge_that_stops_leaves_the_old_table_whole(warehouse, merge):
     merge(version("1", 5, 1), version("2", 6, 1))
     before = bag(warehouse.read(incremental.WINNER_TABLE))
-    with stop_before(incremental.WINNER_TABLE):
+    with stop_before(incremental.winner_table(warehouse).log):
         merge(version("1", 6, 2), version("3", 7, 1))
     assert bag(warehouse.read(incremental.WINNER_TABLE)) == before
 
 
-def test_daily_counts_catch_up_with_several_merges_and_lose_emptied_groups(warehouse, merge):
+@pytest.mark.parametrize("fold_after", [32, 2])
+def test_daily_counts_catch_up_with_several_merges_and_lose_emptied_groups(
+    warehouse, merge, monkeypatch, fold_after
+):
+    monkeypatch.setattr(keyed_table, "FOLD_AFTER", fold_after)
     merge(version("1", 5, 1), version("2", 6, 1), version("3", 7, 1), record("4"))
     incremental.refresh_daily_counts(warehouse)
     merge(version("1", 6, 2))
@@ -70,6 +76,22 @@ def test_daily_counts_catch_up_with_several_merges_and_lose_emptied_groups(wareh
     assert warehouse.edition(incremental.DAILY_COUNT_TABLE).number == 2
 
 
+def test_a_retraction_can_be_repeated_after_a_stop_and_spares_other_loads(spark, warehouse):
+    faulty = [version(n, 5, 2, run_id="faulty", loaded=datetime(2026, 2, 1)) for n in "12"]
+    raw = retraction.store_by_load(warehouse, frame(spark, [version("1", 5, 1), *faulty]), "raw")
+    incremental.merge_load(warehouse, raw)
+    with stop_before("raw"):
+        retraction.retract(warehouse, ["faulty"], "raw")
+    assert warehouse.read("raw").count() == 3
+
+    retraction.retract(warehouse, ["faulty"], "raw")
+    editions = list(map(warehouse.edition, warehouse.tables()))
+    assert retraction.retract(warehouse, ["faulty"], "raw").isEmpty()
+    assert list(map(warehouse.edition, warehouse.tables())) == editions
+    assert set(warehouse.read("raw").inputFiles()) < set(raw.inputFiles())
+    assert bag(spark.table(incremental.MERGED_VIEW)) == bag(staged(spark, [version("1", 5, 1)]))
+
+
 def test_replacing_months_withdraws_incidents_and_keeps_other_files(spark, warehouse):
     stored = staged(spark, [version("1", 5, 9), version("2", 6, 9), version("3", 7, 9)])
     before = set(incremental.store_by_month(warehouse, stored).inputFiles())

@@ -16,7 +16,7 @@ from sirenlake.operators.intervals import daily_peaks, hourly_coverage
 from sirenlake.operators.quantiles import exact_quantiles, histogram
 from sirenlake.operators.sampling import stratified_sample
 from sirenlake.operators.series import block_offsets, explode_range, running_total
-from sirenlake.operators.sessions import close_predecessors, overlapping_blocks
+from sirenlake.operators.sessions import close_predecessors, label_sessions, overlapping_blocks
 from sirenlake.session import settings
 from tests.support import bag, frame, rows
 
@@ -168,3 +168,22 @@ def test_a_sample_has_exact_sizes_is_even_and_ignores_row_order(spark):
     places = sorted(n for key, _, n, _, _ in drawn if key is None)
     assert max(abs(n / 20_000 - i / 2_000) for i, n in enumerate(places)) < 2.5 / math.sqrt(2_000)
     assert sample(population[::-1]) == drawn != sample(population, seed=1)
+
+
+def test_sessions_are_stitched_across_any_number_of_blocks(spark):
+    draw = random.Random(0)
+    seconds = {
+        "unbroken": range(5000),
+        None: sorted(draw.sample(range(40_000), 30_000)),
+        "sparse": sorted(draw.sample(range(40_000), 300)),
+    }
+    slots, expected = [], set()
+    for key, times in seconds.items():
+        for before, second in pairwise([-9, *times]):
+            if second - before > 1:
+                first = second
+            slots.append((key, second, *[START + timedelta(seconds=second)] * 2))
+            expected.add((key, second, first))
+    schema = "key string, second int, first_at timestamp_ntz, last_at timestamp_ntz"
+    labelled = label_sessions(frame(spark, slots, schema), ["key"], 1, "second", "session")
+    assert bag(labelled, "key", "second", "session") == Counter(expected)

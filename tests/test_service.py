@@ -1,16 +1,14 @@
 """The live source, without a network. The address and the token are made up for these tests."""
 
 import io
-import json
 import urllib.error
 import urllib.request
 import urllib.response
 
 import pytest
-from pyspark.sql.datasource import InputPartition
 
 from sirenlake.plans import ingest
-from sirenlake.schema import AREA, INCIDENT_ID, RESPONSE_SCHEMA
+from sirenlake.schema import AREA, INCIDENT_ID
 from sirenlake.sources import service
 from tests.scripted_service import ScriptedService
 from tests.support import bag, rows
@@ -18,15 +16,15 @@ from tests.support import bag, rows
 URL = "https://dispatch.invalid/incidents.json"
 
 
-def pull(spark, failures, **options):
+def pull(spark, failures, first_offset=0, **options):
     options = {"records": 5, "page_size": 2, "connections": 2, "retry_seconds": 0, **options}
-    options["failures"] = json.dumps(failures)
-    return ingest.pull_service(spark, URL, source=ScriptedService, options=options)
+    scripted = ScriptedService(URL, failures=failures, **options)
+    return ingest.pull_service(spark, scripted, first_offset=first_offset)
 
 
 def test_pages_are_retried_and_carry_the_window_and_the_token(spark, warehouse):
     responses = pull(spark, {2: 2}, token="made-up-token")
-    assert responses.schema == RESPONSE_SCHEMA
+    assert responses.schema == service.COUNTED_RESPONSE_SCHEMA
     assert bag(responses, "page_offset") == {(0,): 1, (2,): 3, (4,): 1, (6,): 1, (8,): 1}
 
     ingest.full_refresh(warehouse, responses, strict=True)
@@ -43,6 +41,13 @@ def test_pages_beyond_one_that_never_answers_are_not_loaded(spark, warehouse):
     assert sorted(rows(table, INCIDENT_ID, "zipcode")) == [("0", None), ("1", None)]
 
 
+def test_fetching_ends_with_the_wave_of_a_dead_page_whose_error_is_reported(spark, warehouse):
+    responses = pull(spark, {6: 99}, records=10**9)
+    assert {offset for (offset,) in rows(responses, "page_offset")} == {0, 2, 4, 6, 8}
+    with pytest.raises(ingest.PartialPullError, match="offset 6: no_response.*TimeoutError"):
+        ingest.full_refresh(warehouse, responses, strict=True)
+
+
 def test_a_broken_pull_continues_at_the_page_that_failed(spark, warehouse):
     assert ingest.resume_offset(warehouse, pull_id=1) == 0
     ingest.resume_pulls(warehouse, pull(spark, {2: 99}))
@@ -55,13 +60,14 @@ def test_a_broken_pull_continues_at_the_page_that_failed(spark, warehouse):
 def test_by_default_a_page_of_50000_gets_three_attempts_thirty_seconds_apart(monkeypatch):
     events = []
 
-    def time_out(url, headers, timeout_seconds):
+    def time_out(self, url, headers, timeout_seconds):
         events.append(("get", "%24limit=50000" in url, timeout_seconds))
         return None, None
 
     monkeypatch.setattr(service.time, "sleep", lambda seconds: events.append(("sleep", seconds)))
-    reader = service.PagedServiceReader(RESPONSE_SCHEMA, {"url": URL}, time_out)
-    assert len(list(reader.read(InputPartition(0)))) == 3
+    monkeypatch.setattr(service.PagedService, "get", time_out)
+    client = service.PagedService(URL)
+    assert len(list(client.request_page(1, 0, client.page_size))) == 3
     request, pause = ("get", True, 30), ("sleep", 30)
     assert events == [request, pause, request, pause, request]
 
@@ -71,8 +77,8 @@ def test_by_default_a_page_of_50000_gets_three_attempts_thirty_seconds_apart(mon
     [
         (urllib.response.addinfourl(io.BytesIO(b"[]"), {}, URL, 200), (200, "[]")),
         (urllib.error.HTTPError(URL, 429, "", {}, io.BytesIO(b"slow down")), (429, "slow down")),
-        (urllib.error.URLError("unreachable"), (None, None)),
-        (TimeoutError(), (None, None)),
+        (urllib.error.URLError("no route"), (None, "URLError: <urlopen error no route>")),
+        (TimeoutError("timed out"), (None, "TimeoutError: timed out")),
     ],
 )
 def test_every_http_outcome_becomes_a_reply(monkeypatch, outcome, expected):
@@ -83,4 +89,4 @@ def test_every_http_outcome_becomes_a_reply(monkeypatch, outcome, expected):
         return outcome
 
     monkeypatch.setattr(urllib.request, "urlopen", open_url)
-    assert service.PagedService({}).get(URL, {"X-App-Token": "made-up"}, 7) == expected
+    assert service.PagedService(URL).get(URL, {"X-App-Token": "made-up"}, 7) == expected

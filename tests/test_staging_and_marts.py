@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -171,3 +172,19 @@ def test_data_tests_pass_after_staging_and_fail_before(raw):
     }
     with pytest.raises(checks.DataTestError, match="unique_id: 2 failures"):
         checks.require_passing(raw, incident_tests())
+
+
+def test_staging_survives_any_text(spark):
+    numbers = {
+        **dict.fromkeys(["1e-999999999", "-1e-9999999", "0e999999999", ".49", "1e-99999999999"], 0),
+        **dict.fromkeys(["1e999999999", "\u0663", "\uff11\uff12", "1.\u0663", "1d", "0x1p3", "."]),
+        **{"5e-1": 1, f"1{'0' * 400}e-399": 10, "12.49999999999999999999": 12, " 7. ": 7},
+    }
+    times = {
+        "  2025-5-1T08:15:00.000": None,
+        "2025-5-1T08:15:00.000": None,
+        "  2025-05-01T08:15:00.000 ": datetime(2025, 5, 1, 8, 15),
+    }
+    given = [record(f"<{text}>", precinct=text, opened=text) for text in [*numbers, *times]]
+    result = rows(staged(spark, given), INCIDENT_ID, "policeprecinct", "incident_datetime")
+    assert set(result) == {(f"<{t}>", numbers.get(t), times.get(t)) for t in [*numbers, *times]}

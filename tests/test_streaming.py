@@ -7,21 +7,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sirenlake.functions.incidents import IDS_PER_RANGE
 from sirenlake.jobs import all_jobs, defining_sql
 from sirenlake.schema import CALL_TYPE_SCHEMA, INCIDENT_ID, RAW_SCHEMA
+from sirenlake.session import settings
 from sirenlake.sources.tables import RAW, REPULLED, RESPONSES, SCHEMAS, table_path
+from sirenlake.storage import keyed_table
+from sirenlake.storage.keyed_table import KeyedTable
 from sirenlake.storage.warehouse import Warehouse
 from sirenlake.streaming import alerts, bursts, incidents, landing, windows
-from sirenlake.streaming.keyed_table import KeyedTable
 from sirenlake.streaming.runtime import Streams, finish, first_sightings, replay_table, watch_folder
 from tests import awkward_data
 from tests.support import (
     FIRST_LOAD,
     assert_same_table,
+    bag,
     frame,
     record,
     rows,
     run_sql,
+    staged,
     stop_before,
     write_parquet,
 )
@@ -30,9 +35,9 @@ from tests.support import (
 class Feed:
     """Delivers files to a stream, which is started anew for each delivery."""
 
-    def __init__(self, spark, folder, start, schema=RAW_SCHEMA):
+    def __init__(self, spark, folder, start, schema=RAW_SCHEMA, database=None):
         self.spark, self.folder, self.start, self.schema = spark, folder, start, schema
-        self.warehouse = Warehouse(spark, str(folder / "warehouse"))
+        self.warehouse = Warehouse(spark, str(folder / "warehouse"), database)
         self.deliveries = 0
 
     def deliver(self, *records):
@@ -107,6 +112,34 @@ def test_restarts_and_repeated_batches_lose_and_double_nothing(spark, tmp_path,
     assert_same_table(read(feed.warehouse).toArrow(), expected)
 
 
+@pytest.mark.parametrize("database", [None, "live"])
+def test_the_table_read_by_name_is_the_staged_one_after_every_batch(spark, tmp_path, database):
+    feed, seen = Feed(spark, tmp_path, incidents.keep_staged, database=database), []
+    for seconds, boroughs in (("1", ["bronx", "queens", None]), ("2", ["x", "unknown", "bronx"])):
+        seen += [record(id, seconds=seconds, borough=b) for id, b in zip(["1", "2", None], boroughs)]
+        feed.deliver(*seen[-3:])
+        reader = spark.newSession() if database else spark
+        named = reader.table("live.live_incidents" if database else "live_incidents")
+        assert named.dtypes == staged(spark, seen).dtypes and bag(named) == bag(staged(spark, seen))
+
+
+@pytest.mark.parametrize(
+    "start", [incidents.keep_response_categories, bursts.keep_bursts, alerts.track_closures]
+)
+def test_a_batch_reads_only_the_partitions_that_it_touches(spark, tmp_path, start):
+    def calls(first_id, opened):
+        ids = map(str, range(first_id, first_id + 3))
+        return [record(id, opened=opened, zipcode="1", initial="A") for id in ids]
+
+    feed = Feed(spark, tmp_path, start)
+    feed.deliver(*calls(0, "2025-01-01"))
+    earlier = list(tmp_path.glob("warehouse/*_changes/*/*/part-*"))
+    for path in earlier:
+        path.write_text("deliberately corrupted, so that reading it would fail")
+    feed.deliver(*calls(IDS_PER_RANGE, "2025-09-01"))
+    assert 0 < len(earlier) < len(list(tmp_path.glob("warehouse/*_changes/*/*/part-*")))
+
+
 def test_a_stop_between_ledger_and_mart_is_repaired_by_the_restart(spark, tmp_path):
     feed = Feed(spark, tmp_path, incidents.keep_response_categories)
     feed.deliver(record("1", seconds="10"), record("2", seconds="10"))
@@ -125,7 +158,7 @@ def test_a_late_call_joins_two_sessions_however_far_they_reach(spark, tmp_path):
         return [record(id or str(m), opened=t, zipcode="1", initial="A") for m, t in times.items()]
 
     def found():
-        stored = bursts.read_bursts(feed.warehouse)
+        stored = spark.table(bursts.BURST_VIEW)
         return rows(stored, "first_call_at", "last_call_at", "incidents")
 
     feed = Feed(spark, tmp_path, bursts.keep_bursts)
@@ -137,7 +170,7 @@ def test_a_late_call_joins_two_sessions_however_far_they_reach(spark, tmp_path):
 
 def test_an_incident_turns_overdue_without_a_row_of_its_own(spark, tmp_path):
     def statuses():
-        stored = alerts.closure_table(feed.warehouse).read()
+        stored = spark.table("live_closures")
         return dict(rows(stored, INCIDENT_ID, "closure_status"))
 
     deadline = FIRST_LOAD + timedelta(days=45)
@@ -169,7 +202,7 @@ def test_responses_that_are_not_good_are_set_aside(spark, tmp_path):
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, warehouse, files):
+def test_a_replay_delivers_every_file_in_a_few_batches(spark, tmp_path, warehouse, files):
     for part in range(files):
         records = [record(str(n)) for n in range(part, 600, files)]
         write_parquet(tmp_path / f"{RAW}.parquet" / f"{part}.parquet", records)
@@ -180,7 +213,7 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, warehou
 
     replay = replay_table(spark, str(tmp_path), RAW)
     finish([Streams(warehouse).for_each_batch(replay, "replay", collect, "append")])
-    assert len(batches) == 3
+    assert len(batches) == min(files, 3)
     assert sorted(int(name) for batch in batches for (name,) in batch) == list(range(600))
 
 
@@ -202,18 +235,22 @@ def test_a_row_is_sighted_once_and_again_only_in_a_repeat_of_the_same_batch(spar
     assert sighted == [(0, [("1",), (None,)]), (1, [("2",)]), (1, [("2",)]), (2, [])]
 
 
-def test_the_state_has_its_own_number_of_partitions(spark, tmp_path):
+@pytest.mark.parametrize("chosen, expected", [(3, 3), (None, 5)])
+def test_state_partitions_are_chosen_or_the_shuffle_partitions(spark, tmp_path, chosen, expected):
     def start(streams, raw):
-        return windows.keep_hourly_demand(Streams(streams.warehouse, state_partitions=3), raw)
+        return windows.keep_hourly_demand(Streams(streams.warehouse, state_partitions=chosen), raw)
 
-    Feed(spark, tmp_path, start).deliver(record("1", opened="2025-06-01"))
-    assert len(list(tmp_path.glob("warehouse/_streams/*/state/0/[0-9]*"))) == 3
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        Feed(spark, tmp_path, start).deliver(record("1", opened="2025-06-01"))
+    assert len(list(tmp_path.glob("warehouse/_streams/*/state/0/[0-9]*"))) == expected
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, warehouse):
+def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_AFTER", 3)
     draw, expected = random.Random(0), {}
-    stored = KeyedTable(warehouse, "keyed", ["key"], fold_after=3)
+    stored = KeyedTable(warehouse, "keyed", ["key"], F.ascii("key") % 2)
+    stored.create_if_missing(frame(spark, [], "key string, n int").schema)
     for batch_id in range(8):
         keys = draw.sample(["a", "b", "c", "d", None], 0 if batch_id == 4 else 3)
         changes = {key: draw.randint(-2, 5) for key in keys}
@@ -223,6 +260,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_folds(spark, warehouse):
 
         replaced = {key: n for key, n in expected.items() if key in changes}
         expected = {key: n for key, n in {**expected, **changes}.items() if n >= 0}
-        assert dict(rows(stored.replaced_by(batch_id))) == replaced
+        moves = stored.difference_since(batch_id - 1)
+        assert set(rows(moves)) == {(key, n, -1) for key, n in replaced.items()} | {
+            (key, n, 1) for key, n in changes.items() if n >= 0
+        }
         assert sorted(rows(stored.read()), key=str) == sorted(expected.items(), key=str)
-        assert len(warehouse.edition("keyed").folders) <= 3
+        assert len(warehouse.edition(stored.log).folders) <= 2 * 3
