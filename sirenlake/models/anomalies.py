@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.clock import seconds_between
 from sirenlake.functions.incidents import is_set
 from sirenlake.jobs import job
-from sirenlake.operators.joins import join_summary
+from sirenlake.operators.series import with_rank
 from sirenlake.plans.staging import read_incidents
 from sirenlake.schema import (
     AREA,
@@ -25,7 +25,7 @@ from sirenlake.schema import (
     RESPONSE_SECONDS,
     TIME_COLUMNS,
 )
-from sirenlake.storage.scratch import materialize
+from sirenlake.storage.scratch import materialized
 from sirenlake.storage.warehouse import Warehouse
 
 ORDINARY_MODEL = "ordinary_incident_model"
@@ -87,9 +87,7 @@ def traits(incidents: DataFrame) -> DataFrame:
 
 def _observations(described: DataFrame) -> DataFrame:
     triples = ", ".join(f"'{aspect}', {context}, {aspect}" for aspect, context in ASPECTS.items())
-    return described.selectExpr(
-        INCIDENT_ID, f"stack({len(ASPECTS)}, {triples}) AS (aspect, context, value)"
-    )
+    return described.selectExpr(f"stack({len(ASPECTS)}, {triples}) AS (aspect, context, value)")
 
 
 def learn_ordinary(described: DataFrame) -> DataFrame:
@@ -99,65 +97,65 @@ def learn_ordinary(described: DataFrame) -> DataFrame:
     return counts.withColumn("usual_count", usual)
 
 
+def _with_counts(model: DataFrame, described: DataFrame) -> DataFrame:
+    """Look up every aspect on the incident's own row, which stays where it is while they fit."""
+    for context in dict.fromkeys(ASPECTS.values()):
+        aspects = [aspect for aspect, setting in ASPECTS.items() if setting == context]
+        usual = (F.max(F.when(F.col("aspect") == a, F.col("usual_count"))) for a in aspects)
+        contexts = model.where(F.col("aspect").isin(aspects)).groupBy("context").agg(*usual)
+        contexts = contexts.toDF(context, *(f"usual_{aspect}" for aspect in aspects))
+        described = described.join(contexts, context, "left")
+    for aspect, context in ASPECTS.items():
+        values = model.where(F.col("aspect") == aspect).select("context", "value", "count")
+        values = values.toDF(context, aspect, f"seen_{aspect}")
+        described = described.join(values, [context, aspect], "left")
+    return described
+
+
 def surprise_scores(model: DataFrame, described: DataFrame) -> DataFrame:
-    """Each incident's ``surprise_bits``, and the aspect that contributes most of them.
+    """Each incident's ``surprise_bits``, the aspect that adds most of them, and that ``finding``.
 
     Counts are smoothed by one, so an unseen value is very surprising in a well-known context and
-    an unseen context is not surprising at all.
+    an unseen context is not surprising at all. An incident without any surprise has no finding.
     """
-    contexts = materialize(model.select("aspect", "context", "usual_count").distinct())
-    bits = F.log2((F.zeroifnull("usual_count") + 1) / (F.zeroifnull("count") + 1))
     # Summed as integers, so that scores and ranks do not depend on the order of the additions.
-    microbits = (bits * 1e6).cast("long")
-    per_aspect = (
-        F.max(F.when(F.col("aspect") == aspect, F.col("microbits"))).alias(aspect)
-        for aspect in ASPECTS
+    microbits = (
+        F.expr(f"bigint(1e6 * log2((zeroifnull(usual_{a}) + 1) / (zeroifnull(seen_{a}) + 1)))")
+        for a in ASPECTS
     )
-    terms = F.array(*ASPECTS)
-    main = F.array_position(terms, F.array_max(terms)).cast("int")
+    largest = F.array_max("terms")
+
+    def of_main_aspect(values: Column) -> Column:
+        return F.element_at(values, F.array_position("terms", largest).cast("int"))
+
+    aspects, contexts = list(ASPECTS), list(ASPECTS.values())
+    parts = (F.lit(aspects), F.array(aspects), F.lit(contexts), F.array(contexts))
+    finding = F.format_string("%s %s is rare for %s %s", *map(of_main_aspect, parts))
+    total = F.aggregate("terms", F.lit(0).cast("long"), lambda so_far, term: so_far + term)
     return (
-        _observations(described)
-        .join(contexts, ["aspect", "context"], "left")
-        .join(model.drop("usual_count"), ["aspect", "context", "value"], "left")
-        .withColumn("microbits", microbits)
-        .groupBy(INCIDENT_ID)
-        .agg(*per_aspect)
+        _with_counts(model, described)
+        .withColumn("terms", F.array(*microbits))
         .select(
             INCIDENT_ID,
-            (F.expr(" + ".join(ASPECTS)) / 1e6).alias("surprise_bits"),
-            F.element_at(F.lit(list(ASPECTS)), main).alias("main_aspect"),
-            (F.array_max(terms) / 1e6).alias("main_aspect_bits"),
+            (total / 1e6).alias("surprise_bits"),
+            of_main_aspect(F.lit(aspects)).alias("main_aspect"),
+            (largest / 1e6).alias("main_aspect_bits"),
+            F.when(largest > 0, finding).alias("finding"),
         )
     )
 
 
-def audit_list(warehouse: Warehouse, incidents: DataFrame, top: int = 500) -> DataFrame:
-    """Learn and store what is ordinary, score every incident, and rank the ``top`` strangest."""
-    described = materialize(traits(incidents))
-    model = warehouse.replace(ORDINARY_MODEL, learn_ordinary(described))
-    strangest_first = (F.desc("surprise_bits"), F.asc_nulls_last(INCIDENT_ID))
-    strangest = (
-        surprise_scores(model, described)
-        .orderBy(*strangest_first)
-        .limit(top)
-        .withColumn("audit_rank", F.row_number().over(Window.orderBy(*strangest_first)))
-    )
-    findings = (
-        F.when(
-            F.col("main_aspect") == aspect,
-            F.format_string(f"{aspect} %s is rare for {context} %s", aspect, context),
-        )
-        for aspect, context in ASPECTS.items()
-    )
-    return (
-        join_summary(described, strangest, [INCIDENT_ID])
-        .select(*strangest.columns, F.coalesce(*findings).alias("finding"))
-        .orderBy("audit_rank")
-    )
+def audit_list(warehouse: Warehouse, incidents: DataFrame) -> DataFrame:
+    """Learn and store what is ordinary, and rank every incident, the strangest first."""
+    with materialized(traits(incidents)) as described:
+        model = warehouse.replace(ORDINARY_MODEL, learn_ordinary(described))
+        with materialized(surprise_scores(model, described)) as scores:
+            order = (F.desc("surprise_bits"), F.asc_nulls_last(INCIDENT_ID))
+            return with_rank(scores, order, "audit_rank")
 
 
 @job
 def score_unusual_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 500 most unusual incidents for audit, each with the reason why it stands out."""
+    """Rank all incidents for audit by how unusual they are, each with what stands out most."""
     incidents = read_incidents(spark, data_dir, through="policeprecinct")
     return audit_list(Warehouse.temporary(spark), incidents)

@@ -1,21 +1,25 @@
 """Predictions at the time of the call: how long the crew will take, and whether it will transport.
 
 Both models are regularized linear models over terms such as "borough=BRONX". A null or unseen value
-has no term, and so a neutral effect. Incidents with the same terms are merged into one weighted
-example first, and the normal equations need only a few passes over those.
+has no term, and so a neutral effect; every value that was seen has one. Incidents with the same
+terms are merged into weighted examples first, so the solver's passes see far fewer rows.
 """
 
+import logging
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.incidents import has_valid_times
+from sirenlake.functions.incidents import MODERATE_SECONDS, SLOW_SECONDS, has_valid_times
 from sirenlake.jobs import job
 from sirenlake.models.evaluation import TRAINING_CUTOFF, report_quality, split_in_time
 from sirenlake.plans.staging import read_incidents
@@ -23,6 +27,8 @@ from sirenlake.schema import AREA, CLOSED, INCIDENT_ID, OPENED, RESPONSE_SECONDS
 from sirenlake.storage.scratch import materialize
 from sirenlake.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RESPONSE_MODEL = "response_seconds_model"
 TRANSPORT_MODEL = "hospital_transport_model"
 
@@ -30,8 +36,7 @@ _CALL = ("initial_call_type", "initial_severity_level_code")
 RESPONSE_FEATURES = (*_CALL, "borough", AREA, "zipcode", "hour")
 TRANSPORT_FEATURES = (*_CALL, "borough")
 
-# The commonest terms get an effect of their own. This fixes the size of a model.
-_MODEL_TERMS = 1024
+_ALL_TERMS = 2**31 - 1
 _ROC_STEPS = 10_000
 
 
@@ -41,17 +46,23 @@ def _with_terms(calls: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _fit(
-    calls: DataFrame, features: Sequence[str], label: Column, learner: Estimator, prior: float
+    examples: DataFrame, learner: Estimator, prior: float, assumed: tuple[float, float]
 ) -> PipelineModel:
-    """Fit the mean ``label``, shrinking each effect as if by ``prior`` neutral examples."""
-    merged = calls.groupBy(*features).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-    cells = materialize(_with_terms(merged, features).drop(*features))
-    (examples,) = cells.agg(F.sum("weight")).first()
-    if not examples:
-        raise ValueError("there are no incidents to learn from")
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MODEL_TERMS)
-    learner.setParams(weightCol="weight", regParam=prior / examples)
-    return Pipeline(stages=[encoder, learner]).fit(cells)
+    """Fit rows of features, ``label`` and ``weight``, shrinking as if by ``prior`` neutral ones.
+
+    Half an example of each ``assumed`` label is added. Without any others, those give the model.
+    """
+    features = examples.drop("label", "weight").columns
+    cells = materialize(_with_terms(examples, features).select("label", "weight", "terms"))
+    (total,) = cells.agg(F.zeroifnull(F.sum("weight"))).first()
+    if not total:
+        log.warning("there are no incidents to learn from, so every prediction is the same")
+    guesses = cells.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(assumed))), F.lit(0.5), F.lit(["assumed"])
+    )
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_TERMS)
+    learner.setParams(weightCol="weight", regParam=prior / (total + 1), standardization=False)
+    return Pipeline(stages=[encoder, learner]).fit(cells.union(guesses))
 
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> str:
@@ -70,9 +81,13 @@ def learn_response_seconds(responses: DataFrame) -> PipelineModel:
 
     The median is what minimizes the absolute error, and a few very long waits cannot drag it up.
     """
-    learner = LinearRegression(solver="normal", standardization=False)
-    label = F.log(RESPONSE_SECONDS)
-    return _fit(_with_hour(responses), RESPONSE_FEATURES, label, learner, prior=20)
+    examples = (
+        _with_hour(responses)
+        .groupBy(*RESPONSE_FEATURES)
+        .agg(F.avg(F.log(RESPONSE_SECONDS)).alias("label"), F.count("*").alias("weight"))
+    )
+    assumed = (math.log(MODERATE_SECONDS), math.log(SLOW_SECONDS))
+    return _fit(examples, LinearRegression(), prior=20, assumed=assumed)
 
 
 def with_predicted_seconds(model: PipelineModel, calls: DataFrame) -> DataFrame:
@@ -83,15 +98,16 @@ def with_predicted_seconds(model: PipelineModel, calls: DataFrame) -> DataFrame:
 
 def learn_transport(outcomes: DataFrame) -> PipelineModel:
     """Fit a logistic regression of the boolean column ``transported``."""
-    learner = GeneralizedLinearRegression(family="binomial", tol=1e-3)
-    label = F.col("transported").cast("double")
-    return _fit(outcomes, TRANSPORT_FEATURES, label, learner, prior=12)
+    label = F.col("transported").cast("double").alias("label")
+    examples = outcomes.groupBy(*TRANSPORT_FEATURES, label).agg(F.count("*").alias("weight"))
+    learner = LogisticRegression(probabilityCol="chances", tol=1e-3)
+    return _fit(examples, learner, prior=12, assumed=(0.0, 1.0))
 
 
 def with_transport_probability(model: PipelineModel, calls: DataFrame) -> DataFrame:
     """Add the ``probability`` of a transport from a model of :func:`learn_transport`."""
     scored = model.transform(_with_terms(calls, TRANSPORT_FEATURES))
-    return scored.select(*calls.columns, F.col("prediction").alias("probability"))
+    return scored.select(*calls.columns, vector_to_array("chances")[1].alias("probability"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

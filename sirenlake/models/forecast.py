@@ -2,7 +2,8 @@
 
 A day's forecast is the long-run mean of its weekday, scaled by how busy the last weeks were
 against those means. Surge days are capped before either is estimated: they do not recur on a
-schedule, and one of them would otherwise lift the whole forecast.
+schedule, and one of them would otherwise lift the whole forecast. All history counts, except for
+weeks in which no borough has any record: those are gaps in the data, not weeks without demand.
 """
 
 from datetime import date, timedelta
@@ -15,27 +16,37 @@ from sirenlake.jobs import job
 from sirenlake.models.evaluation import report_quality
 from sirenlake.plans.staging import read_incidents
 from sirenlake.schema import ACCEPTED_BOROUGHS
+from sirenlake.storage.scratch import materialize
 from sirenlake.storage.warehouse import Warehouse
 
 FORECAST_TABLE = "daily_demand_forecast"
 FORECAST_START = date(2026, 1, 1)
 
-# How far back the weekly pattern and the current level are measured.
-PATTERN_SPAN = timedelta(weeks=156)
+# How far back the current level is measured.
 LEVEL_SPAN = timedelta(weeks=8)
 
 _DAY = "incident_date"
 
 
-def _series(incidents: DataFrame, first: date, last: date) -> DataFrame:
-    """The ``actual_incidents`` of each accepted borough on each day from ``first`` to ``last``."""
-    counts = incidents.where(has_accepted_borough()).groupBy("borough", incident_date()).count()
+def _series(incidents: DataFrame, start: date, days: int) -> DataFrame:
+    """The ``actual_incidents`` of each accepted borough on each day of the ``recorded`` weeks.
+
+    Weeks are counted back from ``start``. The last one, and ``days`` more, are always included.
+    """
+    accepted = incidents.where(has_accepted_borough())
+    counts = materialize(accepted.groupBy("borough", incident_date()).count())
+    week_begins = F.floor(F.datediff(_DAY, F.lit(start)) / 7).cast("int") * 7
+    recorded = counts.where(F.col(_DAY) < start).select(week_begins, week_begins + 6, F.lit(True))
+    always = incidents.sparkSession.range(1).select(F.lit(-7), F.lit(days - 1), F.lit(False))
     return (
-        incidents.sparkSession.range(1)
-        .select(F.explode(F.lit(list(ACCEPTED_BOROUGHS))).alias("borough"))
-        .withColumn(_DAY, F.explode(F.sequence(F.lit(first), F.lit(last))))
+        recorded.union(always)
+        .toDF("first", "last", "recorded")
+        .select(F.explode(F.sequence("first", "last")).alias("number"), "recorded")
+        .groupBy(F.date_add(F.lit(start), "number").alias(_DAY))
+        .agg(F.bool_or("recorded").alias("recorded"))
+        .withColumn("borough", F.explode(F.lit(list(ACCEPTED_BOROUGHS))))
         .join(counts, ["borough", _DAY], "left")
-        .select("borough", _DAY, F.zeroifnull("count").alias("actual_incidents"))
+        .select("borough", _DAY, "recorded", F.zeroifnull("count").alias("actual_incidents"))
     )
 
 
@@ -49,7 +60,7 @@ def forecast(incidents: DataFrame, start: date = FORECAST_START, days: int = 28)
     borough = Window.partitionBy("borough")
     weekday = Window.partitionBy("borough", F.dayofweek(day))
     records_begin = F.min(F.when(actual > 0, day)).over(borough)
-    known = F.when((day >= records_begin) & (day < start), actual)
+    known = F.when((day >= records_begin) & F.col("recorded"), actual)
 
     # The cap allows a quarter for the seasons, plus three standard deviations of counting noise.
     usual = F.median("known").over(weekday)
@@ -60,7 +71,7 @@ def forecast(incidents: DataFrame, start: date = FORECAST_START, days: int = 28)
     )
     last_week = day.between(start - timedelta(days=7), start - timedelta(days=1))
     return (
-        _series(incidents, start - PATTERN_SPAN, start + timedelta(days=days - 1))
+        _series(incidents, start, days)
         .withColumn("known", known)
         .withColumn("capped", F.when(F.col("known") > cap, cap).otherwise(F.col("known")))
         .withColumn("pattern", F.avg("capped").over(weekday))
@@ -68,7 +79,7 @@ def forecast(incidents: DataFrame, start: date = FORECAST_START, days: int = 28)
             "borough",
             day.alias("forecast_date"),
             actual,
-            F.zeroifnull(F.col("pattern") * level).alias("forecast_incidents"),
+            F.zeroifnull(F.col("pattern") * F.nvl(level, F.lit(1))).alias("forecast_incidents"),
             F.max(F.when(last_week, actual)).over(weekday).alias("baseline_incidents"),
         )
         .where(F.col("forecast_date") >= start)

@@ -11,17 +11,9 @@ from sirenlake.jobs import job
 from sirenlake.operators import checks
 from sirenlake.operators.joins import join_summary
 from sirenlake.operators.latest import greatest_per_key
-from sirenlake.operators.sessions import time_slot
+from sirenlake.operators.sessions import overlapping_blocks
 from sirenlake.plans.enrichment import code_entries, code_usage
-from sirenlake.plans.staging import (
-    RECENCY,
-    VERSION_RANKING,
-    clean,
-    cleaned,
-    differing_columns,
-    read_incidents,
-    stage,
-)
+from sirenlake.plans.staging import RECENCY, VERSION_RANKING, clean, cleaned, read_incidents, stage
 from sirenlake.schema import (
     ACCEPTED_BOROUGHS,
     ASSIGNED,
@@ -37,6 +29,7 @@ from sirenlake.schema import (
 )
 from sirenlake.sources.code_lists import CodeLists, code_lists_in_use
 from sirenlake.sources.tables import RAW, read_table
+from sirenlake.storage.scratch import materialize
 from sirenlake.storage.warehouse import Warehouse
 
 REJECT_TABLE = "rejected_records"
@@ -50,6 +43,13 @@ REPORTED_DURATIONS = {
 }
 
 
+def _rows_of_repeated_ids(raw: DataFrame) -> DataFrame:
+    """The raw rows that share their trimmed id. Only ids are shuffled to find them."""
+    rows = raw.where(F.col(INCIDENT_ID).isNotNull()).withColumn(INCIDENT_ID, cleaned(INCIDENT_ID))
+    repeated = rows.groupBy(INCIDENT_ID).count().where("count > 1").drop("count")
+    return join_summary(rows, repeated, [INCIDENT_ID], "left_semi")
+
+
 def repeated_ids(raw: DataFrame) -> DataFrame:
     """The trimmed ids on more than one raw row, with their distinct versions and loads.
 
@@ -57,14 +57,13 @@ def repeated_ids(raw: DataFrame) -> DataFrame:
     """
     version = F.struct(*(name for name in SOURCE_FIELDS if name != INCIDENT_ID))
     return (
-        raw.where(F.col(INCIDENT_ID).isNotNull())
-        .groupBy(cleaned(INCIDENT_ID))
+        _rows_of_repeated_ids(raw)
+        .groupBy(INCIDENT_ID)
         .agg(
             F.count("*").alias("n_records"),
             F.count_distinct(version).alias("n_versions"),
             F.count_distinct("run_id").alias("n_runs"),
         )
-        .where("n_records > 1")
     )
 
 
@@ -72,44 +71,45 @@ def tied_versions(raw: DataFrame) -> DataFrame:
     """The ids whose latest versions agree on all deciding times and yet differ.
 
     ``tied_rows`` counts those versions with their repeats. ``disputed_columns`` names the columns
-    in which the one that staging keeps differs from the one that it ranks lowest.
+    in which any two of them differ, null being a value like any other.
     """
-    others = [name for name in VERSION_RANKING if name not in RECENCY]
+    disputes = (
+        F.expr(f"if(min({c}) < max({c}) OR count({c}) NOT IN (0, count(*)), '{c}', NULL)")
+        for c in VERSION_RANKING
+        if c not in RECENCY
+    )
     ties = (
-        clean(raw.where(F.col(INCIDENT_ID).isNotNull()))
-        .withColumn("version", F.struct(*others))
+        clean(_rows_of_repeated_ids(raw))
         .groupBy(INCIDENT_ID, *RECENCY)
-        .agg(
-            F.count("*").alias("tied_rows"),
-            F.max("version").alias("kept"),
-            F.min("version").alias("lowest"),
-        )
-        .withColumn("disputed_columns", differing_columns("kept", "lowest", others))
-        .drop("kept", "lowest")
+        .agg(F.count("*").alias("tied_rows"), F.concat_ws(",", *disputes).alias("disputed_columns"))
     )
     latest = greatest_per_key(ties, [INCIDENT_ID], RECENCY)
     return latest.where(F.col("disputed_columns") != "").drop(*RECENCY)
 
 
-def longest_silences(incidents: DataFrame, top: int = 10, min_seconds: int = 60) -> DataFrame:
-    """Each accepted borough's ``top`` longest stretches, over ``min_seconds``, without an incident.
+def longest_silences(incidents: DataFrame, top: int = 10) -> DataFrame:
+    """Each accepted borough's ``top`` longest stretches without an incident.
 
-    No such stretch fits inside a time slot of ``min_seconds``. Only each slot's first and last
-    opening are compared, so what a borough's window holds is limited by the calendar.
+    Those from the table's first opening and up to its last count too, so a borough shows whose
+    records begin late, end early or are missing altogether.
     """
-    borough = Window.partitionBy("borough")
-    length = seconds_between(F.col("silent_from"), F.col("silent_until"))
+    openings = materialize(incidents.select("borough", OPENED).dropna().distinct())
+    ends = openings.agg(F.array(F.min(OPENED), F.max(OPENED)).alias("ends"))
+    borders = ends.withColumn("borough", F.explode(F.lit(list(ACCEPTED_BOROUGHS)))).select(
+        "borough", F.explode("ends")
+    )
+    in_order = Window.partitionBy("borough", "block").orderBy(OPENED, F.desc("lent"))
+    length = seconds_between(F.col("silent_from"), F.col(OPENED))
+    longest_first = Window.partitionBy("borough").orderBy(length.desc(), "silent_from")
     return (
-        incidents.where(has_accepted_borough() & F.col(OPENED).isNotNull())
-        .groupBy("borough", time_slot(OPENED, min_seconds))
-        .agg(F.min(OPENED).alias("silent_until"), F.max(OPENED).alias("last_at"))
-        .withColumn("silent_from", F.lag("last_at").over(borough.orderBy("slot")))
-        .where(length > min_seconds)
+        overlapping_blocks(openings.where(has_accepted_borough()).union(borders))
+        .withColumn("silent_from", F.lag(OPENED).over(in_order))
+        .where(length > 0)
         .select(
             "borough",
-            F.row_number().over(borough.orderBy(length.desc(), "silent_from")).alias("place"),
+            F.row_number().over(longest_first).alias("place"),
             "silent_from",
-            "silent_until",
+            F.col(OPENED).alias("silent_until"),
             length.cast("double").alias("silent_seconds"),
         )
         .where(F.col("place") <= top)

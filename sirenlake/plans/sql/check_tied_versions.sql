@@ -17,6 +17,6 @@ ties AS (
 )
 SELECT cad_incident_id, tied_rows, array_to_string([
     name FOR name IN json_keys(ranked[1])
-    IF (ranked[1] ->> name) IS DISTINCT FROM (ranked[-1] ->> name)
+    IF list_bool_or([(ranked[1] ->> name) IS DISTINCT FROM (other ->> name) FOR other IN ranked])
 ], ',') AS disputed_columns
 FROM ties

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.clock import HOUR, day_of_week, period_no, weekday_count
+from sirenlake.functions.clock import HOUR, day_of_week, period_no
 from sirenlake.functions.incidents import is_set, valid_seconds
 from sirenlake.jobs import job
 from sirenlake.operators.intervals import daily_peaks, hourly_coverage
@@ -28,25 +28,35 @@ def crew_load(incidents: DataFrame) -> DataFrame:
 
 
 def crews_needed(incidents: DataFrame, safety: float = 1.645) -> DataFrame:
-    """Per dispatch area and hour of the week with any work, the crews busy and the crews to plan.
+    """Per dispatch area with any work and each hour of the week, the crews busy and those to plan.
 
-    The number of busy crews is close to Poisson, so the plan is its mean plus ``safety`` square
-    roots of it (square-root staffing). The default leaves a crew free about 95% of the time.
+    Means are taken over the dates on which any crew was assigned, so neither a gap in the records
+    nor a stray date dilutes them. The number of busy crews is close to Poisson, so the plan is its
+    mean plus ``safety`` square roots of it. The default leaves a crew free about 95% of the time.
     """
-    hour = F.col("hour_start")
-    week = materialize(
-        crew_load(incidents.dropna(subset=[AREA]))
-        .groupBy(AREA, day_of_week(hour).alias("day_of_week"), F.hour(hour).alias("hour_of_day"))
-        .agg(
-            F.sum("busy_seconds").alias("seconds"),
-            F.min(hour).alias("first"),
-            F.max(hour).alias("last"),
-        )
+    work = materialize(
+        incidents.select(AREA, ASSIGNED, CLOSED).dropna().where(F.col(ASSIGNED) < F.col(CLOSED))
+    )
+    dates = materialize(work.select(F.col(ASSIGNED).cast("date").alias("date")).distinct())
+    weekday, hour = day_of_week(F.col("date")).alias("day_of_week"), F.col("hour_start")
+    busy_hours = (
+        crew_load(work)
+        .join(dates, hour.cast("date") == F.col("date"))
+        .groupBy(AREA, weekday, F.hour(hour).alias("hour_of_day"))
+        .agg(F.sum("busy_seconds").alias("seconds"))
+        .join(dates.groupBy(weekday).count(), "day_of_week")
+    )
+    week = (
+        work.select(AREA)
+        .distinct()
+        .withColumn("day_of_week", F.explode(F.expr("sequence(0, 6)")))
+        .withColumn("hour_of_day", F.explode(F.expr("sequence(0, 23)")))
     )
-    first, last = week.agg(F.min("first")).scalar(), week.agg(F.max("last")).scalar()
-    busy = F.col("seconds") / HOUR / weekday_count(F.col("day_of_week"), first, last)
-    return week.select(AREA, "day_of_week", "hour_of_day", busy.alias("avg_busy_crews")).withColumn(
-        "crews_to_plan", F.ceil(F.col("avg_busy_crews") + safety * F.sqrt("avg_busy_crews"))
+    busy = F.zeroifnull(F.col("seconds") / HOUR / F.col("count"))
+    return week.join(busy_hours, week.columns, "left").select(
+        *week.columns,
+        busy.alias("avg_busy_crews"),
+        F.ceil(busy + safety * F.sqrt(busy)).alias("crews_to_plan"),
     )
 
 

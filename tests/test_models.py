@@ -14,7 +14,7 @@ from sirenlake.plans.staging import read_incidents
 from sirenlake.schema import AREA, CLOSED, INCIDENT_ID, ON_SCENE, OPENED
 from sirenlake.storage.scratch import materialize
 from tests.awkward_data import write_awkward_tables
-from tests.support import record, rows, staged
+from tests.support import physical_plan, record, rows, staged
 
 EARLIER, LATER = "2025-10-31T23:59:59.999", "2025-11-01T00:00:00.000"
 
@@ -76,10 +76,22 @@ def test_transport_can_be_learned_from_a_single_outcome(spark, warehouse):
     assert (name, transported) == ("2", True) and 0 <= probability < 0.5
 
 
-def test_a_model_needs_something_to_learn_from(spark, warehouse):
-    only_later = staged(spark, [record("1", opened=LATER, seconds="5")])
-    with pytest.raises(ValueError, match="no incidents to learn from"):
-        call_outcomes.backtest_response_seconds(warehouse, only_later)
+def test_without_anything_to_learn_from_every_call_gets_the_same_answer(spark, warehouse, caplog):
+    later = staged(spark, [record(n, opened=LATER, closed=LATER, seconds=n) for n in "59"])
+    seconds = rows(call_outcomes.backtest_response_seconds(warehouse, later), "predicted_seconds")
+    chances = rows(call_outcomes.backtest_transport(warehouse, later), "probability")
+    assert seconds == [(pytest.approx(math.sqrt(300 * 600)),)] * 2
+    assert chances == [(pytest.approx(0.5),)] * 2 and "no incidents to learn from" in caplog.text
+
+
+@pytest.mark.parametrize("zipcodes", [2000, 5000])
+def test_every_feature_value_gets_an_effect_of_its_own(spark, zipcodes):
+    calls = [record(str(n), zipcode=str(n), seconds=f"{1 + n % 2 * 8}00") for n in range(zipcodes)]
+    responses = materialize(staged(spark, calls))
+    model = call_outcomes.learn_response_seconds(responses)
+    scored = call_outcomes.with_predicted_seconds(model, responses)
+    sides = rows(scored, "incident_response_seconds_qy", F.col("predicted_seconds") > 300)
+    assert set(sides) == {(100, False), (900, True)}
 
 
 def test_the_final_type_is_usually_among_the_guesses(warehouse, incidents):
@@ -125,7 +137,17 @@ def test_the_forecast_follows_weekdays_and_ignores_surges_and_the_future(spark):
         assert predicted == pytest.approx(usual, abs=0.6)
 
 
-def test_rhythm_clusters_are_tight_and_stable_under_reassignment(incidents):
+def test_the_forecast_uses_history_older_than_three_years(spark):
+    def friday(*days):
+        calls = staged(spark, [record(str(n), opened=day) for n, day in enumerate(days)])
+        predicted = forecast.forecast(calls).where("forecast_date = '2026-01-02'")
+        return predicted.where("borough = 'BRONX'").first().forecast_incidents
+
+    assert friday("2025-12-25") == 0
+    assert friday("2025-12-25", "2020-01-02", "2020-01-03") == pytest.approx(1 / 3)
+
+
+_tight_and_stable_under_reassignment(incidents):
     profiles = rhythms.hourly_profiles(incidents)
     result = rhythms.cluster_profiles(profiles).join(profiles, "zipcode").toPandas()
     points, labels = np.stack(result.profile), result.cluster_no.to_numpy()
@@ -164,11 +186,13 @@ def test_planted_oddities_are_found_and_explained(warehouse, incidents):
         .union(plant("misplaced", **nowhere, policeprecinct=F.lit(-1)))
         .union(plant("delayed", **{name: F.col(name) + year for name in (ON_SCENE, CLOSED)}))
     )
-    audit = anomalies.audit_list(warehouse, incidents.union(planted), top=120).collect()
-    assert [row.audit_rank for row in audit] == list(range(1, 121))
+    ranked = anomalies.audit_list(warehouse, incidents.union(planted))
+    audit = sorted(ranked.collect(), key=lambda row: row.audit_rank)
+    assert [row.audit_rank for row in audit] == list(range(1, incidents.count() + 4))
+    assert "SinglePartition" not in physical_plan(ranked)
     scores = [row.surprise_bits for row in audit]
     assert scores == sorted(scores, reverse=True)
-    found = {row[INCIDENT_ID]: row for row in audit}
+    found = {row[INCIDENT_ID]: row for row in audit[:120]}
     assert "plain" not in found and "X is rare for" in found["misplaced"].finding
     assert found["delayed"].main_aspect in ("travel_time", "open_time", "reporting_error")
 
