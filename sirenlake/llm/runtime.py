@@ -1,12 +1,8 @@
-"""What the operators need from the cluster: their code on the executors, and room for steps."""
+"""Running numpy kernels in tasks, and storing the steps of an operator."""
 
-import io
 import itertools
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from sirenlake.session import settings
 from sirenlake.storage import files, scratch
+from sirenlake.storage.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
@@ -22,30 +19,6 @@ Store = Callable[[DataFrame], DataFrame]
 # Once a step is stored, nothing reads its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_equipped = weakref.WeakSet()
-
-
-def _sources(folder, name: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{name}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{name}/{entry.name}", entry.read_bytes()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed."""
-    if spark.sparkContext in _equipped:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, source in _sources(resources.files("sirenlake"), "sirenlake"):
-            archive.writestr(name, source)
-    path = f"{scratch.new_folder(spark, 'code')}/sirenlake-workers.zip"
-    files.write_new_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualify(spark, path))
-    _equipped.add(spark.sparkContext)
-
 
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
