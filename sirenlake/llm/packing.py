@@ -7,6 +7,7 @@ its rank among the pieces of that length.
 
 import functools
 import json
+import os
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,7 @@ _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequ
 
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids. It goes word by word where that gives the same ids."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core.
     tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
