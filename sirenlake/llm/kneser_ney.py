@@ -9,6 +9,7 @@ then the plain sum of the weights of its n-grams of all orders, wherever they ar
 """
 
 import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -162,6 +163,16 @@ def _look_up(keys: np.ndarray, head: tuple[np.ndarray, np.ndarray]) -> tuple[np.
     return np.where(missing, 0, weights[places]), missing
 
 
+def _count_words(texts: pa.Array) -> np.ndarray:
+    """Runs of letters and digits. From U+0E00 on few scripts use spaces, so each character is one."""
+    data, offsets = arrays.flat_bytes(texts)
+    inside = (data >= 0x80) | ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+    begins = arrays.changes(inside) | (data > 0xE0)
+    begins[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8)
+    begins[offsets[offsets < len(data)]] = True
+    return np.diff(np.searchsorted(np.flatnonzero(begins & inside), offsets))
+
+
 def _score(batches: Batches, order: int, head: Broadcast, has_tail: bool) -> Iterator[list]:
     for batch in arrays.slices(batches, "text", _BLOCK_BYTES // 2):
         languages, numbers = np.unique(batch["language"].to_numpy(), return_inverse=True)
@@ -189,6 +200,7 @@ def _score(batches: Batches, order: int, head: Broadcast, has_tail: bool) -> Ite
         rare_rows, *fields = rare[:, np.argsort(rare[0])]
         yield [
             *(batch[name] for name in (*KEY, "language", "symbols")),
+            _count_words(batch["text"]),
             np.bincount(rows, np.repeat(sums, spread) * counts, len(batch)).astype(np.int64),
             arrays.lists_by_row(
                 rare_rows, pa.StructArray.from_arrays(fields, ["key", "count"]), len(batch)
@@ -209,10 +221,11 @@ class NgramModel:
     tail: DataFrame | None
 
     def score(self, docs: DataFrame, store: Store) -> DataFrame:
-        """The ``perplexity`` per symbol of each distinct document key and ``language``.
+        """The ``log_perplexity`` per word of each distinct document key and ``language``.
 
-        The symbols are the bytes of ``text`` and its end. A null text is empty. In a language that
-        the model has not seen, every text has the perplexity of guessing, 256.
+        That is minus the log probability of the bytes of ``text`` and its end, divided by its words
+        plus one. Symbols and markup thus add to the cost without adding words. A null text is
+        empty. In a language that the model has not seen, every byte has the chance 1/256.
         """
         rows = docs.select(
             *named(document_key()),
@@ -225,7 +238,7 @@ class NgramModel:
             functools.partial(
                 _score, order=self.order, head=self.head, has_tail=self.tail is not None
             ),
-            "id long, variant int, language long, symbols int, total long,"
+            "id long, variant int, language long, symbols int, words long, total long,"
             "rare array<struct<key: long, count: long>>",
         )
         identity, total = [*KEY, "language"], F.col("total")
@@ -238,8 +251,8 @@ class NgramModel:
                 .agg(F.sum(F.col("count") * F.col("weight")).alias("rest"))
             )
             scored, total = scored.join(rest, identity, "left"), total + F.zeroifnull("rest")
-        perplexity = _SYMBOLS * F.exp(-total * _UNIT / F.col("symbols"))
-        return scored.select(*identity, perplexity.alias("perplexity"))
+        surprise = F.col("symbols") * math.log(_SYMBOLS) - total * _UNIT
+        return scored.select(*identity, (surprise / (F.col("words") + 1)).alias("log_perplexity"))
 
 
 def _least_frequency(entries: DataFrame, capacity: int) -> int:

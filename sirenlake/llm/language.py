@@ -30,6 +30,7 @@ _BLOCK_CHARS = 1 << 17
 _SHARD_TEXTS = 1024
 _STEP_TEXTS = 16
 _EXCERPT_CHARS = 48
+_SEPARATORS = bytes(ord(" ") if n < 128 and not chr(n).isalpha() else n for n in range(256))
 
 
 class Features(NamedTuple):
@@ -41,12 +42,16 @@ class Features(NamedTuple):
 
     @classmethod
     def count(cls, texts: list[str]) -> "Features":
-        """The n-gram counts of up to 4,096 texts, lower-cased and with a space at either end."""
+        """The n-gram counts of up to 4,096 texts, lower-cased and with a space at either end.
+
+        ASCII digits and punctuation say little about the language, and count as spaces.
+        """
         padded = [f" {text.lower()} " for text in texts]
-        chars = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+        letters = "".join(padded).encode().translate(_SEPARATORS).decode()
+        chars = np.frombuffer(letters.encode("utf-32-le"), np.uint32)
         ends, tally = np.cumsum([len(text) for text in padded]), arrays.Tally()
         for start in range(0, len(chars), _BLOCK_CHARS):
-            block = np.maximum(chars[start : start + _BLOCK_CHARS + _LONGEST_GRAM - 1], ord(" "))
+            block = chars[start : start + _BLOCK_CHARS + _LONGEST_GRAM - 1]
             lengths = np.diff(np.clip(ends - start, 0, len(block)), prepend=0)
             rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << _FEATURE_BITS, lengths)
             hashes, cells = np.zeros(len(block) + 1, np.uint32), []

@@ -1,6 +1,5 @@
 """Rejecting documents that are too short, too repetitive, or unlike the rest of their language."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from sirenlake.llm.runtime import Batches, keep, map_batches, workspace
 from sirenlake.llm.tables import DOCUMENTS, read_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FINDINGS = (*COUNTS, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
+FINDINGS = (*COUNTS, "base_failed", "kept", "log_perplexity", "band_low", "band_high")
 
 _SYMBOLS = b"#*$%&|<>"
 _BLANKS = b" \t\n\v\f\r"
@@ -29,13 +28,13 @@ class Rules:
     """A document needs ``min_words``, and at most ``max_repeat_percent`` of them in repeats.
 
     Its log perplexity must also lie within ``spreads`` interquartile ranges of the quartiles of its
-    language. A band reaches at least the factor ``slack`` beyond them, however alike the texts are.
+    language. A band reaches at least ``min_margin`` beyond them, however alike the texts are.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     spreads: float = 3.0
-    slack: float = 1.15
+    min_margin: float = 1.25
 
 
 def _count_bytes(wanted: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -91,15 +90,15 @@ def _measurements(docs: DataFrame, rules: Rules) -> DataFrame:
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
     """Each language's band. Copies count once, so that a flood of them cannot narrow it."""
     histogram = (
-        scored.select("language", "variant", F.round(F.log("perplexity"), 3).alias("level"))
+        scored.select("language", "variant", F.round("log_perplexity", 2).alias("level"))
         .distinct()
         .groupBy("language", "level")
         .count()
     )
     low, high = (F.percentile("level", share, F.col("count")) for share in (0.25, 0.75))
-    margin = F.greatest(rules.spreads * (high - low), F.lit(math.log(rules.slack)))
+    margin = F.greatest(rules.spreads * (high - low), F.lit(rules.min_margin))
     return histogram.groupBy("language").agg(
-        F.exp(low - margin).alias("min_perplexity"), F.exp(high + margin).alias("max_perplexity")
+        (low - margin).alias("band_low"), (high + margin).alias("band_high")
     )
 
 
@@ -108,7 +107,7 @@ def _findings(docs: DataFrame, rules: Rules, model: kneser_ney.NgramModel | None
     with workspace(docs.sparkSession) as store:
         scored = store(model.score(docs, store).join(_measurements(docs, rules), KEY))
         bands = store(_bands(scored.where("NOT base_failed"), rules))
-        in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
+        in_band = F.col("log_perplexity").between(F.col("band_low"), F.col("band_high"))
         judged = scored.join(bands, "language", "left")
         return keep(judged.withColumn("kept", ~F.col("base_failed") & in_band))
 
@@ -121,9 +120,9 @@ def assess(
     Words are separated by ASCII white space. ``word_chars`` counts their characters, ``n_symbols``
     the characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words in runs of three that occur twice. A document is ``kept`` if it
-    passes the ``rules`` on words, else ``base_failed``, and its ``perplexity`` lies in the band of
-    the documents of its ``lang`` that pass them, borders included. Too low means boilerplate, too
-    high noise. Without a ``model``, one is fitted on ``docs`` themselves.
+    passes the ``rules`` on words, else ``base_failed``, and its ``log_perplexity`` per word lies in
+    the band of the documents of its ``lang`` that pass them, borders included. Too low means
+    boilerplate, too high noise or markup. Without a ``model``, one is fitted on ``docs``.
 
     A null text is empty and so rejected. A null ``lang`` is a language of its own. ``doc_id`` may
     be null or repeated; equal texts of one language get equal findings.

@@ -58,9 +58,10 @@ class TextbookModel:
         count = followers[gram[-1]]
         return (count - discount[min(count, 3)] + spared * lower) / followers.total()
 
-    def perplexity(self, text):
-        grams = self.grams(text)
-        return math.exp(-sum(math.log(self.probability(gram)) for gram in grams) / len(grams))
+    def log_perplexity(self, text):
+        short = r"0-9A-Za-z\x80-\u0dff"
+        words = re.findall(rf"[{short}\u0e00-\U0010ffff][{short}]*", text or "")
+        return -sum(math.log(self.probability(gram)) for gram in self.grams(text)) / (len(words) + 1)
 
 
 @pytest.mark.parametrize("order, head_entries", [(5, 10**6), (3, 150)])
@@ -78,8 +79,9 @@ def test_perplexities_are_those_of_the_textbook_model(spark, order, head_entries
     assert (model.tail is None) == (head_entries > 1000)
 
     textbook = {lang: TextbookModel(texts, order) for lang, texts in training.items()}
-    result = sorted(rows(quality.assess(table(spark, given), model=model), "doc_id", "perplexity"))
-    expected = [textbook[lang].perplexity(text) for _, text, lang in given]
+    assessed = quality.assess(table(spark, given), model=model)
+    result = sorted(rows(assessed, "doc_id", "log_perplexity"))
+    expected = [textbook[lang].log_perplexity(text) for _, text, lang in given]
     assert [perplexity for _, perplexity in result] == pytest.approx(expected, rel=1e-5)
 
 
@@ -90,7 +92,7 @@ def test_counts_follow_their_definitions_and_bands_reject_both_ends(spark):
     unique = [f"w{n}" for n in range(60)]
     texts = [
         noise,
-        *[" ".join(f"CLICK-HERE-TO-CONTINUE-READING{prose(draw, 1)}" for _ in range(80))] * 60,
+        *[" ".join(f"CLICK-HERE-TO-READ-{prose(draw, 1)}" for _ in range(80))] * 60,
         *clean,
         prose(draw, 400_000),
         " ".join(unique[:49]),
