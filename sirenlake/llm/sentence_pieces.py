@@ -54,7 +54,7 @@ class _Decoder:
         self._model = model
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
         self._added_space = np.array([surface[:1] == b" " for surface in model.surfaces] + [False])
-        self._added_space[model.byte_ids] = False
+        self._added_space[[*model.byte_ids, model.unknown_id]] = False
         self._added_space &= model.adds_prefix or model.squeezes_spaces
 
     def __call__(self, ids: pa.ListArray) -> pa.Array:

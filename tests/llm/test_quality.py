@@ -88,7 +88,7 @@ def test_perplexities_are_those_of_the_textbook_model(spark, order, head_entries
 def test_counts_follow_their_definitions_and_bands_reject_both_ends(spark):
     draw = random.Random(1)
     clean = [prose(draw, draw.randint(60, 200)) for _ in range(80)]
-    noise = " ".join("".join(draw.choices("qxjfyhcp#%09", k=6)) for _ in range(80))
+    noise = " ".join(prose(draw, 5).replace(" ", "") + draw.choice("#%") for _ in range(80))
     unique = [f"w{n}" for n in range(60)]
     texts = [
         noise,
