@@ -93,7 +93,8 @@ def label_sessions(
     at_border = (time_slot("first_at", gap_seconds) + 1) % _SLOTS_PER_BLOCK <= 1
     passes_through = F.col("joins") & F.col("final.leads")
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last(F.when(~passes_through, F.col(f"final.{name}")), ignorenulls=True).over(earlier)
+    begun_here = F.when(~passes_through, F.col(f"final.{name}"))
+    carried = F.last(begun_here, ignorenulls=True).over(earlier)
     stitches = (
         labelled.where(at_border)
         .groupBy(*blocks)

@@ -1,7 +1,7 @@
 """Keeping stored tables current from one new load, without going back to the raw history.
 
-A merge writes only the incidents that it changes, and the daily counts move by just those. Replacing
-months, which also withdraws incidents, rewrites just those months.
+A merge writes only the incidents that it changes, and the daily counts move by just those.
+Replacing months, which also withdraws incidents, rewrites just those months.
 """
 
 from collections.abc import Sequence
@@ -96,7 +96,7 @@ def refresh_daily_counts(warehouse: Warehouse) -> DataFrame:
     """Take the incidents changed since the last refresh out of their old counts and into the new.
 
     The mart notes the last merge that it has counted, so it catches up after any number of them or
-    after a stop. It is counted afresh the first time, and if the winners no longer show the changes.
+    after a stop. It is counted afresh the first time, and if its merge has been folded away.
     """
     winners = winner_table(warehouse)
     counted, last = warehouse.notes(DAILY_COUNT_TABLE).get(BATCH_ID), winners.last_batch

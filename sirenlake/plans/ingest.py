@@ -115,8 +115,8 @@ def failed_requests(responses: DataFrame, walk: Walk) -> DataFrame:
 
 def describe_stop(failures: DataFrame) -> str | None:
     """The last error of the first pull that ran out of attempts, if any did."""
-    brief = failures.where("stopped_pull").withColumn("error_text", F.left("error_text", F.lit(200)))
-    last = brief.orderBy("pull_id", F.desc("attempt")).first()
+    brief = failures.withColumn("error_text", F.left("error_text", F.lit(200)))
+    last = brief.where("stopped_pull").orderBy("pull_id", F.desc("attempt")).first()
     return last and (
         f"pull {last.pull_id} stopped at offset {last.page_offset}: "
         f"{last.reason}, status {last.http_status}, {last.error_text!r}"

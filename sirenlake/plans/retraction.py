@@ -92,7 +92,7 @@ def retract(warehouse: Warehouse, run_ids: Collection[str], table: str = RAW_TAB
 
 @job
 def retract_load(spark: SparkSession, data_dir: str, made: TimeWindow = FAULTY_LOADS) -> DataFrame:
-    """Withdraw the loads of one month, and report what that does to each incident that they held."""
+    """Withdraw the loads of one month, and report what that does to each of their incidents."""
     warehouse = Warehouse.temporary(spark)
     raw = store_by_load(warehouse, read_table(spark, data_dir, RAW))
     merge_load(warehouse, raw)

@@ -124,7 +124,7 @@ def member_counts(warehouse: Warehouse) -> DataFrame:
 
 @job
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish facts and dimensions, refresh them with the re-pull, and count each member's facts."""
+    """Publish facts and dimensions, refresh them with the re-pull, and list the members."""
     warehouse, lists = Warehouse.temporary(spark), code_lists_in_use(spark, data_dir)
     raw = read_table(spark, data_dir, RAW)
     for records in (raw, raw.union(read_table(spark, data_dir, REPULLED))):

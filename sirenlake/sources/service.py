@@ -91,6 +91,7 @@ class PagedService:
         ship_library(spark)
         folder = scratch.new_folder(spark, "responses")
         stored = spark.read.schema(COUNTED_RESPONSE_SCHEMA).option("recursiveFileLookup", True)
+        following = F.max("page_offset") + F.col("page_limit")
         for wave in itertools.count():
             pages = self.connections * min(2**wave, _MOST_PAGES_PER_CONNECTION)
             self._wave(starts, pages).write.parquet(f"{folder}/{wave}")
@@ -98,8 +99,8 @@ class PagedService:
                 stored.parquet(f"{folder}/{wave}")
                 .where("records > 0")
                 .groupBy("pull_id", "page_limit")
-                .agg(F.expr("max(page_offset) + page_limit AS page_offset"), F.count("*").alias("n"))
-                .where(F.col("n") == pages)
+                .agg(following.alias("page_offset"), F.count("*").alias("full_pages"))
+                .where(F.col("full_pages") == pages)
             )
             starts = scratch.materialize(starts)
             if not unfinished.get["rows"]:

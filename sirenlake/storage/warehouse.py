@@ -126,7 +126,7 @@ class Warehouse:
         return self._scan(name, edition)
 
     def define_view(self, name: str, query: str) -> DataFrame:
-        """Publish Spark SQL that names other relations in braces, and follows them as they change."""
+        """Publish Spark SQL that names other relations in braces, and follows their changes."""
         edition = Edition(_next_number(self.edition(name)), {}, [], query=query)
         return self._publish(name, edition)
 

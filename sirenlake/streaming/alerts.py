@@ -90,7 +90,8 @@ def _judge_closures(warehouse: Warehouse, seen: DataFrame, batch_id: int, deadli
         .join(updated, INCIDENT_ID, "left_anti")
         .select(*_SIGHTING_COLUMNS)
     )
-    deadlines.apply(updated.where(status == "waiting").select(INCIDENT_ID, _due(deadline)), batch_id)
+    waiting = updated.where(status == "waiting")
+    deadlines.apply(waiting.select(INCIDENT_ID, _due(deadline)), batch_id)
     notes = {"clock": clock and clock.isoformat()}
     table.apply(updated.union(expired).select("*", status), batch_id, notes=notes)
 

@@ -166,9 +166,8 @@ def test_reseeding_changes_descriptions_and_nothing_else(warehouse, raw, load_li
 
 
 def test_reseeding_takes_both_lists_or_neither(warehouse, load_lists):
-    ambiguous = load_lists("A,alpha", "A,other").call_types
     with pytest.raises(DataTestError):
-        seeds.reseed(warehouse, load_lists("B,beta")._replace(dispositions=ambiguous))
+        seeds.reseed(warehouse, load_lists("A,alpha", "A,other"))
     assert warehouse.tables() == []
 
 

@@ -121,7 +121,7 @@ def test_values_keep_their_text_and_keys_are_case_sensitive(spark):
 
 def test_bare_numbers_keep_their_spelling_and_text_that_looks_like_one_is_left_alone(spark):
     numbers = ["12.50", "1e2", "10000000.0", "-0", "0.12345678901234567890123", "7"]
-    values = {**{number: number for number in numbers}, '{"c":[1.50,"2.50"]}': '{"c":[1.50,"2.50"]}'}
+    values = {value: value for value in [*numbers, '{"c":[1.50,"2.50"]}']}
     values[r'"\": 1.50, \\"'] = '": 1.50, \\'
     body = "[" + ",".join(f'{{"a": {value}}}' for value in values) + "]"
     parsed = documents.parse_records(F.lit(body), ["a"], ["text"])

@@ -116,7 +116,8 @@ def test_restarts_and_repeated_batches_lose_and_double_nothing(spark, tmp_path,
 def test_the_table_read_by_name_is_the_staged_one_after_every_batch(spark, tmp_path, database):
     feed, seen = Feed(spark, tmp_path, incidents.keep_staged, database=database), []
     for seconds, boroughs in (("1", ["bronx", "queens", None]), ("2", ["x", "unknown", "bronx"])):
-        seen += [record(id, seconds=seconds, borough=b) for id, b in zip(["1", "2", None], boroughs)]
+        for name, borough in zip(["1", "2", None], boroughs):
+            seen.append(record(name, seconds=seconds, borough=borough))
         feed.deliver(*seen[-3:])
         reader = spark.newSession() if database else spark
         named = reader.table("live.live_incidents" if database else "live_incidents")

@@ -151,7 +151,7 @@ def test_a_trend_needs_several_days_and_a_correlation_several_values(run):
 
 
 def test_areas_that_differ_only_in_their_calls_are_equal_once_adjusted(run):
-    given = [(area, kind, seconds) for area in "KL" for kind, seconds in (("A", "100"), ("B", "400"))]
+    given = [(area, *call) for area in "KL" for call in (("A", "100"), ("B", "400"))]
     given += [("K", "A", "100"), ("L", "B", "400"), ("K", None, "9999")]
     assert_rows(
         run("adjusted_area_response", calls("area initial seconds", *given)),
@@ -161,8 +161,9 @@ def test_areas_that_differ_only_in_their_calls_are_equal_once_adjusted(run):
 
 
 def test_top_call_types_merge_codes_and_share_ranks(run):
+    given = calls("final", "CUT", "GASH", "FALL", "BURN", "X", zipcode="1")
     assert_rows(
-        run("top_call_types_by_zipcode", calls("final", "CUT", "GASH", "FALL", "BURN", "X", zipcode="1")),
+        run("top_call_types_by_zipcode", given),
         ("1", "wound", 2, 1, 0.5),
         ("1", "fell", 1, 2, 0.25),
         ("1", "fell ", 1, 2, 0.25),
@@ -170,8 +171,9 @@ def test_top_call_types_merge_codes_and_share_ranks(run):
 
 
 def test_a_reclassification_may_keep_its_description(run):
+    given = calls("final", "GASH", "GASH", "FALL", "X", None, initial="CUT")
     assert_rows(
-        run("call_type_reclassification", calls("final", "GASH", "GASH", "FALL", "X", None, initial="CUT")),
+        run("call_type_reclassification", given),
         ("CUT", "GASH", 2, 0.5, True),
         ("CUT", "FALL", 1, 0.25, False),
         ("CUT", "X", 1, 0.25, None),
@@ -361,8 +363,9 @@ def test_the_change_feed_ignores_what_cleaning_removes(run):
     opened = "2025-11-01"
     old = calls("id", "gone", "same", "other", opened=opened) + [record("early", opened=text(0))]
     new = [("same", " bronx", None), ("other", "QUEENS", text(0)), ("new", "BRONX", None)]
+    repulled = calls("id borough closed", *new, opened=opened)
     assert_rows(
-        run("repull_change_feed", old, repulled_incidents=calls("id borough closed", *new, opened=opened)),
+        run("repull_change_feed", old, repulled_incidents=repulled),
         ("gone", "removed", None, None, None),
         ("new", "added", None, None, None),
         ("other", "changed", "incident_close_datetime,borough", None, at(0)),
@@ -383,7 +386,8 @@ def test_a_later_load_moves_an_incident_to_another_month(run):
 
 def test_an_id_is_late_if_it_opened_before_the_previous_load(run):
     second = [("1", text(0)), ("2", "2025-06-01T23:59"), ("2", "2025-07-01"), ("3", "2025-06-02")]
-    given = [record("1", loaded=LOADS[0]), *calls("id opened", *second, (None, None), loaded=LOADS[1])]
+    given = calls("id opened", *second, (None, None), loaded=LOADS[1])
+    given.append(record("1", loaded=LOADS[0]))
     assert_rows(
         run("load_lateness", given), (LOADS[0], 1, 1, 0, 0, None), (LOADS[1], 5, 2, 1, 1, 31)
     )
@@ -401,8 +405,9 @@ def test_revisions_are_dated_from_the_first_load(run):
 def test_load_counts_incidents_strictly_around_the_opening(run):
     spans = [(0, 10, "100", "N"), (0, 5, "300", "N"), (5, None, "700", "Y"), (10, 20, "200", "y")]
     given = [(text(opened), text(closed), *rest) for opened, closed, *rest in spans]
+    raw = calls("opened closed seconds held_indicator", *given, area="K")
     assert_rows(
-        run("response_by_open_load", calls("opened closed seconds held_indicator", *given, area="K")),
+        run("response_by_open_load", raw),
         ("BRONX", 0, 3, 200.0, 0.0),
         ("BRONX", 1, 1, 700.0, 1.0),
     )
@@ -490,7 +495,10 @@ def test_a_retraction_removes_restores_or_changes_incidents(run):
 
 def test_a_refreshed_star_keeps_the_members_that_no_fact_uses_any_more(run):
     first = [record("1", opened="2025-06-01", final="X", initial="Y", disposition="11")]
-    again = [record("1", opened="2025-06-02", zipcode="7"), record("2", opened="2025-06-04", final="CUT")]
+    again = [
+        record("1", opened="2025-06-02", zipcode="7"),
+        record("2", opened="2025-06-04", final="CUT"),
+    ]
     result = run("publish_star_schema", first, repulled_incidents=again)
     assert len({(row[0], row[3]) for row in result}) == len(result)
     assert_rows(
@@ -502,5 +510,5 @@ def test_a_refreshed_star_keeps_the_members_that_no_fact_uses_any_more(run):
         ("place", "7", "BRONX", 2, 1),
         *(("call_type", *entry, 1, int(entry[0] == "CUT")) for entry in awkward_data.CALL_TYPES),
         *(("call_type", code, None, 1, int(code is None)) for code in ("X", "Y", None)),
-        *(("disposition", *entry, 1, 2 * (entry[0] is None)) for entry in awkward_data.DISPOSITIONS),
+        *(("disposition", *row, 1, 2 * (row[0] is None)) for row in awkward_data.DISPOSITIONS),
     )
