@@ -43,6 +43,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def decoded(values: pa.Array | pa.ChunkedArray) -> list[str]:
+    """UTF-8 values as strings. Null is empty, and a damaged character is U+FFFD."""
+    contents = values.fill_null(b"").to_numpy(zero_copy_only=False)
+    return [content.decode(errors="replace") for content in contents]
+
+
 def lists_by_row(rows: np.ndarray, values: np.ndarray | pa.Array, count: int) -> pa.ListArray:
     """One list for each of ``count`` rows, from values in ascending order of their ``rows``."""
     offsets = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)

@@ -116,10 +116,6 @@ class Ftrl:
         state[:, :, active] = sums + gradient - slowdown * weights, squares + gradient**2
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [(text or b"").decode(errors="replace") for text in texts.to_pylist()]
-
-
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
@@ -159,7 +155,7 @@ def _predict(batches: Batches, model: Broadcast) -> Iterator[list]:
         best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
         if model.value.languages:
             known = batch["text"].is_valid().to_numpy(zero_copy_only=False)
-            chances = _softmax(model.value.logits(_decoded(batch["text"])))[known]
+            chances = _softmax(model.value.logits(arrays.decoded(batch["text"])))[known]
             best[known], score[known] = chances.argmax(axis=1), chances.max(axis=1)
         yield [batch["others"], names.take(best), score]
 
@@ -168,7 +164,8 @@ def _count_texts(batches: Batches) -> Iterator[list]:
     """Per feature, the texts of a task that have it."""
     texts = np.zeros(_FEATURES, np.int64)
     for batch in arrays.slices(batches, "text", _BLOCK_CHARS):
-        texts += np.bincount(Features.count(_decoded(batch["text"])).columns, minlength=_FEATURES)
+        features = Features.count(arrays.decoded(batch["text"]))
+        texts += np.bincount(features.columns, minlength=_FEATURES)
     yield [np.flatnonzero(texts), texts[texts > 0]]
 
 
@@ -194,7 +191,7 @@ def _draw_sample(labelled: DataFrame, sizes: dict[str, int], per_language: int)
 
 def _examples(rows: pa.Table | pa.RecordBatch) -> tuple[list[str], np.ndarray]:
     """Each text whole and as a short excerpt, since short texts are the ones that are hard."""
-    texts, labels = _decoded(rows["text"]), rows["label"].to_numpy()
+    texts, labels = arrays.decoded(rows["text"]), rows["label"].to_numpy()
     excerpts = [text[len(text) // 2 :][:_EXCERPT_CHARS] for text in texts]
     return texts + excerpts, np.tile(labels, 2)
 

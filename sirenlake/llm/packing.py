@@ -6,23 +6,21 @@ its rank among the pieces of that length.
 """
 
 import functools
-import json
-import os
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sirenlake.llm import arrays
 from sirenlake.llm.frames import other_columns, part_of, text_bytes
 from sirenlake.llm.packing_plan import Pattern, plan_sequences
 from sirenlake.llm.runtime import Batches, keep, map_batches
 from sirenlake.llm.tables import DOCUMENTS, read_table
-from sirenlake.llm.word_cache import SLICE_BYTES, WordCache, read_tokenizer
+from sirenlake.llm.tokenizing import encoder
+from sirenlake.llm.word_cache import SLICE_BYTES, read_tokenizer
 from sirenlake.operators.series import block_offsets
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -31,33 +29,9 @@ CAPACITY = 2048
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "offset")
 
 
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their ids. It goes word by word where that gives the same ids."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core.
-    tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_whole(texts: pa.Array) -> pa.ListArray:
-        decoded = [(text or b"").decode(errors="replace") for text in texts.to_pylist()]
-        return pa.array(encode(decoded), pa.list_(pa.int32()))
-
-    by_words = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    splits_at_spaces = (
-        not parts["normalizer"]
-        and by_words.items() <= (parts["pre_tokenizer"] or {}).items()
-        and not any(" " in added["content"] or added["rstrip"] for added in parts["added_tokens"])
-    )
-    return WordCache(encode).encode if splits_at_spaces else encode_whole
-
-
 def _cut(batches: Batches, definition: str, capacity: int, end_id: int) -> Iterator[list]:
-    encode = functools.cache(lambda: _encoder(definition))
     for batch in arrays.slices(batches, "text", SLICE_BYTES):
-        encoded = encode()(batch["text"])
+        encoded = encoder(definition)(batch["text"])
         sizes = encoded.value_lengths().to_numpy().astype(np.int64) + 1
         ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes - 1), end_id).astype("<u4")
         counts = -(-sizes // capacity)

@@ -1,5 +1,6 @@
 """Encoding texts as SentencePiece ids, and decoding them. No rows are shuffled."""
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from sirenlake.llm.frames import other_columns, text_bytes
 from sirenlake.llm.runtime import Batches, map_batches
 from sirenlake.llm.tables import DOCUMENTS, read_table
 from sirenlake.llm.transducer import PieceModel, Transducer
-from sirenlake.llm.word_cache import SLICE_BYTES, WordCache, read_tokenizer
+from sirenlake.llm.word_cache import IDS, SLICE_BYTES, WordCache, read_tokenizer
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -26,16 +27,26 @@ def load_model(path: str = MODEL_FILE) -> PieceModel:
     return PieceModel.parse(read_tokenizer(path))
 
 
+@functools.lru_cache(maxsize=1)
+def _compiled(model: PieceModel) -> WordCache:
+    """The transducer behind a cache of words, which the tasks of one Python worker share."""
+    transducer = Transducer(model)
+    separable = transducer.separable_pairs()
+    return WordCache(
+        lambda data: separable[data[:-1].astype(np.uint16) << 8 | data[1:]],
+        lambda words: pa.array(transducer.shortest_paths(arrays.decoded(words)), IDS),
+    )
+
+
 def _encoded(batches: Batches, model: PieceModel) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Slices with their ids. The normaliser's first and last arcs apply to texts, not to words."""
-    cache = WordCache(Transducer(model).shortest_paths)
     for batch in arrays.slices(batches, "text", SLICE_BYTES):
         texts = batch["text"].cast(pa.large_binary()).view(pa.large_string())
         if model.squeezes_spaces:
             texts = pc.ascii_trim(texts, " ")
         if model.adds_prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        ids = cache.encode(texts)
+        ids = _compiled(model).encode(texts)
         if not model.byte_ids:
             ids = _merge_unknown(ids, model.unknown_id)
         yield batch, pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())

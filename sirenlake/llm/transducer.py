@@ -11,9 +11,11 @@ for their own text (Berglund and van der Merwe, 2023), so its grammar gives othe
 """
 
 import functools
+import hashlib
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
@@ -31,6 +33,7 @@ class PieceModel:
     id, and ``byte_ids`` the id of each byte, if the model has byte fallback.
     """
 
+    digest: bytes
     ids: dict[str, int]
     scores: dict[str, float]
     surfaces: list[bytes]
@@ -40,6 +43,9 @@ class PieceModel:
     adds_prefix: bool
     squeezes_spaces: bool
 
+    def __hash__(self) -> int:
+        return hash(self.digest)
+
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
         """Read a BPE or unigram model. One that this transducer would get wrong is refused."""
@@ -67,6 +73,7 @@ class PieceModel:
         surfaces = list(map(surface, pieces))
         byte_ids = [number for number, p in enumerate(pieces) if p.type == _Kind.BYTE]
         return cls(
+            digest=hashlib.sha256(content).digest(),
             ids=ids,
             scores={piece: pieces[number].score for piece, number in ids.items()},
             surfaces=surfaces,
@@ -91,6 +98,19 @@ class Transducer:
         )
         self._fallback_weight = 10 - min(model.scores.values())
 
+    def separable_pairs(self) -> np.ndarray:
+        """For two bytes as one 16-bit number: whether every path has a state between them.
+
+        That is so before an ASCII character which no piece has after that byte.
+        """
+        separable = np.zeros((256, 256), bool)
+        separable[:, :128] = True
+        for piece in (SPACE * 2, *self._model.ids):
+            for a, b in zip(piece, piece[1:].replace(SPACE, " ")):
+                for spelling in (a, a.replace(SPACE, " ")):
+                    separable[spelling.encode()[-1], b.encode()[0]] = False
+        return separable.ravel()
+
     def _expand(self, state: str, char: str) -> tuple[str, tuple[tuple[str, int, tuple], ...]]:
         """The next state, and each arc that ends there: its piece, length and output.
 

@@ -1,4 +1,4 @@
-"""Tokenising each distinct word of a task once, for tokenizers that never merge across words."""
+"""Tokenising each distinct word once, for tokenizers that never merge across words."""
 
 import os
 from collections.abc import Callable
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from sirenlake.llm import arrays
 
 SLICE_BYTES = 1 << 22
+IDS = pa.list_(pa.int32())
 
 _REMEMBERED_BYTES = 1 << 24
 _WORDS_AT_ONCE = 4096
@@ -24,46 +25,50 @@ def read_tokenizer(path: str) -> bytes:
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
 
 
-def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut before each space that follows a visible ASCII character or one from U+00C0 to U+07FF."""
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible[:-1] & (data[1:] == 0x20)
-    cuts[offsets] = True
-    return np.flatnonzero(cuts)
-
-
 class WordCache:
-    """Encodes texts word by word, each word with the white space before it.
+    """Encodes texts word by word, and remembers the most used words in at most 16 MB.
 
-    ``encode_words`` gets distinct words in sorted order and returns the ids of each. The first
-    16 MB of words and ids are remembered, and the frequent ones are soon among them.
+    ``borders`` tells for each two adjacent bytes whether a text may be cut between them.
+    ``encode_words`` gets distinct words in sorted order, and returns the ids of each.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]]) -> None:
-        self._encode_words = encode_words
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(
+        self,
+        borders: Callable[[np.ndarray], np.ndarray],
+        encode_words: Callable[[pa.Array], pa.ListArray],
+    ) -> None:
+        self._borders, self._encode_words = borders, encode_words
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], IDS)
+        self._uses = np.zeros(0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some UTF-8 texts. A null text has none."""
         data, offsets = arrays.flat_bytes(texts)
-        cuts = _word_offsets(data, offsets)
-        known = len(self._words)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._borders(data)
+        is_cut[offsets] = True
+        cuts, known = np.flatnonzero(is_cut), len(self._words)
+
         numbered = pa.concat_arrays([self._words, arrays.binary_array(data, cuts)])
         numbered = numbered.dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_new(numbered.dictionary[known:])])
-        if numbered.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = numbered.dictionary, ids
-        by_word = ids.take(numbered.indices[known:])
+        words, numbers = numbered.dictionary, numbered.indices[known:].to_numpy()
+        ids = pa.concat_arrays([self._ids, self._encode_new(words[known:])])
+        self._remember(words, ids, np.bincount(numbers, minlength=len(words)))
+        by_word = ids.take(numbers)
         starts = by_word.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(starts, by_word.values)
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         order, parts = pc.sort_indices(words), [self._ids[:0]]
         for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words.take(order[start : start + _WORDS_AT_ONCE]).to_numpy(zero_copy_only=False)
-            encoded = self._encode_words([word.decode(errors="replace") for word in some])
-            parts.append(pa.array(encoded, self._ids.type))
+            parts.append(self._encode_words(words.take(order[start : start + _WORDS_AT_ONCE])))
         return pa.concat_arrays(parts).take(pc.sort_indices(order))
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, uses: np.ndarray) -> None:
+        uses = uses + 0.95 * np.pad(self._uses, (0, len(uses) - len(self._uses)))
+        if words.nbytes + ids.nbytes > _REMEMBERED_BYTES:
+            sizes = 12 + pc.binary_length(words).to_numpy() + 4 * ids.value_lengths().to_numpy()
+            best = np.argsort(-uses / sizes)
+            best = np.sort(best[np.cumsum(sizes[best]) <= 0.75 * _REMEMBERED_BYTES])
+            words, ids, uses = words.take(best), ids.take(best), uses[best]
+        self._words, self._ids, self._uses = words, ids, uses
