@@ -37,10 +37,12 @@ class Template:
     def _body(self, turn: Column) -> Column:
         return F.concat(self._safe(turn["text"]), F.lit(self.closing))
 
+    def _written(self, turn: Column) -> Column:
+        return F.concat(self._header(turn), self._body(turn), F.lit("\n"))
+
     def render(self, turns: Column) -> Column:
         """The text of an array of turns."""
-        written = F.transform(turns, lambda t: F.concat(self._header(t), self._body(t), F.lit("\n")))
-        return F.array_join(written, "")
+        return F.array_join(F.transform(turns, self._written), "")
 
     def loss_spans(self, turns: Column) -> Column:
         """The ``start`` and ``end``, in characters from 0, of the trained parts of that text."""

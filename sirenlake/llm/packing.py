@@ -82,7 +82,8 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("block", F.shiftright(F.col("lot") * blocks, 40))
     offsets = block_offsets(pieces, ["length"], "block", F.lit(1))
     within = F.row_number().over(Window.partitionBy("length", "block").orderBy("lot"))
-    return pieces.join(offsets, ["length", "block"]).withColumn("rank", within - 1 + F.col("before"))
+    rank = F.col("before") + within - 1
+    return pieces.join(offsets, ["length", "block"]).withColumn("rank", rank)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -114,7 +115,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """Each sequence of packed pieces: its joined ``ids``, and the pieces' ``doc_ids``, ``offsets``."""
+    """Each sequence with its joined ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),

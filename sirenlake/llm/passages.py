@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm import arrays
 from sirenlake.llm.frames import KEY, attach, document_key, let, named, part_of, text_bytes
-from sirenlake.llm.runtime import Batches, keep, map_batches, workspace
+from sirenlake.llm.runtime import Batches, Store, keep, map_batches, workspace
 from sirenlake.llm.suffix_sort import BASE, Suffixes
 from sirenlake.llm.tables import DOCUMENTS, read_table
 
@@ -210,7 +210,9 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _repeated_anchors(pieces: DataFrame, length: int, anchor: int, bucket_size: int, store):
+def _repeated_anchors(
+    pieces: DataFrame, length: int, anchor: int, bucket_size: int, store: Store
+) -> DataFrame:
     """For each piece, its anchors that occur again, and into how many parts their buckets go."""
     with workspace(pieces.sparkSession) as store_briefly:
         kernel = functools.partial(_list_anchors, length=length, anchor=anchor)
@@ -229,7 +231,9 @@ def _repeated_anchors(pieces: DataFrame, length: int, anchor: int, bucket_size:
         )
 
 
-def _match(pieces: DataFrame, length: int, anchor: int, bucket_size: int, store) -> DataFrame:
+def _match(
+    pieces: DataFrame, length: int, anchor: int, bucket_size: int, store: Store
+) -> DataFrame:
     pieces = pieces.withColumn("piece", F.xxhash64(*KEY, "start"))
     segments = map_batches(
         pieces.join(_repeated_anchors(pieces, length, anchor, bucket_size, store), "piece"),

@@ -45,7 +45,8 @@ def _encoded(batches: Batches, model: PieceModel) -> Iterator[tuple[pa.RecordBat
         if model.squeezes_spaces:
             texts = pc.ascii_trim(texts, " ")
         if model.adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
         ids = _compiled(model).encode(texts)
         if not model.byte_ids:
             ids = _merge_unknown(ids, model.unknown_id)
@@ -92,7 +93,8 @@ def _transform(rows: DataFrame, given: dict[str, Column], kernel, added: dict[st
     ((name, column),) = given.items()
     rows = rows.select(other_columns(rows, name, *added), column.alias(name))
     typed = (F.lit(None).cast(kind).alias(new) for new, kind in added.items())
-    return map_batches(rows, kernel, rows.select("others", *typed).schema).select("others.*", *added)
+    schema = rows.select("others", *typed).schema
+    return map_batches(rows, kernel, schema).select("others.*", *added)
 
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:

@@ -59,7 +59,8 @@ class PieceModel:
             "unescaped spaces": not normaliser.escape_whitespaces,
             "trailing space marks": training.treat_whitespace_as_suffix,
             "pieces that span words": any(SPACE in piece.lstrip(SPACE) for piece in ids),
-            "user-defined pieces": any(p.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for p in pieces),
+            "user-defined pieces": any(p.type == _Kind.USER_DEFINED for p in pieces),
+            "unused pieces": any(p.type == _Kind.UNUSED for p in pieces),
         }
         if found := [trait for trait, present in unsupported.items() if present]:
             raise ValueError(f"this model is not supported because of {' and '.join(found)}")
@@ -86,7 +87,7 @@ class PieceModel:
 
 
 class Transducer:
-    """The composed machine. A state is the longest end of the normalised input that starts a piece."""
+    """The composed machine. A state is the longest end of the input that starts a piece."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model

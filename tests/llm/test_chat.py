@@ -68,7 +68,8 @@ def test_the_prompt_is_the_longest_common_prefix_however_it_is_paged(spark, turn
         for side, conversation in zip(SIDES, pair):
             rest = conversation[shared:]
             assert texts[id, side] == rendered(rest)
-            assert trained[id, side] == [f"{t}<|im_end|>" for role, t in rest if role == "assistant"]
+            answers = [text for role, text in rest if role == "assistant"]
+            assert trained[id, side] == [f"{text}<|im_end|>" for text in answers]
 
 
 def test_odd_turns_have_defined_results(spark):

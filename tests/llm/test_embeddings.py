@@ -33,8 +33,8 @@ def found_and_expected(spark, vectors):
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, dimension, offset):
     draw = np.random.default_rng(0)
     bases = unit(draw.standard_normal((1000, dimension)) + offset)
-    vectors = np.vstack([bases, 3 * turned(draw, bases[:500], 0.9501), turned(draw, bases[500:], 0.9499)])
-    result, close = found_and_expected(spark, vectors)
+    above, below = turned(draw, bases[:500], 0.9501), turned(draw, bases[500:], 0.9499)
+    result, close = found_and_expected(spark, np.vstack([bases, 3 * above, below]))
     links = np.array([row[1] for row in result])
     assert close.sum() == 1000 and (links <= close.sum(axis=1)).all()
     assert links.sum() >= 0.97 * close.sum()

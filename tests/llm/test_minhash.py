@@ -68,7 +68,8 @@ def test_floods_that_span_many_blocks_lose_no_link(spark, monkeypatch):
     tight, loose = prose(draw, 300), prose(draw, 150)
     texts = [with_changed_words(draw, tight, 1) for _ in range(100)]
     for _ in range(150):
-        texts.append(with_changed_words(draw, draw.choice([loose, *texts[100:]]), draw.randint(1, 5)))
+        parent = draw.choice([loose, *texts[100:]])
+        texts.append(with_changed_words(draw, parent, draw.randint(1, 5)))
     texts += [tight] * 100 + [prose(draw, 30) for _ in range(30)]
     draw.shuffle(texts)
     expected = grouped(dict(enumerate(texts)), 80)

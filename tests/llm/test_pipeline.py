@@ -34,7 +34,12 @@ def test_each_stage_removes_its_own_kind_of_waste(spark):
     texts |= {40: "too short", 41: clean[5], 42: with_changed_words(draw, clean[6], 3)}
 
     docs = with_lengths(documents(spark, list(texts.values())))
-    changes = [{40: None}, {2: clean[2], 41: None}, {42: None}, {3: f"{clean[3]}.", 4: f"{clean[4]},"}]
+    changes = [
+        {40: None},
+        {2: clean[2], 41: None},
+        {42: None},
+        {3: f"{clean[3]}.", 4: f"{clean[4]},"},
+    ]
     for (_, stage), change in zip(corpus_pipeline.STAGES, changes):
         before, docs = docs, keep(stage(spark, docs, "unused"))
         texts = {id: text for id, text in (texts | change).items() if text}

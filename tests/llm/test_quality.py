@@ -22,7 +22,8 @@ def counts(text):
     repeats = {n + step for n, each in enumerate(triples) if seen[each] > 1 for step in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 50 or 100 * len(repeats) > 50 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    copied_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, copied_lines, len(repeats), failed
 
 
 class TextbookModel:
@@ -30,7 +31,7 @@ class TextbookModel:
 
     def __init__(self, texts, order):
         self.order, self.followers, self.discounts = order, defaultdict(Counter), {}
-        seen = Counter(g[-n:] for text in texts for g in self.grams(text) for n in range(1, order + 1))
+        seen = Counter(g[n:] for text in texts for g in self.grams(text) for n in range(order))
         extensions = Counter(gram[1:] for gram in seen)
         for gram, count in seen.items():
             as_seen = len(gram) == order or gram[0] == "start"
@@ -61,7 +62,8 @@ class TextbookModel:
     def log_perplexity(self, text):
         short = r"0-9A-Za-z\x80-\u0dff"
         words = re.findall(rf"[{short}\u0e00-\U0010ffff][{short}]*", text or "")
-        return -sum(math.log(self.probability(gram)) for gram in self.grams(text)) / (len(words) + 1)
+        chances = map(self.probability, self.grams(text))
+        return -sum(map(math.log, chances)) / (len(words) + 1)
 
 
 @pytest.mark.parametrize("order, head_entries", [(5, 10**6), (3, 150)])

@@ -64,7 +64,8 @@ def test_any_ids_can_be_decoded(spark):
     draw = random.Random(1)
     valid = [[draw.randrange(300) for _ in range(draw.randint(1, 6))] for _ in range(500)]
     valid += [[1, 264, 2], [35, 264], [1, 2]]
-    given = table(spark, list(enumerate([*valid, None, [], [None, -1, 32000]])), "n int, ids array<int>")
+    odd = [None, [], [None, -1, 32000]]
+    given = table(spark, list(enumerate(valid + odd)), "n int, ids array<int>")
     decoded = sentence_pieces.decode(given, sentence_pieces.load_model())
     expected = [*library.decode(valid), None, "", library.decode([0, 0, 0])]
     assert sorted(rows(decoded, "n", "text")) == list(enumerate(expected))

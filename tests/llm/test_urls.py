@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from sirenlake.llm import urls
+from sirenlake.llm.__main__ import main
 from sirenlake.llm.runtime import workspace
 from sirenlake.llm.tables import PAGES
 from sirenlake.sources.tables import table_path
@@ -38,7 +39,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = table(spark, [(url, "old", "old") for url in expected] * 2, "url string, host string, path string")
+    given = [(url, "old", "old") for url in expected] * 2
+    pages = table(spark, given, "url string, host string, path string")
     judged = urls.judge_urls(pages, urls.rule_table(spark, urls.CRAWL_RULES))
     found = Counter(rows(judged, "url", "host", "path", "rule", "verdict"))
     assert found == {(url, *outcome): 2 for url, outcome in expected.items()}
@@ -97,3 +99,9 @@ def test_the_job_agrees_with_its_sql(spark, sample_dir):
         database.read_parquet(table_path(sample_dir, PAGES)).create_view(PAGES)
         expected = pa.table(database.sql(urls.PAGE_VERDICTS_SQL))
     assert_same_table(urls.page_verdicts(spark, sample_dir).toArrow(), expected)
+
+
+def test_the_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["page_verdicts", "--data", sample_dir, "--output", str(tmp_path / "verdicts")])
+    written = spark.read.parquet(str(tmp_path / "verdicts"))
+    assert set(rows(written, "verdict")) == {("allow",), ("block",)}
