@@ -13,6 +13,7 @@ for their own text (Berglund and van der Merwe, 2023), so its grammar gives othe
 import functools
 import hashlib
 import math
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,9 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 
+# A piece, its length in characters, and the ids that it writes.
+Arc = tuple[str, int, tuple[int, ...]]
+
 _Kind = model_format.ModelProto.SentencePiece
 _REMEMBERED_PAIRS = 1 << 18
 _REMEMBERED_ARCS = 1 << 17
@@ -112,11 +116,8 @@ class Transducer:
                     separable[spelling.encode()[-1], b.encode()[0]] = False
         return separable.ravel()
 
-    def _expand(self, state: str, char: str) -> tuple[str, tuple[tuple[str, int, tuple], ...]]:
-        """The next state, and each arc that ends there: its piece, length and output.
-
-        A character that the normaliser deletes has no arcs.
-        """
+    def _expand(self, state: str, char: str) -> tuple[str, tuple[Arc, ...]]:
+        """The next state and the arcs that end there; none if the normaliser deletes ``char``."""
         if char == " " and self._model.squeezes_spaces and state.endswith(SPACE):
             return state, ()
         seen = state + char.replace(" ", SPACE)
@@ -169,35 +170,41 @@ class Transducer:
         ignore the piece before, and under BPE's grammar only one path reaches each position.
         """
         arcs_after, weight_of = self._arcs, self._weight
-        trail, paths, previous, results = [("", 1)], [(0.0, "", (), 0)], "", []
+        # Per character read: the state, and how many positions the normalised text has by then.
+        states, positions = [""], array("q", [1])
+        # Per position: the weight of the shortest path there, and its last arc.
+        totals, last_arcs = array("d", [0]), [("", 0, ())]
+        previous, results = "", []
         for word in words:
             shared = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 shared += 1
-            state, reached = trail[shared]
-            del trail[shared + 1 :], paths[reached:]
+            del states[shared + 1 :], positions[shared + 1 :]
+            del totals[positions[-1] :], last_arcs[positions[-1] :]
             for char in word[shared:]:
-                state, arcs = arcs_after(state, char)
-                best = (math.inf,)
-                for piece, length, output in arcs:
-                    source = paths[-length]
-                    total = source[0] + weight_of(source[1], piece)
-                    if total < best[0]:
-                        best = (total, piece, output, length)
-                if arcs:
-                    paths.append(best)
-                trail.append((state, len(paths)))
-            results.append(_outputs(paths))
+                state, arcs = arcs_after(states[-1], char)
+                least, best = math.inf, None
+                for arc in arcs:
+                    piece, length, _ = arc
+                    total = totals[-length] + weight_of(last_arcs[-length][0], piece)
+                    if total < least:
+                        least, best = total, arc
+                if best:
+                    totals.append(least)
+                    last_arcs.append(best)
+                states.append(state)
+                positions.append(len(totals))
+            results.append(_outputs(last_arcs))
             previous = word
         return results
 
 
-def _outputs(paths: list[tuple]) -> list[int]:
-    backwards, place = [], len(paths) - 1
-    while place:
-        _, _, output, length = paths[place]
+def _outputs(last_arcs: list[Arc]) -> list[int]:
+    backwards, position = [], len(last_arcs) - 1
+    while position:
+        _, length, output = last_arcs[position]
         backwards += output[::-1]
-        place -= length
+        position -= length
     return backwards[::-1]
