@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     """A session in a zone with clock changes, on which no result may depend."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -1,5 +1,7 @@
 """Every job that plain SQL can state returns exactly what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sirenlake.jobs import all_jobs, defining_sql
@@ -8,10 +10,24 @@ from tests.support import assert_same_table, run_sql
 JOBS = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request, sample_dir, awkward_dir, empty_dir):
+    """Both results of each selected case. Small jobs leave most cores idle, so four run at once."""
+    folders = {"sample_dir": sample_dir, "awkward_dir": awkward_dir, "empty_dir": empty_dir}
+
+    def run(name, tables):
+        expected = run_sql(folders[tables], defining_sql(JOBS[name]))
+        return JOBS[name](spark.newSession(), folders[tables]).toArrow(), expected
+
+    selected = [test for test in request.session.items if "outcomes" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(run, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, defining_sql(JOBS[name]))
+def test_job_agrees_with_its_sql(outcomes, request, name, tables):
+    actual, expected = outcomes.pop(request.node.name).result()
     assert expected.num_rows or tables == "empty_dir"
-    assert_same_table(JOBS[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(actual, expected)
