@@ -7,13 +7,14 @@ import uuid
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from sirenlake.functions.clock import TimeWindow, time_literal
 from sirenlake.functions.documents import error_text, parse_objects
 from sirenlake.functions.numeric import sum_if
+from sirenlake.functions.parsing import parse_time
 from sirenlake.jobs import job
 from sirenlake.operators.joins import join_on_keys
 from sirenlake.plans.staging import cleaned
@@ -123,9 +124,16 @@ def describe_stop(failures: DataFrame) -> str | None:
     )
 
 
-def extra_columns(answers: DataFrame) -> dict[str, str]:
+def extra_columns(answers: DataFrame, window: TimeWindow | None) -> dict[str, str]:
     """A column name for each undeclared key of the records: the key, unless that cannot be one."""
+
+    def in_window(record: Column) -> Column:
+        mentions = F.filter(F.map_entries(record), lambda entry: entry["key"] == OPENED)
+        return window.contains(parse_time(F.try_element_at(mentions, F.lit(-1))["value"]))
+
     records = parse_objects(F.col("body"), MapType(StringType(), StringType()))
+    if window:
+        records = F.filter(records, in_window)
     keys = F.array_except(F.flatten(F.transform(records, F.map_keys)), F.lit(list(SOURCE_FIELDS)))
     found = answers.select(F.explode(keys)).distinct().take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
@@ -169,7 +177,7 @@ def full_refresh(
         log.warning("%s; loading the pages that they did fetch", message)
 
     answers = walk.answers(responses)
-    extras = extra_columns(answers) if infer_schema else {}
+    extras = extra_columns(answers, window) if infer_schema else {}
     columns = {**DECLARED_COLUMNS, **extras}
     records = explode_records(answers, F.col("body"), columns=columns).drop("record_no")
     if window:

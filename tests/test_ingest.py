@@ -11,8 +11,19 @@ from sirenlake.functions.clock import TimeWindow
 from sirenlake.jobs import with_shared_steps
 from sirenlake.plans import exchange, ingest
 from sirenlake.schema import INCIDENT_ID, LOADED, RAW_SCHEMA, RESPONSE_SCHEMA, SOURCE_FIELDS
+from sirenlake.session import settings
 from sirenlake.sources import json_files
-from tests.support import assert_same_table, bag, frame, record, rows, run_sql, stop_before
+from sirenlake.sources.pulls import walk_pulls
+from tests.support import (
+    assert_same_table,
+    bag,
+    frame,
+    physical_plan,
+    record,
+    rows,
+    run_sql,
+    stop_before,
+)
 
 
 def page(*ids, opened="2025-06-01T00:00:00.000"):
@@ -123,6 +134,23 @@ def test_the_window_includes_both_ends_and_not_a_millisecond_more(spark, warehou
     assert ids(warehouse.read(ingest.RAW_TABLE)) == "bc"
 
 
+def test_inference_adds_a_column_for_each_key_of_a_loaded_record(spark, warehouse):
+    inside = {"incident_datetime": "2025-06-01", "Borough": "x", "note": None}
+    body = json.dumps([inside, {"incident_datetime": "2020-06-01", "too_early": "1"}])
+    responses = recorded(spark, (1, 0, 1, 200, body))
+    report = ingest.full_refresh(warehouse, responses, infer_schema=True)
+    assert report.extra_columns == {"Borough_2": "Borough", "note": "note"}
+    table = warehouse.read(ingest.RAW_TABLE)
+    assert rows(table, "borough", *report.extra_columns) == [(None, "x", None)]
+
+
+def test_bodies_are_not_shuffled_however_many_pages_are_kept(spark):
+    responses = recorded(spark, *((1, number, 1, 200, page("a")) for number in range(3000)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        plan = physical_plan(walk_pulls(responses).records(responses))
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_resuming_needs_no_landed_page_again_and_then_changes_nothing(warehouse, interrupted):
     first = ingest.resume_pulls(warehouse, interrupted)
     second = ingest.resume_pulls(warehouse, interrupted.where("page_offset > 0"), max_attempts=None)
