@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 ROW_BITS = 12
 
@@ -124,6 +125,11 @@ class Words(NamedTuple):
         rows = pc.list_parent_indices(split).to_numpy()
         return cls(rows[real], encoded.indices.to_numpy()[real], encoded.dictionary)
 
+    def hashes(self) -> np.ndarray:
+        """A hash for each word number, which is the same in every task. Number -1 has one too."""
+        vocabulary = [*self.vocabulary.to_numpy(zero_copy_only=False), b""]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
+
 
 def number_rows(matrix: np.ndarray) -> np.ndarray:
     """Number the rows of a matrix from 0, so that exactly the equal ones get equal numbers."""

@@ -12,7 +12,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,9 +79,7 @@ def _sketch(batches: Batches, layout: Layout, width: int) -> Iterator[list]:
         rows, shingles = _shingles(words, len(batch), width)
         sizes = np.bincount(_distinct(rows, shingles)[0], minlength=len(batch))
 
-        vocabulary = [*words.vocabulary.to_numpy(zero_copy_only=False), b""]
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)
-        hashes = np.zeros(len(rows), np.uint64)
+        word_hashes, hashes = words.hashes(), np.zeros(len(rows), np.uint64)
         for column in shingles.T:
             hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[column]
         symbols = np.zeros((len(batch), layout.symbols), np.int64)

@@ -51,9 +51,23 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(cells[~arrays.changes(cells)] >> 32, minlength=len(texts))
 
 
-def _repeated_words(words: arrays.Words, texts: int) -> np.ndarray:
+def _run_starts(words: arrays.Words) -> np.ndarray:
     reach = _REPEAT_WIDTH - 1
-    starts = np.flatnonzero(words.row[reach:] == words.row[:-reach])
+    return np.flatnonzero(words.row[reach:] == words.row[:-reach])
+
+
+def _families(words: arrays.Words, texts: int) -> np.ndarray:
+    """The least hash of each text's runs of words, which most of its near copies share."""
+    starts, word_hashes = _run_starts(words), words.hashes()[words.number]
+    hashes, least = np.zeros(len(starts), np.uint64), np.zeros(texts, np.int64)
+    for step in range(_REPEAT_WIDTH):
+        hashes = arrays.mix(hashes + word_hashes[starts + step])
+    np.minimum.at(least, words.row[starts], hashes.view(np.int64))
+    return least
+
+
+def _repeated_words(words: arrays.Words, texts: int) -> np.ndarray:
+    starts = _run_starts(words)
     columns = [words.number[starts + step] for step in range(_REPEAT_WIDTH)]
     kinds = arrays.number_rows(np.column_stack([words.row[starts].astype(np.int32), *columns]))
     repeated = starts[np.bincount(kinds)[kinds] > 1]
@@ -76,11 +90,12 @@ def _measure(batches: Batches) -> Iterator[list]:
             _count_bytes(is_symbol, data, offsets),
             _repeated_lines(arrays.binary_array(data, offsets)),
             _repeated_words(words, len(batch)),
+            _families(words, len(batch)),
         ]
 
 
 def _measurements(docs: DataFrame, rules: Rules) -> DataFrame:
-    schema = ", ".join(["id long", "variant int", *(f"{name} long" for name in COUNTS)])
+    schema = "id long, variant int, " + ", ".join(f"{name} long" for name in (*COUNTS, "family"))
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     measured = map_batches(docs.select(*named(document_key()), text_bytes()), _measure, schema)
@@ -88,10 +103,10 @@ def _measurements(docs: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _bands(scored: DataFrame, rules: Rules) -> DataFrame:
-    """Each language's band. Copies count once, so that a flood of them cannot narrow it."""
+    """Each language's band. A family counts once, so that a flood of copies does not set it."""
     histogram = (
-        scored.select("language", "variant", F.round("log_perplexity", 2).alias("level"))
-        .distinct()
+        scored.groupBy("language", "family")
+        .agg(F.round(F.min("log_perplexity"), 2).alias("level"))
         .groupBy("language", "level")
         .count()
     )

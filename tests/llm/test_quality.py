@@ -6,9 +6,17 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from sirenlake.llm import kneser_ney, quality
-from tests.llm.corpus import ODD_TEXTS, assert_extra_columns_survive, documents, prose, table
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_extra_columns_survive,
+    documents,
+    prose,
+    table,
+    with_changed_words,
+)
 from tests.support import rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -111,6 +119,21 @@ def test_counts_follow_their_definitions_and_bands_reject_both_ends(spark):
     assert_extra_columns_survive(assessed, "kept")
 
 
+def test_a_flood_of_near_copies_does_not_push_clean_documents_out_of_the_band(spark):
+    draw = random.Random(3)
+    clean = [prose(draw, 300) for _ in range(60)]
+    flood = [with_changed_words(draw, clean[-1], 2) for _ in range(400)]
+    kept = quality.assess(documents(spark, clean + flood)).where("kept")
+    assert {id for (id,) in rows(kept, "doc_id")} >= set(range(59))
+
+
+def test_the_job_agrees_with_the_labels_of_the_sample(spark, sample_dir):
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
+    judged = quality.document_quality(spark, sample_dir).where("NOT base_failed")
+    kept = judged.join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    assert dict(rows(kept)) == {0: pytest.approx(0, abs=0.1), 1: pytest.approx(1, abs=0.02)}
+
+
 def test_every_row_is_judged_whatever_its_id_and_language(spark):
     text = prose(random.Random(2), 80)
     given = [(1, text, "aa"), (1, text, "aa"), (1, text, None), (None, text, "b"), (1, "x", "c")]
