@@ -29,7 +29,7 @@ MAX_ORDER = 5
 _START, _END = 0xFE, 0xFF
 _SYMBOLS = 256
 _GRAM_BITS = 8 * MAX_ORDER
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 _PENDING_GRAMS = 1 << 21
 # Weights are whole multiples of this, so that sums do not depend on their order.
 _UNIT = 2.0**-20
@@ -174,7 +174,7 @@ def _count_words(texts: pa.Array) -> np.ndarray:
 
 
 def _score(batches: Batches, order: int, head: Broadcast, has_tail: bool) -> Iterator[list]:
-    for batch in arrays.slices(batches, "text", _BLOCK_BYTES // 2):
+    for batch in arrays.slices(batches, "text", _BLOCK_BYTES):
         languages, numbers = np.unique(batch["language"].to_numpy(), return_inverse=True)
         tags = numbers << _GRAM_BITS + arrays.ROW_BITS | np.arange(len(batch))
         tally = arrays.Tally()
@@ -265,7 +265,7 @@ def _least_frequency(entries: DataFrame, capacity: int) -> int:
     return 1
 
 
-def fit(docs: DataFrame, order: int = MAX_ORDER, head_entries: int = 4_000_000) -> NgramModel:
+def fit(docs: DataFrame, order: int = MAX_ORDER, head_entries: int = 1_000_000) -> NgramModel:
     """Count every n-gram of every ``text`` under its ``lang``. Nothing is sampled or pruned.
 
     At most ``head_entries`` entries of 12 bytes are broadcast, which has no effect on the scores.

@@ -16,8 +16,12 @@ from sirenlake.storage.shipping import ship_library
 Batches = Iterator[pa.RecordBatch]
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a step is stored, nothing reads its shuffle files again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Once a step is stored, nothing reads its shuffle files again. And a batch on its way to Python is
+# held several times over, outside the executor's heap.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -35,6 +39,7 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in kernel(batches):
             yield pa.record_batch(columns, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -63,7 +68,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
         def store(frame: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            with settings(spark, _FREE_SHUFFLES):
+            with settings(spark, _STEP_SETTINGS):
                 frame.write.parquet(path)
             return spark.read.schema(frame.schema).parquet(path)
 
@@ -72,5 +77,5 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 def keep(frame: DataFrame) -> DataFrame:
     """Store a frame in the shared folder for as long as the application runs."""
-    with settings(frame.sparkSession, _FREE_SHUFFLES):
+    with settings(frame.sparkSession, _STEP_SETTINGS):
         return scratch.materialize(frame)
