@@ -15,25 +15,25 @@ from sirenlake.llm.runtime import Store, keep, workspace
 from sirenlake.llm.tables import DOCUMENTS, read_table
 
 _PLACE = [*KEY, "number"]
-_CLASS_WIDTH = 16
+# Segments grow in steps of this many characters, so lines of similar length are cut alike.
+_SIZE_STEP = 4
 
 
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _lookups(line: Column, length: Column, length_class: Column, edits: int, shortest: int):
-    """The keys under which a near copy from that class may be indexed.
+def _lookups(line: Column, length: Column, size: Column, edits: int) -> Column:
+    """The keys under which a near copy with segments of that ``size`` may be indexed.
 
-    The first ``edits + 1`` are the line's own segments, if it is of that class. Some untouched
+    The first ``edits + 1`` are the line's own segments, if they have that size. Some untouched
     segment has no more edits on either side than segments, so it is sought from the nearer end.
     """
-    size = F.floor((shortest + length_class * _CLASS_WIDTH) / (edits + 1)).cast("int")
 
     def key(segment: int, shift: int) -> Column:
         from_start = 2 * segment <= edits
         start = segment * size if from_start else length - (edits + 1 - segment) * size
-        return F.xxhash64(length_class, F.lit(segment), F.substring(line, start + shift + 1, size))
+        return F.xxhash64(F.lit(segment), F.substring(line, start + (shift + 1), size))
 
     reaches = {segment: min(segment, edits - segment) for segment in range(edits + 1)}
     shifted = [
@@ -49,17 +49,15 @@ def _hashed_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     """Each line that is not blank: its place, a 128-bit digest, and the keys to look up."""
     line, length = F.col("line"), F.col("length")
 
-    def class_of(size: Column) -> Column:
-        return F.floor((F.greatest(size, F.lit(shortest)) - shortest) / _CLASS_WIDTH)
+    def segment_size(of_length: Column) -> Column:
+        most = F.floor(F.greatest(of_length, F.lit(shortest)) / (edits + 1)).cast("int")
+        return most - (most - shortest // (edits + 1)) % _SIZE_STEP
 
-    own, steps = class_of(length), -(-edits // _CLASS_WIDTH)
-    keys = [
-        F.when(
-            (own + step).between(class_of(length - edits), class_of(length + edits)),
-            _lookups(line, length, own + step, edits, shortest),
-        ).otherwise(F.array())
-        for step in sorted(range(-steps, steps + 1), key=abs)
-    ]
+    own = segment_size(length)
+    near = F.sequence(segment_size(length - edits), segment_size(length + edits), F.lit(_SIZE_STEP))
+    sizes = F.array_prepend(F.array_remove(near, own), own)
+    # Spelled out for every size, the keys would make a method too long for the JVM to compile.
+    keys = F.flatten(F.transform(sizes, lambda size: _lookups(line, length, size, edits)))
     return (
         docs.select(*named(document_key()), "text")
         .select(*KEY, F.posexplode(_lines("text")).alias("number", "line"))
@@ -69,7 +67,7 @@ def _hashed_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
             *_PLACE,
             F.xxhash64(line).alias("high"),
             F.xxhash64(length, line).alias("low"),
-            F.when(length >= shortest, F.concat(*keys)).alias("keys"),
+            F.when(length >= shortest, keys).alias("keys"),
         )
     )
 
