@@ -149,7 +149,8 @@ class KeyedTable:
             "is_revision": section.isin(*revised),
             _PARTITION: section + batch_id * _SECTIONS,
         }
-        return rows.withColumns(marks)
+        # Otherwise every task would write a small file for every section.
+        return rows.withColumns(marks).hint("rebalance", _PARTITION)
 
     def _fold_crowded_sections(self) -> None:
         crowded = {section for section, n in self._partition_counts().items() if n >= FOLD_AFTER}
