@@ -84,31 +84,29 @@ def _exact_copies(hashed: DataFrame, store: Store) -> DataFrame:
 
 
 def _shared_segments(distinct: DataFrame, edits: int, bucket_size: int, store: Store) -> DataFrame:
-    """The lines that are ``indexed`` under a key, or look it up, and meet another line there."""
+    """The lines that are ``indexed`` under a key, or look it up, and meet another line there.
+
+    There are a dozen keys per line, so they travel with its ``serial`` number and not its place.
+    """
     index = (
-        distinct.select(*_PLACE, F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
+        distinct.select("serial", F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
         .groupBy("key")
-        .agg(F.count("*").alias("size"), F.struct(*map(F.min, _PLACE)).alias("least"))
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     )
-    own, crowded = F.col("slot") <= edits, F.col("size") > 1
-    least = F.col("least").cast("struct<id: long, variant: int, number: int>")
-    meetings = store(
-        distinct.select(*_PLACE, F.posexplode("keys").alias("slot", "key"))
-        .join(index, "key")
-        .where(crowded | ~own)
-        .withColumn("least", least)
+    lookups = distinct.select("serial", F.posexplode("keys").alias("slot", "key")).select(
+        "key", "serial", (F.col("slot") <= edits).alias("own")
     )
+    own, crowded = F.col("own"), F.col("size") > 1
 
-    def role(place: Column, indexed: bool) -> Column:
-        return place.withField("indexed", F.lit(indexed))
+    def role(serial: str, indexed: bool) -> Column:
+        return F.struct(F.col(serial).alias("serial"), F.lit(indexed).alias("indexed"))
 
-    # The only line under a key is described by the least values, and has no meeting of its own.
-    roles = F.array(
-        F.when(F.col("least.id") <= F.col("id"), role(F.struct(*_PLACE), False)),
-        F.when(own, role(F.struct(*_PLACE), True)).when(~crowded, role(F.col("least"), True)),
-    )
+    # The only line under a key has no meeting of its own, so those that find it name it.
+    found = F.when(own, role("serial", True)).when(~crowded, role("first", True))
+    roles = F.inline(F.array_compact(F.array(role("serial", False), found)))
     parts = F.ceil(F.col("size") / bucket_size).alias("parts")
-    return meetings.select("key", parts, F.inline(F.array_compact(roles)))
+    meetings = lookups.join(index, "key").where(crowded | ~own).select("key", parts, roles)
+    return store(meetings).join(distinct.drop("keys"), "serial")
 
 
 def _with_lines(docs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -158,12 +156,15 @@ def _near_copies(lines: DataFrame, edits: int) -> DataFrame:
 
 
 def _repeated_lines(docs: DataFrame, edits: int, shortest: int, bucket_size: int) -> DataFrame:
+    serial = F.monotonically_increasing_id()
     with workspace(docs.sparkSession) as store:
-        with workspace(docs.sparkSession) as store_briefly:
-            hashed = store_briefly(_hashed_lines(docs, edits, shortest))
-            copies = store(_exact_copies(hashed, store_briefly))
-            distinct = store_briefly(hashed.select(*_PLACE, "keys").join(copies, _PLACE, "anti"))
-            shared = _shared_segments(distinct, edits, bucket_size, store)
+        with workspace(docs.sparkSession) as store_keys:
+            with workspace(docs.sparkSession) as store_hashes:
+                hashed = store_hashes(_hashed_lines(docs, edits, shortest))
+                copies = store(_exact_copies(hashed, store_hashes))
+                distinct = hashed.select(*_PLACE, "keys").join(copies, _PLACE, "anti")
+                distinct = store_keys(distinct.withColumn("serial", serial))
+            shared = store(_shared_segments(distinct, edits, bucket_size, store_keys))
         repeated = copies.union(_near_copies(store(_with_lines(docs, shared)), edits))
         numbers = F.sort_array(F.collect_set("number")).alias("numbers")
         return keep(repeated.groupBy(*KEY).agg(numbers))
