@@ -34,6 +34,14 @@ def other_columns(rows: DataFrame, *excluded: str) -> Column:
     return F.struct(*(f"`{name}`" for name in names)).alias("others")
 
 
+def unbounded(findings: DataFrame) -> DataFrame:
+    """Mark findings about documents, so that joining them to the corpus never broadcasts them.
+
+    They grow with the corpus, and take many times the stored size that the planner would go by.
+    """
+    return findings.hint("merge")
+
+
 def attach(
     rows: DataFrame,
     findings: DataFrame,
@@ -51,7 +59,8 @@ def attach(
         name += "_"
     own = {f"{name}_{key}": value for key, value in keys.items()}
     matches = [F.col(f"{name}_{key}") == F.col(name)[key] for key in keys]
-    joined = rows.withColumns(own).join(findings.select(F.struct("*").alias(name)), matches, "left")
+    packed = unbounded(findings.select(F.struct("*").alias(name)))
+    joined = rows.withColumns(own).join(packed, matches, "left")
     return joined.withColumns(derive(F.col(name))).drop(name, *own)
 
 

@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm.edit_distance import MAX_EDITS, may_be_within, pair_parity, within_edits
-from sirenlake.llm.frames import KEY, attach, document_key, every_part, let, named, part_of
+from sirenlake.llm.frames import (
+    KEY,
+    attach,
+    document_key,
+    every_part,
+    let,
+    named,
+    part_of,
+    unbounded,
+)
 from sirenlake.llm.runtime import Store, keep, workspace
 from sirenlake.llm.tables import DOCUMENTS, read_table
 
@@ -123,7 +132,7 @@ def _with_lines(docs: DataFrame, shared: DataFrame) -> DataFrame:
     )
     return (
         docs.select(*named(document_key()), "text")
-        .join(wanted, KEY)
+        .join(unbounded(wanted), KEY)
         .select(*KEY, F.inline(fetched))
         .select(
             F.struct(*_PLACE).alias("place"),
@@ -162,7 +171,7 @@ def _repeated_lines(docs: DataFrame, edits: int, shortest: int, bucket_size: int
             with workspace(docs.sparkSession) as store_hashes:
                 hashed = store_hashes(_hashed_lines(docs, edits, shortest))
                 copies = store(_exact_copies(hashed, store_hashes))
-                distinct = hashed.select(*_PLACE, "keys").join(copies, _PLACE, "anti")
+                distinct = hashed.select(*_PLACE, "keys").join(unbounded(copies), _PLACE, "anti")
                 distinct = store_keys(distinct.withColumn("serial", serial))
             shared = store(_shared_segments(distinct, edits, bucket_size, store_keys))
         repeated = copies.union(_near_copies(store(_with_lines(docs, shared)), edits))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm import arrays
 from sirenlake.llm.clusters import components, smallest_linked
-from sirenlake.llm.frames import text_bytes
+from sirenlake.llm.frames import text_bytes, unbounded
 from sirenlake.llm.hamming import TILE, HammingJoin, Layout, sides
 from sirenlake.llm.runtime import Batches, Store, keep, map_batches, map_groups, workspace
 from sirenlake.llm.tables import DOCUMENTS, read_table
@@ -126,9 +126,8 @@ def _group_texts(
     docs: DataFrame, join: HammingJoin, width: int, threshold: Fraction, store: Store
 ) -> DataFrame:
     """Link within blocks first; then only pairs that are still apart need to be confirmed."""
-    texts = store(
-        docs.toDF("id", "text").join(join.members.select("id"), "id", "semi").dropDuplicates()
-    )
+    seated = unbounded(join.members.select("id"))
+    texts = store(docs.toDF("id", "text").join(seated, "id", "semi").distinct())
 
     def links(tiles: DataFrame) -> DataFrame:
         confirm = functools.partial(_confirm, width=width, threshold=threshold)
@@ -196,7 +195,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     same = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(F.lit(0))
     return (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(dropped, "doc_id", "anti")
+        .join(unbounded(dropped), "doc_id", "anti")
         .withColumn("copy", F.row_number().over(same))
         .where("copy = 1")
         .select("row.*")

@@ -23,7 +23,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.llm import arrays
-from sirenlake.llm.frames import KEY, attach, document_key, let, named, part_of, text_bytes
+from sirenlake.llm.frames import (
+    KEY,
+    attach,
+    document_key,
+    let,
+    named,
+    part_of,
+    text_bytes,
+    unbounded,
+)
 from sirenlake.llm.runtime import Batches, Store, keep, map_batches, workspace
 from sirenlake.llm.suffix_sort import BASE, Suffixes
 from sirenlake.llm.tables import DOCUMENTS, read_table
@@ -235,8 +244,9 @@ def _match(
     pieces: DataFrame, length: int, anchor: int, bucket_size: int, store: Store
 ) -> DataFrame:
     pieces = pieces.withColumn("piece", F.xxhash64(*KEY, "start"))
+    repeated = _repeated_anchors(pieces, length, anchor, bucket_size, store)
     segments = map_batches(
-        pieces.join(_repeated_anchors(pieces, length, anchor, bucket_size, store), "piece"),
+        pieces.join(unbounded(repeated), "piece"),
         functools.partial(_cut_segments, length=length, anchor=anchor),
         "id long, variant int, start long, key long, parts long, lead long, echo long, data binary",
     )
