@@ -101,7 +101,7 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
 
 
 def _discounted(counts: DataFrame, store: Store) -> DataFrame:
-    """Each n-gram's ``own`` share of its context, and the ``backoff`` share left to lower orders."""
+    """Each n-gram's ``own`` share of its context, and the ``backoff`` left to lower orders."""
     having = {k: F.count_if(F.col("count") == k) for k in (1, 2, 3, 4)}
     ratio = F.try_divide(having[1], having[1] + 2 * having[2])
 
@@ -127,7 +127,9 @@ def _weights(shares: DataFrame, order: int) -> DataFrame:
     """Per n-gram, the log of its gain over backing off plus the log of its backoff as a context."""
     levels = [shares.where("n = 1").withColumn("lower", F.lit(1 / _SYMBOLS))]
     for n in range(2, order + 1):
-        below = levels[-1].selectExpr("language", "gram AS suffix", "own + backoff * lower AS lower")
+        below = levels[-1].selectExpr(
+            "language", "gram AS suffix", "own + backoff * lower AS lower"
+        )
         level = shares.where(F.col("n") == n).withColumn("suffix", _suffix(n - 1))
         levels.append(level.join(below, ["language", "suffix"]).drop("suffix"))
     gains = functools.reduce(DataFrame.unionByName, levels).selectExpr(
@@ -139,7 +141,10 @@ def _weights(shares: DataFrame, order: int) -> DataFrame:
     return (
         gains.unionByName(backoffs)
         .groupBy("language", "n", "gram")
-        .agg(F.max("seen").alias("seen"), F.rint(F.sum("weight") / _UNIT).cast("int").alias("weight"))
+        .agg(
+            F.max("seen").alias("seen"),
+            F.rint(F.sum("weight") / _UNIT).cast("int").alias("weight"),
+        )
     )
 
 
@@ -164,7 +169,7 @@ def _look_up(keys: np.ndarray, head: tuple[np.ndarray, np.ndarray]) -> tuple[np.
 
 
 def _count_words(texts: pa.Array) -> np.ndarray:
-    """Runs of letters and digits. From U+0E00 on few scripts use spaces, so each character is one."""
+    """Runs of letters and digits. From U+0E00 on, where spaces are rare, each character is one."""
     data, offsets = arrays.flat_bytes(texts)
     inside = (data >= 0x80) | ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
     begins = arrays.changes(inside) | (data > 0xE0)
