@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm import arrays
+from sirenlake.llm.character_rules import CharacterRules
 from sirenlake.llm.frames import other_columns, text_bytes
 from sirenlake.llm.runtime import Batches, map_batches
 from sirenlake.llm.tables import DOCUMENTS, read_table
@@ -38,19 +39,27 @@ def _compiled(model: PieceModel) -> WordCache:
     )
 
 
+def _normalised(given: pa.Array, model: PieceModel, rules: CharacterRules | None) -> pa.Array:
+    """The steps of the normaliser that apply to whole texts: its rules, and those at either end."""
+    given = given.cast(pa.large_binary())
+    texts = (rules.rewrite(given) if rules else given).view(pa.large_string())
+    if model.squeezes_spaces:
+        texts = pc.ascii_trim(texts, " ")
+    if not model.adds_prefix:
+        return texts
+    # Where spaces stay, so does the prefix of a text that the rules have emptied.
+    is_empty = pc.equal(pc.binary_length(texts if model.squeezes_spaces else given), 0)
+    return pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
+
+
 def _encoded(batches: Batches, model: PieceModel) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Slices with their ids. The normaliser's first and last arcs apply to texts, not to words."""
+    """Slices with their ids."""
+    rules = CharacterRules(model.character_rules) if model.character_rules else None
     for batch in arrays.slices(batches, "text", SLICE_BYTES):
-        texts = batch["text"].cast(pa.large_binary()).view(pa.large_string())
-        if model.squeezes_spaces:
-            texts = pc.ascii_trim(texts, " ")
-        if model.adds_prefix:
-            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
-        ids = _compiled(model).encode(texts)
+        ids = _compiled(model).encode(_normalised(batch["text"], model, rules))
         if not model.byte_ids:
             ids = _merge_unknown(ids, model.unknown_id)
-        yield batch, pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        yield batch, pa.ListArray.from_arrays(ids.offsets, ids.values, mask=batch["text"].is_null())
 
 
 def _merge_unknown(ids: pa.ListArray, unknown: int) -> pa.ListArray:
@@ -101,8 +110,9 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     """Replace ``text`` with its ``ids``, which are those that the SentencePiece library gives.
 
     ``verify`` also decodes them and adds ``round_trip``, whether that gives the text back. It
-    does not for U+2581, which stands for a space. A null text has null ids and an empty one none.
-    Every row is returned, and the new columns take the place of any with their names.
+    does not for U+2581, which stands for a space, nor where the normaliser changes the text. A null
+    text has null ids and an empty one none. Every row is returned, and the new columns take the
+    place of any with their names.
     """
 
     def kernel(batches: Batches) -> Iterator[list]:

@@ -4,6 +4,7 @@ Three machines are composed, lazily. The *normaliser* rewrites spaces. The *lexi
 of a trie of the pieces, with byte-fallback arcs for characters that are no piece. The *grammar*
 weighs each piece after the one before it. In the tropical semiring weights add along a path and the
 least total wins, so a text's encoding is the shortest path through its composition with all three.
+The normaliser's character rules leave a text only one path, so they are applied to it beforehand.
 
 For a unigram model a piece weighs minus its score. A BPE model's scores are merge ranks, whose sum
 means nothing. But a sequence is BPE's output exactly if every two neighbours in it are BPE's output
@@ -34,7 +35,8 @@ class PieceModel:
     """What encoding and decoding need of a SentencePiece model.
 
     ``ids`` and ``scores`` cover the ordinary pieces. ``surfaces`` has the decoded bytes of every
-    id, and ``byte_ids`` the id of each byte, if the model has byte fallback.
+    id, and ``byte_ids`` the id of each byte, if the model has byte fallback. ``character_rules`` is
+    in the stored form, and empty if there are none.
     """
 
     digest: bytes
@@ -46,6 +48,7 @@ class PieceModel:
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    character_rules: bytes
 
     def __hash__(self) -> int:
         return hash(self.digest)
@@ -59,7 +62,7 @@ class PieceModel:
         ids = {p.piece: number for number, p in enumerate(pieces) if p.type == _Kind.NORMAL}
         unsupported = {
             "its kind": training.model_type not in (training.BPE, training.UNIGRAM),
-            "character rewriting rules": bool(normaliser.precompiled_charsmap),
+            "rules for decoded text": bool(model.denormalizer_spec.precompiled_charsmap),
             "unescaped spaces": not normaliser.escape_whitespaces,
             "trailing space marks": training.treat_whitespace_as_suffix,
             "pieces that span words": any(SPACE in piece.lstrip(SPACE) for piece in ids),
@@ -87,6 +90,7 @@ class PieceModel:
             is_bpe=training.model_type == training.BPE,
             adds_prefix=normaliser.add_dummy_prefix,
             squeezes_spaces=normaliser.remove_extra_whitespaces,
+            character_rules=normaliser.precompiled_charsmap,
         )
 
 

@@ -2,17 +2,22 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from sirenlake.llm import sentence_pieces
+from sirenlake.llm.character_rules import CharacterRules
 from sirenlake.llm.tables import DOCUMENTS, read_table
 from sirenlake.llm.transducer import PieceModel
 from sirenlake.llm.word_cache import read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, assert_extra_columns_survive, documents, prose, table
 from tests.support import rows
 
+# Characters that normalisers compose, expand, fold, turn into spaces or delete.
+REWRITTEN = "Aeｶﬁ½Ａ™ﷺ\u0301\u0323\u0344\uff9e\u1100\u1161\u11a8\u00a8\u00a0\u3000\t\x01\x00"
+
 
 def as_given(model):
     pass
@@ -33,13 +38,52 @@ def unigram_without_bytes(model):
         piece.score = -draw.randrange(2**13, 2**17) / 2**13
 
 
+def stored_rules(name):
+    content = sentencepiece.SentencePieceNormalizer(rule_name=name).serialized_model_proto()
+    return model_format.ModelProto.FromString(content).normalizer_spec.precompiled_charsmap
+
+
+def with_character_rules(model):
+    model.normalizer_spec.precompiled_charsmap = stored_rules("nmt_nfkc")
+
+
+def unigram_with_character_rules(model):
+    unigram_without_bytes(model)
+    with_character_rules(model)
+
+
 def variant(change):
     model = model_format.ModelProto.FromString(read_tokenizer(sentence_pieces.MODEL_FILE))
     change(model)
     return model.SerializeToString()
 
 
-@pytest.mark.parametrize("change", [as_given, without_prefix, unigram_without_bytes])
+@pytest.mark.parametrize("name", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_character_rules_rewrite_every_character_as_the_library_does(name):
+    def with_rules_alone(model):
+        normaliser = model.normalizer_spec
+        normaliser.precompiled_charsmap = stored_rules(name)
+        normaliser.add_dummy_prefix = normaliser.escape_whitespaces = False
+
+    library = sentencepiece.SentencePieceProcessor(model_proto=variant(with_rules_alone))
+    rules, draw = CharacterRules(stored_rules(name)), random.Random(2)
+    texts = [chr(code) for code in range(0x30000) if not 0xD800 <= code < 0xE000]
+    texts += ["".join(draw.choices(REWRITTEN, k=draw.randrange(8))) for _ in range(5000)]
+    for some in (texts, ["e", "\u0301", ""], ["\x01"], [""], []):
+        rewritten = rules.rewrite(pa.array(some, pa.large_binary())).view(pa.large_string())
+        assert rewritten.to_pylist() == [library.normalize(text) for text in some]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        as_given,
+        without_prefix,
+        unigram_without_bytes,
+        with_character_rules,
+        unigram_with_character_rules,
+    ],
+)
 def test_ids_and_decoded_texts_are_those_of_the_library(spark, change):
     content, draw = variant(change), random.Random(0)
     library = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -47,6 +91,7 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, change):
     pieces = [piece.replace("▁", " ") for piece in model.ids]
     bits = [" ", "  ", " " * 19, "\n", "a", "aa", "=", "==", "é", "🦩", "𠜎", "the", "in", "g"]
     texts = ["".join(draw.choices(some, k=12)) for some in (pieces, bits) for _ in range(600)]
+    texts += ["".join(draw.choices(f"{REWRITTEN} ", k=draw.randint(1, 8))) for _ in range(600)]
     texts += ODD_TEXTS[1:]
     if model.is_bpe:
         texts += [prose(draw, 20_000, "bb"), prose(draw, 5000).replace(" ", ""), "a▁b ▁ ▁▁"]
@@ -83,6 +128,17 @@ def test_null_empty_and_unrecoverable_texts(spark):
     assert rows(sentence_pieces.encode(documents(spark, ["a"]).select("text"), model)) == [([264],)]
 
 
+def test_character_rules_leave_null_alone_and_end_the_round_trip(spark):
+    model = PieceModel.parse(variant(with_character_rules))
+    encoded = sentence_pieces.encode(documents(spark, [None, "", "a", "ａ"]), model, verify=True)
+    assert sorted(rows(encoded, "doc_id", "ids", "round_trip")) == [
+        (0, None, True),
+        (1, [], True),
+        (2, [264], True),
+        (3, [264], False),
+    ]
+
+
 def test_a_model_with_pieces_across_words_is_refused():
     with pytest.raises(ValueError, match="span words"):
         PieceModel.parse(variant(lambda model: model.pieces.add(piece="of▁the")))
