@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one
 but the last return the columns that they were given.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,24 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     return docs.select("doc_id", "text", *needed, F.struct("*").alias("row"))
 
 
-def _rewritten(cleaned: DataFrame) -> DataFrame:
-    """The rows with their new text and length, without those that had words and have none left."""
-    text, row = F.col("text"), F.col("row")
-    untouched = text.eqNullSafe(row["text"])
-    changed = row.withField("text", text)
-    if counted := dict(cleaned.select("row.*").dtypes).get("n_chars"):
-        changed = changed.withField("n_chars", F.length(text).cast(counted))
+def _rewritten(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], removals: str) -> DataFrame:
+    """The rows with the text and length that ``cut`` leaves, without those that it left no word.
+
+    ``removals`` names the array in which ``cut`` lists what it took from a text.
+    """
+    text, row, touched = F.col("text"), F.col("row"), F.col("touched")
+    # The row travels without its text, which would otherwise be shuffled and sorted twice.
+    cleaned = cut(_wrapped(docs).withColumn("row", row.withField("text", F.lit(""))))
+    restored = row.withField("text", text)
+    if counted := dict(docs.dtypes).get("n_chars"):
+        length = F.when(touched, F.length(text).cast(counted)).otherwise(row["n_chars"])
+        restored = restored.withField("n_chars", length)
+    # Behind a generator, the text is cut once instead of once for each use.
+    outcome = F.struct(text, row, (F.size(removals) > 0).alias("touched"))
     return (
-        cleaned.select(F.inline(F.array(F.struct("text", "row"))))
-        .where(untouched | text.rlike(r"\S"))
-        .select(F.when(untouched, row).otherwise(changed).alias("row"))
+        cleaned.select(F.inline(F.array(outcome)))
+        .where(~touched | text.rlike(r"\S"))
+        .select(restored.alias("row"))
         .select("row.*")
     )
 
@@ -39,7 +48,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of equal or nearly equal lines, and drop documents that this empties."""
-    return _rewritten(lines.remove_repeated_lines(_wrapped(docs)))
+    return _rewritten(docs, lines.remove_repeated_lines, "removed_lines")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all passages of 200 bytes that occur twice, and drop documents that this empties."""
-    return _rewritten(passages.remove_repeats(_wrapped(docs)))
+    return _rewritten(docs, passages.remove_repeats, "spans")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
