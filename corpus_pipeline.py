@@ -5,6 +5,7 @@ but the last return the columns that they were given.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,10 +77,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, each reading the Parquet of the one before."""
+    """Apply the stages to a folder's documents, each reading the Parquet of the one before.
+
+    That Parquet is removed once the next is written, so the corpus is stored at most twice.
+    """
     *cleaning, (_, last) = STAGES
     docs = read_table(spark, sf_dir, DOCUMENTS)
-    with workspace(spark) as store:
+    with ExitStack() as stored:
         for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
+            with stored.pop_all():
+                store = stored.enter_context(workspace(spark))
+                docs = store(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
