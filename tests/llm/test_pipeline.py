@@ -9,6 +9,7 @@ import corpus_pipeline
 from sirenlake.llm.runtime import keep
 from sirenlake.llm.tables import DOCUMENTS
 from sirenlake.sources.tables import table_path
+from sirenlake.storage import files
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extra_columns_survive,
@@ -76,3 +77,29 @@ def test_a_whole_run_packs_clean_documents_and_copes_with_none(spark, tmp_path,
     docs.write.parquet(table_path(str(tmp_path), DOCUMENTS))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(rows(packed, "doc_id", "piece")) == [(id, 0) for id in range(count)]
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "suffix_array_dedup"])
+def test_only_a_rewritten_document_is_measured_anew(spark, name):
+    draw = random.Random(2)
+    own, shared = [prose(draw, 60) for _ in range(3)], prose(draw, 60)
+    docs = documents(spark, [own[0], f"{own[1]}\n{shared}", f"{own[2]}\n{shared}", " ", None])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs.withColumn("n_chars", F.lit(-1)), "")
+    found = {id: (text, length) for id, text, length in rows(result, "doc_id", "text", "n_chars")}
+    assert [found[id] for id in (0, 3, 4)] == [(own[0], -1), (" ", -1), (None, -1)]
+    assert shared not in found[2][0] and found[2][1] == len(found[2][0])
+
+
+def test_a_stored_stage_is_removed_once_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def look_back(spark, docs, data_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([n for n, path in enumerate(inputs) if files.exists(spark, path)])
+        return docs
+
+    documents(spark, ["one text"]).write.parquet(table_path(str(tmp_path), DOCUMENTS))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("look_back", look_back)] * 4)
+    assert rows(corpus_pipeline.run(spark, str(tmp_path)), "text") == [("one text",)]
+    assert present == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [files.exists(spark, path) for path in inputs] == [True, False, False, False]
