@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["id", "variant"]
+KEY_SCHEMA = "id long, variant long"
 
 _LAST_ID = 2**63 - 1
 
@@ -14,7 +15,7 @@ def document_key() -> dict[str, Column]:
     """What tells documents apart even where ``doc_id`` is null or repeated. Null sorts last."""
     return {
         "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)),
-        "variant": F.hash("text"),
+        "variant": F.xxhash64("text"),
     }
 
 

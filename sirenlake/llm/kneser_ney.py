@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.llm import arrays
-from sirenlake.llm.frames import KEY, document_key, named, text_bytes
+from sirenlake.llm.frames import KEY, KEY_SCHEMA, document_key, named, text_bytes
 from sirenlake.llm.runtime import Batches, Store, keep, map_batches, workspace
 
 MAX_ORDER = 5
@@ -243,7 +243,7 @@ class NgramModel:
             functools.partial(
                 _score, order=self.order, head=self.head, has_tail=self.tail is not None
             ),
-            "id long, variant int, language long, symbols int, words long, total long,"
+            f"{KEY_SCHEMA}, language long, symbols int, words long, total long,"
             "rare array<struct<key: long, count: long>>",
         )
         identity, total = [*KEY, "language"], F.col("total")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sirenlake.llm import arrays
 from sirenlake.llm.frames import (
     KEY,
+    KEY_SCHEMA,
     attach,
     document_key,
     let,
@@ -248,7 +249,7 @@ def _match(
     segments = map_batches(
         pieces.join(unbounded(repeated), "piece"),
         functools.partial(_cut_segments, length=length, anchor=anchor),
-        "id long, variant int, start long, key long, parts long, lead long, echo long, data binary",
+        f"{KEY_SCHEMA}, start long, key long, parts long, lead long, echo long, data binary",
     )
     bucket = F.xxhash64("key", part_of(F.col("parts"), *KEY, "start"))
     return store(
@@ -258,7 +259,7 @@ def _match(
             .repartition("bucket")
             .sortWithinPartitions("bucket"),
             functools.partial(_match_segments, length=length),
-            "id long, variant int, start long, end long, data binary",
+            f"{KEY_SCHEMA}, start long, end long, data binary",
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm import arrays, kneser_ney
-from sirenlake.llm.frames import KEY, attach, document_key, named, text_bytes
+from sirenlake.llm.frames import KEY, KEY_SCHEMA, attach, document_key, named, text_bytes
 from sirenlake.llm.runtime import Batches, keep, map_batches, workspace
 from sirenlake.llm.tables import DOCUMENTS, read_table
 
@@ -95,7 +95,7 @@ def _measure(batches: Batches) -> Iterator[list]:
 
 
 def _measurements(docs: DataFrame, rules: Rules) -> DataFrame:
-    schema = "id long, variant int, " + ", ".join(f"{name} long" for name in (*COUNTS, "family"))
+    schema = ", ".join([KEY_SCHEMA, *(f"{name} long" for name in (*COUNTS, "family"))])
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     measured = map_batches(docs.select(*named(document_key()), text_bytes()), _measure, schema)
