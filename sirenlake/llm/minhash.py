@@ -148,8 +148,9 @@ def near_duplicates(
 
     Words are separated by ASCII white space and compared with A to Z lower-cased. A text of fewer
     than ``width`` words is one shingle. A null text or one without words links with nothing. So
-    does a row without ``doc_id``, which is kept with a null component. Links join ids, so a
-    repeated id has the links of all its texts. Other columns are ignored.
+    does a row without ``doc_id``, which is kept with a null component. Equal texts go by the
+    smallest of their ids, and different texts that go by one id share their links. Other columns
+    are ignored.
     """
     if not 0.5 <= threshold <= 1:
         raise ValueError("threshold must be from 0.5 to 1")
@@ -191,11 +192,13 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     Of rows with the same ``doc_id`` and text, one stays.
     """
     verdicts = near_duplicates(docs, threshold, width).groupBy("doc_id").agg(F.bool_or("kept"))
-    dropped = verdicts.toDF("doc_id", "kept").where("NOT kept")
-    same = Window.partitionBy("doc_id", F.xxhash64("row.text")).orderBy(F.lit(0))
+    dropped = verdicts.toDF("dropped_id", "kept").where("NOT kept")
+    # Rows without an id are routed by their text, so that they do not all meet in one task.
+    route = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    same = Window.partitionBy("route", "doc_id", F.xxhash64("row.text")).orderBy(F.lit(0))
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(unbounded(dropped), "doc_id", "anti")
+        docs.select(route.alias("route"), "doc_id", F.struct("*").alias("row"))
+        .join(unbounded(dropped), F.expr("route = dropped_id AND doc_id IS NOT NULL"), "anti")
         .withColumn("copy", F.row_number().over(same))
         .where("copy = 1")
         .select("row.*")

@@ -83,6 +83,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_extra_columns_survive(result)
 
 
+def test_texts_share_their_links_only_if_they_go_by_the_same_id(spark):
+    given = [(1, "a"), (2, "b"), (3, "a"), (3, "b"), (4, "A"), (4, "c")]
+    result = minhash.near_duplicates(table(spark, given, "doc_id long, text string"))
+    expected = [(1, 1), (2, 2), (3, 1), (3, 2), (4, 1), (4, 1)]
+    assert sorted(rows(result, "doc_id", "component_id")) == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert minhash.near_duplicates(documents(spark, [])).isEmpty()
 
