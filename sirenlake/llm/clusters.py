@@ -28,7 +28,8 @@ def components(links: DataFrame, store: Store) -> DataFrame:
 
     ``links`` has two id columns. Every pass hooks all smaller neighbours of a node to the smallest
     and skips one step ahead, until only stars are left; after Kiveris et al., "Connected
-    components in MapReduce and beyond" (2014). No node's neighbours are ever gathered.
+    components in MapReduce and beyond" (2014). No node's neighbours are ever gathered, and the
+    links of a large group, which all ask for one node, are split over tasks.
     """
     a, b = F.col("a"), F.col("b")
     edges = store(
@@ -37,7 +38,7 @@ def components(links: DataFrame, store: Store) -> DataFrame:
         .select(F.greatest(a, b).alias("id"), F.least(a, b).alias("component"))
     )
     while True:
-        lowest = edges.groupBy("id").agg(F.min("component").alias("low"))
+        lowest = store(edges.groupBy("id").agg(F.min("component").alias("low")))
         is_lowest = F.col("component") == F.col("low")
         hooked = store(
             edges.join(lowest, "id")

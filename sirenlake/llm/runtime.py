@@ -61,7 +61,8 @@ def map_groups(
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function that stores a frame in the shared folder until the ``with`` block ends.
 
-    A stored step survives the loss of any executor, and the planner knows its true size.
+    A stored step survives the loss of any executor, and the planner knows its true size. Spark
+    also splits the hot keys of a join with it, which it cannot do straight after an aggregate.
     """
     numbers = itertools.count()
     with files.temporary_folder(spark, scratch.shared_folder(spark), "sirenlake-steps") as folder:
