@@ -97,7 +97,7 @@ def _shared_segments(distinct: DataFrame, edits: int, bucket_size: int, store: S
 
     There are a dozen keys per line, so they travel with its ``serial`` number and not its place.
     """
-    index = (
+    index = store(
         distinct.select("serial", F.explode(F.slice("keys", 1, edits + 1)).alias("key"))
         .groupBy("key")
         .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
