@@ -1,9 +1,9 @@
 """Pulling from an HTTP service that returns JSON records page by page.
 
 Pages are fetched on the executors, in waves. Each wave is stored before the next is planned, so a
-lost task repeats only a few requests, and a pull ends with the wave that meets its first empty or
-unanswered page. Nobody has to know the number of records beforehand. Every attempt becomes one row,
-failed ones included; which of them count is decided afterwards by :mod:`sirenlake.sources.pulls`.
+lost task repeats only its share of one wave, and a pull ends with the wave that meets its first
+empty or unanswered page. Nobody has to know the number of records beforehand. Every attempt becomes
+one row, failed ones included; :mod:`sirenlake.sources.pulls` decides afterwards which ones count.
 """
 
 import http.client
@@ -13,13 +13,13 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Generator, Iterator, Mapping
+from collections.abc import Generator, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructType
@@ -34,8 +34,14 @@ Reply = tuple[int | None, str | None]
 # A response with the number of its records, which is null unless it is good.
 COUNTED_RESPONSE_SCHEMA = StructType(list(RESPONSE_SCHEMA)).add("records", IntegerType())
 
-# Waves start with one page per pull and connection, and double until they have this many.
-_MOST_PAGES_PER_CONNECTION = 32
+# Waves start with one page per pull and connection, and double until they have both so many pages
+# and so many records. Each wave costs a few Spark jobs, however small its pages are.
+_FULL_WAVE_PAGES = 32
+_FULL_WAVE_RECORDS = 1_600_000
+
+# Responses are handed to Spark once either is reached. A full page alone is tens of megabytes.
+_BATCH_RESPONSES = 1000
+_BATCH_CHARACTERS = 4 * 2**20
 
 
 class Request(NamedTuple):
@@ -47,6 +53,32 @@ class Request(NamedTuple):
     attempt: int
 
 
+class Response(NamedTuple):
+    """A row of ``COUNTED_RESPONSE_SCHEMA``."""
+
+    request_id: int | None
+    pull_id: int
+    page_offset: int
+    page_limit: int
+    attempt: int
+    requested_at: datetime
+    http_status: int | None
+    body: str | None
+    records: int | None
+
+
+def _in_batches(responses: Iterable[Response]) -> Iterator[list[Response]]:
+    batch, characters = [], 0
+    for response in responses:
+        batch.append(response)
+        characters += len(response.body or "")
+        if len(batch) >= _BATCH_RESPONSES or characters >= _BATCH_CHARACTERS:
+            yield batch
+            batch, characters = [], 0
+    if batch:
+        yield batch
+
+
 def _object_count(status: int | None, body: str | None) -> int | None:
     """The number of records in a good response, else None."""
 
@@ -93,7 +125,7 @@ class PagedService:
         stored = spark.read.schema(COUNTED_RESPONSE_SCHEMA).option("recursiveFileLookup", True)
         following = F.max("page_offset") + F.col("page_limit")
         for wave in itertools.count():
-            pages = self.connections * min(2**wave, _MOST_PAGES_PER_CONNECTION)
+            pages = self._pages_per_pull(wave)
             self._wave(starts, pages).write.parquet(f"{folder}/{wave}")
             starts, unfinished = scratch.counting(
                 stored.parquet(f"{folder}/{wave}")
@@ -106,10 +138,15 @@ class PagedService:
             if not unfinished.get["rows"]:
                 return stored.parquet(folder)
 
-    def _wave(self, starts: DataFrame, pages: int) -> DataFrame:
+    def _pages_per_pull(self, wave: int) -> Column:
+        by_records = F.floor(_FULL_WAVE_RECORDS / F.greatest("page_limit", F.lit(1)))
+        doubled = F.lit(min(2**wave, _FULL_WAVE_RECORDS))
+        return self.connections * F.least(doubled, F.greatest(by_records, F.lit(_FULL_WAVE_PAGES)))
+
+    def _wave(self, starts: DataFrame, pages: Column) -> DataFrame:
         connection = F.pmod(F.hash("pull_id") + F.col("page"), F.lit(self.connections))
         return (
-            starts.withColumn("page", F.explode(F.expr(f"sequence(0L, {pages - 1})")))
+            starts.withColumn("page", F.explode(F.sequence(F.lit(0), pages - 1)))
             .repartitionById(self.connections, connection.cast("int"))
             .selectExpr("pull_id", "page_offset + page * page_limit AS page_offset", "page_limit")
             .sortWithinPartitions("pull_id", "page_offset")
@@ -118,26 +155,30 @@ class PagedService:
         )
 
     def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One connection's share of a wave. It asks for nothing beyond a pull's end."""
+        """One connection's share of a wave."""
+        schema = to_arrow_schema(COUNTED_RESPONSE_SCHEMA)
+        pages = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+        for responses in _in_batches(self._request_pages(pages)):
+            yield pa.record_batch(list(zip(*responses)), schema=schema)
+
+    def _request_pages(self, pages: Iterable[Mapping[str, int]]) -> Iterator[Response]:
+        """Ask for each page in turn, but for nothing beyond a pull's end."""
         ended = None
-        for page in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        for page in pages:
             if page["pull_id"] != ended and not (yield from self.request_page(**page)):
                 ended = page["pull_id"]
 
     def request_page(
         self, pull_id: int, page_offset: int, page_limit: int
-    ) -> Generator[pa.RecordBatch, None, int | None]:
+    ) -> Generator[Response, None, int | None]:
         """Yield a row per attempt; return the page's number of records, or None if unanswered."""
-        schema = to_arrow_schema(COUNTED_RESPONSE_SCHEMA)
         for attempt in range(1, self.attempts + 1):
             if attempt > 1:
                 time.sleep(self.retry_seconds)
             request, sent = Request(pull_id, page_offset, page_limit, attempt), datetime.now()
             status, body = self.send(request)
             records = _object_count(status, body)
-            # A batch per response, since a full page is tens of megabytes.
-            row = (None, *request, sent, status, body, records)
-            yield pa.record_batch([[value] for value in row], schema=schema)
+            yield Response(None, *request, sent, status, body, records)
             if records is not None:
                 return records
         return None

@@ -5,13 +5,14 @@ import urllib.error
 import urllib.request
 import urllib.response
 
+import pyarrow as pa
 import pytest
 
 from sirenlake.plans import ingest
 from sirenlake.schema import AREA, INCIDENT_ID
 from sirenlake.sources import service
 from tests.scripted_service import ScriptedService
-from tests.support import bag, rows
+from tests.support import bag, frame, rows
 
 URL = "https://dispatch.invalid/incidents.json"
 
@@ -48,6 +49,25 @@ def test_fetching_ends_with_the_wave_of_a_dead_page_whose_error_is_reported(spar
         ingest.full_refresh(warehouse, responses, strict=True)
 
 
+def test_waves_of_small_pages_keep_doubling(spark):
+    responses = pull(spark, {}, records=500, page_size=1)
+    assert bag(responses.where("records = 1"), "page_offset") == {(n,): 1 for n in range(500)}
+    assert len({path.split("/")[-2] for path in responses.inputFiles()}) == 8
+
+
+def test_waves_stop_growing_at_32_pages_or_their_worth_of_small_ones(spark):
+    limits = frame(spark, [(10,), (50_000,), (10**6,)], "page_limit int")
+    pages = service.PagedService(URL, connections=1)._pages_per_pull(wave=100)
+    assert rows(limits.select(pages)) == [(160_000,), (32,), (32,)]
+
+
+@pytest.mark.parametrize("padding, sizes", [(0, [3]), (5 * 2**20, [1, 1, 1])])
+def test_only_small_responses_share_a_batch(monkeypatch, padding, sizes):
+    monkeypatch.setattr(service.PagedService, "get", lambda *_: (200, "[{}]" + " " * padding))
+    pages = pa.record_batch({"pull_id": [1, 1, 1], "page_offset": [0, 1, 2], "page_limit": [1] * 3})
+    assert [len(batch) for batch in service.PagedService(URL)._fetch([pages])] == sizes
+
+
 def test_a_broken_pull_continues_at_the_page_that_failed(spark, warehouse):
     assert ingest.resume_offset(warehouse, pull_id=1) == 0
     ingest.resume_pulls(warehouse, pull(spark, {2: 99}))
