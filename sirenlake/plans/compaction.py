@@ -1,16 +1,21 @@
 """Shrinking a raw table to which overlapping loads were appended."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.jobs import job
 from sirenlake.operators.checks import DataTestError
 from sirenlake.schema import LOADED, SOURCE_FIELDS
+from sirenlake.session import settings
 from sirenlake.sources.tables import RAW, REPULLED, read_table
 from sirenlake.storage.warehouse import Warehouse
 
 COMPACT_TABLE = "compact_records"
 
+ROWS_PER_TASK = 250_000
+
 
 def distinct_records(raw: DataFrame) -> DataFrame:
     """Each distinct record once, as exact text, with its copies and its first and last load."""
@@ -21,16 +26,29 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def compact(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Publish the distinct records, provided that their copies add up to the rows of ``raw``."""
+def _at_least(spark: SparkSession, tasks: int) -> dict[str, str]:
+    """The settings to raise so that a scan and a shuffle each have so many ``tasks``."""
+    cores = spark.sparkContext.defaultParallelism
+    keys = ("spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions")
+    return {key: str(tasks) for key in keys if tasks > int(spark.conf.get(key) or cores)}
+
+
+def compact(warehouse: Warehouse, raw: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Publish the distinct records, provided that their copies add up to the rows of ``raw``.
+
+    Most records are distinct, so a task holds nearly all that it reads, at many times their stored
+    size. The number of tasks therefore follows the rows, both before the shuffle and after it.
+    """
+    rows = raw.count()
 
     def reconcile(written: DataFrame) -> None:
         (copies,) = written.agg(F.zeroifnull(F.sum("copies"))).first()
-        rows = raw.count()
         if copies != rows:
             raise DataTestError(f"compacted table accounts for {copies} of {rows} rows")
 
-    return warehouse.replace(COMPACT_TABLE, distinct_records(raw), audit=reconcile)
+    spark = raw.sparkSession
+    with settings(spark, _at_least(spark, math.ceil(rows / rows_per_task))):
+        return warehouse.replace(COMPACT_TABLE, distinct_records(raw), audit=reconcile)
 
 
 @job

@@ -112,6 +112,25 @@ def test_compaction_changes_nothing_that_staging_yields(spark, warehouse):
     assert compacted.count() < raw.count() and bag(stage(compacted)) == bag(stage(raw))
 
 
+def test_compaction_uses_more_tasks_for_more_rows(spark, warehouse, tmp_path):
+    tasks, folder = 4 * max(spark.sparkContext.defaultParallelism, 8), tmp_path / "raw"
+    for part in range(tasks):
+        write_parquet(folder / f"{part}.parquet", [record(str(part)), record("copied")])
+    raw = spark.read.schema(RAW_SCHEMA).parquet(str(folder))
+    before, planned, replace = spark.conf.getAll, [], warehouse.replace
+
+    def note_tasks(name, records, **options):
+        planned.append(raw.select("*").rdd.getNumPartitions())
+        planned.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return replace(name, records, **options)
+
+    warehouse.replace = note_tasks
+    compacted = compaction.compact(warehouse, raw, rows_per_task=2)
+    assert planned == [tasks, tasks]
+    assert bag(compacted, "copies") == {(1,): tasks, (tasks,): 1}
+    assert spark.conf.getAll == before
+
+
 def test_a_compaction_that_loses_rows_is_not_published(spark, warehouse, monkeypatch):
     whole = compaction.distinct_records
     monkeypatch.setattr(compaction, "distinct_records", lambda raw: whole(raw).limit(1))
