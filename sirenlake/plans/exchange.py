@@ -9,6 +9,7 @@ from sirenlake.functions.documents import count_objects, parse_objects
 from sirenlake.jobs import job
 from sirenlake.plans.ingest import EXTRACT_WINDOW, opened_within
 from sirenlake.schema import SOURCE_FIELDS
+from sirenlake.session import settings
 from sirenlake.sources import json_files
 from sirenlake.sources.pulls import explode_records, successful_body
 from sirenlake.sources.tables import RAW, RESPONSES, read_table
@@ -24,13 +25,14 @@ def load_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 
     Returns one row per document with its ``load_status`` and what reached the table from it.
     """
-    records = warehouse.replace(
-        DOCUMENT_RECORD_TABLE, explode_records(documents, F.col("body"), "request_id")
-    )
     size = count_objects(F.col("body"))
-    without_records = scratch.materialize(
-        documents.where(F.coalesce(size, F.lit(0)) == 0).withColumn("malformed", size.isNull())
-    )
+    with settings(documents.sparkSession, json_files.SMALL_FILES):
+        records = warehouse.replace(
+            DOCUMENT_RECORD_TABLE, explode_records(documents, F.col("body"), "request_id")
+        )
+        without_records = scratch.materialize(
+            documents.where(F.coalesce(size, F.lit(0)) == 0).withColumn("malformed", size.isNull())
+        )
     warehouse.replace(
         DOCUMENT_QUARANTINE_TABLE, without_records.where("malformed").drop("malformed")
     )

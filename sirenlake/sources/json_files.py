@@ -1,15 +1,17 @@
 """JSON on disk: saved responses, one document per file, and extracts, one record per line."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.schema import RECORD_SCHEMA, SOURCE_FIELDS
-from sirenlake.storage import files
+from sirenlake.session import settings
+from sirenlake.storage import files, scratch
 
 RECORDS_PER_FILE = 50_000
 
-_BYTES_PER_TASK = 128 * 2**20
+# Spark counts 4 MB for opening a file, and so gives a task only a few dozen, however small. With
+# this setting tasks are filled evenly by size, and each writes one large file.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "8k"}
 
 
 def write_records(raw: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -26,17 +28,14 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file ``<request_id>.json`` in ``folder``: that id and the whole ``body``.
 
     Spark's reader skips files of no bytes, which a failed download often leaves, so those are taken
-    from its listing. It also gives a task only a few dozen files, however small; those tasks are
-    merged by size, or each would write a tiny file.
+    from its listing, once. Scan the result under the setting ``SMALL_FILES``.
     """
     file_name = F.substring_index("path", "/", -1)
     request_id = F.substring_index(file_name, ".", 1).cast("long").alias("request_id")
     found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
-    empty = listed.select(request_id).join(found.select(request_id), "request_id", "left_anti")
-    full_tasks = files.total_bytes(spark, folder) // _BYTES_PER_TASK
-    return (
-        found.select(request_id, F.col("content").cast("string").alias("body"))
-        .union(empty.withColumn("body", F.lit("")))
-        .coalesce(max(full_tasks, spark.sparkContext.defaultParallelism))
-    )
+    listed = files.input_files(found).select(request_id)
+    skipped = listed.join(found.select(request_id), "request_id", "left_anti")
+    with settings(spark, SMALL_FILES):
+        empty = scratch.materialize(skipped.hint("rebalance"))
+    documents = found.select(request_id, F.col("content").cast("string").alias("body"))
+    return documents.union(empty.withColumn("body", F.lit("")))

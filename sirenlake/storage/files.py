@@ -1,6 +1,7 @@
 """Small metadata operations on whatever file system Spark itself reads and writes."""
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PATHS_PER_TASK = 5000
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -64,10 +67,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files under ``folder``."""
-    system, location = _resolve(spark, folder)
-    return system.getContentSummary(location).getLength()
+def input_files(frame: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for ``frame``, empty files included.
+
+    The paths stay in the JVM, from which ``DataFrame.inputFiles`` would fetch them one by one.
+    """
+    spark = frame.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = sequences.unsafeWrapArray(frame._jdf.inputFiles())
+    tasks = max(math.ceil(listed.size() / _PATHS_PER_TASK), 1)
+    paths = spark._jsc.sc().parallelize(listed, tasks, text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(paths, text).toDF(), spark).toDF("path")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -189,6 +189,16 @@ def test_many_small_documents_do_not_become_many_small_files(spark, warehouse, t
     assert table.count() == 50 * cores and len(table.inputFiles()) <= cores
 
 
+def test_empty_files_are_found_once_without_fetching_each_path(spark, tmp_path, monkeypatch):
+    texts = {1: "[{}]", 2: "", 3: "[]", 4: ""}
+    for request_id, text in texts.items():
+        (tmp_path / f"{request_id}.json").write_text(text)
+    monkeypatch.setattr(type(spark.range(0)), "inputFiles", lambda _: pytest.fail("paths fetched"))
+    documents = json_files.read_documents(spark, str(tmp_path))
+    assert physical_plan(documents).count("FileScan binaryFile") == 1
+    assert sorted(rows(documents)) == sorted(texts.items())
+
+
 def test_an_export_is_split_into_files_and_loads_back_exactly(spark, tmp_path):
     odd_texts = ["", None, " a\t", '"\\\n', "\u00a0\u5165\U0001f691"]
     raw = frame(spark, [record("1", opened="2024-01-01", area=text) for text in odd_texts * 2])
