staging_rejects: shuffle records once and rank only contested ids

Symptom: On 10.6 times the input, shuffle rose from 18 to 438 MB (power 1.36) and CPU from 3.5 to 49.7 s (power 1.12).
Fix: Shuffle the records once by id, and parse and rank only ids that lose a row. A count of the ids alone finds those that would swamp a task; they keep the aggregate and their rows are spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 766 -> 536 s, shuffle 4.52 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.37 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 604 -> 243 MB; at 6 GB of input CPU 3167 -> 1886 s, shuffle 27.19 -> 17.43 GB, spill 9.33 -> 0.00 GB, read 8.04 -> 8.23 GB, longest task 55 -> 23 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 726 -> 499 s, shuffle 4.52 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.37 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 604 -> 243 MB.

@@ -35,6 +35,9 @@ from sirenlake.storage.warehouse import Warehouse
 REJECT_TABLE = "rejected_records"
 SUPERSEDED = "superseded"
 
+# The most that one id may add to a task, as a share of the rows of an average shuffle partition.
+RUNAWAY_SHARE = 0.1
+
 # Each reported duration, with the two times that it should lie between.
 REPORTED_DURATIONS = {
     "dispatch": ("dispatch_response_seconds_qy", OPENED, ASSIGNED),
@@ -195,37 +198,60 @@ def _row_address() -> Column:
     return F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
 
 
+def _with_version(rows: DataFrame) -> DataFrame:
+    """Add the staged ``borough`` of each raw ``record``, and the ``version`` that ranks it."""
+    fields = rows.select("*", *(f"record.{name}" for name in SOURCE_FIELDS))
+    version = F.struct(*VERSION_RANKING, "address").alias("version")
+    return clean(fields, keep=rows.columns).select(*rows.columns, "borough", version)
+
+
+def _runaway_ids(rows: DataFrame) -> DataFrame:
+    """The trimmed ids that would each fill more than ``RUNAWAY_SHARE`` of a shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy("trimmed_id").count()
+    rows_per_partition = counts.agg(F.sum("count")).scalar() / partitions
+    return counts.where(F.col("count") > RUNAWAY_SHARE * rows_per_partition).drop("count")
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that staging discards from a Parquet table, unchanged and with their ``reason``.
 
-    The winners are found by an aggregate and the verdicts joined back, where numbering each id's
-    rows in a window would send all rows of a runaway id to one task.
+    Records are shuffled once, by id, and only those of ids that lose a row are parsed and ranked.
+    That would send all rows of a runaway id to one task, so its winner is found beforehand by an
+    aggregate, and its rows are spread over all tasks.
     """
-    addressed = raw.withColumn("address", _row_address())
+    rows = raw.select(
+        cleaned(INCIDENT_ID).alias("trimmed_id"),
+        _row_address().alias("address"),
+        F.struct(*raw.columns).alias("record"),
+    )
+    verdict = F.struct("winner.borough", "winner.address")
+    runaway_verdicts = (
+        _with_version(join_summary(rows, _runaway_ids(rows), ["trimmed_id"], "left_semi"))
+        .groupBy("trimmed_id")
+        .agg(F.max("version").alias("winner"))
+        .select("trimmed_id", verdict.alias("verdict"))
+    )
+    is_runaway = F.col("verdict").isNotNull()
+    same_id = Window.partitionBy("trimmed_id", "salt")
+    gathered = (
+        join_summary(rows, runaway_verdicts, ["trimmed_id"], "left")
+        .withColumn("salt", F.when(is_runaway, F.hash("address")))
+        .withColumn("contested", is_runaway | (F.count("*").over(same_id) > 1))
+    )
     reason = (
         F.when(has_known_borough(), SUPERSEDED)
         .when(F.col("borough").isNull(), "null_borough")
         .otherwise("unknown_borough")
     )
-    verdicts = (
-        clean(addressed, keep=["address"])
-        .withColumn("version", F.struct(*VERSION_RANKING, "address"))
-        .groupBy(F.col(INCIDENT_ID).alias("trimmed_id"))
-        .agg(F.max("version").alias("winner"), F.count("*").alias("raw_rows"))
-        .select("trimmed_id", "raw_rows", "winner.borough", "winner.address")
-        .where((F.col("raw_rows") > 1) | ~has_known_borough())
-        .select(
-            "trimmed_id",
-            reason.alias("reason"),
-            F.when(has_known_borough(), F.col("address")).alias("survivor"),
-        )
-    )
     return (
-        join_summary(
-            addressed.withColumn("trimmed_id", cleaned(INCIDENT_ID)), verdicts, ["trimmed_id"]
-        )
-        .where(F.col("survivor").isNull() | (F.col("survivor") != F.col("address")))
-        .select(*raw.columns, "reason")
+        _with_version(gathered)
+        .where(F.col("contested") | ~has_known_borough())
+        .withColumn("winner", F.max("version").over(same_id))
+        .withColumn("verdict", F.coalesce("verdict", verdict))
+        .select("record", "verdict.borough", F.expr("address = verdict.address").alias("won"))
+        .where(~F.col("won") | ~has_known_borough())
+        .select("record.*", reason.alias("reason"))
     )
 
 

@@ -5,14 +5,26 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from sirenlake.operators import joins
 from sirenlake.operators.checks import DataTestError
 from sirenlake.plans import audits, compaction, incremental, retraction
 from sirenlake.plans.staging import stage
 from sirenlake.schema import INCIDENT_ID, MONTH, RAW_SCHEMA
+from sirenlake.session import settings
 from sirenlake.storage import keyed_table
 from tests import awkward_data
-from tests.support import bag, frame, record, rows, staged, stop_before, write_parquet
+from tests.support import (
+    bag,
+    frame,
+    physical_plan,
+    record,
+    rows,
+    staged,
+    stop_before,
+    write_parquet,
+)
 
 
 def version(incident_id, month, closed_day, **fields):
@@ -150,3 +162,40 @@ def test_what_is_not_rejected_is_exactly_one_raw_row_per_staged_incident(spark,
     expected = bag(stage(raw))
     assert len(survivors) == expected.total()
     assert Counter(rows(stage(frame(spark, survivors)))) == expected
+
+
+@pytest.mark.parametrize("runaway_share", [0, 1.5, 100], ids=["all", "some", "none"])
+def test_rejects_are_the_same_whichever_ids_count_as_runaways(
+    spark, tmp_path, monkeypatch, runaway_share
+):
+    monkeypatch.setattr(audits, "RUNAWAY_SHARE", runaway_share)
+    kept = [version(None, 5, 3), record(""), record("copy"), record("tie", final="B")]
+    rejected = {
+        "superseded": [*[version(None, 5, 2)] * 2, record("copy"), record(" tie", final="A")],
+        "null_borough": [record("alone", borough=None)],
+        "unknown_borough": [version("lost", 5, 1), version("lost ", 5, 2, borough=" unknown")],
+    }
+    path = write_parquet(tmp_path / "raw.parquet", sum(rejected.values(), kept))
+    assert bag(audits.rejected_rows(spark.read.schema(RAW_SCHEMA).parquet(path))) == Counter(
+        (*map(row.get, RAW_SCHEMA.names), reason) for reason in rejected for row in rejected[reason]
+    )
+
+
+def test_rejects_are_found_without_storing_a_verdict_per_id_and_a_runaway_id_is_spread(
+    spark, tmp_path, monkeypatch
+):
+    records = [record(str(n // 2)) for n in range(800)] + [record(None)] * 400
+    raw = spark.read.schema(RAW_SCHEMA).parquet(write_parquet(tmp_path / "raw.parquet", records))
+    summaries, store = [], joins.materialize
+
+    def note_summary(summary):
+        summaries.append(store(summary))
+        return summaries[-1]
+
+    monkeypatch.setattr(joins, "materialize", note_summary)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rejected = audits.rejected_rows(raw)
+        per_task = bag(rejected.select(F.spark_partition_id()))
+    assert {row for summary in summaries for row in rows(summary, "trimmed_id")} == {(None,)}
+    assert physical_plan(rejected).count("Exchange hashpartitioning") == 1
+    assert per_task.total() == 799 and max(per_task.values()) < 200
