retract_load: stop sorting whole tables to store and filter them

Symptom: Tasks held their whole share of a table in a sort buffer, 143 MB for an 8 MB file, which goes to disk once files have larger row groups.
Evidence: The write by load date sorted all rows of a task first (143 MB). The two joins that pick out the affected ids sorted all raw rows (105 MB) and all winners (89 MB) to keep a few percent.
Fix: Partitioned writes of a whole table, and those of a retraction, keep up to 16 files open with 8 MB row groups instead of sorting. The joins stream the tables past a hash table of the affected ids whenever Spark has measured that it fits a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 875 -> 841 s, shuffle 4.01 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.82 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 906 -> 671 MB; at 6 GB of input CPU 4058 -> 3976 s, shuffle 47.72 -> 47.68 GB, spill 9.06 -> 0.24 GB, read 22.76 -> 22.78 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 1409 -> 906 MB; with hot keys, at 1 GB of input CPU 727 -> 782 s, shuffle 3.99 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.82 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 906 -> 604 MB.

@@ -14,9 +14,10 @@ from sirenlake.plans.incremental import MERGED_VIEW, merge_load, winner_table
 from sirenlake.plans.ingest import RAW_TABLE
 from sirenlake.plans.staging import clean, cleaned, latest_versions
 from sirenlake.schema import CLOSED, INCIDENT_ID, LOADED, STAGED_COLUMNS
+from sirenlake.session import settings
 from sirenlake.sources.tables import RAW, read_table
 from sirenlake.storage.scratch import materialize, materialized
-from sirenlake.storage.warehouse import Warehouse
+from sirenlake.storage.warehouse import UNSORTED_WRITES, Warehouse
 
 LOAD_DATE = "load_date"
 
@@ -30,6 +31,16 @@ def store_by_load(warehouse: Warehouse, raw: DataFrame, table: str = RAW_TABLE)
     return warehouse.replace(table, dated, partition_by=LOAD_DATE)
 
 
+def _fewer_sorts(spark: SparkSession) -> dict[str, str]:
+    """Settings that stream the tables past a hash table of the affected ids, without sorting them.
+
+    Spark hashes a side of a join only once it has measured that each of its partitions is within
+    the advisory size. Fewer ids are still broadcast, and more are still joined by sorting.
+    """
+    limit = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": limit, **UNSORTED_WRITES}
+
+
 def _repairs(warehouse: Warehouse, raw: DataFrame, withdrawn: Column) -> DataFrame:
     """Per affected id: its row counts, and its winner ``before`` and ``after``."""
 
@@ -78,7 +89,10 @@ def retract(warehouse: Warehouse, run_ids: Collection[str], table: str = RAW_TAB
         .otherwise("unchanged")
     )
     winners = winner_table(warehouse)
-    with materialized(_repairs(warehouse, warehouse.read(table), withdrawn)) as repairs:
+    with (
+        settings(warehouse.spark, _fewer_sorts(warehouse.spark)),
+        materialized(_repairs(warehouse, warehouse.read(table), withdrawn)) as repairs,
+    ):
         changes = repairs.where(differs).selectExpr(
             INCIDENT_ID, "after.* EXCEPT (staged)", "after IS NULL AS is_deleted"
         )

@@ -23,11 +23,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from sirenlake.session import settings
 from sirenlake.storage import catalog, files, scratch
 
 Audit = Callable[[DataFrame], None]
 PartitionValue = date | int | None
 
+# A task sorts all its rows, uncompressed, before it writes them to partitions, unless it may keep a
+# file open for each. An open file buffers one row group, so they share the usual 128 MB of one.
+# A task that meets more partitions than that sorts the rows that are left.
+_OPEN_FILES = 16
+UNSORTED_WRITES = {
+    "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES),
+    "parquet.block.size": str(128 * 2**20 // _OPEN_FILES),
+}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -168,7 +178,8 @@ class Warehouse:
         ``partition_by`` names a date or integer column.
         """
         number = _next_number(self.edition(name))
-        folders = self._write(name, rows, partition_by)
+        with settings(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
+            folders = self._write(name, rows, partition_by)
         edition = Edition(number, rows.schema.jsonValue(), folders, partition_by, dict(notes or {}))
         if audit:
             audit(self._scan(name, edition))

@@ -12,12 +12,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sirenlake.plans.staging import stage
 from sirenlake.schema import RAW_SCHEMA
+from sirenlake.session import settings
 from sirenlake.sources.tables import SCHEMAS, table_path
 from sirenlake.storage import files
 
@@ -116,6 +117,22 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """The executed plan of each Parquet write of the enclosed job, which must do one at a time."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        plans.append(executions.last().physicalPlanDescription().partition("Initial Plan")[0])
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_note):
+        with settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+            yield plans
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

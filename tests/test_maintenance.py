@@ -1,6 +1,7 @@
 """Merging loads, replacing months, compacting, and accounting for rejected rows."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -19,6 +20,7 @@ from tests.support import (
     bag,
     frame,
     physical_plan,
+    plans_of_writes,
     record,
     rows,
     staged,
@@ -104,6 +106,32 @@ def test_a_retraction_can_be_repeated_after_a_stop_and_spares_other_loads(spark,
     assert bag(spark.table(incremental.MERGED_VIEW)) == bag(staged(spark, [version("1", 5, 1)]))
 
 
+def test_loads_are_stored_without_a_sort_and_whole_however_many_a_task_meets(spark, warehouse):
+    loads = [record(None, loaded=datetime(2026, 1, 1 + n % 30)) for n in range(90)]
+    raw, before = frame(spark, [*loads, record("1", loaded=None)]).coalesce(1), spark.conf.getAll
+    with plans_of_writes(spark) as plans:
+        stored = retraction.store_by_load(warehouse, raw)
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert bag(stored, *raw.columns) == bag(raw) and len(stored.inputFiles()) == 31
+    assert spark.conf.getAll == before
+
+
+def test_a_retraction_sorts_no_whole_table_to_find_the_affected_ids(spark, warehouse):
+    good = [record(n) for n in (None, *map(str, range(3000)))]
+    faulty = [version(n, 5, 2, run_id="faulty") for n in (None, None, " 1", "1", "new")]
+    raw = retraction.store_by_load(warehouse, frame(spark, good + faulty))
+    incremental.merge_load(warehouse, raw)
+    too_many_to_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "1b"}
+    with settings(spark, too_many_to_broadcast), plans_of_writes(spark) as plans:
+        effects = retraction.retract(warehouse, ["faulty"])
+    semi_joins = re.findall(r"(\w+Join) .* LeftSemi", "".join(plans))
+    assert semi_joins == ["ShuffledHashJoin"] * 2
+    assert bag(effects) == Counter(
+        [(None, 2, 1, "changed"), ("1", 2, 1, "changed"), ("new", 1, 0, "removed")]
+    )
+    assert bag(warehouse.read(incremental.MERGED_VIEW)) == bag(staged(spark, good))
+
+
 def test_replacing_months_withdraws_incidents_and_keeps_other_files(spark, warehouse):
     stored = staged(spark, [version("1", 5, 9), version("2", 6, 9), version("3", 7, 9)])
     before = set(incremental.store_by_month(warehouse, stored).inputFiles())
