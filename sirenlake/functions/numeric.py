@@ -15,9 +15,13 @@ def two_decimals(value: Column) -> Column:
     return F.round(value * 100) / 100
 
 
-def exact_mean(value: Column) -> Column:
-    """The mean of decimals as a double, from a sum that neither drifts nor overflows."""
-    return F.try_divide(F.sum(value).cast("double"), F.count(value))
+def exact_mean(value: Column, terms: Column | None = None) -> Column:
+    """The mean of decimals or integers as a double, from a sum that neither drifts nor overflows.
+
+    With ``terms``, each value is already the sum of so many.
+    """
+    count = F.count(value) if terms is None else F.sum(terms)
+    return F.try_divide(F.sum(value).cast("double"), count)
 
 
 def reaches_share(part: Column, whole: Column, share: Fraction) -> Column:

@@ -1,6 +1,6 @@
 """The warehouse build: code tables, staged and enriched incidents, nine marts and the data tests.
 
-As tables, incidents are staged and enriched once, and the counting marts share one scan of the
+As tables, incidents are staged and enriched once, and all marts share one scan of the
 result. As views nothing is stored, and each read of a mart goes back to the raw table.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sirenlake.jobs import job
 from sirenlake.plans import ingest, marts
 from sirenlake.plans.enrichment import ENRICHED_PARTITION, ENRICHED_TABLE, enrich
-from sirenlake.plans.marts import AVERAGING_MARTS, MARTS, SPECIAL_EVENT_TOTAL
+from sirenlake.plans.marts import MARTS, SPECIAL_EVENT_TOTAL
 from sirenlake.plans.seeds import CODE_TABLES, require_unique_codes, seed
 from sirenlake.plans.staging import STAGED_TABLE, stage
 from sirenlake.plans.validation import validate
@@ -34,7 +34,6 @@ RELATIONS = (*CODE_TABLES, STAGED_TABLE, ENRICHED_TABLE, *MARTS)
 
 Gate = Callable[[str, DataFrame], None]
 Publish = Callable[[str, DataFrame], DataFrame]
-Store = Callable[[DataFrame], DataFrame]
 
 
 class BuildStopped(RuntimeError):
@@ -53,23 +52,26 @@ class Build:
         return all(test.passed for test in self.tests)
 
 
-def _build(raw: DataFrame, lists: CodeLists, publish: Publish, store: Store) -> Build:
-    """Publish layer after layer. ``store`` keeps what several relations are derived from."""
+def _build(raw: DataFrame, lists: CodeLists, publish: Publish, *, store_tally: bool) -> Build:
+    """Publish layer after layer. With ``store_tally``, the marts share one scan of the incidents.
+
+    The tally and the data tests do not outlast a run, so they wait for the enriched incidents: a
+    build that stops before then would only have to compute them again.
+    """
     spark = raw.sparkSession
     seeds = [partial(publish, name, code_list) for name, code_list in zip(CODE_TABLES, lists)]
     staged, *seeded = side_by_side(spark, lambda: publish(STAGED_TABLE, stage(raw)), *seeds)
-    described = enrich(staged, CodeLists(*seeded))
-    enriched, tallied, tests = side_by_side(
+    enriched = publish(ENRICHED_TABLE, enrich(staged, CodeLists(*seeded)))
+    tallied, tests = side_by_side(
         spark,
-        lambda: publish(ENRICHED_TABLE, described),
-        lambda: store(marts.tally(described)),
+        lambda: scratch.materialize(marts.tally(enriched)) if store_tally else None,
         lambda: _run_data_tests(staged),
     )
 
     def publish_mart(name: str) -> DataFrame:
-        if name in AVERAGING_MARTS:
-            return publish(name, MARTS[name].build(enriched))
-        return publish(name, marts.from_tally(name, tallied))
+        if store_tally:
+            return publish(name, marts.from_tally(name, tallied))
+        return publish(name, MARTS[name].build(enriched))
 
     published = side_by_side(spark, *(partial(publish_mart, name) for name in MARTS))
     return Build(dict(zip(RELATIONS, [*seeded, staged, enriched, *published])), tests)
@@ -92,7 +94,7 @@ def build_views(raw: DataFrame, lists: CodeLists) -> Build:
             require_unique_codes(rows)
         return publish_view(name, rows)
 
-    return _build(raw, lists, publish, store=lambda rows: rows)
+    return _build(raw, lists, publish, store_tally=False)
 
 
 def build_lasting_views(
@@ -125,13 +127,16 @@ def build_tables(
     which should be a whole table, by its files.
     ``gate`` sees each written table before it is published, and may raise to stop the build.
     """
-    run = 1 + max(warehouse.notes(name).get("run", 0) for name in RELATIONS)
+    recorded = {name: warehouse.notes(name) for name in RELATIONS}
+    run = 1 + max(notes.get("run", 0) for notes in recorded.values())
     digests = side_by_side(
         warehouse.spark,
         *(partial(files.content_fingerprint, code_list) for code_list in lists),
         partial(files.file_fingerprint, raw),
     )
     direct_inputs = {name: [digest] for name, digest in zip((*CODE_TABLES, STAGED_TABLE), digests)}
+    inputs = {name: direct_inputs.get(name, digests) for name in RELATIONS}
+    kept = {name for name in RELATIONS if resume and recorded[name].get("inputs") == inputs[name]}
 
     def audit(name: str, written: DataFrame) -> None:
         if name in CODE_TABLES:
@@ -140,19 +145,19 @@ def build_tables(
             gate(name, written)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        inputs = direct_inputs.get(name, digests)
-        if resume and warehouse.notes(name).get("inputs") == inputs:
+        if name in kept:
             log.info("keeping %s, whose inputs have not changed", name)
             return warehouse.register(name)
         return warehouse.replace(
             name,
             rows,
             partition_by=ENRICHED_PARTITION if name == ENRICHED_TABLE else None,
+            scattered=True,  # staging deals incidents out by id, so every task has every month
             audit=partial(audit, name),
-            notes={"run": run, "inputs": inputs},
+            notes={"run": run, "inputs": inputs[name]},
         )
 
-    return _build(raw, lists, publish, scratch.materialize)
+    return _build(raw, lists, publish, store_tally=not kept.issuperset(MARTS))
 
 
 def refresh(warehouse: Warehouse, responses: DataFrame, lists: CodeLists, **load_options) -> Build:

@@ -16,7 +16,7 @@ from sirenlake.functions.numeric import exact_mean, sum_if, two_decimals
 from sirenlake.jobs import job
 from sirenlake.plans.enrichment import with_derived_fields, with_descriptions
 from sirenlake.plans.staging import read_incidents
-from sirenlake.schema import CLOSED, INCIDENT_ID, OPENED, RESPONSE_SECONDS, TOTAL
+from sirenlake.schema import CLOSED, INCIDENT_ID, OPENED, RESPONSE_SECONDS, TOTAL, VALIDITY_FLAGS
 from sirenlake.sources.code_lists import code_lists_in_use
 from sirenlake.storage.warehouse import publish_view
 
@@ -32,18 +32,34 @@ _BY_PLACE_AND_TIME = (
     "month_of_incident",
     "response_category",
     "special_event_indicator",
+    *VALIDITY_FLAGS,
     INCIDENT_ID,
 )
 _BY_CALL_TYPES = ("inital_call_type_desc", "final_call_type_desc")
 
 
+def _averaged() -> dict[str, Column]:
+    """The seconds of an incident that marts report a mean of."""
+    return {
+        "duration": seconds_between(F.col(OPENED), F.col(CLOSED)),
+        "dispatch": F.col("dispatch_response_seconds_qy"),
+        "response": F.col(RESPONSE_SECONDS),
+    }
+
+
 def tally(incidents: DataFrame) -> DataFrame:
-    """A small table of weighted rows, from one scan, that every counting mart can be built on."""
-    sets = [_BY_PLACE_AND_TIME, _BY_CALL_TYPES]
+    """A small table of weighted rows and sums, from one scan, that every mart can be built on."""
+    sets, averaged = [_BY_PLACE_AND_TIME, _BY_CALL_TYPES], _averaged()
     return (
         incidents.withColumn(INCIDENT_ID, F.left(INCIDENT_ID, F.lit(0)))  # only whether it is null
+        .withColumns(averaged)
         .groupingSets(sets, *_BY_PLACE_AND_TIME, *_BY_CALL_TYPES)
-        .agg((F.grouping("borough") == 1).alias("by_call_types"), F.count("*").alias(_WEIGHT))
+        .agg(
+            (F.grouping("borough") == 1).alias("by_call_types"),
+            F.count("*").alias(_WEIGHT),
+            *(F.sum(name).alias(f"{name}_sum") for name in averaged),
+            *(F.count(name).alias(f"{name}_terms") for name in averaged),
+        )
     )
 
 
@@ -51,6 +67,13 @@ def _weight(incidents: DataFrame) -> Column:
     return F.col(_WEIGHT) if _WEIGHT in incidents.columns else F.lit(1)
 
 
+def _seconds(incidents: DataFrame, name: str) -> tuple[Column, Column | None]:
+    """An incident's seconds, or in a tally their sum and the number of its terms."""
+    if _WEIGHT in incidents.columns:
+        return F.col(f"{name}_sum"), F.col(f"{name}_terms")
+    return _averaged()[name], None
+
+
 def _busiest_first(incidents: DataFrame, *keys: str, total: str = TOTAL) -> DataFrame:
     counts = incidents.groupBy(*keys).agg(F.sum(_weight(incidents)).alias(total))
     return counts.orderBy(F.desc(total), *keys)
@@ -58,8 +81,8 @@ def _busiest_first(incidents: DataFrame, *keys: str, total: str = TOTAL) -> Data
 
 def open_to_close(incidents: DataFrame, as_duration: bool = False) -> DataFrame:
     """The mean of opening minus closing time in seconds: negative, unless ``as_duration``."""
-    duration = seconds_between(F.col(OPENED), F.col(CLOSED))
-    mean = exact_mean(duration if as_duration else -duration)
+    duration, terms = _seconds(incidents, "duration")
+    mean = exact_mean(duration if as_duration else -duration, terms)
     return incidents.agg(mean.alias("avg_incident_open_to_close_time"))
 
 
@@ -70,8 +93,8 @@ def mean_response_times(incidents: DataFrame) -> DataFrame:
         incidents.where(has_valid_times())
         .groupBy("borough")
         .agg(
-            two_decimals(F.avg("dispatch_response_seconds_qy")).alias(dispatch),
-            two_decimals(F.avg(RESPONSE_SECONDS)).alias(response),
+            two_decimals(exact_mean(*_seconds(incidents, "dispatch"))).alias(dispatch),
+            two_decimals(exact_mean(*_seconds(incidents, "response"))).alias(response),
         )
         .orderBy(F.asc_nulls_last(dispatch), F.desc_nulls_last(response), "borough")
     )
@@ -149,12 +172,9 @@ MARTS = {
     "mart_initial_call_types": Mart(initial_call_type_counts, ("inital_call_type_desc",)),
 }
 
-# The marts that average, and so need the incidents themselves rather than their tally.
-AVERAGING_MARTS = ("mart_open_to_close", "mart_avg_response_time")
-
 
 def from_tally(name: str, tallied: DataFrame) -> DataFrame:
-    """A counting mart from the result of :func:`tally`."""
+    """A mart from the result of :func:`tally`."""
     return MARTS[name].build(tallied.where(F.col("by_call_types") == (name in DESCRIBED_MARTS)))
 
 

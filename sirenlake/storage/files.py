@@ -2,9 +2,11 @@
 
 import hashlib
 import math
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,15 +122,21 @@ def content_fingerprint(frame: DataFrame) -> str:
     return _digest(frame, F.to_json(F.struct("*")))
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which Spark's readers take nothing for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def file_fingerprint(table: DataFrame) -> str:
-    """A digest of the names, sizes and times of a table's files. None of its columns is read.
+    """A digest of the names, sizes and times of a table's files. None of them is opened.
 
     A frame that is not a scan of Parquet files is fingerprinted by its content.
     """
     try:
-        origin = table.metadataColumn("_metadata")
-        one_row_per_file = table.where(origin["row_index"] == 0)
+        table.select(table.metadataColumn("_metadata")["row_index"])  # only Parquet scans have it
     except AnalysisException:
         return content_fingerprint(table)
+    paths = [_literal_path(uri) for uri in table.inputFiles()]
+    one_row_per_file = table.sparkSession.read.format("binaryFile").load(paths)
     traits = ("file_path", "file_size", "file_modification_time")
-    return _digest(one_row_per_file, *(origin[name] for name in traits))
+    return _digest(one_row_per_file, *(F.col(f"_metadata.{name}") for name in traits))

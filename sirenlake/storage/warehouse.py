@@ -170,15 +170,18 @@ class Warehouse:
         rows: DataFrame,
         *,
         partition_by: str | None = None,
+        scattered: bool = False,
         audit: Audit | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table. If ``audit`` raises on what was written, nothing changes.
 
-        ``partition_by`` names a date or integer column.
+        ``partition_by`` names a date or integer column. If its values are ``scattered`` over all
+        tasks, each sorts its rows, which is cheaper than keeping a file open for every value.
         """
         number = _next_number(self.edition(name))
-        with settings(rows.sparkSession, UNSORTED_WRITES if partition_by else {}):
+        unsorted = partition_by and not scattered
+        with settings(rows.sparkSession, UNSORTED_WRITES if unsorted else {}):
             folders = self._write(name, rows, partition_by)
         edition = Edition(number, rows.schema.jsonValue(), folders, partition_by, dict(notes or {}))
         if audit:

@@ -2,16 +2,18 @@
 
 import random
 import re
+from unittest import mock
 
 import pytest
 
 from sirenlake.operators.checks import DataTestError
-from sirenlake.plans import build, ingest, seeds, star, validation
-from sirenlake.plans.enrichment import ENRICHED_TABLE
+from sirenlake.plans import build, ingest, marts, seeds, star, validation
+from sirenlake.plans.enrichment import ENRICHED_TABLE, enrich
 from sirenlake.plans.marts import MARTS
 from sirenlake.plans.staging import STAGED_TABLE
 from sirenlake.schema import INCIDENT_ID, RAW_SCHEMA
 from sirenlake.sources.code_lists import delivered_code_lists, read_code_files
+from sirenlake.storage import files
 from sirenlake.storage.warehouse import Warehouse
 from tests import awkward_data
 from tests.support import (
@@ -143,6 +145,48 @@ def test_resuming_builds_what_is_missing_and_then_nothing(warehouse, raw, load_l
     assert {warehouse.edition(name).number for name in build.RELATIONS} == {1}
 
 
+def test_a_stopped_build_tallies_once_and_tests_only_after_it_resumes(warehouse, raw, load_lists):
+    lists = load_lists("A,alpha")
+    with (
+        mock.patch.object(marts, "tally", wraps=marts.tally) as tally,
+        mock.patch.object(build, "validate", wraps=build.validate) as validate,
+    ):
+        with stop_before(ENRICHED_TABLE):
+            build.build_tables(warehouse, raw, lists)
+        assert not tally.called and not validate.called
+        resumed, again = (build.build_tables(warehouse, raw, lists, resume=True) for _ in range(2))
+    assert tally.call_count == 1 and "Join" not in physical_plan(*tally.call_args.args)
+    assert len(resumed.tests) == 3 and again.tests == resumed.tests
+
+
+@pytest.mark.parametrize("incidents", [0, 100])
+def test_every_mart_is_the_same_from_the_tally_as_from_the_incidents(
+    spark, warehouse, load_lists, incidents
+):
+    odd = [record(None, borough="untimed"), record("", borough="invalid", response_valid=None)]
+    records = awkward_data.records(random.Random(7), range(incidents)) + odd if incidents else []
+    enriched = warehouse.replace("rows", enrich(staged(spark, records), load_lists("CUT,wound")))
+    tallied = warehouse.replace("tally", marts.tally(enriched))
+    for name, mart in MARTS.items():
+        shared, alone = marts.from_tally(name, tallied), mart.build(enriched)
+        assert shared.dtypes == alone.dtypes and bag(shared) == bag(alone)
+
+
+@pytest.mark.parametrize("name", ["plain", "a b+c%20", "[1]{2}*", "at=04:00"])
+def test_raw_files_are_recognized_without_being_opened(spark, tmp_path, name):
+    def fingerprint():
+        reader = spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", True)
+        return files.file_fingerprint(reader.parquet(str(tmp_path)))
+
+    (tmp_path / name).mkdir()
+    seen = [fingerprint()]
+    for size in (10, 20):
+        # Made up for the test: no Parquet reader could open this.
+        (tmp_path / name / "load.parquet").write_bytes(b"x" * size)
+        seen.append(fingerprint())
+    assert len(set(seen)) == 3 and fingerprint() == seen[-1]
+
+
 def test_resuming_rebuilds_just_what_a_changed_input_affects(warehouse, raw, load_raw, load_lists):
     downstream = {ENRICHED_TABLE, *MARTS}
     build.build_tables(warehouse, raw, load_lists("A,alpha"))
